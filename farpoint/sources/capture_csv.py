@@ -29,7 +29,7 @@ _PLAIN_FIELD = {
 }
 
 # What `from_csv` takes for a quote and for a line end when both are switched off.
-_PARSER_MARKS = ("\u0000", "￿")
+_PARSER_MARKS = ("\u0000", "\uffff")
 
 # The classes of a text value, narrowest first.
 _VALUE_CLASSES = ("empty", "int", "bigint", "double", "text")
