@@ -6,15 +6,17 @@ which vector a point stands for. Indicators are never expanded for distances, so
 does not grow with the number of categories.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-# Row-by-center scores computed at once: few enough to stay in a core's cache.
-_SCORES_PER_CHUNK = 48_000
+# Intermediate values computed at once: few enough to stay in a core's cache.
+_VALUES_PER_CHUNK = 96_000
+# Single precision: its relative spacing, and the range in which it neither underflows nor overflows.
+_SINGLE_EPS, _SINGLE_LOW, _SINGLE_HIGH = 2.0**-23, 1e-36, 1e36
 
 
 def as_matrix(points: pa.Array) -> np.ndarray:
@@ -27,6 +29,18 @@ def as_list_array(values: pa.Array, width: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)
 
 
+def _chunks(n_rows: int, values_per_row: int) -> Iterator[slice]:
+    step = _VALUES_PER_CHUNK // (values_per_row + 1) + 1
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
+def _renumbered(keys: np.ndarray) -> np.ndarray:
+    """Non-negative keys numbered from 0 without gaps; by counting where they are small, else by sorting."""
+    if keys.max() < _VALUES_PER_CHUNK:
+        return (np.cumsum(np.bincount(keys) > 0) - 1)[keys]
+    return np.unique(keys, return_inverse=True)[1]
+
+
 class Space:
     """How points become vectors.
 
@@ -57,16 +71,21 @@ class Batch:
     def __init__(self, space: Space, points: np.ndarray, weights: np.ndarray | None = None):
         self.space = space
         self.weights = weights
-        self.numeric = points[:, : space.n_numeric] / space.divisors
+        self.n_points = len(points)
         self.codes = [points[:, space.n_numeric + i].astype(np.intp) for i in range(len(space.levels))]
-        self.sq_norms = np.einsum("ij,ij->i", self.numeric, self.numeric)
+        with np.errstate(over="ignore", invalid="ignore"):
+            self.numeric = points[:, : space.n_numeric] / space.divisors
+            # A single-precision copy, measured from a typical point so that no common offset eats its digits.
+            self.origin = np.median(self.numeric[:: self.n_points // 32 + 1], axis=0)
+            self.rough = np.subtract(self.numeric, self.origin, out=np.empty_like(self.numeric, dtype=np.float32))
+            self.rough_sq_norms = np.einsum("ij,ij->i", self.rough, self.rough)
 
         # Few combinations of categories occur, so their share of a distance is computed once each.
-        self.combination = np.zeros(len(points), dtype=np.intp)
-        self.examples = np.zeros(1, dtype=np.intp)
+        self.combination = np.zeros(self.n_points, dtype=np.intp)
         for codes, levels in zip(self.codes, space.levels):
-            keys = self.combination * (len(levels) + 1) + codes
-            _, self.examples, self.combination = np.unique(keys, return_index=True, return_inverse=True)
+            self.combination = _renumbered(self.combination * (len(levels) + 1) + codes)
+        self.examples = np.empty(self.combination.max() + 1, dtype=np.intp)
+        self.examples[self.combination] = np.arange(self.n_points)
 
     @cached_property
     def _weighted_columns(self) -> np.ndarray:
@@ -89,7 +108,7 @@ class Centers:
 
     def __init__(self, space: Space, vectors: np.ndarray):
         self.space = space
-        self.vectors = np.asarray(vectors, dtype=float)
+        self.vectors = np.ascontiguousarray(vectors, dtype=float)
         self.k = len(self.vectors)
 
     @cached_property
@@ -105,51 +124,56 @@ class Centers:
         return tables
 
     @cached_property
-    def _sq_norms(self) -> np.ndarray:
-        """Squared numeric lengths; infinite for a repeat of an earlier center, which can never win."""
+    def _is_repeat(self) -> np.ndarray:
+        """Which centers equal an earlier one, and so can never win."""
         first = {}
-        repeats = [first.setdefault(vector.tobytes(), i) != i for i, vector in enumerate(self.vectors)]
-        return np.where(repeats, np.inf, (self.vectors[:, : self.space.n_numeric] ** 2).sum(axis=1))
+        return np.array([first.setdefault(vector.tobytes(), i) != i for i, vector in enumerate(self.vectors)])
 
     def nearest(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's nearest cluster, ties going to the lowest, and its squared distance.
+        """Each point's nearest cluster and its squared distance to it."""
+        cluster = self.assign(batch)
+        chunks = _chunks(batch.n_points, 4 * self.space.n_numeric)
+        return cluster, np.concatenate([self._distances(batch, rows, cluster[rows]) for rows in chunks])
 
-        A matrix product proposes the cluster. Where the runner-up lies within the product's
-        floating-point error, plain differences decide. Distances always come from plain
-        differences, so a point gets the same bits whichever batch it arrives in.
-        """
-        numeric = np.ascontiguousarray(self.vectors[:, : self.space.n_numeric])
-        categorical = np.zeros((len(batch.examples), self.k))
-        for codes, table in zip(batch.codes, self._indicator_distances):
-            categorical += table[codes[batch.examples]]
-
-        def distance(rows, clusters):
-            difference = batch.numeric[rows] - numeric[clusters]
-            difference *= difference
-            return difference.sum(axis=1) + categorical[batch.combination[rows], clusters]
+    def assign(self, batch: Batch) -> np.ndarray:
+        """Each point's nearest cluster, ties going to the lowest.
 
-        n_points = len(batch.numeric)
-        cluster, sq_dist, lead = np.empty(n_points, dtype=np.intp), np.empty(n_points), np.empty(n_points)
-        slopes, offsets = -2.0 * numeric.T, categorical + self._sq_norms
-        step = max(_SCORES_PER_CHUNK // max(self.k, self.space.n_numeric), 16)
+        A single-precision matrix product proposes the cluster. Where the runner-up lies within that
+        product's error bound, the exact distances to all centers decide.
+        """
+        cluster = np.empty(batch.n_points, dtype=np.intp)
+        best, second = np.empty((2, batch.n_points), dtype=np.float32)
         with np.errstate(over="ignore", invalid="ignore"):
-            for start in range(0, n_points, step):
-                rows = slice(start, start + step)
-                scores = batch.numeric[rows] @ slopes
-                scores += offsets[batch.combination[rows]] if len(offsets) > 1 else offsets
+            shifted = self.vectors[:, : self.space.n_numeric] - batch.origin
+            offsets = np.where(self._is_repeat, np.inf, (shifted**2).sum(axis=1))[None, :]
+            for codes, table in zip(batch.codes, self._indicator_distances):
+                offsets = offsets + table[codes[batch.examples]]
+            slopes, offsets = (-2.0 * shifted.T).astype(np.float32, order="C"), offsets.astype(np.float32)
+
+            for rows in _chunks(batch.n_points, self.k):
+                scores = batch.rough[rows] @ slopes
+                scores += offsets.take(batch.combination[rows], axis=0) if len(offsets) > 1 else offsets
+                flat, row_starts = scores.reshape(-1), np.arange(0, scores.size, self.k)
                 cluster[rows] = scores.argmin(axis=1)
-                winners = np.arange(len(scores)), cluster[rows]
-                best, scores[winners] = scores[winners], np.inf
-                lead[rows] = scores.min(axis=1) - best
-                sq_dist[rows] = distance(rows, cluster[rows])
-
-            error = 16 * (self.space.n_numeric + 4) * np.finfo(float).eps * (batch.sq_norms + sq_dist)
-            close = np.flatnonzero(~(lead > error))
-            for start in range(0, len(close), step):
-                rows = close[start : start + step]
-                distances = np.column_stack([distance(rows, candidate) for candidate in range(self.k)])
-                cluster[rows], sq_dist[rows] = distances.argmin(axis=1), distances.min(axis=1)
-        return cluster, sq_dist
+                winners = row_starts + cluster[rows]
+                best[rows], flat[winners] = flat[winners], np.inf
+                second[rows] = flat[row_starts + scores.argmin(axis=1)]
+
+            magnitude = batch.rough_sq_norms + np.abs(best)
+            error = 8 * (self.space.n_numeric + 4) * _SINGLE_EPS * magnitude + _SINGLE_LOW
+            close = np.flatnonzero(~((second - best > error) & (magnitude < _SINGLE_HIGH)))
+        for part in _chunks(len(close), self.k * self.space.n_numeric):
+            cluster[close[part]] = self._distances(batch, close[part, None], np.arange(self.k)).argmin(axis=1)
+        return cluster
+
+    def _distances(self, batch: Batch, rows: slice | np.ndarray, clusters: np.ndarray) -> np.ndarray:
+        """Squared distances from plain differences. A point gets the same bits in whichever batch it lies."""
+        with np.errstate(over="ignore"):
+            squares = np.subtract(batch.numeric[rows], self.vectors[clusters, : self.space.n_numeric], order="C")
+            sq_dist = np.square(squares, out=squares).sum(axis=-1)
+        for codes, table in zip(batch.codes, self._indicator_distances):
+            sq_dist += table[codes[rows], clusters]
+        return sq_dist
 
 
 def batches_for(center_sets: Sequence[Centers], points: np.ndarray, weights: np.ndarray | None = None) -> list[Batch]:

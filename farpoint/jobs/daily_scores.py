@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.operators.detector import Detector
-from farpoint.operators.verdicts import merge_by_connection, score_struct, scored_connections, verdict_struct
+from farpoint.operators.verdicts import merge_by_connection, merge_scores_and_verdicts, scored_connections
 from farpoint.sources.storage import PartStore, serial
 
 MIN_UPSERTS_PER_SNAPSHOT = 7
@@ -60,7 +60,7 @@ def load_days(
     feed: DataFrame,
     verdicts: DataFrame,
     detector: Detector,
-    through: date | None = None,
+    through: date = date.max,
     again: Collection[date] = (),
 ) -> DataFrame:
     """Upsert the days that the table lacks, oldest first, and return its rows.
@@ -69,17 +69,14 @@ def load_days(
     is the last day to load, and `again` names finished days to load once more. All pending days
     are scored in one scan and then committed one by one.
     """
-    finished = sorted(table.loaded_days() - set(again))
+    dates = feed.selectExpr("date(arrived_at) AS day").union(verdicts.selectExpr("date(decided_at) AS day")).distinct()
+    finished = table.loaded_days() - set(again)
+    pending = sorted(day for (day,) in dates.collect() if day not in finished and day <= through)
 
-    def pending(rows: DataFrame, timestamp: str) -> DataFrame:
-        dated = rows.withColumn("day", F.col(timestamp).cast("date"))
-        return dated.where(~F.col("day").isin(finished) & (F.col("day") <= (through or date.max)))
-
-    scores = detector.score(pending(feed, "arrived_at")).select("day", "conn_id", score_struct().alias("score"))
-    decisions = pending(verdicts, "decided_at").select("day", "conn_id", verdict_struct().alias("verdict"))
-    changes = merge_by_connection(scores.unionByName(decisions, allowMissingColumns=True), ("day", "conn_id")).persist()
+    arrivals, decisions = _on_days(feed, "arrived_at", pending), _on_days(verdicts, "decided_at", pending)
+    changes = merge_scores_and_verdicts(detector.score(arrivals), decisions, keys=("day", "conn_id")).persist()
     try:
-        for day in sorted(row.day for row in changes.select("day").distinct().collect()):
+        for day in pending:
             table.upsert(day, changes.where(F.col("day") == day).drop("day"))
     finally:
         changes.unpersist()
@@ -88,3 +85,10 @@ def load_days(
         return scored_connections(changes)
     table.compact()
     return table.read()
+
+
+def _on_days(rows: DataFrame, timestamp: str, days: list[date]) -> DataFrame:
+    """The rows of these days, with their `day`. The range around them lets the scan skip all other files."""
+    day = F.col(timestamp).cast("date")
+    in_range = day.between(days[0], days[-1]) if days else F.lit(False)
+    return rows.where(in_range & day.isin(days)).withColumn("day", day)

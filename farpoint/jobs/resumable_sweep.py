@@ -47,7 +47,7 @@ def run_sweep(
                 scores = score_models(records, [ClusterModel(encoding, fit.centers) for fit in finished.values()], label)
                 for (position, fit), score in zip(finished.items(), scores):
                     costs = score.n_rows, score.total_cost, score.mean_cost, score.mean_entropy
-                    row = pending[position], *costs, len(fit.steps), list(fit.centers.vectors)
+                    row = pending[position], *costs, fit.iterations, list(fit.centers.vectors)
                     results.write(serial(pending[position]), local_table(spark, _RESULT, [row]))
     return results.read([serial(k) for k in ks])
 

@@ -116,5 +116,5 @@ def _scores(records: DataFrame, fits: Mapping[tuple[str, int], Clustering]) -> l
     return [
         (step, k, measure, value)
         for ((step, k), fit), score in zip(fits.items(), scores)
-        for measure, value in {**score._asdict(), "iterations": len(fit.steps)}.items()
+        for measure, value in {**score._asdict(), "iterations": fit.iterations}.items()
     ]

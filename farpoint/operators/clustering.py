@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farpoint.functions.columns import column
 from farpoint.functions.geometry import Centers, Space
 from farpoint.operators.encoding import Encoding
-from farpoint.operators.lloyd import THOROUGH, ClusterTotals, Convergence, Fit, Step, cluster_totals, run_fits
+from farpoint.operators.lloyd import THOROUGH, ClusterTotals, Convergence, Fit, Tally, cluster_totals, run_fits
 from farpoint.operators.model import ClusterModel
 from farpoint.operators.points import PointSet, cached_points
 from farpoint.operators.sampling import DEFAULT_SEED
@@ -30,10 +30,10 @@ class Trial(NamedTuple):
 
 @dataclass(frozen=True)
 class Clustering:
-    """A fitted model, the iterations that led to it, and its final clusters on the training records."""
+    """A fitted model, how many iterations led to it, and its final clusters on the training records."""
 
     model: ClusterModel
-    steps: tuple[Step, ...]
+    iterations: int
     totals: ClusterTotals
 
     def cluster_table(self, spark: SparkSession) -> DataFrame:
@@ -80,19 +80,19 @@ def fit_trials(records: DataFrame, trials: Sequence[Trial]) -> list[Clustering]:
 
 
 def refine_models(
-    records: DataFrame, starts: Sequence[ClusterModel], convergence: Convergence = THOROUGH, count_changes: bool = False
+    records: DataFrame, starts: Sequence[ClusterModel], convergence: Convergence = THOROUGH
 ) -> list[Clustering]:
     """Fit from the given models' centers in shared passes. Nothing is random, and cluster numbers stay."""
     encodings = [start.encoding for start in starts]
     with training_points(records, encodings) as points:
-        return _complete(points, encodings, [Fit(start.centers, convergence, count_changes) for start in starts])
+        return _complete(points, encodings, [Fit(start.centers, convergence) for start in starts])
 
 
 def _complete(points: PointSet, encodings: Sequence[Encoding], starts: Sequence[Fit]) -> list[Clustering]:
     fits = run_fits(points, starts)
-    totals = cluster_totals(points, [fit.centers for fit in fits])
+    totals = cluster_totals(points, [Tally(fit.centers) for fit in fits])
     return [
-        Clustering(ClusterModel(encoding, fit.centers), fit.steps, final)
+        Clustering(ClusterModel(encoding, fit.centers), fit.iterations, final)
         for encoding, fit, final in zip(encodings, fits, totals)
     ]
 
@@ -151,10 +151,11 @@ def fit_with_restarts(
 
 def convergence_trace(records: DataFrame, start: ClusterModel, convergence: Convergence = THOROUGH) -> DataFrame:
     """One row per iteration of a fit from `start`. A `max_shift` within the tolerance is given as 0."""
-    (clustering,) = refine_models(records, [start], convergence, count_changes=True)
+    with training_points(records, [start.encoding]) as points:
+        (fit,) = run_fits(points, [Fit(start.centers, convergence, traced=True)])
     rows = [
         (number, cost, n_changed, n_empty, shift if shift > convergence.tolerance else 0.0)
-        for number, (cost, n_changed, n_empty, shift) in enumerate(clustering.steps, 1)
+        for number, (cost, n_changed, n_empty, shift) in enumerate(fit.steps, 1)
     ]
     ddl = "round_no int, total_cost double, n_changed bigint, n_empty int, max_shift double"
     return local_table(records.sparkSession, ddl, rows)
@@ -178,5 +179,5 @@ def cluster_vector_column(
     with cached_points(complete.where(F.size(point) == commonest.width), point) as points:
         (start,) = draw_starts(points, [Seeding(Space([1.0] * commonest.width), k, seed)])
         (fit,) = run_fits(points, [Fit(start, convergence)])
-        (totals,) = cluster_totals(points, [fit.centers])
+        (totals,) = cluster_totals(points, [Tally(fit.centers)])
     return _cluster_table(records.sparkSession, fit.centers, totals)

@@ -233,7 +233,8 @@ def fit_encoding(records: DataFrame, features: Features, max_categories: int = M
         raise ValueError(f"{features.categorical} hold more than {max_categories} categories; group or drop some")
 
     n_rows, n_unusable = (sum(group.n_rows for group in by_position[i]) for i in (n_features, None))
-    logger.info("fitted the encoding on %d rows; %d more were unusable", n_rows, n_unusable)
+    if n_unusable:
+        logger.warning("skipping %d rows with a null or non-finite feature; %d are usable", n_unusable, n_rows)
     return Encoding(
         tuple(_numeric_slot(name, by_position[i], n_rows) for i, name in enumerate(features.numeric)),
         tuple(_vocabulary(name, by_position[i]) for i, name in enumerate(features.categorical, n_numeric)),

@@ -4,16 +4,18 @@ Labels are counted per cluster before anything else, so a cluster that holds mos
 costs no more than a small one.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.functions.columns import column, quoted
 from farpoint.functions.distance import nearest_center_per_set
 from farpoint.operators.clustering import Clustering, sweep_k
-from farpoint.operators.encoding import Encoding
+from farpoint.operators.encoding import Encoding, fit_encoding
+from farpoint.operators.features import Features
 from farpoint.operators.lloyd import THOROUGH, Convergence
 from farpoint.operators.model import ClusterModel
 from farpoint.operators.profiling import stack_categories
@@ -104,7 +106,7 @@ def cost_curve(spark: SparkSession, fits: Mapping[int, Clustering], key: str = "
     rows = []
     for name, fit in fits.items():
         totals, centers = fit.totals, list(fit.model.centers.vectors)
-        rows.append((name, totals.n_rows, totals.total_cost, totals.mean_cost, centers, len(fit.steps)))
+        rows.append((name, totals.n_rows, totals.total_cost, totals.mean_cost, centers, fit.iterations))
     return local_table(spark, f"{quoted(key)} int, {ddl}", rows)
 
 
@@ -148,6 +150,70 @@ def clustering_report(
     return ClusteringReport(curve, label_report(records, model, label), model)
 
 
+def holdout_curve(
+    records: DataFrame,
+    features: Features,
+    held_out: Column,
+    ks: Sequence[int],
+    label: str = "label",
+    convergence: Convergence = THOROUGH,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Per k, the cost on the records fitted on beside the cost and label entropy on the `held_out` ones.
+
+    Training cost falls with every added cluster; held-out cost shows where that stops helping.
+    Neither the encoding nor the centers see a held-out record.
+    """
+    training = records.where(~held_out)
+    fits = sweep_k(training, fit_encoding(training, features), ks, convergence, seed)
+    scores = score_models(records.where(held_out), [fit.model for fit in fits.values()], label)
+    rows = [
+        (k, fit.totals.n_rows, score.n_rows, fit.totals.mean_cost, score.mean_cost, score.mean_entropy)
+        for (k, fit), score in zip(fits.items(), scores)
+    ]
+    ddl = (
+        "k int, training_rows bigint, holdout_rows bigint, "
+        "training_mean_cost double, holdout_mean_cost double, holdout_mean_entropy double"
+    )
+    return local_table(records.sparkSession, ddl, rows)
+
+
+def agreement(records: DataFrame, model: ClusterModel, others: Sequence[ClusterModel]) -> list[float]:
+    """The adjusted Rand index of each other model with `model`: 1 for the same grouping, about 0 by chance.
+
+    Pairs of records are counted from cluster sizes and never formed (Hubert and Arabie, 1985).
+    """
+    cells = (
+        assign_per_model(records, [model, *others])
+        .select(F.col("nearest")[0]["cluster"].alias("own"), F.posexplode("nearest.cluster").alias("model", "theirs"))
+        .groupBy("model", "own", "theirs")
+        .agg(F.count("*").cast("double").alias("n_rows"))
+    )
+    n_rows = F.col("n_rows")
+    pair_counts = (
+        cells.groupingSets([("model", "own", "theirs"), ("model", "theirs"), ("model",)], "model", "own", "theirs")
+        .agg(F.sum(n_rows).alias("n_rows"), (F.grouping("own") + F.grouping("theirs")).alias("level"))
+        .groupBy("model", "level")
+        .agg(F.sum(n_rows * (n_rows - 1) / 2))
+    )
+    pairs = defaultdict(float, {(position, level): n_pairs for position, level, n_pairs in pair_counts.collect()})
+    indexes = []
+    for position in range(1, len(others) + 1):
+        in_both, in_theirs, in_own, in_all = pairs[position, 0], pairs[position, 1], pairs[0, 1], pairs[0, 2]
+        by_chance, at_best = in_own * in_theirs / max(in_all, 1.0), (in_own + in_theirs) / 2
+        indexes.append(1.0 if in_both == at_best else (in_both - by_chance) / (at_best - by_chance))
+    return indexes
+
+
+def majority_labels(assigned: DataFrame, label: str = "label") -> DataFrame:
+    """Per cluster with labelled records: its commonest non-null `label`, and that label's `share` of them."""
+    leader = F.min(F.struct((-F.col("n_rows")).alias("rarity"), "label"))
+    counts = label_counts(assigned, label).where(F.col("label").isNotNull())
+    return counts.groupBy("cluster").agg(
+        leader["label"].alias("label"), (F.max("n_rows") / F.sum("n_rows")).alias("share")
+    )
+
+
 def cluster_sizes(records: DataFrame, model: ClusterModel) -> DataFrame:
     """`n_rows` and `share` of every cluster, empty ones included."""
     sizes = model.sizes(records)

@@ -19,6 +19,9 @@ class Features:
     categorical: tuple[str, ...] = ()
 
     def __post_init__(self):
+        # Lists are welcome as arguments; tuples keep the roles immutable and comparable.
+        object.__setattr__(self, "numeric", tuple(self.numeric))
+        object.__setattr__(self, "categorical", tuple(self.categorical))
         if not self.names:
             raise ValueError("at least one feature is needed")
         if len(set(self.names)) < len(self.names):
@@ -28,6 +31,8 @@ class Features:
     def from_schema(cls, schema: StructType, exclude: Iterable[str] = ()) -> "Features":
         """All columns but the excluded ones: text is categorical, numbers and booleans are numeric."""
         excluded = set(exclude)
+        if unknown := sorted(excluded.difference(schema.names)):
+            raise ValueError(f"there are no columns {unknown} to exclude")
         fields = [field for field in schema if field.name not in excluded]
         numeric = tuple(field.name for field in fields if isinstance(field.dataType, NumericType | BooleanType))
         categorical = tuple(field.name for field in fields if isinstance(field.dataType, StringType))

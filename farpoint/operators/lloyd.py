@@ -6,15 +6,15 @@ as often as a single fit. Only per-cluster sums leave the tasks, and no plan gro
 """
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from farpoint.functions.geometry import Centers, as_matrix, batches_for
-from farpoint.operators.points import PointSet, sum_over_batches
+from farpoint.functions.geometry import Centers, batches_for
+from farpoint.operators.points import Block, PointSet
 
 logger = logging.getLogger(__name__)
 
@@ -39,14 +39,23 @@ THOROUGH = Convergence(max_iterations=40, tolerance=1e-5)
 
 
 class Step(NamedTuple):
-    """One iteration: its cost before the centers moved, and how much it changed."""
+    """One traced iteration: its cost before the centers moved, and how much it changed."""
 
     total_cost: float
-    n_changed: int | None
+    n_changed: int
     n_empty: int
     max_shift: float
 
 
+class Tally(NamedTuple):
+    """What a pass should total per cluster of `centers`. Sizes and vector sums come in any case."""
+
+    centers: Centers
+    with_costs: bool = True
+    # Records that these centers put into another cluster count as newcomers; without them, all do.
+    previous: Centers | None = None
+
+
 @dataclass(frozen=True)
 class ClusterTotals:
     """Per cluster: its records, their squared distances, how many of them are new to it, and their sum."""
@@ -74,65 +83,59 @@ class ClusterTotals:
 
 @dataclass(frozen=True)
 class Fit:
-    """A fit in progress or finished: the current centers and the steps that led there.
+    """A fit in progress or finished.
 
-    With `count_changes`, each step also counts the records that switched clusters. That takes a
-    second assignment against the `previous` centers, since no state is kept per record.
+    A `traced` fit records its `steps`. That takes exact distances and, since no state is kept per
+    record, a second assignment against the `previous` centers.
     """
 
     centers: Centers
     convergence: Convergence = THOROUGH
-    count_changes: bool = False
+    traced: bool = False
+    iterations: int = 0
+    last_shift: float = math.inf
     steps: tuple[Step, ...] = ()
     previous: Centers | None = None
 
     @property
     def finished(self) -> bool:
         """Whether the centers have settled or the iterations are used up."""
-        settled = bool(self.steps) and self.steps[-1].max_shift <= self.convergence.tolerance
-        return settled or len(self.steps) >= self.convergence.max_iterations
+        return self.last_shift <= self.convergence.tolerance or self.iterations >= self.convergence.max_iterations
 
     def advanced(self, totals: ClusterTotals) -> "Fit":
-        """This fit with every center moved to the mean of its records."""
-        old = self.centers.vectors
-        # A cluster without cost is empty or sits exactly on its records; averaging could only add noise.
-        means = np.where(totals.costs[:, None] > 0, totals.vector_sums / np.maximum(totals.sizes, 1)[:, None], old)
-        step = Step(
-            total_cost=totals.total_cost,
-            n_changed=int(totals.newcomers.sum()) if self.count_changes else None,
-            n_empty=int((totals.sizes == 0).sum()),
-            max_shift=float(np.linalg.norm(means - old, axis=1).max()),
-        )
-        previous = self.centers if self.count_changes else None
-        return replace(self, centers=Centers(self.centers.space, means), steps=(*self.steps, step), previous=previous)
-
-
-def cluster_totals(
-    points: PointSet, center_sets: Sequence[Centers], previous: Sequence[Centers | None] | None = None
-) -> list[ClusterTotals]:
-    """Assign the points under each set of centers and total every cluster, in one pass if they fit.
-
-    A record is a newcomer if the matching `previous` set put it elsewhere, or if there is none.
-    """
-    previous = previous or [None] * len(center_sets)
+        """This fit with every center moved to the mean of its records; centers without any stay."""
+        old, sizes = self.centers.vectors, totals.sizes[:, None]
+        means = totals.vector_sums / np.maximum(sizes, 1)
+        # A change in the last bits is noise of the summation, and would push a center off its only point.
+        means = np.where((sizes == 0) | np.isclose(means, old, rtol=1e-15, atol=0), old, means)
+        shift = float(np.linalg.norm(means - old, axis=1).max())
+        moved = replace(self, centers=Centers(self.centers.space, means), iterations=self.iterations + 1, last_shift=shift)
+        if not self.traced:
+            return moved
+        step = Step(totals.total_cost, int(totals.newcomers.sum()), int((sizes == 0).sum()), shift)
+        return replace(moved, steps=(*self.steps, step), previous=self.centers)
+
+
+def cluster_totals(points: PointSet, tallies: Sequence[Tally]) -> list[ClusterTotals]:
+    """Assign the points under each tally's centers and total every cluster, in one pass if they fit."""
+    center_sets, with_costs, previous = zip(*tallies)
     shapes = [(centers.k, 3 + centers.space.width) for centers in center_sets]
     ends = np.cumsum([k * width for k, width in shapes])
-    if ends[-1] > MAX_COORDINATES_PER_PASS and len(center_sets) > 1:
-        halves = slice(len(center_sets) // 2), slice(len(center_sets) // 2, None)
-        return [totals for half in halves for totals in cluster_totals(points, center_sets[half], previous[half])]
+    if ends[-1] > MAX_COORDINATES_PER_PASS and len(tallies) > 1:
+        half = len(tallies) // 2
+        return cluster_totals(points, tallies[:half]) + cluster_totals(points, tallies[half:])
 
-    def batch_totals(rows: pa.RecordBatch) -> np.ndarray:
-        weights = rows["weight"].to_numpy().astype(float)
-        batches = batches_for(center_sets, as_matrix(rows["point"]), weights)
+    def block_totals(block: Block) -> np.ndarray:
+        batches = batches_for(center_sets, block.points, block.weights)
         tables = []
-        for centers, earlier, batch in zip(center_sets, previous, batches):
-            cluster, sq_dist = centers.nearest(batch)
-            moved = True if earlier is None else earlier.nearest(batch)[0] != cluster
-            tallies = [np.bincount(cluster, weights * factor, centers.k) for factor in (1.0, sq_dist, moved)]
-            tables.append(np.column_stack([*tallies, batch.vector_sums(cluster, centers.k)]).ravel())
+        for centers, costed, earlier, batch in zip(center_sets, with_costs, previous, batches):
+            cluster, sq_dist = centers.nearest(batch) if costed else (centers.assign(batch), 0.0)
+            moved = True if earlier is None else earlier.assign(batch) != cluster
+            counts = [np.bincount(cluster, block.weights * factor, centers.k) for factor in (1.0, sq_dist, moved)]
+            tables.append(np.column_stack([*counts, batch.vector_sums(cluster, centers.k)]).ravel())
         return np.concatenate(tables)
 
-    flat = sum_over_batches(points.rows, batch_totals, int(ends[-1]), points.n_partitions)
+    flat = points.sum(block_totals, int(ends[-1]))
     tables = [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)]
     return [
         ClusterTotals(table[:, 0].astype(np.int64), table[:, 1], table[:, 2].astype(np.int64), table[:, 3:])
@@ -145,7 +148,7 @@ def fits_as_finished(points: PointSet, starts: Sequence[Fit]) -> Iterator[dict[i
     running = dict(enumerate(starts))
     while running:
         fits = list(running.values())
-        totals = cluster_totals(points, [fit.centers for fit in fits], [fit.previous for fit in fits])
+        totals = cluster_totals(points, [Tally(fit.centers, fit.traced, fit.previous) for fit in fits])
         advanced = {position: fit.advanced(found) for position, fit, found in zip(running, fits, totals)}
         running = {position: fit for position, fit in advanced.items() if not fit.finished}
         logger.debug("iteration done; %d of %d fits go on", len(running), len(starts))

@@ -1,61 +1,101 @@
-"""The cached table that an iterative fit reads again and again, and sums taken over it."""
+"""The table that an iterative fit reads again and again, and sums taken over it."""
 
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.functions.geometry import as_matrix
+from farpoint.sources.storage import checkpointed
+
 # Per-task results are collected directly up to this many numbers in all, and merged by Spark beyond.
 MAX_UNMERGED_VALUES = 4_000_000
 
 
+class Block(NamedTuple):
+    """Some thousand points, how many records each stands for and, if they were packed, a hash of each."""
+
+    points: np.ndarray
+    weights: np.ndarray
+    hashes: np.ndarray | None = None
+
+
 @dataclass(frozen=True)
 class PointSet:
-    """Distinct points and how many records each stands for: `rows` has `point` and `weight`."""
+    """Weighted points, either one per row (`point`, `weight`) or packed by `cached_points`."""
 
     rows: DataFrame
     n_partitions: int
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> "PointSet":
+        """The points of a table that is read without a shuffle."""
+        return cls(rows, rows.rdd.getNumPartitions())
+
+    def sum(self, summand: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
+        """Add up `summand(block)`, a flat array of `size` numbers, over all blocks.
+
+        Each task emits only the non-zero entries of its own total. With many tasks, a shuffle on
+        the position merges those first, so what is collected never grows with the data.
+        """
+
+        def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(map(summand, read_blocks(batches)), np.zeros(size))
+            positions = np.flatnonzero(total)
+            yield pa.record_batch({"position": positions, "value": total[positions]})
+
+        totals = self.rows.mapInArrow(task_total, "position bigint, value double")
+        if self.n_partitions * size > MAX_UNMERGED_VALUES:
+            totals = totals.groupBy("position").agg(F.sum("value").alias("value"))
+        entries = totals.toArrow()
+        return np.bincount(entries["position"].to_numpy(), entries["value"].to_numpy(), size).astype(float)
+
 
 @contextmanager
 def cached_points(records: DataFrame, point: Column) -> Iterator[PointSet]:
-    """Cache the records' distinct points with their weights for the duration of the block.
+    """Cache the records' distinct points with their weights until the `with` statement ends.
 
     A flood of identical records shrinks to one row per task before the shuffle, so it neither
-    skews a partition nor costs anything in later passes. The cache keeps its lineage, so Spark
-    rebuilds whatever a lost executor held.
+    skews a partition nor costs anything in later passes. The points are then packed into
+    compressed blocks, which take a sixth of the memory and reach Python without being converted
+    row by row. The blocks are checkpointed, so losing an executor costs only rereading its share.
     """
-    points = records.select(point.alias("point"))
-    tasks = max(points.rdd.getNumPartitions(), records.sparkSession.sparkContext.defaultParallelism)
-    rows = points.groupBy("point").agg(F.count("*").alias("weight")).coalesce(tasks).persist()
+    distinct = records.groupBy(point.alias("point")).agg(F.count("*").alias("weight"))
+    packed = distinct.withColumn("hash", F.xxhash64("point")).mapInArrow(_pack, "n_points int, width int, data binary")
+    blocks = checkpointed(packed)
+    points = PointSet.of(blocks)
+    blocks.persist()
     try:
-        yield PointSet(rows, tasks)
+        yield points
     finally:
-        rows.unpersist()
+        blocks.unpersist()
 
 
-def sum_over_batches(
-    rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], size: int, n_partitions: int | None = None
-) -> np.ndarray:
-    """Add up `summand(batch)`, a flat array of `size` numbers, over all Arrow batches of `rows`.
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per batch: its values feature by feature, then the weights, then the bits of the hashes."""
+    for batch in batches:
+        points = as_matrix(batch["point"])
+        columns = np.vstack([points.T, batch["weight"].to_numpy()]).tobytes() + batch["hash"].to_numpy().tobytes()
+        n_points, width = np.array(points.shape, dtype=np.int32)[:, None]
+        yield pa.record_batch({"n_points": n_points, "width": width, "data": [pa.compress(columns, asbytes=True)]})
 
-    Each task emits only the non-zero entries of its own total. Those are merged by a shuffle on
-    their position, unless `n_partitions` proves them few enough to fetch as they are.
-    """
 
-    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for batch in batches:
-            total += summand(batch)
-        positions = np.flatnonzero(total)
-        yield pa.record_batch({"position": positions, "value": total[positions]})
-
-    totals = rows.mapInArrow(task_total, "position bigint, value double")
-    if n_partitions is None or n_partitions * size > MAX_UNMERGED_VALUES:
-        totals = totals.groupBy("position").agg(F.sum("value").alias("value"))
-    entries = totals.toArrow()
-    return np.bincount(entries["position"].to_numpy(), entries["value"].to_numpy(), size).astype(float)
+def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """Within a task, the blocks that the rows of a `PointSet` hold."""
+    # A Python worker collects all its garbage after every task. Exempting what it has imported,
+    # once, keeps that from taking longer than a short task itself.
+    if gc.get_freeze_count() == 0:
+        gc.freeze()
+    for batch in batches:
+        if "point" in batch.schema.names:
+            yield Block(as_matrix(batch["point"]), batch["weight"].to_numpy().astype(float))
+            continue
+        for n_points, width, data in zip(batch["n_points"].to_pylist(), batch["width"].to_pylist(), batch["data"]):
+            columns = np.frombuffer(pa.decompress(data.as_buffer(), 8 * n_points * (width + 2))).reshape(-1, n_points)
+            yield Block(columns[:width].T, columns[width], columns[width + 1].view(np.uint64))

@@ -5,17 +5,15 @@ from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.functions.columns import double_array, in_keyed_sample, weighted_sum
-from farpoint.functions.geometry import as_matrix
+from farpoint.functions.columns import in_keyed_sample, weighted_sum
 from farpoint.operators.detector import DEFAULT_RANK, calibrate_and_keep
 from farpoint.operators.encoding import Encoding, fit_encoding
 from farpoint.operators.features import Features
 from farpoint.operators.model import ClusterModel
-from farpoint.operators.points import sum_over_batches
+from farpoint.operators.points import Block, PointSet
 from farpoint.operators.sampling import DEFAULT_SEED, random_sample
 from farpoint.sources.local import local_table
 from farpoint.sources.storage import checkpointed
@@ -101,12 +99,12 @@ def _scatter(records: DataFrame, names: Sequence[str]) -> tuple[Encoding, np.nda
     encoding = fit_encoding(records, Features(tuple(names)))
     means, divisors = np.array([slot.mean for slot in encoding.slots]), encoding.divisors
 
-    def outer_products(rows: pa.RecordBatch) -> np.ndarray:
-        deviations = (as_matrix(rows["point"]) - means) / divisors
+    def outer_products(block: Block) -> np.ndarray:
+        deviations = (block.points - means) / divisors
         return (deviations.T @ deviations).ravel()
 
-    points = encoding.features.usable(records).select(double_array(names).alias("point"))
-    scatter = sum_over_batches(points, outer_products, len(names) ** 2).reshape(len(names), len(names))
+    points = encoding.features.usable(records).select(encoding.point().alias("point"), F.lit(1).alias("weight"))
+    scatter = PointSet.of(points).sum(outer_products, len(names) ** 2).reshape(len(names), len(names))
     return encoding, means / divisors, scatter
 
 

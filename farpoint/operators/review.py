@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.functions.columns import column, literal_array
@@ -140,3 +140,39 @@ def blind_spots(records: DataFrame, clustering: Clustering, n_clusters: int, ran
     kept, detector = calibrate_and_keep(records, clustering.model, in_smallest, rank, FITTED_TOLERANCE)
     added = {"cluster_rows": F.get(literal_array(sizes, "bigint"), "cluster"), "is_flagged": detector.flags()}
     return kept.where(in_smallest).withColumns(added)
+
+
+def group_incidents(alerts: DataFrame, key: str, gap_minutes: int) -> DataFrame:
+    """Join alerts with the same `key` into incidents, which end after `gap_minutes` without an alert.
+
+    Alerts have `conn_id`, `arrived_at` and `sq_dist`, and redeliveries count once. Alerts within one
+    stretch of `gap_minutes` always belong together, so they are merged first. The window that
+    follows then sees one row per stretch, however many alerts a flood raises.
+    """
+    # Zoneless times are subtracted as intervals; `timestampdiff` would go through the session's zone.
+    gap = f"INTERVAL '{gap_minutes:d}' MINUTE"
+    stretches = (
+        alerts.select("conn_id", column(key), "arrived_at", "sq_dist")
+        .distinct()
+        .groupBy(column(key), F.expr(f"(arrived_at - TIMESTAMP_NTZ '0001-01-01') div {gap} AS stretch"))
+        .agg(
+            F.min("arrived_at").alias("started_at"),
+            F.max("arrived_at").alias("ended_at"),
+            F.count("*").alias("n_alerts"),
+            F.max("sq_dist").alias("max_sq_dist"),
+        )
+    )
+    in_order = Window.partitionBy(column(key)).orderBy("stretch")
+    pause = F.col("started_at") - F.lag("ended_at").over(in_order)
+    return (
+        stretches.withColumn("opens", F.coalesce(pause >= F.expr(gap), F.lit(True)))
+        .withColumn("incident", F.count_if("opens").over(in_order))
+        .groupBy(column(key), "incident")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("n_alerts").alias("n_alerts"),
+            F.max("max_sq_dist").alias("max_sq_dist"),
+        )
+        .drop("incident")
+    )

@@ -18,9 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from farpoint.functions.geometry import Batch, Centers, Space, as_matrix
-from farpoint.operators.lloyd import cluster_totals
-from farpoint.operators.points import MAX_UNMERGED_VALUES, PointSet
+from farpoint.functions.geometry import Centers, Space, as_list_array, as_matrix, batches_for
+from farpoint.operators.lloyd import Tally, cluster_totals
+from farpoint.operators.points import MAX_UNMERGED_VALUES, PointSet, read_blocks
 from farpoint.operators.ranking import top_per_group
 from farpoint.operators.sampling import DEFAULT_SEED
 
@@ -59,38 +59,42 @@ def draw_starts(points: PointSet, seedings: Sequence[Seeding]) -> list[Centers]:
 
     pools = [Centers(space, np.empty((0, space.width))) for space, _ in draw_sizes]
     for draw in range(_DRAWS):
-        pools = _grow(points, pools, [f"{seed}:{draw}" for _, seed in draw_sizes], list(draw_sizes.values()))
+        salts = [_random(seed, 0, draw).integers(2**64, dtype=np.uint64) for _, seed in draw_sizes]
+        pools = _grow(points, pools, salts, list(draw_sizes.values()))
         if pools[0].k == 0:
             raise ValueError("there are no usable rows to fit on")
 
-    weighed = dict(zip(draw_sizes, zip(pools, cluster_totals(points, pools))))
+    attracted = cluster_totals(points, [Tally(pool, with_costs=False) for pool in pools])
+    weighed = dict(zip(draw_sizes, zip(pools, attracted)))
     starts = []
     for space, k, seed in seedings:
         pool, totals = weighed[space, seed]
-        chosen = _pick(pool.vectors, totals.sizes, k, np.random.default_rng([seed % 2**64, k]))
+        chosen = _pick(pool.vectors, totals.sizes, k, _random(seed, k))
         starts.append(Centers(space, pool.vectors[chosen]))
     return starts
 
 
-def _grow(points: PointSet, pools: list[Centers], salts: list[str], sizes: list[int]) -> list[Centers]:
+def _random(seed: int, *purpose: int) -> np.random.Generator:
+    return np.random.default_rng([seed % 2**64, *purpose])
+
+
+def _grow(points: PointSet, pools: list[Centers], salts: list[np.uint64], sizes: list[int]) -> list[Centers]:
     """Add up to `size` new points to each pool, drawn in proportion to weight times squared distance."""
 
     def task_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaders = [[] for _ in pools]
-        for rows in batches:
-            matrix, luck = as_matrix(rows["point"]), as_matrix(rows["luck"])
-            for number, (pool, size) in enumerate(zip(pools, sizes)):
-                priority = luck[:, number] * (pool.nearest(Batch(pool.space, matrix))[1] if pool.k else 1.0)
-                entrants = pa.table({"pool": np.full(len(rows), number), "priority": priority, "point": rows["point"]})
-                leaders[number] = [_highest(pa.concat_tables([*leaders[number], _highest(entrants, size)]), size)]
+        for block in read_blocks(batches):
+            for number, (pool, batch) in enumerate(zip(pools, batches_for(pools, block.points))):
+                # The largest ratios of odds to an exponential draw are a sample without replacement.
+                odds = block.weights * (pool.nearest(batch)[1] if pool.k else 1.0)
+                priority = odds / _exponential(block.hashes ^ salts[number])
+                top = np.argsort(priority)[-sizes[number] :]
+                drawn = as_list_array(pa.array(block.points[top].ravel()), block.points.shape[1])
+                entrants = pa.table({"pool": np.full(len(top), number), "priority": priority[top], "point": drawn})
+                leaders[number] = [_highest(pa.concat_tables([*leaders[number], entrants]), sizes[number])]
         yield from (batch for tables in leaders for table in tables for batch in table.to_batches())
 
-    # Weight over an exponential draw: the largest such ratios are a weighted sample without replacement.
-    uniforms = [(F.shiftrightunsigned(F.xxhash64(F.lit(salt), "point"), 12) + 0.5) / 2.0**52 for salt in salts]
-    luck = F.array(*(F.col("weight") / -F.log(uniform) for uniform in uniforms))
-    candidates = points.rows.select("point", luck.alias("luck")).mapInArrow(
-        task_candidates, "pool bigint, priority double, point array<double>"
-    )
+    candidates = points.rows.mapInArrow(task_candidates, "pool bigint, priority double, point array<double>")
     if points.n_partitions * sum(size * pool.space.width for pool, size in zip(pools, sizes)) > MAX_UNMERGED_VALUES:
         candidates = top_per_group(candidates, "pool", [F.desc("priority")], max(sizes))
     found = candidates.toArrow()
@@ -105,6 +109,13 @@ def _grow(points: PointSet, pools: list[Centers], salts: list[str], sizes: list[
     return grown
 
 
+def _exponential(bits: np.ndarray) -> np.ndarray:
+    """One standard exponential draw per 64-bit value, scrambled with the constants of SplitMix64."""
+    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+    return -np.log((((bits ^ (bits >> 31)) >> 12) + 0.5) / 2.0**52)
+
+
 def _highest(candidates: pa.Table, size: int) -> pa.Table:
     return candidates.take(np.argsort(candidates["priority"].to_numpy())[-size:])
 

@@ -1,24 +1,24 @@
 """Analysts' verdicts on connections. Of several verdicts on one connection, the latest holds."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
+from collections.abc import Sequence
 
-def verdict_struct() -> Column:
-    """A verdict as one value that sorts by `decided_at`, then by `verdict_id`, so that `max` is the latest."""
-    return F.struct("decided_at", "verdict_id", "label")
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def score_struct() -> Column:
-    """A connection's score as one value. Redeliveries have equal scores, so `max` keeps it."""
-    return F.struct("cluster", "sq_dist", "is_flagged")
+def merge_scores_and_verdicts(scored: DataFrame, verdicts: DataFrame, keys: Sequence[str] = ("conn_id",)) -> DataFrame:
+    """One row per key of either table, with the structs `score` and `verdict`; either may be null."""
+    scores = scored.select(*keys, F.struct("cluster", "sq_dist", "is_flagged").alias("score"))
+    decisions = verdicts.select(*keys, F.struct("decided_at", "verdict_id", "label").alias("verdict"))
+    return merge_by_connection(scores.unionByName(decisions, allowMissingColumns=True), keys)
 
 
-def merge_by_connection(entries: DataFrame, keys: tuple[str, ...] = ("conn_id",)) -> DataFrame:
+def merge_by_connection(entries: DataFrame, keys: Sequence[str] = ("conn_id",)) -> DataFrame:
     """Fold rows that hold a `score`, a `verdict` or both into one row per key.
 
-    Merging again changes nothing and order does not matter. Unlike a join, it takes one shuffle,
-    and a connection that is repeated very often shrinks to one row per task before it.
+    Redeliveries have equal scores, and a verdict sorts by its time and then its id, so `max` is the
+    right choice for both: merging again changes nothing and order does not matter. Unlike in a
+    join, a connection that is repeated very often shrinks to one row per task before the shuffle.
     """
     return entries.groupBy(*keys).agg(F.max("score").alias("score"), F.max("verdict").alias("verdict"))
 
@@ -30,9 +30,7 @@ def scored_connections(merged: DataFrame) -> DataFrame:
 
 def with_latest_verdict(scored: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each scored connection once, with the `verdict_id` and `label` of its latest verdict, if any."""
-    scores = scored.select("conn_id", score_struct().alias("score"))
-    decisions = verdicts.select("conn_id", verdict_struct().alias("verdict"))
-    return scored_connections(merge_by_connection(scores.unionByName(decisions, allowMissingColumns=True)))
+    return scored_connections(merge_scores_and_verdicts(scored, verdicts))
 
 
 def review_alerts(scored: DataFrame, verdicts: DataFrame) -> DataFrame:

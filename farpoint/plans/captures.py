@@ -7,14 +7,17 @@ from farpoint.jobs.detection import detect_in_captures
 from farpoint.jobs.study import STUDY, run_study
 from farpoint.operators.profiling import commonest_labels
 from farpoint.plans.inputs import Inputs
-from farpoint.sources.capture_csv import infer_types, rejected_lines, well_formed_records
+from farpoint.sources.capture_csv import infer_layout, infer_types, rejected_lines, well_formed_records
 from farpoint.sources.connections import FIELD_TYPES
 from farpoint.sources.storage import scratch_folder
 
 
-def load_connection_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lines into a stored, typed 42-column table, setting malformed ones aside."""
-    table = CaptureTable(spark, scratch_folder(spark, "captures"))
+def load_connection_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the lines into a stored, typed 42-column table, setting malformed ones aside.
+
+    Given the same `folder` again, it adds only the capture files that are new.
+    """
+    table = CaptureTable(spark, folder or scratch_folder(spark, "captures"))
     return table.load(Inputs(spark, data_dir).lines).records().select(*FIELD_TYPES)
 
 
@@ -33,6 +36,12 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(Inputs(spark, data_dir).lines)
 
 
+def load_inferred_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the lines knowing only their field names. A field that ever holds text stays text."""
+    lines = Inputs(spark, data_dir).lines
+    return well_formed_records(lines, infer_layout(lines)).drop("file_name")
+
+
 def detect_anomalies_in_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """From lines without a key to a written report of the anomalous connections among them."""
     lines = Inputs(spark, data_dir).lines.select("file_name", "line")

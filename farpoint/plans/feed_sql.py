@@ -62,3 +62,24 @@ SELECT arrived_at::DATE AS arrival_date, cluster, count(*) AS n_connections, avg
        coalesce(any_value(old.share), 0) AS history_share
 FROM scored_feed LEFT JOIN old USING (cluster)
 GROUP BY arrived_at::DATE, cluster"""
+
+INCIDENTS = f"""{WITH_SCORES},
+marked AS (
+    SELECT *, arrived_at - lag(arrived_at) OVER (PARTITION BY service ORDER BY arrived_at) AS pause
+    FROM scored_feed WHERE is_flagged),
+numbered AS (
+    SELECT *, count(*) FILTER (pause >= INTERVAL 30 MINUTE) OVER (PARTITION BY service ORDER BY arrived_at) AS incident
+    FROM marked)
+SELECT service, min(arrived_at) AS started_at, max(arrived_at) AS ended_at, count(*) AS n_alerts,
+       max(sq_dist) AS max_sq_dist
+FROM numbered
+GROUP BY service, incident"""
+
+MAJORITY_LABELS = f"""{WITH_SCORES},
+majorities AS (
+    SELECT cluster, label, count(*) / sum(count(*)) OVER (PARTITION BY cluster) AS share
+    FROM scored_history
+    WHERE label IS NOT NULL
+    GROUP BY cluster, label
+    QUALIFY row_number() OVER (PARTITION BY cluster ORDER BY count(*) DESC, label) = 1)
+SELECT conn_id, cluster, label, share FROM scored_feed LEFT JOIN majorities USING (cluster)"""

@@ -39,7 +39,14 @@ def kmeans_from_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     fit = clustering.refine_model(inputs.history, inputs.supplied_model())
     coordinates = fit.coordinate_table(spark).select("cluster", "slot", "center_value", "n_rows")
-    return coordinates.withColumn("rounds", F.lit(len(fit.steps)))
+    return coordinates.withColumn("rounds", F.lit(fit.iterations))
+
+
+def readable_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centers fitted from the supplied ones, in bytes, seconds and category shares; zeros are left out."""
+    inputs = Inputs(spark, data_dir)
+    coordinates = clustering.refine_model(inputs.history, inputs.supplied_model()).coordinate_table(spark)
+    return coordinates.where("n_rows > 0 AND original_value != 0").drop("slot", "center_value")
 
 
 def kmeans_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:

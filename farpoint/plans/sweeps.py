@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farpoint.functions.columns import in_keyed_sample
 from farpoint.jobs.resumable_sweep import run_sweep
 from farpoint.jobs.study import STUDY
 from farpoint.operators import evaluation
-from farpoint.operators.clustering import refine_models, sweep_k
+from farpoint.operators.clustering import fit_with_restarts, refine_models, sweep_k
 from farpoint.operators.encoding import fit_encoding
 from farpoint.operators.features import CONNECTION_FEATURES
 from farpoint.operators.lloyd import QUICK, THOROUGH
 from farpoint.plans.inputs import NUMERIC_FEATURES, RAW_ENCODING, Inputs
+from farpoint.sources.local import local_table
 from farpoint.sources.storage import scratch_folder, write_table
 
 
@@ -55,6 +57,24 @@ def clustering_report(
     return write_table(report.label_counts, f"{output}/label_counts")
 
 
+def sweep_holdout_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost and label entropy for k from 60 to 270 on a fifth of the records that no fit has seen."""
+    held_out = in_keyed_sample("record_id", 0.2, STUDY.seed)
+    return evaluation.holdout_curve(Inputs(spark, data_dir).history, CONNECTION_FEATURES, held_out, STUDY.scaled_ks)
+
+
+def restart_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely five fits from different starts agree with the cheapest; low values mean arbitrary clusters."""
+    inputs = Inputs(spark, data_dir)
+    restarts = fit_with_restarts(inputs.history, inputs.encoding, STUDY.chosen_k, n_runs=5)
+    indexes = evaluation.agreement(inputs.history, restarts.best_model, [run.model for run in restarts.runs.values()])
+    rows = [
+        (number, run.totals.total_cost, number == restarts.best_run, index)
+        for (number, run), index in zip(restarts.runs.items(), indexes)
+    ]
+    return local_table(spark, "run_no int, total_cost double, is_best boolean, adjusted_rand_index double", rows)
+
+
 def compare_feature_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """What scaling and category indicators each do for purity, from the same 100 starting centers."""
     inputs = Inputs(spark, data_dir)

@@ -2,16 +2,23 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# Settings that take effect only when Spark starts.
+_START_SETTINGS = {
+    "spark.app.name": "farpoint",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The wide scans recur from job to job, and code that stays cached also stays compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that apply unless the cluster or spark-submit has chosen a value.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Connection records compress to about 25 bytes, so even a small file is worth splitting.
+    # A connection record compresses to about 25 bytes, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every connection id they have seen, which belongs on disk, not on the heap.
+    # Some streams remember every connection id, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -20,10 +27,10 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Values from `settings` or from spark-submit win over the recommended ones."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in {"spark.app.name": "farpoint", **RECOMMENDED_SETTINGS}.items():
-        conf.setIfMissing(key, value)
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Join the running session, or else start one in which `settings` win over all others."""
+    builder = SparkSession.builder.config(map={**_START_SETTINGS, **(settings or {})})
+    spark = SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

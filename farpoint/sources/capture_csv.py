@@ -186,3 +186,9 @@ def infer_types(lines: DataFrame, names: Sequence[str] = tuple(FIELD_TYPES)) ->
             *counts,
         )
     )
+
+
+def infer_layout(lines: DataFrame, names: Sequence[str] = tuple(FIELD_TYPES)) -> dict[str, str]:
+    """The names with their inferred types, for loading files whose types nobody declared."""
+    inferred = dict(infer_types(lines, names).select("column_name", "inferred_type").collect())
+    return {name: inferred[name] for name in names}

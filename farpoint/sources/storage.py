@@ -79,6 +79,8 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a document written by `write_json`."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from farpoint.sources.storage import PartStore, serial
 
@@ -22,6 +23,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._schemas: dict[str, StructType] = {}
 
     @abstractmethod
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -51,10 +53,13 @@ class StreamJob(ABC):
 
     def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """Spark's file sink, whose log makes every batch visible exactly once."""
+        self._schemas[name] = rows.schema
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
 
     def _appended(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        # Until the first row arrives, there is no file to take the schema from.
+        reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
+        return reader.parquet(f"{self.folder}/{name}")
 
 
 def once_per_connection(stream: DataFrame) -> DataFrame:

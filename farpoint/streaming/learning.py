@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from farpoint.functions.columns import double_array
 from farpoint.functions.geometry import Centers, as_matrix
 from farpoint.operators.features import Features
-from farpoint.operators.lloyd import ClusterTotals, cluster_totals
+from farpoint.operators.lloyd import ClusterTotals, Tally, cluster_totals
 from farpoint.operators.model import ClusterModel
 from farpoint.operators.points import PointSet
 from farpoint.operators.profiling import merge_profiles, profile_array, profile_features
@@ -111,7 +111,7 @@ class DailyKMeans(StreamJob):
             return self._load(name)
         rows = points.where(F.col("arrival_date") == day).select("point", "weight")
         centers = Centers(self.start_model.encoding.space, assigner.centers)
-        (totals,) = cluster_totals(PointSet(rows, rows.rdd.getNumPartitions()), [centers])
+        (totals,) = cluster_totals(PointSet.of(rows), [Tally(centers, with_costs=False)])
         learned = base.plus(totals)
         state = zip(range(centers.k), learned.sizes, learned.centers, learned.vector_sums)
         self._centers.write(name, local_table(self.spark, self._STATE, state).coalesce(1))

@@ -14,8 +14,8 @@ _FEATURES = [(name, _ARROW_TYPES[kind]) for name, kind in FIELD_TYPES.items() if
 _TIME = pa.timestamp("us")
 
 # Values that differ only in case, a space or Unicode form, and two whose UTF-16 order is not their code point order.
-_SERVICES = ["web", "Web", "web ", "", "café", "café", "～", "\U0001f600", 'say "hi"\\', "x" * 700]
-_LABELS = ["benign."] * 6 + ["flood.", "flood.", "Benign.", "benign", "probe. ", "übel.", None]
+_SERVICES = ["web", "Web", "web ", "", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f600", 'say "hi"\\', "x" * 700]
+_LABELS = ["benign."] * 6 + ["flood.", "flood.", "Benign.", "benign", "probe. ", "\u00fcbel.", None]
 # The feed spans the night on which North American clocks skip an hour.
 _FIRST_ARRIVAL = datetime(2025, 3, 6)
 _FEED_DAYS = 7
@@ -68,10 +68,10 @@ def _line(record: dict) -> str:
 def _lines(draw: random.Random) -> list[str | None]:
     good = _features(draw) | {"label": "benign."}
     spellings = {
-        "duration": ["+7", "-0", "0" * 30 + "5", "2147483647", "2147483648", "-2147483648", " 1", "1.0", "?", "١"],
+        "duration": ["+7", "-0", "0" * 30 + "5", "2147483647", "2147483648", "-2147483648", " 1", "1.0", "?", "\u0661"],
         "src_bytes": ["9223372036854775808", "12x", "1e3", "+"],
         "serror_rate": [".5", "5.", "-1E-2", "+0.25", "1e999", "1e-999", ".", "1e", "NaN", "Inf", "-Inf", "0x1p0", "1d"],
-        "service": ['"quoted', "\0nul", "a￿b", " padded ", "#hash", "back\\", "new\nline", "tab\t"],
+        "service": ['"quoted', "\0nul", "a\uffffb", " padded ", "#hash", "back\\", "new\nline", "tab\t"],
         "label": ["", "return.\r\r", "mid\rdle.", "feed.\n", " "],
     }
     lines = [_line(row | {"label": draw.choice(_LABELS)}) for row in _connections(draw, 900)]

@@ -105,11 +105,12 @@ class Tables:
     """The tables of a data folder as lists of rows."""
 
     def __init__(self, data_dir: str):
-        self.connection = connect(data_dir)
+        self.data_dir = data_dir
 
     def query(self, sql: str) -> list[dict]:
-        result = self.connection.sql(sql)
-        return [dict(zip(result.columns, values)) for values in result.fetchall()]
+        with connect(self.data_dir) as connection:
+            result = connection.sql(sql)
+            return [dict(zip(result.columns, values)) for values in result.fetchall()]
 
     @cached_property
     def all_history(self) -> list[dict]:

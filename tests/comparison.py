@@ -56,11 +56,12 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows as the SQL gives in DuckDB."""
-    connection = connect(data_dir)
-    expected = connection.sql(sql)
-    columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+    with connect(data_dir) as connection:
+        expected = connection.sql(sql)
+        columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        rows = expected.fetchall()
     assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
-    assert_same_rows(actual, expected.fetchall())
+    assert_same_rows(actual, rows)
 
 
 def assert_settled(vectors: np.ndarray, centers: Sequence, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,15 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from farpoint import Detector
+from farpoint.plans.inputs import Inputs
+from farpoint.sources.local import local_table
 from tests.awkward_tables import write_awkward_tables
 from tests.brute_force import Tables
 
@@ -71,3 +75,34 @@ def fit_dir(request) -> str:
 def tables(fit_dir) -> Tables:
     """The tables of `fit_dir` in memory, for brute-force checks."""
     return Tables(fit_dir)
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_dir) -> Inputs:
+    return Inputs(spark, awkward_dir)
+
+
+@pytest.fixture(scope="session")
+def awkward_detector(awkward) -> Detector:
+    return awkward.supplied_detector()
+
+
+@pytest.fixture
+def table(spark):
+    """Build a DataFrame from a DDL schema and rows."""
+    return partial(local_table, spark)
+
+
+@pytest.fixture
+def squares(table):
+    """The corners of a small and of a larger square, far apart. Only the small one has mixed labels."""
+    small = [(0, 0, "a"), (0, 2, "a"), (2, 0, "b"), (2, 2, "b")]
+    return table("x double, y double, label string", small + [(x, y, "c") for x in (100, 104) for y in (100, 104)])
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles spread over several tasks, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -7,6 +7,7 @@ import pytest
 from pytest import approx
 
 from farpoint.plans import anomalies, captures, clusters, features, feed, fitting, plots, streams, sweeps
+from farpoint.plans.captures_sql import FIELD_TYPE_COUNTS
 from farpoint.sources.connections import FIELD_TYPES, NUMERIC_COLUMNS
 from tests.brute_force import RAW, DenseEncoder, lloyd, mean_entropy, nearest, threshold, usable
 from tests.comparison import assert_plausible_sample, assert_same_rows, assert_settled, rows_of
@@ -22,6 +23,19 @@ class TestFitsFromSuppliedCenters:
         expected = coordinates(centers, np.bincount(cluster, minlength=180), len(trace))
         assert_same_rows(fitting.kmeans_from_centers(spark, fit_dir), expected)
 
+    def test_centers_in_original_units(self, spark, fit_dir, tables):
+        plain = DenseEncoder(tables.history, scaled=False)
+        constant = np.isinf(tables.encode.divisors)
+        units = np.where(constant, 0, tables.encode.divisors)
+        centers = np.where(constant, plain(tables.history[:1]), tables.fitted.centers * units)
+        slots, sizes = [(name, None) for name in NUMERIC_COLUMNS] + plain.indicators, Counter(tables.fitted.cluster)
+        expected = [
+            (cluster, *slots[slot], value, sizes[cluster])
+            for (cluster, slot), value in np.ndenumerate(centers)
+            if value and sizes[cluster]
+        ]
+        assert_same_rows(fitting.readable_centers(spark, fit_dir), expected)
+
     def test_convergence_trace(self, spark, fit_dir, tables):
         expected = lloyd(tables.raw_vectors, RAW(tables.centers(100))).trace
         assert_same_rows(fitting.kmeans_convergence_trace(spark, fit_dir), expected)
@@ -143,6 +157,20 @@ class TestFitsFromRandomStarts:
         assert_same_rows([row[:5] for row in rows], expected)
         assert len(set(costs)) == 5
 
+    def test_restart_agreement(self, spark, fit_dir):
+        rows = sweeps.restart_agreement(spark, fit_dir).collect()
+        best, *others = sorted(rows, key=lambda row: row.total_cost)
+        assert (best.is_best, best.adjusted_rand_index, len(others)) == (True, 1.0, 4)
+        assert all(not row.is_best and 0 < row.adjusted_rand_index < 1 for row in others)
+
+    def test_holdout_sweep(self, spark, fit_dir, tables):
+        rows = sweeps.sweep_holdout_cost(spark, fit_dir).collect()
+        assert sorted(row.k for row in rows) == list(range(60, 271, 30))
+        for row in rows:
+            assert row.training_rows + row.holdout_rows == len(tables.history)
+            assert_plausible_sample(row.holdout_rows, len(tables.history), fraction=0.2)
+            assert row.training_mean_cost < row.holdout_mean_cost
+
     def test_fit_on_sample(self, spark, fit_dir, tables):
         drawn = "SELECT record_id FROM conn_history WHERE ('0x' || md5('42:' || record_id)[:8])::BIGINT < 429496729.6"
         ids = {row["record_id"] for row in tables.query(drawn)}
@@ -213,6 +241,20 @@ class TestDetectorsFromRandomStarts:
         assert fits == {"first_clustering": 1, "plot": 1, **sweeps_run}
 
 
+def test_lines_loaded_with_inferred_types(spark, fit_dir, tables):
+    result = captures.load_inferred_csv(spark, fit_dir)
+    kinds = [row["inferred_type"] for row in tables.query(f"{FIELD_TYPE_COUNTS} ORDER BY field_no")]
+    assert result.dtypes == [("line_id", "bigint"), *zip(FIELD_TYPES, kinds)]
+
+    parsers, expected = {"int": int, "bigint": int, "double": float, "string": str}, []
+    for row in tables.query("SELECT * FROM conn_lines WHERE len(string_split(line, ',')) = 42"):
+        fields = row["line"].removesuffix("\r").split(",")
+        values = [parsers[kind](field) if field else None for kind, field in zip(kinds, fields)]
+        if all(np.isfinite(value) for value in values if isinstance(value, float)):
+            expected.append((row["line_id"], *values))
+    assert_same_rows(result, expected)
+
+
 class TestSamplesAndSketches:
     def test_random_sample(self, spark, fit_dir, tables):
         rows = rows_of(features.sample_rows(spark, fit_dir))

@@ -54,6 +54,8 @@ SQL_BY_QUERY = {
     feed.cluster_drift: feed_sql.DAILY_CLUSTER_SHARES,
     feed.daily_score_upsert: feed_sql.SCORES_WITH_VERDICTS,
     feed.alert_verdict_review: feed_sql.ALERTS_BY_VERDICT,
+    feed.alert_incidents: feed_sql.INCIDENTS,
+    feed.suggest_labels: feed_sql.MAJORITY_LABELS,
     plots.random_projection: plots_sql.RANDOM_COORDINATES,
     plots.anomaly_plot_table: plots_sql.ANOMALY_PLOT,
     streams.stream_csv_ingest: captures_sql.TYPED_LINES,
