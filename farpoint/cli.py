@@ -18,6 +18,7 @@ from farpoint.plans import anomalies, captures, clusters, features, feed, fittin
 from farpoint.session import build_session
 from farpoint.sources.capture_csv import read_lines, stream_lines
 from farpoint.sources.storage import require_empty
+from farpoint.sources.tables import file_stream
 from farpoint.streaming.alerts import AnomalyAlerts
 from farpoint.streaming.ingest import CaptureIngest
 
@@ -79,7 +80,7 @@ def ingest(spark: SparkSession, captures: str, state: str, interval: str | None)
 
 def watch(spark: SparkSession, detector: str, feed: str, state: str, interval: str | None) -> None:
     """Follow a folder of Parquet files with new connections and store one alert per anomaly."""
-    stream = spark.readStream.schema(spark.read.parquet(feed).schema).parquet(feed)
+    stream = file_stream(spark).schema(spark.read.parquet(feed).schema).parquet(feed)
     job = AnomalyAlerts(spark, state, Detector.load(spark, detector)).run(stream, interval)
     print(f"{job.alerts().count()} alerts in {state}/alerts")
 

@@ -73,7 +73,7 @@ def load_days(
     finished = table.loaded_days() - set(again)
     pending = sorted(day for (day,) in dates.collect() if day not in finished and day <= through)
 
-    arrivals, decisions = _on_days(feed, "arrived_at", pending), _on_days(verdicts, "decided_at", pending)
+    arrivals, decisions = rows_of_days(feed, "arrived_at", pending), rows_of_days(verdicts, "decided_at", pending)
     changes = merge_scores_and_verdicts(detector.score(arrivals), decisions, keys=("day", "conn_id")).persist()
     try:
         for day in pending:
@@ -87,7 +87,7 @@ def load_days(
     return table.read()
 
 
-def _on_days(rows: DataFrame, timestamp: str, days: list[date]) -> DataFrame:
+def rows_of_days(rows: DataFrame, timestamp: str, days: list[date]) -> DataFrame:
     """The rows of these days, with their `day`. The range around them lets the scan skip all other files."""
     day = F.col(timestamp).cast("date")
     in_range = day.between(days[0], days[-1]) if days else F.lit(False)

@@ -44,8 +44,8 @@ def run_sweep(
             raise ValueError(f"there are no starting centers for k in {missing}")
         with training_points(records, [encoding]) as points:
             for finished in fits_as_finished(points, [Fit(starts[k].centers, convergence) for k in pending]):
-                scores = score_models(records, [ClusterModel(encoding, fit.centers) for fit in finished.values()], label)
-                for (position, fit), score in zip(finished.items(), scores):
+                models = [ClusterModel(encoding, fit.centers) for fit in finished.values()]
+                for (position, fit), score in zip(finished.items(), score_models(records, models, label)):
                     costs = score.n_rows, score.total_cost, score.mean_cost, score.mean_entropy
                     row = pending[position], *costs, fit.iterations, list(fit.centers.vectors)
                     results.write(serial(pending[position]), local_table(spark, _RESULT, [row]))

@@ -7,7 +7,7 @@ Each operator first narrows the rows to what it needs and only then shuffles to
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.functions.columns import column, double_array, literal_array, quoted
@@ -20,6 +20,7 @@ from farpoint.operators.lloyd import THOROUGH, Convergence
 from farpoint.operators.model import ClusterModel, model_from_centers
 from farpoint.operators.profiling import profile_features, stack_categories
 from farpoint.operators.review import digest_detectors, distance_digest
+from farpoint.sources.local import with_placeholders
 from farpoint.sources.storage import checkpointed
 
 
@@ -48,16 +49,15 @@ def feature_drift(history: DataFrame, feed: DataFrame, features: Features) -> Da
     """
     profile = {row.feature: row for row in profile_features(features.usable(history), features.numeric).collect()}
 
-    def in_history(statistic: str):
+    def in_history(statistic: str) -> Column:
         return F.get(literal_array((profile[name][statistic] for name in features.numeric), "double"), "position")
 
     value = F.col("value")
     connections = features.usable(feed).selectExpr("conn_id", *map(quoted, features.numeric)).distinct()
     values = connections.select(F.posexplode(double_array(features.numeric)).alias("position", "value"))
-    every_feature = feed.sparkSession.range(0, len(features.numeric), 1, 1).selectExpr("int(id) AS position")
     outside = (value < in_history("min_value")) | (value > in_history("max_value"))
     return (
-        values.unionByName(every_feature, allowMissingColumns=True)
+        with_placeholders(values, "position", len(features.numeric))
         .groupBy("position")
         .agg(F.avg(value).alias("feed_mean"), F.count_if(outside).alias("n_outside"))
         .select(
@@ -95,10 +95,8 @@ def cost_on_new_rows(history: DataFrame, feed: DataFrame, models: Mapping[int, C
 
     old = distances(history).select(F.posexplode("costs").alias("position", "history_cost"))
     new = distances(feed, "conn_id").distinct().select(F.posexplode("costs").alias("position", "feed_cost"))
-    every_model = feed.sparkSession.range(0, len(models), 1, 1).selectExpr("int(id) AS position")
     return (
-        old.unionByName(new, allowMissingColumns=True)
-        .unionByName(every_model, allowMissingColumns=True)
+        with_placeholders(old.unionByName(new, allowMissingColumns=True), "position", len(models))
         .groupBy(F.get(literal_array(models, "int"), "position").alias("k"))
         .agg(
             F.count("history_cost").alias("history_rows"),
@@ -138,9 +136,8 @@ def refresh_detector(
     digest = distance_digest(pool, model, rank, [F.col("cluster"), F.col("_is_new")])
     (detector,) = digest_detectors(digest, model, [rank])
 
-    every_cluster = feed.sparkSession.range(0, model.k, 1, 1).selectExpr("int(id) AS cluster")
     clusters = (
-        digest.unionByName(every_cluster, allowMissingColumns=True)
+        with_placeholders(digest, "cluster", model.k)
         .groupBy("cluster")
         .agg(
             F.sum(F.when(~F.col("_is_new"), F.col("n_rows")).otherwise(0)).alias("history_rows"),

@@ -213,11 +213,11 @@ def fit_encoding(records: DataFrame, features: Features, max_categories: int = M
         F.posexplode_outer(F.when(features.is_usable(records.schema), values)).alias("_at", "_value"),
     )
     at, value = F.col("_at"), F.col("_value")
-    categories = [F.when(at == i, column(name).cast("string")) for i, name in enumerate(features.categorical, n_numeric)]
+    texts = [F.when(at == i, column(name).cast("string")) for i, name in enumerate(features.categorical, n_numeric)]
     groups = (
         # Most values are zeros, and their effect on the moments follows from their number alone.
         entries.where(~value.eqNullSafe(0.0))
-        .groupBy(at.alias("at"), F.coalesce(*categories, F.lit("")).alias("category"))
+        .groupBy(at.alias("at"), F.coalesce(*texts, F.lit("")).alias("category"))
         .agg(
             F.count("*").alias("n_rows"),
             F.avg(value).alias("mean"),

@@ -1,4 +1,4 @@
-"""Judging clusterings by their cost, their sizes and how well they separate known labels.
+"""Measuring clusterings by their cost, their sizes and how well they separate known labels.
 
 Labels are counted per cluster before anything else, so a cluster that holds most of the table
 costs no more than a small one.

@@ -109,7 +109,8 @@ class Fit:
         # A change in the last bits is noise of the summation, and would push a center off its only point.
         means = np.where((sizes == 0) | np.isclose(means, old, rtol=1e-15, atol=0), old, means)
         shift = float(np.linalg.norm(means - old, axis=1).max())
-        moved = replace(self, centers=Centers(self.centers.space, means), iterations=self.iterations + 1, last_shift=shift)
+        centers = Centers(self.centers.space, means)
+        moved = replace(self, centers=centers, iterations=self.iterations + 1, last_shift=shift)
         if not self.traced:
             return moved
         step = Step(totals.total_cost, int(totals.newcomers.sum()), int((sizes == 0).sum()), shift)

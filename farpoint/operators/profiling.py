@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.columns import column, double_array, literal_array
 from farpoint.operators.ranking import number_within_group
+from farpoint.sources.local import with_placeholders
 from farpoint.sources.storage import checkpointed
 
 
@@ -23,26 +24,20 @@ def profile_array(records: DataFrame, array: Column, names: Sequence[str]) -> Da
     values = records.select(F.posexplode(array).alias("position", "value"))
     value = F.col("value")
     valid = F.when(F.abs(value) < float("inf"), value)
-    found = values.groupBy("position").agg(
-        F.count("*").alias("n_rows"),
-        F.count(value).alias("n_filled"),
-        F.count(valid).alias("n_valid"),
-        F.min(valid).alias("min_value"),
-        F.max(valid).alias("max_value"),
-        F.avg(valid).alias("mean"),
-        (F.var_pop(valid) * F.count(valid)).alias("scatter"),
-    )
-    every_column = records.sparkSession.range(0, len(names), 1, 1).select(F.col("id").cast("int").alias("position"))
     return _finish_profile(
-        every_column.join(found, "position", "left")
-        .fillna(0, ["n_rows", "n_filled", "n_valid"])
-        .withColumns(
-            {
-                "feature": F.get(literal_array(names, "string"), "position"),
-                "n_null": F.col("n_rows") - F.col("n_filled"),
-                "n_non_finite": F.col("n_filled") - F.col("n_valid"),
-            }
+        with_placeholders(values, "position", len(names))
+        .groupBy("position")
+        .agg(
+            F.count(valid).alias("n_valid"),
+            # One null is the placeholder.
+            (F.count_if(value.isNull()) - 1).alias("n_null"),
+            (F.count(value) - F.count(valid)).alias("n_non_finite"),
+            F.min(valid).alias("min_value"),
+            F.max(valid).alias("max_value"),
+            F.avg(valid).alias("mean"),
+            (F.var_pop(valid) * F.count(valid)).alias("scatter"),
         )
+        .withColumn("feature", F.get(literal_array(names, "string"), "position"))
     )
 
 

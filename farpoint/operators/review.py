@@ -1,4 +1,4 @@
-"""Reports that help an analyst judge a detector: what it flags, why, and what it would miss."""
+"""Reports that help an analyst assess a detector: what it flags, why, and what it would miss."""
 
 from collections.abc import Sequence
 
@@ -49,7 +49,9 @@ def threshold_summary(records: DataFrame, model: ClusterModel, rank: int = DEFAU
     )
 
 
-def label_breakdown(records: DataFrame, model: ClusterModel, rank: int = DEFAULT_RANK, label: str = "label") -> DataFrame:
+def label_breakdown(
+    records: DataFrame, model: ClusterModel, rank: int = DEFAULT_RANK, label: str = "label"
+) -> DataFrame:
     """Per label: its records, how many of them are flagged, and their mean and largest distance."""
     digest = distance_digest(records, model, rank, [column(label).alias("label")])
     (detector,) = digest_detectors(digest, model, [rank])

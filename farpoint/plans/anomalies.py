@@ -1,4 +1,4 @@
-"""Queries that find anomalies in a table and help to judge them."""
+"""Queries that find anomalies in a table and help to assess them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

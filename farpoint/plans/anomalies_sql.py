@@ -1,4 +1,4 @@
-"""DuckDB SQL for the queries that find and judge anomalies under supplied centers."""
+"""DuckDB SQL for the queries that find and assess anomalies under supplied centers."""
 
 from farpoint.plans.shared_sql import CONTRIBUTIONS, WITH_SCORES, each
 

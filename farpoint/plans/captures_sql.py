@@ -28,20 +28,20 @@ WITH cut AS (
     SELECT line_id, file_name, if(ends_with(line, chr(13)), line[:-2], line) AS content,
            string_split(content, ',') AS fields
     FROM conn_lines),
-judged AS (
+checked AS (
     SELECT *, if(len(fields) = 42, CASE {_FIRST_BAD_COLUMN} END, NULL) AS bad_column,
            CASE WHEN content IS NULL OR replace(content, ' ', '') = '' THEN 'blank'
                 WHEN len(fields) <> 42 THEN 'field_count'
                 WHEN bad_column IS NOT NULL THEN 'bad_number' END AS reason
     FROM cut)"""
 
-TYPED_LINES = f"{_WITH_VERDICTS} SELECT line_id, file_name, {_TYPED_FIELDS} FROM judged WHERE reason IS NULL"
+TYPED_LINES = f"{_WITH_VERDICTS} SELECT line_id, file_name, {_TYPED_FIELDS} FROM checked WHERE reason IS NULL"
 
 TYPED_RECORDS = f"SELECT * EXCLUDE (line_id, file_name) FROM ({TYPED_LINES})"
 
 REJECTED_LINES = f"""{_WITH_VERDICTS}
 SELECT line_id, file_name, reason, if(reason = 'blank', 0, len(fields))::INT AS n_fields, bad_column
-FROM judged WHERE reason IS NOT NULL"""
+FROM checked WHERE reason IS NOT NULL"""
 
 COMMONEST_LABELS = f"""
 SELECT row_number() OVER (ORDER BY count(*) DESC, label NULLS LAST)::INT AS place, label, count(*) AS n_rows

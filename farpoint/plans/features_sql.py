@@ -13,7 +13,9 @@ from farpoint.sources.connections import CATEGORICAL_COLUMNS, FIELD_TYPES, LABEL
 
 _FEATURES = [name for name in FIELD_TYPES if name != LABEL]
 _NAME_IF_BAD = ", ".join(
-    f"if({name} IS NULL, '{name}', NULL)" if name in CATEGORICAL_COLUMNS else f"if(isfinite(\"{name}\"), NULL, '{name}')"
+    f"if({name} IS NULL, '{name}', NULL)"
+    if name in CATEGORICAL_COLUMNS
+    else f"if(isfinite(\"{name}\"), NULL, '{name}')"
     for name in _FEATURES
 )
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from farpoint.sources.storage import is_local
+
 # Settings that take effect only when Spark starts.
 _START_SETTINGS = {
     "spark.app.name": "farpoint",
@@ -18,6 +20,9 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A connection record compresses to about 25 bytes, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # If a retried task shuffles other rows than its first try did, the stages after it run again.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
     # Some streams remember every connection id, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +35,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Join the running session, or else start one in which `settings` win over all others."""
     builder = SparkSession.builder.config(map={**_START_SETTINGS, **(settings or {})})
     spark = SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _SQL_DEFAULTS.items():
+    defaults = dict(_SQL_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.columns import literal_array, quoted
 from farpoint.sources.connections import FIELD_TYPES
-from farpoint.sources.local import local_table
+from farpoint.sources.local import with_placeholders
+from farpoint.sources.tables import file_stream
 
 # How numbers are written: ASCII digits, an optional sign and, for decimals, a point and an exponent.
 _INTEGER = r"\A[+-]?+[0-9]++\z"
@@ -44,7 +45,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like `read_lines`, following the folder as files arrive."""
-    return _named(spark.readStream.text(path, lineSep="\n"))
+    return _named(file_stream(spark).text(path, lineSep="\n"))
 
 
 def _named(text: DataFrame) -> DataFrame:
@@ -113,8 +114,8 @@ def well_formed_records(lines: DataFrame, layout: Mapping[str, str] = FIELD_TYPE
 
 def rejected_lines(lines: DataFrame, layout: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
     """The other lines, with `reason` (blank, field_count or bad_number), `n_fields` and `bad_column`."""
-    judged = lines.withColumn("_verdict", _verdict(layout))
-    return judged.where("_verdict IS NOT NULL").select(*lines.columns, "_verdict.*")
+    checked = lines.withColumn("_verdict", _verdict(layout))
+    return checked.where("_verdict IS NOT NULL").select(*lines.columns, "_verdict.*")
 
 
 def sort_lines(lines: DataFrame, layout: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
@@ -122,14 +123,14 @@ def sort_lines(lines: DataFrame, layout: Mapping[str, str] = FIELD_TYPES) -> Dat
 
     A loaded line has its typed values and no `line`; a rejected one has its `line` and its verdict.
     """
-    judged = lines.withColumn("_verdict", _verdict(layout))
+    checked = lines.withColumn("_verdict", _verdict(layout))
     loaded = F.col("_verdict").isNull()
     outcome = {
         "line": F.when(~loaded, F.col("line")),
         **{name: F.col("_verdict")[name] for name in VERDICT_COLUMNS},
         "status": F.when(loaded, "loaded").otherwise("rejected"),
     }
-    return _with_values(judged, F.when(loaded, _content()), layout).withColumns(outcome).drop("_verdict")
+    return _with_values(checked, F.when(loaded, _content()), layout).withColumns(outcome).drop("_verdict")
 
 
 def loaded_side(sorted_lines: DataFrame) -> DataFrame:
@@ -164,9 +165,6 @@ def infer_types(lines: DataFrame, names: Sequence[str] = tuple(FIELD_TYPES)) ->
         .agg(F.count("*").alias("n_values"))
         .select("position", value_class.alias("class"), "n_values")
     )
-    every_field = local_table(
-        lines.sparkSession, "position int, class string, n_values bigint", [(i, "empty", 0) for i in range(len(names))]
-    )
     counts = {f"n_{name}": F.when(F.col("class") == name, F.col("n_values")).otherwise(0) for name in _VALUE_CLASSES}
     inferred = (
         F.when(F.col("n_text") > 0, "string")
@@ -176,7 +174,7 @@ def infer_types(lines: DataFrame, names: Sequence[str] = tuple(FIELD_TYPES)) ->
         .otherwise("string")
     )
     return (
-        values.unionByName(every_field)
+        with_placeholders(values, "position", len(names))
         .groupBy("position")
         .agg(*(F.sum(count).alias(name) for name, count in counts.items()))
         .select(

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,3 +19,9 @@ def local_table(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> Data
     columns = list(zip(*rows)) or [()] * len(schema)
     table = pa.table(dict(zip(schema.names, map(list, columns), strict=True)), schema=to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
+
+
+def with_placeholders(rows: DataFrame, key: str, n_keys: int) -> DataFrame:
+    """`rows` and an otherwise null row for each `key` from 0 to `n_keys` - 1, so that grouping yields every key."""
+    placeholders = rows.sparkSession.range(0, n_keys, 1, 1).select(F.col("id").cast("int").alias(key))
+    return rows.unionByName(placeholders, allowMissingColumns=True)

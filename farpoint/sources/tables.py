@@ -1,9 +1,12 @@
 """Parquet tables that lie side by side in one folder, each as a file or a folder named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from farpoint.sources.storage import is_folder
 
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 
 def _path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -14,11 +17,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, table))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog in bounded batches, so that a failure never repeats all of it."""
+    if files_per_batch is not None:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream: its present files, then those that are added to its folder."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, table).schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(read_table(spark, data_dir, table).schema)
     path = _path(data_dir, table)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
     return reader.parquet(path if is_folder(spark, path) else path.removesuffix(".parquet") + "[.]parquet")

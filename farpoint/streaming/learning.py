@@ -94,9 +94,12 @@ class DailyKMeans(StreamJob):
 
         earlier = [name for name in self._centers.names() if name < batch]
         known, first = _newest_by_date(earlier), touched[0]
-        before = self._load(known.get(max((day for day in known if day < first), default=None)))
-        learned = self._add_date(batch, first, new_points, before, self._load(known[first]) if first in known else before)
+        # The centers that the first date meets have not changed, so only its new points need assigning.
+        day_before = self._load(known.get(max((day for day in known if day < first), default=None)))
+        so_far = self._load(known[first]) if first in known else day_before
+        learned = self._add_date(batch, first, new_points, day_before, so_far)
 
+        # Every later date meets other centers now, so all its points are assigned again.
         later_dates = sorted(day for day in {*touched, *known} if day > first)
         if later_dates:
             holders = {name.partition("_")[0] for name in earlier if _date_of(name) > first}

@@ -70,7 +70,8 @@ def _lines(draw: random.Random) -> list[str | None]:
     spellings = {
         "duration": ["+7", "-0", "0" * 30 + "5", "2147483647", "2147483648", "-2147483648", " 1", "1.0", "?", "\u0661"],
         "src_bytes": ["9223372036854775808", "12x", "1e3", "+"],
-        "serror_rate": [".5", "5.", "-1E-2", "+0.25", "1e999", "1e-999", ".", "1e", "NaN", "Inf", "-Inf", "0x1p0", "1d"],
+        "serror_rate": [".5", "5.", "-1E-2", "+0.25", "1e999", "1e-999", ".", "1e", "NaN", "Inf", "-Inf"],
+        "rerror_rate": ["0x1p0", "1d"],
         "service": ['"quoted', "\0nul", "a\uffffb", " padded ", "#hash", "back\\", "new\nline", "tab\t"],
         "label": ["", "return.\r\r", "mid\rdle.", "feed.\n", " "],
     }

@@ -1,4 +1,4 @@
-"""Fitting k-means models and judging them."""
+"""Fitting k-means models and measuring them."""
 
 import math
 from collections import Counter
@@ -130,7 +130,8 @@ def test_restarts_hand_back_the_cheapest_model(records, cloud):
 
 def test_supplied_centers_must_be_numbered_without_gaps(table):
     ddl = "cluster int, x double, y double"
-    assert model_from_centers(table(ddl, [(1, 5.0, 6.0), (0, 1.0, 2.0)]), RAW).centers.vectors.tolist() == [[1, 2], [5, 6]]
+    model = model_from_centers(table(ddl, [(1, 5.0, 6.0), (0, 1.0, 2.0)]), RAW)
+    assert model.centers.vectors.tolist() == [[1, 2], [5, 6]]
     for rows in ([], [(0, 1.0, 2.0), (2, 5.0, 6.0)], [(0, None, 2.0), (1, 5.0, 6.0)]):
         with pytest.raises(ValueError):
             model_from_centers(table(ddl, rows), RAW)

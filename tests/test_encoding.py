@@ -46,7 +46,8 @@ def test_the_fitted_vocabulary_encodes_other_rows(table):
         ("b", 2, [0.0, 0.0], [], False),
         ("unseen", None, [0.0, 0.0], [], True),
     ]
-    assert_same_rows(encoding.one_hot(others).select("c", "c_index", "c_vec", "one_vec", encoding.has_unseen()), expected)
+    encoded = encoding.one_hot(others).select("c", "c_index", "c_vec", "one_vec", encoding.has_unseen())
+    assert_same_rows(encoded, expected)
 
 
 def test_vectors_equal_those_of_the_mllib_stages(table):

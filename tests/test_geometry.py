@@ -70,7 +70,8 @@ def test_many_combinations_of_wide_vocabularies():
     random, space = np.random.default_rng(2), Space([], [np.ones(900), np.ones(700)])
     points = np.column_stack([random.integers(0, 901, 600), random.integers(0, 701, 600)]).astype(float)
     centers = random.random((5, space.width))
-    assert Centers(space, centers).assign(Batch(space, points)).tolist() == nearest(space.vectors(points), centers)[0].tolist()
+    cluster = Centers(space, centers).assign(Batch(space, points))
+    assert cluster.tolist() == nearest(space.vectors(points), centers)[0].tolist()
 
 
 def test_a_distance_beyond_the_range_of_doubles_is_infinite():

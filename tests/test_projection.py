@@ -32,7 +32,8 @@ def test_a_drawn_matrix_depends_on_the_seed_alone():
 
 def test_principal_axes_agree_with_mllib_up_to_sign(table):
     random = np.random.default_rng(5)
-    records = table("a double, b double, c double, d double", random.normal(3, 1, (200, 4)) @ random.normal(size=(4, 4)))
+    correlated = random.normal(3, 1, (200, 4)) @ random.normal(size=(4, 4))
+    records = table("a double, b double, c double, d double", correlated)
     ours = principal_components(records, records.columns)
     theirs = PCA(k=3, inputCol="vector").fit(records.select(array_to_vector(ours.encoding.vector()).alias("vector")))
     assert np.abs(ours.axes) == approx(np.abs(theirs.pc.toArray()))

@@ -67,7 +67,8 @@ def test_alerts(spark, awkward_dir, awkward_detector, run_with_restart):
 
 
 def test_hourly_rates(spark, awkward_dir, awkward_detector, run_with_restart):
-    job = run_with_restart(lambda folder: HourlyAlertRates(spark, folder, awkward_detector), stop_at=("rates", serial(1)))
+    stop_at = "rates", serial(1)
+    job = run_with_restart(lambda folder: HourlyAlertRates(spark, folder, awkward_detector), stop_at=stop_at)
     assert_matches_sql(job.rates(), streams_sql.HOURLY_ALERT_RATES, awkward_dir)
 
 
