@@ -15,8 +15,6 @@ import pyarrow as pa
 
 # Intermediate values computed at once: few enough to stay in a core's cache.
 _VALUES_PER_CHUNK = 96_000
-# Single precision: its relative spacing, and the range in which it neither underflows nor overflows.
-_SINGLE_EPS, _SINGLE_LOW, _SINGLE_HIGH = 2.0**-23, 1e-36, 1e36
 
 
 def as_matrix(points: pa.Array) -> np.ndarray:
@@ -78,7 +76,6 @@ class Batch:
             # A single-precision copy, measured from a typical point so that no common offset eats its digits.
             self.origin = np.median(self.numeric[:: self.n_points // 32 + 1], axis=0)
             self.rough = np.subtract(self.numeric, self.origin, out=np.empty_like(self.numeric, dtype=np.float32))
-            self.rough_sq_norms = np.einsum("ij,ij->i", self.rough, self.rough)
 
         # Few combinations of categories occur, so their share of a distance is computed once each.
         self.combination = np.zeros(self.n_points, dtype=np.intp)
@@ -138,33 +135,57 @@ class Centers:
     def assign(self, batch: Batch) -> np.ndarray:
         """Each point's nearest cluster, ties going to the lowest.
 
-        A single-precision matrix product proposes the cluster. Where the runner-up lies within that
-        product's error bound, the exact distances to all centers decide.
+        A matrix product in single precision settles nearly all points, and one in double precision
+        most of the rest. For what remains, the exact distances to all centers decide.
         """
-        cluster = np.empty(batch.n_points, dtype=np.intp)
-        best, second = np.empty((2, batch.n_points), dtype=np.float32)
+        cluster, unsure = self._propose(batch, batch.rough, batch.combination)
+        rows = np.flatnonzero(unsure)
+        if len(rows) > 0:
+            cluster[rows], unsure = self._propose(batch, batch.numeric[rows] - batch.origin, batch.combination[rows])
+            rows = rows[unsure]
+        if len(rows) > 0:
+            cluster[rows] = self._decide(batch, rows)
+        return cluster
+
+    def _propose(self, batch: Batch, shifted: np.ndarray, combination: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best cluster for points measured from the batch's origin, computed in their precision.
+
+        Also tells for which points the runner-up lies within the error bound of that computation.
+        """
+        cluster = np.empty(len(shifted), dtype=np.intp)
+        best, second = np.empty((2, len(shifted)), dtype=shifted.dtype)
         with np.errstate(over="ignore", invalid="ignore"):
-            shifted = self.vectors[:, : self.space.n_numeric] - batch.origin
-            offsets = np.where(self._is_repeat, np.inf, (shifted**2).sum(axis=1))[None, :]
+            centers = self.vectors[:, : self.space.n_numeric] - batch.origin
+            offsets = np.where(self._is_repeat, np.inf, (centers**2).sum(axis=1))[None, :]
             for codes, table in zip(batch.codes, self._indicator_distances):
                 offsets = offsets + table[codes[batch.examples]]
-            slopes, offsets = (-2.0 * shifted.T).astype(np.float32, order="C"), offsets.astype(np.float32)
+            slopes, offsets = (-2.0 * centers.T).astype(shifted.dtype, order="C"), offsets.astype(shifted.dtype)
 
-            for rows in _chunks(batch.n_points, self.k):
-                scores = batch.rough[rows] @ slopes
-                scores += offsets.take(batch.combination[rows], axis=0) if len(offsets) > 1 else offsets
+            for rows in _chunks(len(shifted), self.k):
+                scores = shifted[rows] @ slopes
+                scores += offsets.take(combination[rows], axis=0) if len(offsets) > 1 else offsets
                 flat, row_starts = scores.reshape(-1), np.arange(0, scores.size, self.k)
                 cluster[rows] = scores.argmin(axis=1)
                 winners = row_starts + cluster[rows]
                 best[rows], flat[winners] = flat[winners], np.inf
                 second[rows] = flat[row_starts + scores.argmin(axis=1)]
 
-            magnitude = batch.rough_sq_norms + np.abs(best)
-            error = 8 * (self.space.n_numeric + 4) * _SINGLE_EPS * magnitude + _SINGLE_LOW
-            close = np.flatnonzero(~((second - best > error) & (magnitude < _SINGLE_HIGH)))
-        for part in _chunks(len(close), self.k * self.space.n_numeric):
-            cluster[close[part]] = self._distances(batch, close[part, None], np.arange(self.k)).argmin(axis=1)
-        return cluster
+            limits = np.finfo(shifted.dtype)
+            magnitude = np.einsum("ij,ij->i", shifted, shifted) + np.abs(best)
+            error = 8 * (self.space.n_numeric + 4) * (limits.eps * magnitude + limits.tiny)
+            return cluster, ~((second - best > error) & (magnitude < limits.max / 64))
+
+    def _decide(self, batch: Batch, rows: np.ndarray) -> np.ndarray:
+        """The nearest cluster by exact distances, computed once for all copies of a point."""
+        points = np.column_stack([batch.numeric[rows], batch.combination[rows]])
+        first = {}
+        originals = [first.setdefault(point.tobytes(), row) for row, point in zip(rows, points)]
+        distinct, copy_of = np.unique(originals, return_inverse=True)
+        nearest = [
+            self._distances(batch, distinct[part, None], np.arange(self.k)).argmin(axis=1)
+            for part in _chunks(len(distinct), self.k * self.space.n_numeric)
+        ]
+        return np.concatenate(nearest)[copy_of]
 
     def _distances(self, batch: Batch, rows: slice | np.ndarray, clusters: np.ndarray) -> np.ndarray:
         """Squared distances from plain differences. A point gets the same bits in whichever batch it lies."""

@@ -1,10 +1,9 @@
 """The task-side distance arithmetic agrees with dense brute force, whatever the scale of the values."""
 
+from itertools import product
+
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from hypothesis.extra.numpy import arrays
 from pytest import approx
 
 from farpoint.functions.geometry import Batch, Centers, Space
@@ -18,20 +17,16 @@ def mixed_points(random, n_points):
     return np.column_stack([random.normal(size=(n_points, 3)), *codes])
 
 
-@settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(
-    points=arrays(float, (40, 3), elements=st.integers(-3, 3)),
-    centers=arrays(float, (9, 3), elements=st.integers(-3, 3)),
-    scale=st.sampled_from([2.0**-90, 2.0**-62, 1.0, 2.0**20, 2.0**62, 2.0**200]),
-    offsets=arrays(float, 3, elements=st.sampled_from([0.0, 2.0**12, 2.0**32])),
-)
-def test_exact_ties_go_to_the_lowest_cluster_at_any_scale(points, centers, scale, offsets):
-    points[::3] += offsets
-    centers[::2] += offsets
-    space = Space([1.0] * 3)
-    found = Centers(space, centers * scale).nearest(Batch(space, points * scale))
-    expected = nearest(points * scale, centers * scale)
-    assert [part.tolist() for part in found] == [part.tolist() for part in expected]
+@pytest.mark.parametrize("scale", [2.0**-90, 2.0**-62, 1.0, 2.0**20, 2.0**62, 2.0**200])
+def test_exact_ties_go_to_the_lowest_cluster_at_any_scale(scale):
+    random, space = np.random.default_rng(0), Space([1.0] * 3)
+    for offsets in [*product([0.0, 2.0**12, 2.0**32], repeat=3)] * 3:
+        points, centers = (random.integers(-3, 4, (n_rows, 3)).astype(float) for n_rows in (40, 9))
+        points[::3] += offsets
+        centers[::2] += offsets
+        found = Centers(space, centers * scale).nearest(Batch(space, points * scale))
+        expected = nearest(points * scale, centers * scale)
+        assert [part.tolist() for part in found] == [part.tolist() for part in expected]
 
 
 @pytest.mark.parametrize("k", [1, 2, 300])
@@ -78,3 +73,13 @@ def test_a_distance_beyond_the_range_of_doubles_is_infinite():
     space = Space([1.0])
     cluster, sq_dist = Centers(space, np.array([[0.0], [5.0]])).nearest(Batch(space, np.array([[1e300], [4.0], [1.0]])))
     assert cluster.tolist() == [0, 1, 0] and sq_dist.tolist() == [np.inf, 1.0, 1.0]
+
+
+def test_floods_of_outliers_or_of_ties_take_no_exact_distance_per_row(monkeypatch):
+    space, compared = Space([1.0, 1.0]), []
+    exact = Centers._distances
+    monkeypatch.setattr(Centers, "_distances", lambda *args: compared.append(len(args[2])) or exact(*args))
+    outliers = np.column_stack([np.linspace(1.1, 3, 5_000), np.full(5_000, 1e5)])
+    points = np.vstack([outliers, np.tile([1.0, 0.0], (5_000, 1))])
+    cluster = Centers(space, np.array([[0.0, 0.0], [2.0, 0.0]])).assign(Batch(space, points))
+    assert cluster.tolist() == [1] * 5_000 + [0] * 5_000 and compared == [1]
