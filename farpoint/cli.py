@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farpoint.jobs.captures import CaptureTable
@@ -94,16 +95,20 @@ def query(spark: SparkSession, name: str, data_dir: str, write_to: str | None) -
         result.show()
 
 
+def _path(description: str) -> dict:
+    return {"help": description, "type": lambda path: path.rstrip("/")}
+
+
 # A command's parameters are its arguments. These describe them; those with a default are options.
 _ARGUMENTS = {
-    "captures": {"help": "headerless CSV files: a file, a folder or a pattern"},
-    "table": {"help": "a Parquet table"},
-    "feed": {"help": "a folder to which Parquet files of connections are added"},
-    "detector": {"help": "the folder of a saved detector"},
-    "output": {"help": "a new or empty folder"},
-    "state": {"help": "the folder for checkpoints and results; name it again to continue"},
+    "captures": _path("headerless CSV files: a file, a folder or a pattern"),
+    "table": _path("a Parquet table"),
+    "feed": _path("a folder to which Parquet files of connections are added"),
+    "detector": _path("the folder of a saved detector"),
+    "output": _path("a new or empty folder"),
+    "state": _path("the folder for checkpoints and results; name it again to continue"),
+    "data_dir": _path("a folder of <table>.parquet files or folders"),
     "name": {"help": "one of: %(choices)s", "choices": list(ready_made_queries()), "metavar": "name"},
-    "data_dir": {"help": "a folder of <table>.parquet files or folders"},
     "k": {"help": "the number of clusters (%(default)s)", "type": int, "default": DEFAULT_K},
     "rank": {"help": "which largest distance is the threshold (%(default)s)", "type": int, "default": DEFAULT_RANK},
     "seed": {"help": "the seed of all random choices (%(default)s)", "type": int, "default": DEFAULT_SEED},
@@ -135,5 +140,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     command, master = arguments.pop("command"), arguments.pop("master")
     try:
         command(build_session(master), **arguments)
-    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as refusal:
         parser.exit(1, f"farpoint: {refusal}\n")

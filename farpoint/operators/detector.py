@@ -5,6 +5,7 @@ counted, or the smallest if there are fewer. Records at or above it are flagged,
 more than `rank` of them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from farpoint.operators.lloyd import THOROUGH, Convergence
 from farpoint.operators.model import ClusterModel
 from farpoint.operators.ranking import nth_largest
 from farpoint.operators.sampling import DEFAULT_SEED
-from farpoint.sources.storage import checkpointed, read_json, require_empty, write_json
+from farpoint.sources.storage import PartStore, checkpointed, read_json, require_empty, write_json
 
 DEFAULT_K = 180
 DEFAULT_RANK = 100
@@ -36,7 +37,7 @@ class Detector:
     """Scores raw records, in a batch or on a stream. Without a threshold it flags nothing."""
 
     model: ClusterModel
-    threshold: float | None
+    threshold: float | None = None
     tolerance: float = 0.0
 
     def flags(self, sq_dist: str = "sq_dist") -> Column:
@@ -83,6 +84,20 @@ class Detector:
         return cls(model, document["threshold"], document["tolerance"])
 
 
+def pinned_detector(spark: SparkSession, job_folder: str, make: Callable[[], Detector]) -> Detector:
+    """The detector of a job that outlives its runs: made and saved by the first run, loaded by all later ones.
+
+    Results from different runs stay comparable that way, even if the history has changed in between.
+    """
+    store = PartStore(spark, f"{job_folder}/detector")
+    if "pinned" in store:
+        return Detector.load(spark, store.folder("pinned"))
+    detector = make()
+    with store.publishing("pinned") as folder:
+        detector.save(spark, folder)
+    return detector
+
+
 class Detection(NamedTuple):
     """The flagged records, with `cluster` and `sq_dist`, and the detector that flagged them."""
 

@@ -9,6 +9,7 @@ come back with far fewer than k centers. The randomness is a hash of the point a
 neither the partitioning nor a retried task changes the draw.
 """
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -50,22 +51,26 @@ def check_model_size(k: int, space: Space) -> None:
 
 def draw_starts(points: PointSet, seedings: Sequence[Seeding]) -> list[Centers]:
     """For each seeding, k distinct vectors of the data, or all of them if there are fewer."""
-    draw_sizes = {}
+    largest_ks = {}
     for space, k, seed in seedings:
         if k < 2:
             raise ValueError(f"k must be at least 2, got {k}")
         check_model_size(k, space)
-        draw_sizes[space, seed] = max(draw_sizes.get((space, seed), _MIN_CANDIDATES), _CANDIDATES_PER_CENTER * k)
+        largest_ks[space, seed] = max(largest_ks.get((space, seed), 0), k)
+    sizes = [max(_CANDIDATES_PER_CENTER * k, _MIN_CANDIDATES) for k in largest_ks.values()]
 
-    pools = [Centers(space, np.empty((0, space.width))) for space, _ in draw_sizes]
-    for draw in range(_DRAWS):
-        salts = [_random(seed, 0, draw).integers(2**64, dtype=np.uint64) for _, seed in draw_sizes]
-        pools = _grow(points, pools, salts, list(draw_sizes.values()))
+    pools = [Centers(space, np.empty((0, space.width))) for space, _ in largest_ks]
+    for draw in itertools.count(1):
+        salts = [_random(seed, 0, draw).integers(2**64, dtype=np.uint64) for _, seed in largest_ks]
+        before, pools = pools, _grow(points, pools, salts, sizes)
         if pools[0].k == 0:
             raise ValueError("there are no usable rows to fit on")
+        # Different points can be the same vector, so a pool may need extra draws to reach k.
+        if draw >= _DRAWS and not any(old.k < new.k < k for old, new, k in zip(before, pools, largest_ks.values())):
+            break
 
     attracted = cluster_totals(points, [Tally(pool, with_costs=False) for pool in pools])
-    weighed = dict(zip(draw_sizes, zip(pools, attracted)))
+    weighed = dict(zip(largest_ks, zip(pools, attracted)))
     starts = []
     for space, k, seed in seedings:
         pool, totals = weighed[space, seed]

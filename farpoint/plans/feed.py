@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farpoint.jobs.daily_scores import ScoreTable, load_days
 from farpoint.jobs.detection import score_feed
 from farpoint.operators import drift
-from farpoint.operators.detector import Detector, fit_detector
+from farpoint.operators.detector import Detector, fit_detector, pinned_detector
 from farpoint.operators.evaluation import majority_labels
 from farpoint.operators.features import CONNECTION_FEATURES
 from farpoint.operators.model import models_from_center_sets
@@ -65,9 +65,9 @@ def cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_score_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge each day's scores and verdicts into a stored table. Given the same `folder` again, it continues."""
-    inputs = Inputs(spark, data_dir)
-    table = ScoreTable(spark, folder or scratch_folder(spark, "scores"))
-    return load_days(table, inputs.feed, inputs.verdicts, inputs.supplied_detector())
+    inputs, folder = Inputs(spark, data_dir), folder or scratch_folder(spark, "scores")
+    detector = pinned_detector(spark, folder, inputs.supplied_detector)
+    return load_days(ScoreTable(spark, folder), inputs.feed, inputs.verdicts, detector)
 
 
 def alert_verdict_review(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Queries that run a streaming job until it has caught up, and return what it stored.
 
 Each takes an optional `folder` for the job's checkpoints and tables. Given the same folder again,
-it processes only the files that have been added since.
+it keeps the model of its first run and processes only the files that have been added since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.operators.detector import DEFAULT_RANK, fit_detector
+from farpoint.operators.detector import DEFAULT_RANK, Detector, fit_detector, pinned_detector
 from farpoint.operators.features import CONNECTION_FEATURES
 from farpoint.plans.inputs import NUMERIC_FEATURES, Inputs
 from farpoint.sources.storage import scratch_folder
@@ -26,44 +26,43 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = N
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Exactly one alert for each live connection at or beyond the history's threshold."""
-    inputs = Inputs(spark, data_dir)
-    job = AnomalyAlerts(spark, folder or scratch_folder(spark, "alerts"), inputs.supplied_detector())
-    return job.run(inputs.live_feed).alerts()
+    inputs, folder = Inputs(spark, data_dir), folder or scratch_folder(spark, "alerts")
+    detector = pinned_detector(spark, folder, inputs.supplied_detector)
+    return AnomalyAlerts(spark, folder, detector).run(inputs.live_feed).alerts()
 
 
 def stream_hourly_alert_rates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Hourly counts of live connections and alerts, with late rows counted in their own hour."""
-    inputs = Inputs(spark, data_dir)
-    job = HourlyAlertRates(spark, folder or scratch_folder(spark, "rates"), inputs.supplied_detector())
-    return job.run(inputs.live_feed).rates()
+    inputs, folder = Inputs(spark, data_dir), folder or scratch_folder(spark, "rates")
+    detector = pinned_detector(spark, folder, inputs.supplied_detector)
+    return HourlyAlertRates(spark, folder, detector).run(inputs.live_feed).rates()
 
 
 def stream_top_anomalies(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A running list of the 100 most unusual connections on the feed."""
-    inputs = Inputs(spark, data_dir)
-    job = TopAnomalies(spark, folder or scratch_folder(spark, "top"), inputs.supplied_model())
-    return job.run(inputs.live_feed).top()
+    inputs, folder = Inputs(spark, data_dir), folder or scratch_folder(spark, "top")
+    model = pinned_detector(spark, folder, lambda: Detector(inputs.supplied_model())).model
+    return TopAnomalies(spark, folder, model).run(inputs.live_feed).top()
 
 
 def stream_scaler_update(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each numeric feature's mean and deviation over history and feed, kept current batch by batch."""
-    inputs = Inputs(spark, data_dir)
-    job = RunningScaler(spark, folder or scratch_folder(spark, "scaler"), inputs.history, NUMERIC_FEATURES)
-    return job.run(inputs.live_feed).profile().selectExpr("feature", "n_valid AS n_rows", "mean_value", "std_dev")
+    inputs, folder = Inputs(spark, data_dir), folder or scratch_folder(spark, "scaler")
+    profile = RunningScaler(spark, folder, inputs.history, NUMERIC_FEATURES).run(inputs.live_feed).profile()
+    return profile.selectExpr("feature", "n_valid AS n_rows", "mean_value", "std_dev")
 
 
 def stream_kmeans_update(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The supplied centers after learning from the feed one day at a time; lists every coordinate."""
-    inputs = Inputs(spark, data_dir)
-    job = DailyKMeans(spark, folder or scratch_folder(spark, "centers"), inputs.supplied_model())
-    centers = job.run(inputs.live_feed).centers()
+    inputs, folder = Inputs(spark, data_dir), folder or scratch_folder(spark, "centers")
+    start = pinned_detector(spark, folder, lambda: Detector(inputs.supplied_model())).model
+    centers = DailyKMeans(spark, folder, start).run(inputs.live_feed).centers()
     return centers.select("cluster", F.posexplode("center").alias("slot", "center_value"), "n_connections")
 
 
 def stream_detector_refit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score the feed, first with the history's detector and then with one refitted every five days."""
-    inputs = Inputs(spark, data_dir)
-    first = fit_detector(inputs.history, CONNECTION_FEATURES)
+    inputs, folder = Inputs(spark, data_dir), folder or scratch_folder(spark, "refit")
+    first = pinned_detector(spark, folder, lambda: fit_detector(inputs.history, CONNECTION_FEATURES))
     policy = RefitPolicy(alert_share=min(DEFAULT_RANK / first.model.encoding.n_rows, 1.0))
-    job = RefittingScorer(spark, folder or scratch_folder(spark, "refit"), first, policy)
-    return job.run(inputs.live_feed).scores()
+    return RefittingScorer(spark, folder, first, policy).run(inputs.live_feed).scores()

@@ -3,34 +3,32 @@
 A feed has `conn_id`, `seen_at`, `arrived_at` and the detector's features.
 """
 
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farpoint.functions.columns import hour_start, literal_array
 from farpoint.operators.detector import DEFAULT_RANK, Detector
-from farpoint.operators.features import diagnose_unusable
 from farpoint.operators.model import ClusterModel
 from farpoint.operators.ranking import MAX_COLLECTED_RANK, leading_values
 from farpoint.sources.storage import serial
-from farpoint.streaming.base import StreamJob, once_per_connection, store_batch
+from farpoint.streaming.base import StreamJob, store_batch
 
 
+@dataclass
 class AnomalyAlerts(StreamJob):
-    """Raises exactly one alert per flagged connection. Only the ids of alerts are kept as state."""
+    """Raises exactly one alert per flagged connection. Ordinary connections leave no state behind."""
 
-    def __init__(self, spark: SparkSession, folder: str, detector: Detector):
-        super().__init__(spark, folder)
-        self.detector = detector
+    detector: Detector
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         flagged = self.detector.anomalies(stream).select("conn_id", "seen_at", "service", "cluster", "sq_dist")
-        unusable = diagnose_unusable(stream, self.detector.model.encoding.features)
         return {
-            "alerts": self._append_to("alerts", once_per_connection(flagged)),
-            "quarantine": self._append_to("quarantine", unusable),
+            "alerts": self._append_to("alerts", self._once_per_connection(flagged)),
+            "quarantine": self._quarantine(stream, self.detector.model.encoding.features),
         }
 
     def alerts(self) -> DataFrame:
@@ -38,26 +36,24 @@ class AnomalyAlerts(StreamJob):
         return self._appended("alerts")
 
     def quarantined(self) -> DataFrame:
-        """Every delivery that could not be scored, with its bad features."""
+        """Each connection that could not be scored, with its bad features."""
         return self._appended("quarantine")
 
 
+@dataclass
 class HourlyAlertRates(StreamJob):
     """Counts connections and alerts by the hour of `seen_at`, or of `arrived_at` where that is null.
 
     No hour is ever closed, so a late connection still counts in its own hour.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, detector: Detector):
-        super().__init__(spark, folder)
-        self.detector = detector
-        self._rates = self._store("rates")
+    detector: Detector
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         hour = hour_start(F.coalesce("seen_at", "arrived_at")).alias("hour_start")
         n_connections, n_flagged = F.count("*"), F.count_if(self.detector.flags())
         rates = (
-            once_per_connection(self.detector.model.assign(stream).select("conn_id", hour, "sq_dist"))
+            self._once_per_connection(self.detector.model.assign(stream).select("conn_id", hour, "sq_dist"))
             .groupBy("hour_start")
             .agg(
                 n_connections.alias("n_connections"),
@@ -66,26 +62,29 @@ class HourlyAlertRates(StreamJob):
                 F.max("sq_dist").alias("max_sq_dist"),
             )
         )
-        writer = rates.writeStream.outputMode("complete")
-        return {"rates": writer.foreachBatch(lambda hours, batch_id: store_batch(self._rates, batch_id, hours))}
+        return {"rates": rates.writeStream.outputMode("complete").foreachBatch(self._publish)}
+
+    def _publish(self, rates: DataFrame, batch_id: int) -> None:
+        store_batch(self._store("rates"), batch_id, rates)
 
     def rates(self) -> DataFrame:
         """One row per hour, as of the last finished batch."""
-        return self._rates.read_latest()
+        return self._store("rates").read_latest()
 
 
+@dataclass
 class TopAnomalies(StreamJob):
     """Keeps the `n` farthest connections seen so far, and all that tie with the last of them.
 
     The list is its own state: a redelivery is either on it already or too near to enter.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: ClusterModel, n: int = DEFAULT_RANK):
-        if not 1 <= n <= MAX_COLLECTED_RANK:
-            raise ValueError(f"the list holds between 1 and {MAX_COLLECTED_RANK} places, not {n}")
-        super().__init__(spark, folder)
-        self.model = model
-        self.n = n
+    model: ClusterModel
+    n: int = DEFAULT_RANK
+
+    def __post_init__(self):
+        if not 1 <= self.n <= MAX_COLLECTED_RANK:
+            raise ValueError(f"the list holds between 1 and {MAX_COLLECTED_RANK} places, not {self.n}")
         self._lists = self._store("lists")
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -97,7 +96,8 @@ class TopAnomalies(StreamJob):
             listed = self._lists.read([serial(batch_id - 1)]).drop("place")
             n_listed, nearest = listed.agg(F.count("*"), F.min("sq_dist")).first()
             scored = scored.where(F.col("sq_dist") >= (nearest if n_listed >= self.n else 0.0)).unionByName(listed)
-        contenders = scored.distinct().persist()
+        once = scored.groupBy("conn_id").agg(F.min("cluster").alias("cluster"), F.max("sq_dist").alias("sq_dist"))
+        contenders = once.persist()
         try:
             leading = leading_values(contenders, "sq_dist", F.lit(1), self.n)
             position = F.array_position(literal_array((entry.value for entry in leading), "double"), F.col("sq_dist"))

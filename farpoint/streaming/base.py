@@ -2,28 +2,37 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from farpoint.operators.features import Features, diagnose_unusable
 from farpoint.sources.storage import PartStore, serial
 
 
+@dataclass
 class StreamJob(ABC):
-    """A streaming job whose checkpoints and results all lie in one folder.
+    """A streaming job whose checkpoints and results all lie in `folder`.
 
-    Starting it again on the same folder continues where it stopped, losing and doubling nothing.
+    Starting it again on the same folder, with the same arguments, continues where it stopped and
+    loses or doubles nothing.
+
+    To recognise redeliveries however late they come, a job remembers connection ids for ever.
+    `remember_ids_for`, such as "7 days", bounds that state by forgetting an id that long after it
+    was read. No late connection is lost either way.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self._schemas: dict[str, StructType] = {}
+    spark: SparkSession
+    folder: str
+    remember_ids_for: str | None = field(default=None, kw_only=True)
+    _schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False)
 
     @abstractmethod
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -41,8 +50,9 @@ class StreamJob(ABC):
         """Like `start`, but wait for the end. If one query fails, the others are stopped."""
         queries = self.start(stream, interval)
         try:
-            while not all([query.awaitTermination(0.1) for query in queries]):
-                pass
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(0.1)]
         finally:
             for query in queries:
                 query.stop()
@@ -61,20 +71,26 @@ class StreamJob(ABC):
         reader = self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
         return reader.parquet(f"{self.folder}/{name}")
 
+    def _once_per_connection(self, stream: DataFrame) -> DataFrame:
+        """Drop redeliveries. Time runs by the reading of a row, since a watermark on its own time would drop it."""
+        thinned = stream.mapInArrow(_first_of_each, stream.schema)
+        if self.remember_ids_for is None:
+            return thinned.dropDuplicates(["conn_id"])
+        stamped = thinned.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", self.remember_ids_for)
+        return stamped.dropDuplicatesWithinWatermark(["conn_id"]).drop("_read_at")
 
-def once_per_connection(stream: DataFrame) -> DataFrame:
-    """Drop redeliveries, however late they come.
+    def _quarantine(self, stream: DataFrame, features: Features) -> DataStreamWriter:
+        return self._append_to("quarantine", self._once_per_connection(diagnose_unusable(stream, features)))
 
-    A watermark would lose late connections, so the state store keeps every id. Spark shuffles all
-    rows to that state, so copies within an Arrow batch are dropped first: a connection delivered
-    millions of times must not swamp one task.
-    """
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["conn_id"].to_numpy(), return_index=True)[1])
+def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies within each Arrow batch.
 
-    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates(["conn_id"])
+    Spark shuffles every row to the state store, so a connection delivered millions of times would
+    otherwise swamp one task.
+    """
+    for batch in batches:
+        yield batch.take(np.unique(batch["conn_id"].to_numpy(), return_index=True)[1])
 
 
 def store_batch(store: PartStore, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:

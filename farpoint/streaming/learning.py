@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,26 +17,29 @@ from farpoint.operators.points import PointSet
 from farpoint.operators.profiling import merge_profiles, profile_array, profile_features
 from farpoint.sources.local import local_table
 from farpoint.sources.storage import serial
-from farpoint.streaming.base import StreamJob, arrival_dates, once_per_connection, store_batch
+from farpoint.streaming.base import StreamJob, arrival_dates, store_batch
 
+_STORED_CENTERS = "cluster int, n_connections bigint, center array<double>, vector_sum array<double>"
 
+
+@dataclass
 class RunningScaler(StreamJob):
     """Keeps the profile of the numeric features current over the history and the feed together.
 
     The history is read once, by the first start. Each batch then merges its own profile into the last.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, features: Features):
-        super().__init__(spark, folder)
-        self.history = history
-        self.features = features
+    history: DataFrame
+    features: Features
+
+    def __post_init__(self):
         # Part 0 holds the history's profile, and part n + 1 the profile after batch n.
         self._profiles = self._store("profiles")
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self._profiles.write(serial(0), profile_features(self.features.usable(self.history), self.features.numeric))
         values = self.features.usable(stream).select("conn_id", double_array(self.features.numeric).alias("values"))
-        return {"profiles": once_per_connection(values).writeStream.foreachBatch(self._merge)}
+        return {"profiles": self._once_per_connection(values).writeStream.foreachBatch(self._merge)}
 
     def _merge(self, connections: DataFrame, batch_id: int) -> None:
         added = profile_array(connections, F.col("values"), self.features.numeric)
@@ -60,6 +63,7 @@ class _Learned:
         return _Learned(np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], self.centers), sizes, sums)
 
 
+@dataclass
 class DailyKMeans(StreamJob):
     """Moves the centers once per arrival date, each to the mean of all connections it has ever received.
 
@@ -68,11 +72,9 @@ class DailyKMeans(StreamJob):
     just added to it, and rows for an older date replay the dates after it from the stored points.
     """
 
-    _STATE = "cluster int, n_connections bigint, center array<double>, vector_sum array<double>"
+    start_model: ClusterModel
 
-    def __init__(self, spark: SparkSession, folder: str, start: ClusterModel):
-        super().__init__(spark, folder)
-        self.start_model = start
+    def __post_init__(self):
         self._points = self._store("points")
         # A part named `<batch>_<date>` holds the centers after that date as that batch knew them.
         self._centers = self._store("centers")
@@ -81,7 +83,7 @@ class DailyKMeans(StreamJob):
         encoding = self.start_model.encoding
         arrival_date = F.col("arrived_at").cast("date").alias("arrival_date")
         points = encoding.features.usable(stream).select("conn_id", arrival_date, encoding.point().alias("point"))
-        return {"centers": once_per_connection(points).writeStream.foreachBatch(self._learn)}
+        return {"centers": self._once_per_connection(points).writeStream.foreachBatch(self._learn)}
 
     def _learn(self, connections: DataFrame, batch_id: int) -> None:
         batch = serial(batch_id)
@@ -117,7 +119,7 @@ class DailyKMeans(StreamJob):
         (totals,) = cluster_totals(PointSet.of(rows), [Tally(centers, with_costs=False)])
         learned = base.plus(totals)
         state = zip(range(centers.k), learned.sizes, learned.centers, learned.vector_sums)
-        self._centers.write(name, local_table(self.spark, self._STATE, state).coalesce(1))
+        self._centers.write(name, local_table(self.spark, _STORED_CENTERS, state).coalesce(1))
         return learned
 
     def _load(self, name: str | None) -> _Learned:

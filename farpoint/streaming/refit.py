@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,10 +15,9 @@ from farpoint.functions.columns import quoted
 from farpoint.operators.clustering import refine_model
 from farpoint.operators.detector import Detector, calibrate
 from farpoint.operators.encoding import fit_encoding
-from farpoint.operators.features import diagnose_unusable
 from farpoint.operators.lloyd import THOROUGH, Convergence
 from farpoint.sources.storage import serial
-from farpoint.streaming.base import StreamJob, arrival_dates, once_per_connection, store_batch
+from farpoint.streaming.base import StreamJob, arrival_dates, store_batch
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +42,7 @@ class RefitPolicy:
             raise ValueError(f"{self} needs a share above 0 and at most 1, and counts of at least 1")
 
 
+@dataclass
 class RefittingScorer(StreamJob):
     """Scores every connection once, with the detector in force on its arrival date.
 
@@ -51,11 +51,11 @@ class RefittingScorer(StreamJob):
     saved before it scores anything and never sees the rows that it scores.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, first_detector: Detector, policy: RefitPolicy):
-        super().__init__(spark, folder)
-        self.first_detector = first_detector
-        self.policy = policy
-        self._features = first_detector.model.encoding.features
+    first_detector: Detector
+    policy: RefitPolicy
+
+    def __post_init__(self):
+        self._features = self.first_detector.model.encoding.features
         self._traffic = self._store("traffic")
         self._scores = self._store("scores")
         # Each detector is named after the first arrival date that it scores.
@@ -63,10 +63,10 @@ class RefittingScorer(StreamJob):
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         columns = "conn_id", "date(arrived_at) AS arrival_date", *map(quoted, self._features.names)
-        connections = once_per_connection(self._features.usable(stream).selectExpr(*columns))
+        connections = self._once_per_connection(self._features.usable(stream).selectExpr(*columns))
         return {
             "scores": connections.writeStream.foreachBatch(self._process),
-            "quarantine": self._append_to("quarantine", diagnose_unusable(stream, self._features)),
+            "quarantine": self._quarantine(stream, self._features),
         }
 
     def _process(self, connections: DataFrame, batch_id: int) -> None:
@@ -115,7 +115,7 @@ class RefittingScorer(StreamJob):
         return self._scores.read()
 
     def quarantined(self) -> DataFrame:
-        """Every delivery that could not be scored, with its bad features."""
+        """Each connection that could not be scored, with its bad features."""
         return self._appended("quarantine")
 
 

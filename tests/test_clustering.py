@@ -75,6 +75,12 @@ def test_a_few_huge_values_do_not_starve_the_start(table, cloud):
     assert fit.model.k == 100 and fit.totals.sizes.all()
 
 
+def test_points_that_differ_only_in_a_constant_feature_are_one_vector(spark, table):
+    encoding = fit_encoding(table("x double, y double", [(0, 7), (1, 7)]), PLANE)
+    records = spark.range(6_000).selectExpr("pow(1e6, id % 6) AS x", "double(id) AS y")
+    assert fit_kmeans(records, encoding, k=6).totals.sizes.tolist() == [1_000] * 6
+
+
 def test_bad_requests_are_refused(squares):
     with pytest.raises(ValueError, match="at least 2"):
         fit_kmeans(squares, RAW, k=1)

@@ -1,6 +1,7 @@
 """Streaming jobs reach the same result through many batches, any order, failures and restarts."""
 
 import os
+import shutil
 import time
 from contextlib import nullcontext
 from datetime import date
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from farpoint import Convergence
-from farpoint.plans import captures_sql, streams_sql
+from farpoint.plans import captures_sql, streams, streams_sql
 from farpoint.plans.inputs import NUMERIC_FEATURES
 from farpoint.sources.storage import serial
 from farpoint.sources.tables import stream_table
@@ -22,7 +23,7 @@ from farpoint.streaming.learning import DailyKMeans, RunningScaler
 from farpoint.streaming.refit import RefitPolicy, RefittingScorer
 from tests.brute_force import Tables, usable
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.faults import stop_at_write
+from tests.faults import Stop, stop_at_write
 
 
 @pytest.fixture
@@ -62,13 +63,16 @@ def test_ingest(spark, awkward_dir, run_with_restart):
 def test_alerts(spark, awkward_dir, awkward_detector, run_with_restart):
     job = run_with_restart(lambda folder: AnomalyAlerts(spark, folder, awkward_detector))
     assert_matches_sql(job.alerts(), streams_sql.ALERTS, awkward_dir)
-    deliveries = Tables(awkward_dir).query("SELECT * FROM conn_feed")
-    assert job.quarantined().count() == len(deliveries) - len(usable(deliveries))
+    connections = Tables(awkward_dir).query("SELECT DISTINCT * FROM conn_feed")
+    assert job.quarantined().count() == len(connections) - len(usable(connections))
 
 
-def test_hourly_rates(spark, awkward_dir, awkward_detector, run_with_restart):
-    stop_at = "rates", serial(1)
-    job = run_with_restart(lambda folder: HourlyAlertRates(spark, folder, awkward_detector), stop_at=stop_at)
+@pytest.mark.parametrize("remember_ids_for", [None, "1 day"])
+def test_hourly_rates(spark, awkward_dir, awkward_detector, run_with_restart, remember_ids_for):
+    job = run_with_restart(
+        lambda folder: HourlyAlertRates(spark, folder, awkward_detector, remember_ids_for=remember_ids_for),
+        stop_at=("rates", serial(1)),
+    )
     assert_matches_sql(job.rates(), streams_sql.HOURLY_ALERT_RATES, awkward_dir)
 
 
@@ -134,3 +138,26 @@ def test_a_started_job_keeps_following_the_feed(spark, awkward_dir, awkward_dete
         for query in queries:
             query.stop()
     assert_matches_sql(job.alerts(), streams_sql.ALERTS, awkward_dir)
+
+
+def test_a_batch_stored_just_before_a_failure_is_replayed_harmlessly(spark, awkward, awkward_detector, tmp_path):
+    class FailingAfterTheWrite(HourlyAlertRates):
+        def _publish(self, rates, batch_id):
+            super()._publish(rates, batch_id)
+            raise Stop
+
+    with pytest.raises(StreamingQueryException):
+        FailingAfterTheWrite(spark, str(tmp_path), awkward_detector).run(awkward.live_feed)
+    job = HourlyAlertRates(spark, str(tmp_path), awkward_detector).run(awkward.live_feed)
+    assert_matches_sql(job.rates(), streams_sql.HOURLY_ALERT_RATES, awkward.data_dir)
+
+
+def test_a_resumed_query_keeps_its_first_model(spark, awkward_dir, tmp_path):
+    feed, history = (pq.read_table(f"{awkward_dir}/{name}.parquet") for name in ("conn_feed", "conn_history"))
+    shutil.copy(f"{awkward_dir}/center_sets.parquet", tmp_path)
+    (tmp_path / "conn_feed.parquet").mkdir()
+    for number, (arrived, known) in enumerate([(feed.slice(0, 300), history), (feed, history.slice(0, 50))]):
+        pq.write_table(arrived, tmp_path / "conn_feed.parquet" / f"{number}.parquet")
+        pq.write_table(known, tmp_path / "conn_history.parquet")
+        top = streams.stream_top_anomalies(spark, str(tmp_path), folder=f"{tmp_path}/job")
+    assert_matches_sql(top, streams_sql.TOP_ANOMALIES, awkward_dir)
