@@ -5,11 +5,14 @@ calls into the JVM for every node.
 """
 
 import json
+import zlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_SEARCHED_VALUES = 128
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, whatever characters it holds."""
@@ -41,6 +44,24 @@ def literal_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def position_in(text: Column, values: Sequence[str]) -> Column:
+    """The place of `text` among constant values, from 1; 0 if it is none of them.
+
+    Spark searches a constant array or map entry by entry, so a long list is split into short ones by checksum.
+    """
+    if len(values) <= _MAX_SEARCHED_VALUES:
+        return F.array_position(literal_array(values, "string"), text)
+    n_lists = len(values) // 8
+    texts, places = [[] for _ in range(n_lists)], [[0] for _ in range(n_lists)]
+    for place, value in enumerate(values, 1):
+        number = zlib.crc32(value.encode()) % n_lists
+        texts[number].append(value)
+        places[number].append(place)
+    chosen = (F.crc32(text.cast("binary")) % n_lists).cast("int")
+    found = F.array_position(F.get(literal_array(texts, "array<string>"), chosen), text)
+    return F.get(F.get(literal_array(places, "array<bigint>"), chosen), found.cast("int"))
+
+
 def weighted_sum(names: Sequence[str], weights: Iterable[float]) -> Column:
     """The dot product of the named columns with constant weights."""
     terms = (f"double({quoted(name)}) * {double_sql(weight)}" for name, weight in zip(names, weights, strict=True))

@@ -9,12 +9,13 @@ from farpoint.jobs.captures import CaptureTable
 from farpoint.operators.clustering import Clustering, Trial, fit_trials
 from farpoint.operators.detector import DEFAULT_K, DEFAULT_RANK, find_anomalies
 from farpoint.operators.encoding import fit_encoding
-from farpoint.operators.evaluation import label_report, score_models
+from farpoint.operators.evaluation import score_models
 from farpoint.operators.features import CONNECTION_FEATURES
 from farpoint.operators.lloyd import QUICK, THOROUGH, Convergence
 from farpoint.operators.profiling import commonest_labels
 from farpoint.operators.projection import cluster_plot, random_projection
 from farpoint.operators.sampling import DEFAULT_SEED
+from farpoint.operators.summaries import label_report
 from farpoint.sources.local import local_table
 from farpoint.sources.storage import require_empty, write_table
 

@@ -18,16 +18,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.functions.columns import column, double_array, double_sql, indicator_array, literal_array, quoted
+from farpoint.functions.columns import (
+    column,
+    double_array,
+    double_sql,
+    indicator_array,
+    literal_array,
+    position_in,
+    quoted,
+)
 from farpoint.functions.geometry import Space
 from farpoint.operators.features import Features
+from farpoint.operators.limits import MAX_CATEGORIES
 from farpoint.sources.local import local_table
 
 logger = logging.getLogger(__name__)
 
-# Every category is a coordinate of every center, and the centers go to every task.
-MAX_CATEGORIES = 50_000
-
 
 class Slot(NamedTuple):
     """One entry of the vector, with its unscaled statistics. Numeric slots have no category."""
@@ -46,7 +52,7 @@ class Vocabulary:
     categories: tuple[str, ...]
     counts: tuple[int, ...]
 
-    @property
+    @cached_property
     def slots(self) -> list[Slot]:
         """One indicator for every category but the last."""
         total = sum(self.counts)
@@ -57,7 +63,7 @@ class Vocabulary:
 
     def position(self) -> Column:
         """The place of a row's value among the categories, from 1; 0 for an unknown value."""
-        return F.array_position(literal_array(self.categories, "string"), column(self.feature).cast("string"))
+        return position_in(column(self.feature).cast("string"), self.categories)
 
     def code(self) -> Column:
         """The indicator slot that a row's value sets, from 1; 0 for the last or an unknown value."""

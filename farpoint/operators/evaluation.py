@@ -1,8 +1,4 @@
-"""Measuring clusterings by their cost, their sizes and how well they separate known labels.
-
-Labels are counted per cluster before anything else, so a cluster that holds most of the table
-costs no more than a small one.
-"""
+"""Comparing models by their cost, by how well they separate known labels, and with each other."""
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -18,38 +14,9 @@ from farpoint.operators.encoding import Encoding, fit_encoding
 from farpoint.operators.features import Features
 from farpoint.operators.lloyd import THOROUGH, Convergence
 from farpoint.operators.model import ClusterModel
-from farpoint.operators.profiling import stack_categories
-from farpoint.operators.ranking import number_within_group
-from farpoint.operators.sampling import DEFAULT_SEED, random_sample
+from farpoint.operators.sampling import DEFAULT_SEED
+from farpoint.operators.summaries import cluster_entropy, label_report
 from farpoint.sources.local import local_table
-from farpoint.sources.storage import checkpointed
-
-
-def label_counts(assigned: DataFrame, label: str = "label") -> DataFrame:
-    """`n_rows` per `cluster` and `label` that occur together; null is a label like any other."""
-    return assigned.groupBy("cluster", column(label).alias("label")).agg(F.count("*").alias("n_rows"))
-
-
-def ranked_label_counts(assigned: DataFrame, label: str = "label") -> DataFrame:
-    """`label_counts` with each label's `place` in its cluster, commonest first."""
-    return number_within_group(label_counts(assigned, label), "cluster", [F.desc("n_rows"), F.asc_nulls_last("label")])
-
-
-def cluster_entropy(counts: DataFrame, keys: Sequence[str] = ("cluster",), totals: Sequence[str] = ()) -> DataFrame:
-    """Per cluster of a `label_counts` table: `n_rows`, `n_labels`, `entropy` in nats and `weighted_entropy`.
-
-    `keys` identify a cluster, and the columns named in `totals` are summed along.
-    """
-    n_rows = F.col("n_rows")
-    clusters = counts.groupBy(*keys).agg(
-        F.sum(n_rows).alias("n_rows"),
-        F.count("*").cast("int").alias("n_labels"),
-        (F.log(F.sum(n_rows)) - F.sum(n_rows * F.log(n_rows)) / F.sum(n_rows)).alias("entropy"),
-        *(F.sum(name).alias(name) for name in totals),
-    )
-    # Floating-point noise must not leave the possible range, which for a single label is exactly 0.
-    entropy = F.greatest(F.lit(0.0), F.least("entropy", F.log("n_labels")))
-    return clusters.withColumns({"entropy": entropy, "weighted_entropy": n_rows * entropy})
 
 
 class Score(NamedTuple):
@@ -121,11 +88,6 @@ def entropy_curve(records: DataFrame, fits: Mapping[int, Clustering], label: str
     return local_table(records.sparkSession, ddl, rows)
 
 
-def label_report(records: DataFrame, model: ClusterModel, label: str = "label") -> DataFrame:
-    """The labels that each cluster attracts, with the cluster's `center`."""
-    return model.with_center(label_counts(model.assign(records), label))
-
-
 class ClusteringReport(NamedTuple):
     """An entropy curve over k, and the chosen model with its label counts."""
 
@@ -203,57 +165,3 @@ def agreement(records: DataFrame, model: ClusterModel, others: Sequence[ClusterM
         by_chance, at_best = in_own * in_theirs / max(in_all, 1.0), (in_own + in_theirs) / 2
         indexes.append(1.0 if in_both == at_best else (in_both - by_chance) / (at_best - by_chance))
     return indexes
-
-
-def majority_labels(assigned: DataFrame, label: str = "label") -> DataFrame:
-    """Per cluster with labelled records: its commonest non-null `label`, and that label's `share` of them."""
-    leader = F.min(F.struct((-F.col("n_rows")).alias("rarity"), "label"))
-    counts = label_counts(assigned, label).where(F.col("label").isNotNull())
-    return counts.groupBy("cluster").agg(
-        leader["label"].alias("label"), (F.max("n_rows") / F.sum("n_rows")).alias("share")
-    )
-
-
-def cluster_sizes(records: DataFrame, model: ClusterModel) -> DataFrame:
-    """`n_rows` and `share` of every cluster, empty ones included."""
-    sizes = model.sizes(records)
-    rows = zip(range(model.k), sizes, sizes / max(sizes.sum(), 1))
-    return local_table(records.sparkSession, "cluster int, n_rows bigint, share double", rows)
-
-
-def estimate_cluster_sizes(
-    records: DataFrame, model: ClusterModel, fraction: float, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """`n_sampled` and `estimated_rows` of every cluster. Only the sampled records are assigned."""
-    if not 0 < fraction <= 1:
-        raise ValueError(f"fraction must be above 0 and at most 1, got {fraction}")
-    sampled = model.sizes(random_sample(records, fraction, seed))
-    rows = [(cluster, n_sampled, round(n_sampled / fraction)) for cluster, n_sampled in enumerate(sampled)]
-    return local_table(records.sparkSession, "cluster int, n_sampled bigint, estimated_rows bigint", rows)
-
-
-def cluster_profiles(records: DataFrame, model: ClusterModel) -> DataFrame:
-    """Per non-empty cluster: `n_rows`, each category's commonest value and each number's unscaled mean."""
-    features = model.encoding.features
-    numeric = [quoted(name) for name in features.numeric]
-    # One scoring pass leaves a row per cluster and combination of categories; the rest reads only that.
-    cells = checkpointed(
-        model.assign(records)
-        .groupBy("cluster", *map(column, features.categorical))
-        .agg(F.count("*").alias("n_rows"), *(F.expr(f"sum(double({name})) AS {name}") for name in numeric))
-    )
-    profiles = cells.groupBy("cluster").agg(
-        F.sum("n_rows").alias("n_rows"), *(F.expr(f"sum({name}) / sum(n_rows) AS {name}") for name in numeric)
-    )
-    if features.categorical:
-        preference = F.struct(-F.col("n_rows"), F.col("category"))
-        commonest = [
-            F.min(F.when(F.col("feature") == name, preference))["category"].alias(name) for name in features.categorical
-        ]
-        categories = (
-            stack_categories(cells, features.categorical, keep=("cluster", "n_rows"))
-            .groupBy("cluster", "feature", "category")
-            .agg(F.sum("n_rows").alias("n_rows"))
-        )
-        profiles = profiles.join(categories.groupBy("cluster").agg(*commonest), "cluster")
-    return profiles.selectExpr("cluster", "n_rows", *map(quoted, features.categorical), *numeric)

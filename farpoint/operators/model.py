@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farpoint.functions.distance import nearest_center, nearest_center_with_tail
 from farpoint.functions.geometry import Centers, as_matrix
 from farpoint.operators.encoding import Encoding
-from farpoint.operators.seeding import MAX_MODEL_COORDINATES, check_model_size
+from farpoint.operators.limits import MAX_MODEL_COORDINATES, check_model_size
 from farpoint.sources.local import local_table
 
 
@@ -45,8 +45,11 @@ class ClusterModel:
         return found.withColumns({field: F.col("_nearest")[field] for field in fields}).drop("_nearest")
 
     def sizes(self, records: DataFrame) -> np.ndarray:
-        """How many of the records each cluster receives."""
-        return count_per_cluster(self.assign(records), self.k)
+        """How many of the records each cluster receives, empty clusters included."""
+        sizes = np.zeros(self.k, dtype=np.int64)
+        for cluster, n_rows in self.assign(records).groupBy("cluster").count().collect():
+            sizes[cluster] = n_rows
+        return sizes
 
     def center_table(self, spark: SparkSession) -> DataFrame:
         """One row of `cluster` and `center` per cluster."""
@@ -72,14 +75,6 @@ class ClusterModel:
         return ClusterModel(encoding, Centers(encoding.space, vectors / encoding.divisors))
 
 
-def count_per_cluster(assigned: DataFrame, k: int) -> np.ndarray:
-    """The rows in each of `k` clusters, empty ones included."""
-    sizes = np.zeros(k, dtype=np.int64)
-    for cluster, n_rows in assigned.groupBy("cluster").count().collect():
-        sizes[cluster] = n_rows
-    return sizes
-
-
 def model_from_centers(center_rows: DataFrame, encoding: Encoding) -> ClusterModel:
     """A model whose centers are given as records in original units, numbered from 0 in `cluster`."""
     (model,) = models_from_center_sets(center_rows.withColumn("_set", F.lit(0)), encoding, "_set").values()

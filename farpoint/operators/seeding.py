@@ -20,14 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from farpoint.functions.geometry import Centers, Space, as_list_array, as_matrix, batches_for
+from farpoint.operators.limits import check_model_size
 from farpoint.operators.lloyd import Tally, cluster_totals
 from farpoint.operators.points import MAX_UNMERGED_VALUES, PointSet, read_blocks
 from farpoint.operators.ranking import top_per_group
 from farpoint.operators.sampling import DEFAULT_SEED
 
-MAX_CLUSTERS = 10_000
-MAX_MODEL_COORDINATES = 16_000_000
-
 _DRAWS = 3
 _CANDIDATES_PER_CENTER = 2
 _MIN_CANDIDATES = 128
@@ -41,14 +39,6 @@ class Seeding(NamedTuple):
     seed: int = DEFAULT_SEED
 
 
-def check_model_size(k: int, space: Space) -> None:
-    """Refuse centers that are too many or too wide to send to every task."""
-    if k > MAX_CLUSTERS or k * space.width > MAX_MODEL_COORDINATES:
-        raise ValueError(
-            f"{k} centers of {space.width} slots exceed {MAX_CLUSTERS} centers or {MAX_MODEL_COORDINATES} coordinates"
-        )
-
-
 def draw_starts(points: PointSet, seedings: Sequence[Seeding]) -> list[Centers]:
     """For each seeding, k distinct vectors of the data, or all of them if there are fewer."""
     largest_ks = {}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farpoint.operators import evaluation
+from farpoint.operators import evaluation, summaries
 from farpoint.operators.model import models_from_center_sets
 from farpoint.plans.inputs import RAW_ENCODING, Inputs
 
@@ -16,31 +16,31 @@ def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in each of 100 clusters of unscaled numbers: dominant, tiny and empty ones."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.cluster_sizes(inputs.history, inputs.supplied_model(100, RAW_ENCODING))
+    return summaries.cluster_sizes(inputs.history, inputs.supplied_model(100, RAW_ENCODING))
 
 
 def sample_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of 100 clusters of unscaled numbers, estimated from a 1% sample."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.estimate_cluster_sizes(inputs.history, inputs.supplied_model(100, RAW_ENCODING), fraction=0.01)
+    return summaries.estimate_cluster_sizes(inputs.history, inputs.supplied_model(100, RAW_ENCODING), fraction=0.01)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster in original units: its size, commonest categories and mean numbers."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.cluster_profiles(inputs.history, inputs.supplied_model())
+    return summaries.cluster_profiles(inputs.history, inputs.supplied_model())
 
 
 def cluster_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that fall into each cluster, commonest first."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.ranked_label_counts(inputs.supplied_model().assign(inputs.history))
+    return summaries.ranked_label_counts(inputs.supplied_model().assign(inputs.history))
 
 
 def cluster_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How mixed the labels are within each cluster."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.cluster_entropy(evaluation.label_counts(inputs.supplied_model().assign(inputs.history)))
+    return summaries.cluster_entropy(summaries.label_counts(inputs.supplied_model().assign(inputs.history)))
 
 
 def score_center_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,13 @@ from farpoint.jobs.daily_scores import ScoreTable, load_days
 from farpoint.jobs.detection import score_feed
 from farpoint.operators import drift
 from farpoint.operators.detector import Detector, fit_detector, pinned_detector
-from farpoint.operators.evaluation import majority_labels
 from farpoint.operators.features import CONNECTION_FEATURES
 from farpoint.operators.model import models_from_center_sets
 from farpoint.operators.review import group_incidents
+from farpoint.operators.summaries import with_majority_label
 from farpoint.operators.verdicts import review_alerts
 from farpoint.plans.inputs import Inputs
-from farpoint.sources.storage import checkpointed, scratch_folder, write_table
+from farpoint.sources.storage import scratch_folder, write_table
 
 
 def score_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +86,8 @@ def suggest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new connection, the commonest historic label of its cluster and that label's share there."""
     inputs = Inputs(spark, data_dir)
     model = inputs.supplied_model()
-    # At most one row per cluster.
-    majorities = F.broadcast(checkpointed(majority_labels(model.assign(inputs.history))))
     connections = model.assign(inputs.feed).select("conn_id", "cluster").distinct()
-    return connections.join(majorities, "cluster", "left").select("conn_id", "cluster", "label", "share")
+    return with_majority_label(connections, model.assign(inputs.history))
 
 
 def refresh_detector(spark: SparkSession, data_dir: str) -> DataFrame:

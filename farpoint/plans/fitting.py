@@ -7,10 +7,11 @@ from farpoint.functions.columns import in_keyed_sample, literal_array
 from farpoint.jobs.study import STUDY
 from farpoint.operators import clustering
 from farpoint.operators.detector import DEFAULT_K
-from farpoint.operators.evaluation import cost_curve, label_report
+from farpoint.operators.evaluation import cost_curve
 from farpoint.operators.formula import fit_formula
 from farpoint.operators.lloyd import QUICK
 from farpoint.operators.sampling import DEFAULT_SEED
+from farpoint.operators.summaries import label_report
 from farpoint.plans.inputs import RAW_ENCODING, Inputs
 from farpoint.sources.connections import CATEGORICAL_COLUMNS
 

@@ -26,8 +26,9 @@ from farpoint import (
 from farpoint.functions.geometry import Centers
 from farpoint.operators import lloyd, points, seeding
 from farpoint.operators.clustering import training_points
-from farpoint.operators.evaluation import agreement, cluster_entropy, holdout_curve
+from farpoint.operators.evaluation import agreement, holdout_curve
 from farpoint.operators.formula import fit_formula, resolve_formula
+from farpoint.operators.summaries import cluster_entropy
 from tests.brute_force import nearest
 from tests.comparison import assert_same_rows, rows_of
 

@@ -20,8 +20,8 @@ from farpoint import (
 )
 from farpoint.functions.geometry import Centers
 from farpoint.operators.drift import refresh_detector
-from farpoint.operators.evaluation import cluster_profiles
 from farpoint.operators.review import blind_spots, explain_distances, group_incidents, threshold_summary
+from farpoint.operators.summaries import cluster_profiles
 from tests.comparison import assert_same_rows, rows_of
 
 RAW = Encoding.raw(Features(("x", "y")))

@@ -50,6 +50,13 @@ def test_the_fitted_vocabulary_encodes_other_rows(table):
     assert_same_rows(encoded, expected)
 
 
+def test_a_wide_vocabulary_numbers_every_value(table):
+    values = ["", *(f"\u00e9{number:04d}" for number in range(2_000))]
+    encoding = fit_encoding(table("c string", [(value,) for value in values]), Features((), ("c",)))
+    encoded = encoding.one_hot(table("c string", [(value,) for value in [*values, "unseen"]]))
+    assert_same_rows(encoded.select("c_index", "c"), [*enumerate(values), (None, "unseen")])
+
+
 def test_vectors_equal_those_of_the_mllib_stages(table):
     random = np.random.default_rng(0)
     rows = [(i, random.normal(), int(random.integers(3)), *random.choice(list("abcde"), 2)) for i in range(60)]
