@@ -2,59 +2,74 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.functions.geometry import Centers
 from farpoint.operators.clustering import training_points
 from farpoint.operators.encoding import Encoding, fit_encoding
-from farpoint.operators.evaluation import score_models
+from farpoint.operators.evaluation import score_models, score_table
 from farpoint.operators.features import Features
 from farpoint.operators.lloyd import THOROUGH, Convergence, Fit, fits_as_finished
 from farpoint.operators.model import ClusterModel, models_from_center_sets
 from farpoint.sources.local import local_table
 from farpoint.sources.storage import PartStore, read_json, serial, write_json
 
-_RESULT = (
-    "k int, n_rows bigint, total_cost double, mean_cost double, mean_entropy double, "
-    "iterations int, centers array<array<double>>"
-)
-
-
-def run_sweep(
-    records: DataFrame,
-    features: Features,
-    center_sets: DataFrame,
-    ks: Sequence[int],
-    folder: str,
-    label: str = "label",
-    convergence: Convergence = THOROUGH,
-) -> DataFrame:
-    """Fit every k from its set in `center_sets`, and return the stored scores and centers, one row per k.
-
-    The unfinished values of k share their passes over the data, and each is stored as soon as it
-    has converged. A folder belongs to one table and one set of starts: a rerun trusts what it holds.
+
+class ResumableSweep:
+    """A folder with one encoding, and per value of k one stored fit and one stored score.
+
+    The folder belongs to one table and one set of starts: a rerun trusts what it holds.
     """
-    spark = records.sparkSession
-    results = PartStore(spark, f"{folder}/results")
-    pending = [k for k in ks if serial(k) not in results]
-    if pending:
-        encoding = _stored_encoding(records, features, PartStore(spark, f"{folder}/encoding"))
-        starts = models_from_center_sets(center_sets.where(F.col("k").isin(pending)), encoding)
-        if missing := sorted(set(pending) - set(starts)):
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._encodings = PartStore(spark, f"{folder}/encoding")
+        self._fits = PartStore(spark, f"{folder}/fits")
+        self._scores = PartStore(spark, f"{folder}/scores")
+
+    def run(
+        self,
+        records: DataFrame,
+        features: Features,
+        center_sets: DataFrame,
+        ks: Sequence[int],
+        label: str = "label",
+        convergence: Convergence = THOROUGH,
+    ) -> DataFrame:
+        """Fit and score every k that is not stored yet, and return the stored scores, one row per k.
+
+        Each k starts from its set in `center_sets`. The fits share their passes, and each is stored
+        as soon as it has converged. One more scan then scores them all.
+        """
+        if not self._encodings.names():
+            with self._encodings.publishing("fitted") as folder:
+                write_json(self.spark, f"{folder}/encoding.json", fit_encoding(records, features).to_json())
+        if unfitted := [k for k in ks if serial(k) not in self._fits]:
+            self._fit(records, center_sets, unfitted, convergence)
+        if unscored := [k for k in ks if serial(k) not in self._scores]:
+            for k, score in zip(unscored, score_models(records, self.models(unscored), label)):
+                self._scores.write(serial(k), score_table(self.spark, "k int", {k: score}))
+        return self._scores.read([serial(k) for k in ks])
+
+    def models(self, ks: Sequence[int]) -> list[ClusterModel]:
+        """The stored models for these values of k."""
+        encoding = self._encoding()
+        centers = {row.k: np.array(row.centers) for row in self._fits.read([serial(k) for k in ks]).collect()}
+        return [ClusterModel(encoding, Centers(encoding.space, centers[k])) for k in ks]
+
+    def _encoding(self) -> Encoding:
+        return Encoding.from_json(read_json(self.spark, f"{self._encodings.folder('fitted')}/encoding.json"))
+
+    def _fit(self, records: DataFrame, center_sets: DataFrame, ks: list[int], convergence: Convergence) -> None:
+        encoding = self._encoding()
+        starts = models_from_center_sets(center_sets.where(F.col("k").isin(ks)), encoding)
+        if missing := sorted(set(ks) - set(starts)):
             raise ValueError(f"there are no starting centers for k in {missing}")
+        ddl = "k int, iterations int, centers array<array<double>>"
         with training_points(records, [encoding]) as points:
-            for finished in fits_as_finished(points, [Fit(starts[k].centers, convergence) for k in pending]):
-                models = [ClusterModel(encoding, fit.centers) for fit in finished.values()]
-                for (position, fit), score in zip(finished.items(), score_models(records, models, label)):
-                    costs = score.n_rows, score.total_cost, score.mean_cost, score.mean_entropy
-                    row = pending[position], *costs, fit.iterations, list(fit.centers.vectors)
-                    results.write(serial(pending[position]), local_table(spark, _RESULT, [row]))
-    return results.read([serial(k) for k in ks])
-
-
-def _stored_encoding(records: DataFrame, features: Features, store: PartStore) -> Encoding:
-    """The sweep's encoding, fitted by the first run only, so that all stored centers share one space."""
-    if "fitted" not in store:
-        with store.publishing("fitted") as folder:
-            write_json(store.spark, f"{folder}/encoding.json", fit_encoding(records, features).to_json())
-    return Encoding.from_json(read_json(store.spark, f"{store.folder('fitted')}/encoding.json"))
+            for finished in fits_as_finished(points, [Fit(starts[k].centers, convergence) for k in ks]):
+                for fit in finished.values():
+                    row = fit.centers.k, fit.iterations, list(fit.centers.vectors)
+                    self._fits.write(serial(fit.centers.k), local_table(self.spark, ddl, [row]))

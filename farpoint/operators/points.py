@@ -47,14 +47,19 @@ class PointSet:
 
         def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = sum(map(summand, read_blocks(batches)), np.zeros(size))
-            positions = np.flatnonzero(total)
-            yield pa.record_batch({"position": positions, "value": total[positions]})
+            positions = np.flatnonzero(total).astype(np.int32)
+            yield pa.record_batch({"positions": [positions], "values": [total[positions]]})
 
-        totals = self.rows.mapInArrow(task_total, "position bigint, value double")
+        totals = self.rows.mapInArrow(task_total, "positions array<int>, values array<double>")
         if self.n_partitions * size > MAX_UNMERGED_VALUES:
-            totals = totals.groupBy("position").agg(F.sum("value").alias("value"))
-        entries = totals.toArrow()
-        return np.bincount(entries["position"].to_numpy(), entries["value"].to_numpy(), size).astype(float)
+            totals = (
+                totals.select(F.inline(F.arrays_zip("positions", "values")).alias("position", "value"))
+                .groupBy("position")
+                .agg(F.array(F.sum("value")).alias("values"))
+                .select(F.array("position").alias("positions"), "values")
+            )
+        positions, values = (arrays.combine_chunks().flatten().to_numpy() for arrays in totals.toArrow().columns)
+        return np.bincount(positions, values, size).astype(float)
 
 
 @contextmanager

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farpoint.operators import evaluation, summaries
 from farpoint.operators.model import models_from_center_sets
 from farpoint.plans.inputs import RAW_ENCODING, Inputs
+from farpoint.sources.tables import spread
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +48,5 @@ def score_center_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and label entropy of every supplied set of centers, from one scoring pass."""
     inputs = Inputs(spark, data_dir)
     models = models_from_center_sets(inputs.center_sets, inputs.encoding)
-    scores = evaluation.score_models(inputs.history, list(models.values()))
+    scores = evaluation.score_models(spread(inputs.history), list(models.values()))
     return evaluation.score_table(spark, "k int", dict(zip(models, scores))).drop("largest_size")

@@ -14,6 +14,7 @@ from farpoint.operators.summaries import with_majority_label
 from farpoint.operators.verdicts import review_alerts
 from farpoint.plans.inputs import Inputs
 from farpoint.sources.storage import scratch_folder, write_table
+from farpoint.sources.tables import spread
 
 
 def score_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def new_rows_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each supplied model's fit on the history carries over to new traffic."""
     inputs = Inputs(spark, data_dir)
     models = models_from_center_sets(inputs.center_sets, inputs.encoding)
-    return drift.cost_on_new_rows(inputs.history, inputs.feed, models)
+    return drift.cost_on_new_rows(spread(inputs.history), spread(inputs.feed), models)
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

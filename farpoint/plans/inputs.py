@@ -10,7 +10,7 @@ from farpoint.operators.encoding import Encoding, fit_encoding
 from farpoint.operators.features import CONNECTION_FEATURES
 from farpoint.operators.model import ClusterModel, model_from_centers
 from farpoint.operators.projection import Projection, random_projection
-from farpoint.sources.tables import read_table, stream_table
+from farpoint.sources.tables import read_table, spread, stream_table
 
 NUMERIC_FEATURES = CONNECTION_FEATURES.numeric_only()
 RAW_ENCODING = Encoding.raw(NUMERIC_FEATURES)
@@ -35,7 +35,7 @@ class Inputs:
     @cached_property
     def lines(self) -> DataFrame:
         """Raw capture lines: `line_id`, `file_name` and `line`."""
-        return self.table("conn_lines")
+        return spread(self.table("conn_lines"))
 
     @cached_property
     def feed(self) -> DataFrame:

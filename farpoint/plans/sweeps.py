@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farpoint.functions.columns import in_keyed_sample
-from farpoint.jobs.resumable_sweep import run_sweep
+from farpoint.jobs.resumable_sweep import ResumableSweep
 from farpoint.jobs.study import STUDY
 from farpoint.operators import evaluation
 from farpoint.operators.clustering import fit_with_restarts, refine_models, sweep_k
@@ -13,6 +13,7 @@ from farpoint.operators.lloyd import QUICK, THOROUGH
 from farpoint.plans.inputs import NUMERIC_FEATURES, RAW_ENCODING, Inputs
 from farpoint.sources.local import local_table
 from farpoint.sources.storage import scratch_folder, write_table
+from farpoint.sources.tables import spread
 
 
 def sweep_raw_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def sweep_mixed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def sweep_label_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How pure the clusters are in their known labels, for k from 60 to 270."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.entropy_curve(inputs.history, sweep_k(inputs.history, inputs.encoding, STUDY.scaled_ks))
+    history = spread(inputs.history)
+    return evaluation.entropy_curve(history, sweep_k(history, inputs.encoding, STUDY.scaled_ks))
 
 
 def clustering_report(
@@ -52,7 +54,7 @@ def clustering_report(
     """Write the entropy sweep and the chosen model's label counts as two tables, and return the counts."""
     inputs = Inputs(spark, data_dir)
     output = output or scratch_folder(spark, "report")
-    report = evaluation.clustering_report(inputs.history, inputs.encoding, STUDY.scaled_ks, chosen_k)
+    report = evaluation.clustering_report(spread(inputs.history), inputs.encoding, STUDY.scaled_ks, chosen_k)
     write_table(report.entropy_by_k, f"{output}/entropy_by_k")
     return write_table(report.label_counts, f"{output}/label_counts")
 
@@ -89,6 +91,6 @@ def compare_feature_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
 def resumable_k_sweep(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A reproducible sweep from the supplied centers. Given the same `folder` again, it continues there."""
     inputs = Inputs(spark, data_dir)
-    folder = folder or scratch_folder(spark, "sweep")
-    results = run_sweep(inputs.history, CONNECTION_FEATURES, inputs.center_sets, STUDY.scaled_ks, folder)
-    return results.drop("iterations", "centers")
+    sweep = ResumableSweep(spark, folder or scratch_folder(spark, "sweep"))
+    scores = sweep.run(inputs.history, CONNECTION_FEATURES, inputs.center_sets, STUDY.scaled_ks)
+    return scores.select("k", "n_rows", "total_cost", "mean_cost", "mean_entropy")

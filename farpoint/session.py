@@ -20,6 +20,8 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A connection record compresses to about 25 bytes, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # The same goes for a small shuffle of points, which a fit then reads dozens of times.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(256 * 1024),
     # If a retried task shuffles other rows than its first try did, the stages after it run again.
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farpoint.functions.columns import literal_array, quoted
 from farpoint.sources.connections import FIELD_TYPES
 from farpoint.sources.local import with_placeholders
-from farpoint.sources.tables import file_stream
+from farpoint.sources.tables import file_stream, spread
 
 # How numbers are written: ASCII digits, an optional sign and, for decimals, a point and an exponent.
 _INTEGER = r"\A[+-]?+[0-9]++\z"
@@ -40,7 +40,7 @@ VERDICT_COLUMNS = ("reason", "n_fields", "bad_column")
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files at `path`, as `file_name` and `line`."""
-    return _named(spark.read.text(path, lineSep="\n"))
+    return spread(_named(spark.read.text(path, lineSep="\n")))
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:

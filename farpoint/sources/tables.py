@@ -17,6 +17,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, table))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """A file scan dealt out to all cores if it has too few splits to occupy them, else the scan itself.
+
+    This pays before heavy work per row on one small or unsplittable file. Large tables are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 4 <= cores else scan
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that works off a backlog in bounded batches, so that a failure never repeats all of it."""
     if files_per_batch is not None:

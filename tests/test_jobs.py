@@ -120,12 +120,13 @@ def test_a_stopped_sweep_fits_only_what_is_left(spark, table, tmp_path, monkeypa
         return fit(points, fits)
 
     def sweep(folder):
-        arguments = records, Features(("x",)), starts, (2, 3, 5), f"{tmp_path}/{folder}"
-        return resumable_sweep.run_sweep(*arguments, convergence=Convergence(3, 0))
+        job = resumable_sweep.ResumableSweep(spark, f"{tmp_path}/{folder}")
+        return job.run(records, Features(("x",)), starts, (2, 3, 5), convergence=Convergence(3, 0))
 
     monkeypatch.setattr(resumable_sweep, "fits_as_finished", recording)
-    with stop_at_write("results", serial(3)), pytest.raises(Stop):
-        sweep("stopped")
+    for store in ("fits", "scores"):
+        with stop_at_write(store, serial(3)), pytest.raises(Stop):
+            sweep("stopped")
     resumed, repeated = sweep("stopped"), sweep("stopped")
     assert fitted_ks == [[2, 3, 5], [3, 5]]
     assert_same_rows(resumed, rows_of(sweep("undisturbed")))
