@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farpoint.operators.detector import Detector
 from farpoint.operators.verdicts import merge_by_connection, merge_scores_and_verdicts, scored_connections
-from farpoint.sources.storage import PartStore, serial
+from farpoint.sources.storage import PartStore, checkpointed, serial
 
 MIN_UPSERTS_PER_SNAPSHOT = 7
 
@@ -74,7 +74,9 @@ def load_days(
     pending = sorted(day for (day,) in dates.collect() if day not in finished and day <= through)
 
     arrivals, decisions = rows_of_days(feed, "arrived_at", pending), rows_of_days(verdicts, "decided_at", pending)
-    changes = merge_scores_and_verdicts(detector.score(arrivals), decisions, keys=("day", "conn_id")).persist()
+    changes = checkpointed(merge_scores_and_verdicts(detector.score(arrivals), decisions, keys=("day", "conn_id")))
+    # The rows lie sorted by day, so the cache can skip all other days when one is read.
+    changes.persist()
     try:
         for day in pending:
             table.upsert(day, changes.where(F.col("day") == day).drop("day"))
