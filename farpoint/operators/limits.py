@@ -1,4 +1,4 @@
-"""Bounds on the size of a model. Models are the only data that is collected and sent to every task."""
+"""Bounds on the size of a model, which is held in one process and sent to every task."""
 
 from farpoint.functions.geometry import Space
 
