@@ -1,0 +1,63 @@
+"""Joins that stay even when one key holds much of a table, and helpers for adding columns safely."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farpoint.functions.columns import column
+
+MAX_BROADCAST_ROWS = 500_000
+_SALTS = 1024
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A lower-case name that no column of `rows` has in any case."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
+def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """`rows` with the named fields of `struct` as columns. The struct is evaluated once."""
+    whole = unused_name(rows, "fields")
+    return rows.withColumn(whole, struct).withColumns({name: F.col(whole)[name] for name in names}).drop(whole)
+
+
+def uniform(*keys: Column) -> Column:
+    """A number in [0, 1) that looks random but depends on `keys` alone, so a retried task draws it again."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
+    """Join on a key that may be hot in `rows`, whose rows of one key are dealt out by `spread_by`.
+
+    A row of `table` is copied only to the salts that ask for it, so rare keys cost nothing extra.
+    `rows` is read twice and should be a scan or a checkpoint.
+    """
+    salt = unused_name(rows, f"{key}_salt")
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    wanted = salted.select(key, salt).distinct().join(table, key)
+    return salted.join(wanted, [key, salt], how).drop(salt)
+
+
+def sized_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
+    """Join with a checkpointed table of short rows: broadcast if it counts few enough, else salted."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, how)
+
+
+def document_key(doc_id: str, text: str) -> Column:
+    """Names a row even if its id is null or reused: a struct of `doc_id` and `text_hash`."""
+    return F.struct(column(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(column(text)).alias("text_hash"))
+
+
+def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """The `semi` or `anti` join of `rows` with a checkpointed column of keys. Few keys spare `rows` a shuffle."""
+    name, n_keys = unused_name(rows, "listed"), keys.count()
+    if n_keys == 0:
+        return rows.where(F.lit(how == "anti"))
+    listed = keys.toDF(name)
+    return rows.join(F.broadcast(listed) if n_keys <= MAX_BROADCAST_ROWS else listed, key == F.col(name), how)
