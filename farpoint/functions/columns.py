@@ -8,7 +8,7 @@ import json
 import zlib
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_SEARCHED_VALUES = 128
@@ -24,6 +24,20 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A lower-case name that no column of `rows` has in any case."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
+def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """`rows` with the named fields of `struct` as columns. The struct is evaluated once."""
+    whole = unused_name(rows, "fields")
+    return rows.withColumn(whole, struct).withColumns({name: F.col(whole)[name] for name in names}).drop(whole)
+
+
 def double_sql(value: float) -> str:
     """A SQL literal that parses back to exactly this double."""
     return f"double('{float(value)!r}')"
@@ -83,6 +97,17 @@ def in_keyed_sample(key: str, fraction: float, seed: int) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") < fraction * 2**32
 
 
+def uniform(*keys: Column) -> Column:
+    """A number in [0, 1) that looks random but depends on `keys` alone, so a retried task draws it again."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
+
+
+def rows_digest(*values: Column) -> Column:
+    """Aggregate: a short text that changes with any row's `values` or with the number of rows, but not their order."""
+    total = F.sum(F.xxhash64(*values).cast("decimal(38, 0)"))
+    return F.lower(F.hex(F.xxhash64(F.count("*"), total)))
+
+
 def hour_start(timestamp: Column) -> Column:
     """A zoneless timestamp cut down to the hour. `date_trunc` would go through the session's zone."""
     return F.timestamp_add("HOUR", F.hour(timestamp), timestamp.cast("date").cast("timestamp_ntz"))

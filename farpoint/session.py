@@ -1,16 +1,23 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from farpoint.sources.storage import is_local
 
+# Set in the executors' environment, this lets tasks tune the garbage collector of their Python workers.
+OWN_WORKERS = "FARPOINT_OWNS_WORKERS"
+
 # Settings that take effect only when Spark starts.
 _START_SETTINGS = {
     "spark.app.name": "farpoint",
     "spark.ui.enabled": "false",
+    f"spark.executorEnv.{OWN_WORKERS}": "1",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The wide scans recur from job to job, and code that stays cached also stays compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -25,11 +32,6 @@ _SQL_DEFAULTS = {
     # If a retried task shuffles other rows than its first try did, the stages after it run again.
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-    # Some streams remember every connection id, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -44,3 +46,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of `settings` that the session has not chosen itself."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

@@ -4,16 +4,21 @@ Nothing here overwrites or removes a file.
 """
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farpoint.functions.columns import quoted
 
+logger = logging.getLogger(__name__)
+
 _COMPLETE = "_COMPLETE"
 _SCHEMA = "_schema.json"
 
@@ -23,6 +28,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _scheme(spark: SparkSession, path: str) -> str:
+    return urlsplit(path).scheme or _locate(spark, path)[0].getUri().getScheme()
+
+
+@cache
+def _warn_once(message: str) -> None:
+    logger.warning(message)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session gets a temporary one instead."""
     context = spark.sparkContext
@@ -31,14 +45,18 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="farpoint-")
+    elif not is_local(spark) and _scheme(spark, folder) == "file":
+        _warn_once(f"{folder} is on the local file system; unless all machines mount it, executors will miss its files")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/farpoint-{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses. It is logged, so that what goes there can be found."""
+    folder = f"{shared_folder(spark).rstrip('/')}/farpoint-{purpose}-{uuid.uuid4().hex}"
+    logger.info("writing to %s", folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -47,9 +65,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as Parquet to a path that does not exist yet, and return the stored table."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -129,6 +147,12 @@ class PartStore:
         yield folder
         write_json(self.spark, f"{folder}/{_COMPLETE}", {})
 
+    def mark(self, name: str) -> None:
+        """Leave a part that holds nothing but its name, unless it is there already."""
+        if name not in self:
+            with self.publishing(name):
+                pass
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
         """Store `rows` as the part `name` unless it is there already. Returns whether it wrote."""
         if name in self:
@@ -139,9 +163,8 @@ class PartStore:
         return True
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the named parts, or of all parts."""
-        complete = self._folders(names[0] if names and len(names) == 1 else "*")
-        folders = list(complete.values()) if names is None else [complete[name] for name in names]
+        """The rows of the named parts, which are found without listing the others, or of all parts."""
+        folders = list(self._folders().values()) if names is None else [self.folder(name) for name in names]
         if not folders:
             raise FileNotFoundError(f"no complete part in {self.root}")
         schema = StructType.fromJson(read_json(self.spark, f"{folders[0]}/{_SCHEMA}"))
@@ -153,6 +176,18 @@ class PartStore:
         return self.read(self.names()[-1:])
 
 
+def pin_settings(spark: SparkSession, folder: str, name: str, settings: dict) -> None:
+    """Store what a job's first run rests on, and refuse a later run in the same folder that rests on something else."""
+    store, settings = PartStore(spark, f"{folder}/settings"), json.loads(json.dumps(settings))
+    if name not in store:
+        with store.publishing(name) as part:
+            write_json(spark, f"{part}/settings.json", settings)
+        return
+    stored = read_json(spark, f"{store.folder(name)}/settings.json")
+    if changed := sorted(key for key in {*stored, *settings} if stored.get(key) != settings.get(key)):
+        raise ValueError(f"{folder} was begun with other {', '.join(changed)}; choose a new folder")
+
+
 def serial(number: int) -> str:
     """A part name that sorts like the number."""
     return f"{number:010d}"
