@@ -1,6 +1,7 @@
 """The table that an iterative fit reads again and again, and sums taken over it."""
 
 import gc
+import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,10 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.geometry import as_matrix
+from farpoint.session import OWN_WORKERS, default_settings
 from farpoint.sources.storage import checkpointed
+from farpoint.sources.tables import scanned_bytes
 
 # Per-task results are collected directly up to this many numbers in all, and merged by Spark beyond.
 MAX_UNMERGED_VALUES = 4_000_000
+# The points get a partition for this much input, the default size of a scan's split.
+INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
+_MAX_PARTITIONS = 100_000
 
 
 class Block(NamedTuple):
@@ -70,10 +76,15 @@ def cached_points(records: DataFrame, point: Column) -> Iterator[PointSet]:
     skews a partition nor costs anything in later passes. The points are then packed into
     compressed blocks, which take a sixth of the memory and reach Python without being converted
     row by row. The blocks are checkpointed, so losing an executor costs only rereading its share.
+    The shuffle is as wide as the scan, so the tasks of a pass grow in number with the table, not in size.
     """
     distinct = records.groupBy(point.alias("point")).agg(F.count("*").alias("weight"))
     packed = distinct.withColumn("hash", F.xxhash64("point")).mapInArrow(_pack, "n_points int, width int, data binary")
-    blocks = checkpointed(packed)
+    spark = records.sparkSession
+    n_splits = min(scanned_bytes(records) // INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    n_partitions = max(n_splits, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_partitions)}):
+        blocks = checkpointed(packed)
     points = PointSet.of(blocks)
     blocks.persist()
     try:
@@ -94,8 +105,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """Within a task, the blocks that the rows of a `PointSet` hold."""
     # A Python worker collects all its garbage after every task. Exempting what it has imported,
-    # once, keeps that from taking longer than a short task itself.
-    if gc.get_freeze_count() == 0:
+    # once, keeps that from taking longer than a short task itself. Other applications' workers are left alone.
+    if os.environ.get(OWN_WORKERS) and gc.get_freeze_count() == 0:
         gc.freeze()
     for batch in batches:
         if "point" in batch.schema.names:

@@ -6,6 +6,10 @@ from pyspark.sql.streaming import DataStreamReader
 from farpoint.sources.storage import is_folder
 
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# By default Spark skips a new file that is dated over 7 days before the newest, as restored files are.
+_MAX_FILE_AGE = "365000d"
+# Spark reports exabytes for a source whose size it does not know.
+_IMPLAUSIBLE_BYTES = 2**56
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -17,6 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, table))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the sources behind `rows`, as far as Spark knows it without running anything."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+    return sum(size for size in sizes if size < _IMPLAUSIBLE_BYTES)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """A file scan dealt out to all cores if it has too few splits to occupy them, else the scan itself.
 
@@ -28,9 +39,10 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that works off a backlog in bounded batches, so that a failure never repeats all of it."""
+    reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch is not None:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
