@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farpoint.functions.columns import column
-from farpoint.llm.frames import uniform, unused_name
+from farpoint.functions.columns import column, uniform, unused_name
 from farpoint.llm.texts import offsets_of
 from farpoint.operators.sampling import DEFAULT_SEED
 from farpoint.sources.storage import checkpointed
@@ -58,7 +57,7 @@ def _by_range(key: Column, splitters: np.ndarray, values: np.ndarray) -> Column:
 
 def _measure(keyed: DataFrame, splitters: np.ndarray) -> Ranges:
     grouped = keyed.groupBy(_by_range(F.col("key"), splitters, splitters).alias("range"))
-    totals = grouped.agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*")).toArrow().sort_by("range")
+    totals = grouped.agg(F.min("key"), F.max("key"), F.sum("size"), F.sum("n_records")).toArrow().sort_by("range")
     return Ranges(*(values.to_numpy() for values in totals.columns[1:]))
 
 
@@ -80,7 +79,7 @@ def _subdivide(keyed: DataFrame, ranges: Ranges, overfull: np.ndarray, target: f
 
 
 def find_ranges(keyed: DataFrame, n_shards: int) -> Ranges:
-    """Cut stored rows of distinct `key` and `size` into ranges that are small against a shard or hold one key."""
+    """Cut stored rows of `key`, `size` and `n_records` into ranges that are small against a shard or hold one key."""
     ranges = _measure(keyed, np.zeros(1, np.int64))
     total = int(ranges.n_bytes.sum())
     target = total / min(max(n_shards * _RANGES_PER_SHARD, math.ceil(total / _RANGE_BYTES)), _MAX_PLANNED_RANGES)
@@ -125,8 +124,8 @@ def assign_shards(
     group_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(group)), _MEMBER_BITS + 2)
     member_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(record_id)), 64 - _MEMBER_BITS)
     key = F.shiftleft(group_bits, _MEMBER_BITS) + member_bits
-    keyed = records.groupBy(key.alias("key")).agg(F.sum(F.greatest(size.cast("bigint"), F.lit(1))).alias("size"))
-    ranges = find_ranges(checkpointed(keyed), n_shards)
+    totals = F.sum(F.greatest(size.cast("bigint"), F.lit(1))).alias("size"), F.count("*").alias("n_records")
+    ranges = find_ranges(checkpointed(records.groupBy(key.alias("key")).agg(*totals)), n_shards)
 
     shards, before = pack_ranges(ranges.n_bytes, n_shards), offsets_of(ranges.n_records)[:-1]
     first_slots = before - before[np.searchsorted(shards, shards)]
