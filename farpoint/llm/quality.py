@@ -14,8 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.columns import column, double_sql
-from farpoint.llm.frames import uniform
+from farpoint.functions.columns import column, double_sql, uniform
 from farpoint.llm.texts import Words, map_slices, offsets_of, whole_text, window_hashes
 from farpoint.operators.sampling import DEFAULT_SEED
 from farpoint.sources.storage import checkpointed
@@ -26,8 +25,8 @@ _OPPONENTS = 4
 _RIDGE = 1e-4
 _NEWTON_STEPS = 50
 _BINS_PER_UNIT = 64
-# Shares are taken of this many words more than there are, so that a few words cannot make an extreme one.
-_PRIOR_WORDS = 4
+# Shares forgive one word and are taken of a few more than there are, so that chance cannot make an extreme one.
+_FORGIVEN_WORDS, _PRIOR_WORDS = 1, 4
 
 # Kinds of words, by the regular expressions that find them.
 _WORD_KINDS = {
@@ -65,7 +64,7 @@ def text_signals(texts: pa.Array) -> pa.ListArray:
     echoed = (words.index[1:] == words.index[:-1]) & (owners[1:] == owners[:-1])
     counts.append(np.bincount(owners[1:][echoed], minlength=len(texts)))
     counts.append(np.minimum(pc.count_substring(texts, "\n").to_numpy(), words.counts))
-    shares = np.column_stack(counts) / (words.counts[:, None] + _PRIOR_WORDS)
+    shares = np.maximum(np.column_stack(counts) - _FORGIVEN_WORDS, 0) / (words.counts[:, None] + _PRIOR_WORDS)
     signals = np.column_stack([shares, np.sqrt(shares), np.log2(words.counts + 1) / 32])
     return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(SIGNALS), signals.astype(np.float32).ravel())
 
@@ -153,23 +152,24 @@ class StrengthHistogram:
         counts = binned.agg(F.count_if(F.isnull("good")), F.count_if("good"), F.count_if(~F.col("good")))
         return cls(*(values.to_numpy() for values in counts.toArrow().sort_by("bin").columns))
 
-    def _cuts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The strengths below, halfway between and above the filled bins, and the share of documents under each."""
+    def _gaps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the gaps below, between and above the filled bins: both ends, and the share of documents underneath."""
         strengths = self.bins / _BINS_PER_UNIT
-        padded = np.concatenate([[strengths.min(initial=0.0) - 1], strengths, [strengths.max(initial=0.0) + 1]])
-        return (padded[:-1] + padded[1:]) / 2, offsets_of(self.n_documents) / max(self.n_documents.sum(), 1)
+        ends = np.concatenate([[strengths.min(initial=0.0) - 1], strengths, [strengths.max(initial=0.0) + 1]])
+        return ends[:-1], ends[1:], offsets_of(self.n_documents) / max(self.n_documents.sum(), 1)
 
     def quantile(self, share: float) -> float:
-        """The highest cut under which at most this share of the documents lies. Ties stay together above it."""
-        cuts, shares = self._cuts()
-        return float(cuts[np.searchsorted(shares, share, "right") - 1])
+        """The middle of the highest gap with at most this share of the documents under it. Ties stay together."""
+        lower, upper, shares = self._gaps()
+        return float((lower + upper)[np.searchsorted(shares, share, "right") - 1] / 2)
 
     def best_share(self) -> float:
         """The share to reject that contradicts the fewest labels; of several, the most central in strength."""
-        cuts, shares = self._cuts()
+        lower, upper, shares = self._gaps()
         errors = offsets_of(self.n_good) - offsets_of(self.n_bad)
         best = np.flatnonzero(errors == errors.min())
-        return float(shares[best[np.abs(cuts[best] - (cuts[best[0]] + cuts[best[-1]]) / 2).argmin()]])
+        middle = (lower[best[0]] + upper[best[-1]]) / 2
+        return float(shares[best[np.maximum(lower[best] - middle, middle - upper[best]).argmin()]])
 
 
 @dataclass(frozen=True)
