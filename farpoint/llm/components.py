@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.llm.frames import salted_join
+from farpoint.operators.joins import salted_join
 from farpoint.sources.storage import checkpointed
 
 LINK_SCHEMA = "node bigint, lower bigint"

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.columns import column
-from farpoint.llm.frames import document_key, filter_by_keys, sized_join
+from farpoint.llm.document_keys import document_key, filter_by_keys
 from farpoint.llm.templates import Templates
 from farpoint.llm.texts import byte_slices, whole_text
+from farpoint.operators.joins import sized_join
 from farpoint.sources.storage import checkpointed
 
 _WINDOW_COLUMNS = "position bigint, window bigint, slots array<bigint>"

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from farpoint.functions.columns import column
 from farpoint.llm.cap_filters import MAX_DIMENSIONS, CapFilters
 from farpoint.llm.components import connected_components, unite
-from farpoint.llm.frames import salted_join
 from farpoint.llm.texts import map_slices, offsets_of
 from farpoint.llm.tiles import Tiles, assign_tiles, map_tiles
+from farpoint.operators.joins import salted_join
 from farpoint.operators.sampling import DEFAULT_SEED
 from farpoint.sources.storage import checkpointed
 

@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.columns import column, position_in
-from farpoint.llm.frames import with_fields
+from farpoint.functions.columns import column, position_in, with_fields
 from farpoint.llm.texts import Words, bounded_slices, byte_slices, flat_bytes, map_slices, run_positions, whole_text
 from farpoint.llm.vocabularies import read_ranks, vocabulary_path
 from farpoint.sources.storage import checkpointed

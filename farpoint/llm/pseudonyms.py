@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.columns import column
+from farpoint.functions.columns import column, unused_name
 from farpoint.llm.feistel import let, permute
-from farpoint.llm.frames import unused_name
 from farpoint.llm.personal_formats import FORMATS, Format, find_all, replace_each
 
 # A value is no part of a longer word or dotted number. The time of day may follow a date.

@@ -18,7 +18,7 @@ from farpoint.llm.simhash import near_duplicate_groups
 from farpoint.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from farpoint.llm.vocabularies import vocabulary_path
 from farpoint.sources.storage import checkpointed
-from farpoint.sources.tables import read_table
+from farpoint.sources.tables import read_table, scanned_bytes
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +39,8 @@ _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """A scan of one small file dealt out to all cores; any other scan as it is. No result depends on this."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    n_bytes = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return scan.repartition(cores) if n_bytes <= cores * _SMALL_BYTES_PER_CORE and len(scan.inputFiles()) == 1 else scan
+    small = scanned_bytes(scan) <= cores * _SMALL_BYTES_PER_CORE
+    return scan.repartition(cores) if small and len(scan.inputFiles()) == 1 else scan
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.columns import column
 from farpoint.llm.components import LINK_SCHEMA, connected_components, unite
-from farpoint.llm.frames import document_key, filter_by_keys, salted_join, sized_join
+from farpoint.llm.document_keys import document_key, filter_by_keys
 from farpoint.llm.texts import map_slices
 from farpoint.llm.tiles import Tiles, assign_tiles, map_tiles
+from farpoint.operators.joins import salted_join, sized_join
 from farpoint.sources.storage import checkpointed
 
 SHINGLE_WORDS = 4
@@ -127,7 +128,9 @@ def _trie_buckets(max_distance: int) -> Column:
     return F.expr(f"array({', '.join(f'xxhash64({mask}L, fingerprint & {mask}L)' for mask in masks)})")
 
 
-def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, trie_leaves: int = TRIE_LEAVES) -> DataFrame:
+def group_fingerprints(
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, trie_leaves: int = TRIE_LEAVES
+) -> DataFrame:
     """Add `component_id` to stored rows of `doc_id` and `fingerprint`: the lowest id reachable over close pairs.
 
     Equal fingerprints enter the join once. A trie of over `trie_leaves` leaves is split, which changes no result.

@@ -17,7 +17,7 @@ _TILE = ("bucket", "low_slice", "high_slice")
 
 @dataclass(frozen=True)
 class Tiles:
-    """Whole tiles. Slice `i` is the rows from `offsets[i]` to `offsets[i + 1]`; tile `t` pairs `left[t]`, `right[t]`."""
+    """Whole tiles. Slice `i` runs from row `offsets[i]` to `offsets[i + 1]`; tile `t` pairs `left[t]`, `right[t]`."""
 
     rows: pa.RecordBatch
     offsets: np.ndarray

@@ -14,8 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.columns import column
-from farpoint.llm.frames import salted_join, sized_join, uniform, unused_name
+from farpoint.functions.columns import column, uniform, unused_name
+from farpoint.operators.joins import salted_join, sized_join
 from farpoint.sources.storage import checkpointed
 
 ALLOW, BLOCK = "allow", "block"
