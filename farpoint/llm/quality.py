@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.columns import column, double_sql, uniform
 from farpoint.llm.texts import Words, map_slices, offsets_of, whole_text, window_hashes
+from farpoint.operators.joins import sized_join
 from farpoint.operators.sampling import DEFAULT_SEED
 from farpoint.sources.storage import checkpointed
 
@@ -83,9 +84,11 @@ def preferences_from_labels(labelled: DataFrame, seed: int = DEFAULT_SEED) -> Da
     n_heats = max(1, min(n_good, n_bad) // 2)
     entries = labelled.select("doc_id", "good", F.explode(F.sequence(F.lit(1), F.lit(_OPPONENTS))).alias("draw"))
     ticket = F.xxhash64(F.lit(seed), "draw", "doc_id")
-    entries = entries.withColumn("heat", F.col("draw").cast("bigint") * n_heats + F.pmod(ticket, F.lit(n_heats)))
-    opponents = entries.groupBy("heat", (~F.col("good")).alias("good")).agg(F.min_by("doc_id", ticket).alias("other"))
-    met = entries.join(opponents, ["heat", "good"])
+    heat = F.col("draw").cast("bigint") * n_heats + F.pmod(ticket, F.lit(n_heats))
+    own_side, other_side = (F.when(F.col("good") == up, heat).otherwise(-heat).alias("side") for up in (True, False))
+    opponents = entries.groupBy(other_side).agg(F.min_by("doc_id", ticket).alias("other"))
+    most = 2 * _OPPONENTS * n_heats
+    met = sized_join(entries.select("doc_id", "good", own_side), opponents, "side", F.col("doc_id"), max_rows=most)
     return met.selectExpr("if(good, doc_id, other) as winner", "if(good, other, doc_id) as loser")
 
 
@@ -215,7 +218,8 @@ def fit_ranker_to_labels(
     Unless both kinds occur nothing can be learned: all documents tie and are accepted.
     """
     known = labels.select("doc_id", (column(label).cast("int") == 1).alias("good")).dropna().distinct()
-    labelled = checkpointed(measured.select("doc_id", "signals").distinct().join(known, "doc_id"))
+    joined = sized_join(measured.select("doc_id", "signals"), checkpointed(known), "doc_id", F.col("signals"))
+    labelled = checkpointed(joined.distinct())
     weights = fit_strengths(measured, preferences_from_labels(labelled), max_pairs)
     histogram = StrengthHistogram.count(measured, labelled, weights)
     share = histogram.best_share() if weights.any() else 0.0
