@@ -1,40 +1,93 @@
-"""Loading capture files into a typed table, with malformed lines quarantined beside it."""
+"""Loading CSV files into a typed table, with malformed lines quarantined beside it."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farpoint.sources.capture_csv import loaded_side, rejected_side, sort_lines
-from farpoint.sources.connections import FIELD_TYPES
-from farpoint.sources.storage import PartStore, checkpointed, serial
+from farpoint.operators.joins import sized_join
+from farpoint.sources.capture_csv import (
+    CONNECTION_LAYOUT,
+    Layout,
+    infer_layout,
+    loaded_side,
+    read_lines,
+    rejected_side,
+    sort_lines,
+)
+from farpoint.sources.storage import PartStore, checkpointed, pin_settings, serial
 
-# Up to this many names of loaded files are broadcast; beyond it, Spark plans the join and splits skew.
-MAX_BROADCAST_FILES = 200_000
+# A line's checksum is kept to two bytes, because it is stored with every record.
+_CHECKSUMS = 2**15
+
+
+def _file_figures(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), F.sum("checksum").alias("checksum"))
 
 
 class CaptureTable:
-    """A table that grows load by load. Each capture file enters it once, whole or not at all."""
-
-    def __init__(self, spark: SparkSession, folder: str, layout: Mapping[str, str] = FIELD_TYPES):
-        self._loads = PartStore(spark, folder)
-        self._layout = layout
-
-    def load(self, lines: DataFrame) -> "CaptureTable":
-        """Add the lines (`file_name`, `line`) of files not loaded before, so a rerun doubles no rows."""
-        earlier = self._loads.names()
-        if earlier:
-            known = checkpointed(self._loads.read().select("file_name").distinct())
-            if known.count() <= MAX_BROADCAST_FILES:
-                known = F.broadcast(known)
-            lines = lines.join(known, "file_name", "left_anti").select(lines["*"])
-        self._loads.write(serial(len(earlier)), sort_lines(lines, self._layout), partition_by=["status"])
+    """A table that grows load by load, and holds each file once, as it was when last loaded.
+
+    A load counts from the moment its manifest is stored, which lists its files with their line counts and checksums.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._loads = PartStore(spark, f"{folder}/loads")
+        self._manifests = PartStore(spark, f"{folder}/manifests")
+
+    def load(self, lines: DataFrame, layout: Layout = CONNECTION_LAYOUT) -> "CaptureTable":
+        """Load whole files, given as rows of `file_name` and `line`, in the layout of all earlier loads.
+
+        An unchanged file is skipped, so a rerun doubles no rows. One that has grown or changed replaces its old rows.
+        """
+        pin_settings(self.spark, self.folder, "layout", vars(layout) | {"types": list(layout.types.items())})
+        lines = lines.withColumn("checksum", (F.crc32(F.nvl("line", F.lit(""))) % _CHECKSUMS).cast("smallint"))
+        if self._manifests.names():
+            figures = _file_figures(lines)
+            changed = checkpointed(figures.join(self._versions().where("is_current"), figures.columns, "anti"))
+            if changed.isEmpty():
+                return self
+            of_changed = sized_join(lines, changed.select("file_name"), "file_name", F.struct(*lines.columns), "semi")
+            lines = of_changed.select(lines.columns)
+        name = serial(len(self._loads.names()))
+        self._loads.write(name, sort_lines(lines.withColumn("load", F.lit(name)), layout), partition_by=["status"])
+        self._manifests.write(name, _file_figures(self._loads.read([name])).withColumn("load", F.lit(name)))
         return self
 
     def records(self) -> DataFrame:
         """The typed rows, led by the columns that came with their lines."""
-        return loaded_side(self._loads.read())
+        return loaded_side(self._current_lines())
+
+    def incomplete(self) -> DataFrame:
+        """Those of the typed rows that hold a null or non-finite value. They lie apart, so no other row is read."""
+        return loaded_side(self._current_lines().where("status = 'incomplete'"))
 
     def rejected(self) -> DataFrame:
         """The quarantined lines, each with its reason."""
-        return rejected_side(self._loads.read(), self._layout)
+        return rejected_side(self._current_lines())
+
+    def _versions(self) -> DataFrame:
+        latest = F.max("load").over(Window.partitionBy("file_name"))
+        return self._manifests.read().withColumn("is_current", F.col("load") == latest)
+
+    def _current_lines(self) -> DataFrame:
+        names = self._manifests.names()
+        lines = self._loads.read(names)
+        if len(names) > 1:
+            version = F.struct("file_name", "load").alias("version")
+            replaced = checkpointed(self._versions().where("NOT is_current").select(version))
+            kept = sized_join(lines.select("*", version), replaced, "version", F.struct(*lines.columns), "anti")
+            lines = kept.select(lines.columns)
+        return lines.drop("checksum", "load")
+
+
+def load_csv(spark: SparkSession, files: str, names: Sequence[str], folder: str) -> CaptureTable:
+    """Load headerless CSV files of any layout, knowing only the names of their fields.
+
+    Fields may be quoted. Each gets the narrowest type that holds its values in all lines, so only lines with a wrong
+    number of fields are quarantined.
+    """
+    lines = read_lines(spark, files)
+    return CaptureTable(spark, folder).load(lines, infer_layout(lines, names, quotes=True))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.functions.columns import rows_digest
 from farpoint.operators.detector import Detector
 from farpoint.operators.verdicts import merge_by_connection, merge_scores_and_verdicts, scored_connections
 from farpoint.sources.storage import PartStore, checkpointed, serial
@@ -22,17 +23,18 @@ class ScoreTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        # An upsert is named `<serial>_<day>`, and a snapshot after the last upsert that it includes.
+        # An upsert is named `<serial>_<digest>_<day>`, and a snapshot after the last upsert that it includes.
         self._upserts = PartStore(spark, f"{folder}/upserts")
         self._snapshots = PartStore(spark, f"{folder}/snapshots")
 
-    def loaded_days(self) -> set[date]:
-        """The days whose upsert is complete."""
-        return {date.fromisoformat(name.partition("_")[2]) for name in self._upserts.names()}
+    def loaded_days(self) -> dict[date, str]:
+        """The days with a complete upsert, each with the digest of the input that its last one saw."""
+        parts = (name.split("_") for name in self._upserts.names())
+        return {date.fromisoformat(day): digest for _, digest, day in parts}
 
-    def upsert(self, day: date, changes: DataFrame) -> None:
+    def upsert(self, day: date, digest: str, changes: DataFrame) -> None:
         """Merge in one day's rows of `conn_id`, `score` and `verdict`, all or nothing. Repeating it is harmless."""
-        self._upserts.write(f"{serial(len(self._upserts.names()))}_{day}", changes)
+        self._upserts.write(f"{serial(len(self._upserts.names()))}_{digest}_{day}", changes)
 
     def read(self) -> DataFrame:
         """`conn_id`, `cluster`, `sq_dist`, `is_flagged`, and the latest verdict's `verdict_id` and `label`."""
@@ -63,15 +65,18 @@ def load_days(
     through: date = date.max,
     again: Collection[date] = (),
 ) -> DataFrame:
-    """Upsert the days that the table lacks, oldest first, and return its rows.
+    """Upsert the days that are new or have gained rows since their last load, oldest first, and return the table.
 
     A connection belongs to the date of `arrived_at`, a verdict to that of `decided_at`. `through`
-    is the last day to load, and `again` names finished days to load once more. All pending days
+    is the last day to load, and `again` names unchanged days to load once more. All pending days
     are scored in one scan and then committed one by one.
     """
-    dates = feed.selectExpr("date(arrived_at) AS day").union(verdicts.selectExpr("date(decided_at) AS day")).distinct()
-    finished = table.loaded_days() - set(again)
-    pending = sorted(day for (day,) in dates.collect() if day not in finished and day <= through)
+    ids = feed.selectExpr("date(arrived_at) AS day", "'feed' AS source", "conn_id AS id").union(
+        verdicts.selectExpr("date(decided_at)", "'verdicts'", "verdict_id")
+    )
+    digests = dict(ids.groupBy("day").agg(rows_digest(F.col("source"), F.col("id"))).collect())
+    loaded = table.loaded_days()
+    pending = sorted(day for day in digests if day <= through and (digests[day] != loaded.get(day) or day in again))
 
     arrivals, decisions = rows_of_days(feed, "arrived_at", pending), rows_of_days(verdicts, "decided_at", pending)
     changes = checkpointed(merge_scores_and_verdicts(detector.score(arrivals), decisions, keys=("day", "conn_id")))
@@ -79,7 +84,7 @@ def load_days(
     changes.persist()
     try:
         for day in pending:
-            table.upsert(day, changes.where(F.col("day") == day).drop("day"))
+            table.upsert(day, digests[day], changes.where(F.col("day") == day).drop("day"))
     finally:
         changes.unpersist()
 

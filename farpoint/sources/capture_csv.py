@@ -1,17 +1,19 @@
 """Headerless CSV capture files: reading their lines, checking them and giving them types.
 
 A line is well formed if, less one trailing carriage return, it splits at commas into as many
-fields as the layout has, and every numeric field is empty or fits its type. Nothing is quoted or
-trimmed, and an empty field is null. Spark's CSV reader alone would accept `NaN`, padded numbers
-and short lines, and would drop blank lines unreported, so lines are read as text and checked first.
+fields as the layout has, and every numeric field is empty or fits its type. Nothing is trimmed,
+and an empty field is null. Spark's CSV reader alone would accept `NaN`, padded numbers and short
+lines, and would drop blank lines unreported, so lines are read as text and checked first.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from farpoint.functions.columns import literal_array, quoted
+from farpoint.functions.columns import finite_sql, literal_array, quoted
 from farpoint.sources.connections import FIELD_TYPES
 from farpoint.sources.local import with_placeholders
 from farpoint.sources.tables import file_stream, spread
@@ -32,12 +34,40 @@ _PLAIN_FIELD = {
 # What `from_csv` takes for a quote and for a line end when both are switched off.
 _PARSER_MARKS = ("\u0000", "\uffff")
 
+# A field in double quotes, within which a quote is written twice.
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+
 # The classes of a text value, narrowest first.
 _VALUE_CLASSES = ("empty", "int", "bigint", "double", "text")
 
 VERDICT_COLUMNS = ("reason", "n_fields", "bad_column")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The fields of a line in order, each `int`, `bigint`, `double` or `string`.
+
+    With `non_finite`, a double may also be NaN, Inf, -Inf or too large for the type. With `quotes`,
+    a field in double quotes may hold commas and doubled quotes, though no line end.
+    """
+
+    types: Mapping[str, str]
+    non_finite: bool = False
+    quotes: bool = False
+
+    def __post_init__(self):
+        if unknown := sorted(set(self.types.values()) - set(_PLAIN_FIELD)):
+            raise ValueError(f"the types {unknown} are none of {list(_PLAIN_FIELD)}")
+
+    @property
+    def schema(self) -> StructType:
+        """The columns that a well-formed line becomes."""
+        return StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in self.types.items()))
+
+
+CONNECTION_LAYOUT = Layout(FIELD_TYPES)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files at `path`, as `file_name` and `line`."""
     return spread(_named(spark.read.text(path, lineSep="\n")))
@@ -57,93 +87,129 @@ def _content() -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _fits(field: Column, kind: Column) -> Column:
-    """Whether a field is empty or a value of the type named by `kind`."""
-    return (
-        F.when((field == "") | (kind == "string"), True)
-        .when(kind == "double", field.rlike(_DECIMAL) & (F.abs(field.try_cast("double")) < float("inf")))
-        .when(kind == "bigint", field.rlike(_INTEGER) & field.try_cast("bigint").isNotNull())
-        .otherwise(field.rlike(_INTEGER) & field.try_cast("int").isNotNull())
-    )
+def _fields(content: Column, quotes: bool) -> Column:
+    """The texts of a line's fields, without their quotes."""
+    plain = F.split(content, ",")
+    if not quotes:
+        return plain
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), inner).otherwise(field)
 
-def _verdict(layout: Mapping[str, str]) -> Column:
+    written = F.regexp_extract_all(F.concat(content, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
+    return F.when(content.contains('"'), F.transform(written, unquoted)).otherwise(plain)
+
+
+def _is_decimal(field: Column, non_finite: bool) -> Column:
+    if non_finite:
+        return field.rlike(_DECIMAL) | field.isin(*_NON_FINITE_WORDS)
+    return field.rlike(_DECIMAL) & (F.abs(field.try_cast("double")) < float("inf"))
+
+
+def _verdict(layout: Layout) -> Column:
     """Null for a well-formed line, otherwise `struct(reason, n_fields, bad_column)`."""
 
+    def fits(field: Column, kind: Column) -> Column:
+        return (
+            F.when((field == "") | (kind == "string"), True)
+            .when(kind == "double", _is_decimal(field, layout.non_finite))
+            .when(kind == "bigint", field.rlike(_INTEGER) & field.try_cast("bigint").isNotNull())
+            .otherwise(field.rlike(_INTEGER) & field.try_cast("int").isNotNull())
+        )
+
     def verdict(reason: str, n_fields: Column, bad_column: Column) -> Column:
         values = F.lit(reason), n_fields, bad_column.cast("string")
         return F.struct(*(value.alias(name) for value, name in zip(values, VERDICT_COLUMNS)))
 
-    content = _content()
-    fields = F.split(content, ",")
-    first_bad = F.array_position(F.zip_with(fields, literal_array(layout.values(), "string"), _fits), False)
-    bad_column = F.get(literal_array(layout, "string"), first_bad.cast("int") - 1)
-    plain_line = r"\A" + ",".join(_PLAIN_FIELD[kind] for kind in layout.values()) + r"\z"
+    types, content = layout.types, _content()
+    fields = _fields(content, layout.quotes)
+    first_bad = F.array_position(F.zip_with(fields, literal_array(types.values(), "string"), fits), False)
+    bad_column = F.get(literal_array(types, "string"), first_bad.cast("int") - 1)
+    plain = _PLAIN_FIELD | ({"string": f'(?:{_QUOTED_FIELD}|[^,"]*+)'} if layout.quotes else {})
+    plain_line = r"\A" + ",".join(plain[kind] for kind in types.values()) + r"\z"
     return (
-        F.when(content.isNull() | (F.ltrim(content) == ""), verdict("blank", F.lit(0), F.lit(None)))
-        .when(content.rlike(plain_line), None)
-        .when(F.size(fields) != len(layout), verdict("field_count", F.size(fields), F.lit(None)))
-        .when(first_bad > 0, verdict("bad_number", F.lit(len(layout)), bad_column))
+        F.when(content.rlike(plain_line), None)
+        .when(content.isNull() | (F.ltrim(content) == ""), verdict("blank", F.lit(0), F.lit(None)))
+        .when(F.size(fields) != len(types), verdict("field_count", F.size(fields), F.lit(None)))
+        .when(first_bad > 0, verdict("bad_number", F.lit(len(types)), bad_column))
     )
 
 
-def _with_values(lines: DataFrame, content: Column, layout: Mapping[str, str]) -> DataFrame:
-    """`lines` with one typed column per field of `content`, which is null or well formed.
+def _parse(lines: DataFrame, content: Column, layout: Layout) -> tuple[DataFrame, list[str]]:
+    """`lines` with working columns, and SQL on them for each typed field of `content`, which is null or well formed.
 
-    Numbers come from Spark's CSV parser. Text is cut from the line itself, so that it keeps every
-    character, and a query that needs only text parses no number.
+    Without quotes, numbers come from Spark's CSV parser and text is cut from the line itself, so that
+    it keeps every character, and a query that needs only text parses no number.
     """
+    fields = [(position, quoted(name), kind) for position, (name, kind) in enumerate(layout.types.items())]
+    if layout.quotes:
+        values = [f"{kind}(nullif(_fields[{position}], '')) AS {name}" for position, name, kind in fields]
+        return lines.withColumn("_fields", _fields(content, quotes=True)), values
+
     harmless = F.col("_content")
     for mark in _PARSER_MARKS:
         harmless = F.replace(harmless, F.lit(mark), F.lit("?"))
-    ddl = ", ".join(f"{quoted(name)} {kind}" for name, kind in layout.items())
+    parsed = F.from_csv(harmless, ", ".join(f"{name} {kind}" for _, name, kind in fields), {"quote": ""})
     values = [
-        f"nullif(substring_index(substring_index(_content, ',', {position}), ',', -1), '') AS {quoted(name)}"
+        f"nullif(substring_index(substring_index(_content, ',', {position + 1}), ',', -1), '') AS {name}"
         if kind == "string"
-        else f"_parsed.{quoted(name)} AS {quoted(name)}"
-        for position, (name, kind) in enumerate(layout.items(), 1)
+        else f"_parsed.{name} AS {name}"
+        for position, name, kind in fields
     ]
-    parsed = lines.withColumn("_content", content).withColumn("_parsed", F.from_csv(harmless, ddl, {"quote": ""}))
-    return parsed.selectExpr(*map(quoted, lines.columns), *values)
+    return lines.withColumn("_content", content).withColumn("_parsed", parsed), values
+
+
+def _other_columns(rows: DataFrame, taken: Sequence[str]) -> list[str]:
+    return [quoted(name) for name in rows.columns if name.lower() not in map(str.lower, taken)]
 
 
-def well_formed_records(lines: DataFrame, layout: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
-    """One typed row per well-formed line; `line` gives way to its values and other columns stay."""
-    return _with_values(lines.where(_verdict(layout).isNull()), _content(), layout).drop("line")
+def well_formed_records(lines: DataFrame, layout: Layout = CONNECTION_LAYOUT) -> DataFrame:
+    """One typed row per well-formed line; `line` gives way to its values, and columns of other names stay."""
+    parsed, values = _parse(lines.where(_verdict(layout).isNull()), _content(), layout)
+    return parsed.selectExpr(*_other_columns(lines, ["line", *layout.types]), *values)
 
 
-def rejected_lines(lines: DataFrame, layout: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
+def rejected_lines(lines: DataFrame, layout: Layout = CONNECTION_LAYOUT) -> DataFrame:
     """The other lines, with `reason` (blank, field_count or bad_number), `n_fields` and `bad_column`."""
     checked = lines.withColumn("_verdict", _verdict(layout))
     return checked.where("_verdict IS NOT NULL").select(*lines.columns, "_verdict.*")
 
 
-def sort_lines(lines: DataFrame, layout: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
-    """Every line with its `status`, so that one pass can store both kinds side by side.
+def sort_lines(lines: DataFrame, layout: Layout = CONNECTION_LAYOUT) -> DataFrame:
+    """Every line with its `status`, so that one pass can store all kinds side by side.
 
-    A loaded line has its typed values and no `line`; a rejected one has its `line` and its verdict.
+    A `rejected` line has its `line` and its verdict. The others have their typed values in the struct `record`,
+    where fields may bear any name; they are `incomplete` if a value is null or not finite, and else `complete`.
     """
-    checked = lines.withColumn("_verdict", _verdict(layout))
-    loaded = F.col("_verdict").isNull()
-    outcome = {
-        "line": F.when(~loaded, F.col("line")),
-        **{name: F.col("_verdict")[name] for name in VERDICT_COLUMNS},
-        "status": F.when(loaded, "loaded").otherwise("rejected"),
-    }
-    return _with_values(checked, F.when(loaded, _content()), layout).withColumns(outcome).drop("_verdict")
+    checked, loaded = lines.withColumn("_verdict", _verdict(layout)), "_verdict IS NULL"
+    parsed, values = _parse(checked, F.when(F.expr(loaded), _content()), layout)
+    records = parsed.selectExpr(
+        *_other_columns(lines, ["line"]),
+        f"if({loaded}, NULL, line) AS line",
+        *(f"_verdict.{name}" for name in VERDICT_COLUMNS),
+        f"struct({', '.join(values)}) AS record",
+    )
+    complete = " AND ".join(
+        finite_sql(f"record.{quoted(name)}") if kind == "double" else f"record.{quoted(name)} IS NOT NULL"
+        for name, kind in layout.types.items()
+    )
+    status = f"CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN {complete} THEN 'complete' ELSE 'incomplete' END"
+    return records.selectExpr("*", f"{status} AS status")
 
 
 def loaded_side(sorted_lines: DataFrame) -> DataFrame:
     """The typed records among the output of `sort_lines`."""
-    return sorted_lines.where("status = 'loaded'").drop("status", "line", *VERDICT_COLUMNS)
+    taken = ["status", "line", "record", *VERDICT_COLUMNS, *sorted_lines.schema["record"].dataType.names]
+    return sorted_lines.where("status != 'rejected'").selectExpr(*_other_columns(sorted_lines, taken), "record.*")
 
 
-def rejected_side(sorted_lines: DataFrame, layout: Mapping[str, str] = FIELD_TYPES) -> DataFrame:
+def rejected_side(sorted_lines: DataFrame) -> DataFrame:
     """The quarantined lines among the output of `sort_lines`."""
-    return sorted_lines.where("status = 'rejected'").drop("status", *layout)
+    return sorted_lines.where("status = 'rejected'").drop("status", "record")
 
 
-def infer_types(lines: DataFrame, names: Sequence[str] = tuple(FIELD_TYPES)) -> DataFrame:
+def infer_types(lines: DataFrame, names: Sequence[str] = tuple(FIELD_TYPES), quotes: bool = False) -> DataFrame:
     """Per field, the narrowest type that holds all its values, and how many values each class has.
 
     Only lines with one field per name count. Each task first counts repeats of a value, so the
@@ -154,13 +220,12 @@ def infer_types(lines: DataFrame, names: Sequence[str] = tuple(FIELD_TYPES)) ->
         F.when(value == "", "empty")
         .when(value.rlike(_INTEGER) & value.try_cast("int").isNotNull(), "int")
         .when(value.rlike(_INTEGER) & value.try_cast("bigint").isNotNull(), "bigint")
-        .when(value.rlike(_DECIMAL) | value.isin(*_NON_FINITE_WORDS), "double")
+        .when(_is_decimal(value, non_finite=True), "double")
         .otherwise("text")
     )
-    n_commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
     values = (
-        lines.where(n_commas == len(names) - 1)
-        .select(F.posexplode(F.split(_content(), ",")).alias("position", "value"))
+        lines.select(_fields(_content(), quotes).alias("fields"))
+        .select(F.posexplode(F.when(F.size("fields") == len(names), F.col("fields"))).alias("position", "value"))
         .groupBy("position", "value")
         .agg(F.count("*").alias("n_values"))
         .select("position", value_class.alias("class"), "n_values")
@@ -186,7 +251,9 @@ def infer_types(lines: DataFrame, names: Sequence[str] = tuple(FIELD_TYPES)) ->
     )
 
 
-def infer_layout(lines: DataFrame, names: Sequence[str] = tuple(FIELD_TYPES)) -> dict[str, str]:
-    """The names with their inferred types, for loading files whose types nobody declared."""
-    inferred = dict(infer_types(lines, names).select("column_name", "inferred_type").collect())
-    return {name: inferred[name] for name in names}
+def infer_layout(lines: DataFrame, names: Sequence[str] = tuple(FIELD_TYPES), quotes: bool = False) -> Layout:
+    """The layout in which every line with one field per name is well formed, for files of undeclared types."""
+    if not names or len(set(map(str.lower, names))) < len(names):
+        raise ValueError(f"the fields need different names, not {list(names)}")
+    inferred = dict(infer_types(lines, names, quotes).select("column_name", "inferred_type").collect())
+    return Layout({name: inferred[name] for name in names}, non_finite=True, quotes=quotes)

@@ -1,20 +1,25 @@
 """Loading capture lines into the typed table as they arrive."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from farpoint.sources.capture_csv import loaded_side, rejected_side, sort_lines
+from farpoint.sources.capture_csv import CONNECTION_LAYOUT, Layout, loaded_side, rejected_side, sort_lines
 from farpoint.streaming.base import StreamJob
 
 
+@dataclass
 class CaptureIngest(StreamJob):
     """Parses a stream with a `line` column once, without state or shuffle.
 
-    Typed rows and quarantined lines go to two partitions of one table and are committed together.
+    Typed rows and quarantined lines go to partitions of one table and are committed together.
     """
 
+    layout: Layout = CONNECTION_LAYOUT
+
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"captures": self._append_to("captures", sort_lines(stream)).partitionBy("status")}
+        return {"captures": self._append_to("captures", sort_lines(stream, self.layout)).partitionBy("status")}
 
     def records(self) -> DataFrame:
         """The typed rows loaded so far."""
