@@ -30,12 +30,11 @@ def nearest_center(point: Column, centers: Centers) -> Column:
     return nearest.asNondeterministic()(point)
 
 
-def nearest_center_with_tail(point: Column, centers: Centers, rank: int, tolerance: float = 0.0) -> Column:
-    """`struct(cluster, sq_dist, in_tail)`, for finding the farthest rows in the pass that scores them.
+def nearest_center_with_tail(point: Column, centers: Centers, rank: int) -> Column:
+    """`struct(cluster, sq_dist, in_tail)`, for counting the largest distances in the pass that finds them.
 
-    `in_tail` is false once the task has seen `rank` distances that are larger by more than the
-    relative `tolerance`. It is therefore true for every row that reaches the table's `rank`-th
-    largest distance, and for few others.
+    `in_tail` is false once the task has seen `rank` larger distances. It is therefore true for every
+    row that reaches the table's `rank`-th largest distance, and for few other distances.
     """
 
     @F.arrow_udf("struct<cluster: int, sq_dist: double, in_tail: boolean>")
@@ -46,7 +45,7 @@ def nearest_center_with_tail(point: Column, centers: Centers, rank: int, toleran
             largest = np.concatenate([largest, sq_dist])
             if len(largest) > rank:
                 largest = np.partition(largest, -rank)[-rank:]
-            yield _struct(cluster, sq_dist, in_tail=sq_dist >= largest.min() * (1.0 - tolerance))
+            yield _struct(cluster, sq_dist, in_tail=sq_dist >= largest.min())
 
     return nearest_with_tail.asNondeterministic()(point)
 

@@ -1,18 +1,28 @@
 """Detection from end to end: capture lines to a written report, and new connections to scores."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from farpoint.jobs.captures import CaptureTable
 from farpoint.operators.detector import DEFAULT_K, DEFAULT_RANK, Detection, Detector, detect_anomalies
-from farpoint.operators.features import CONNECTION_FEATURES, diagnose_unusable
+from farpoint.operators.features import Features, diagnose_unusable
 from farpoint.operators.sampling import DEFAULT_SEED
+from farpoint.sources.capture_csv import CONNECTION_LAYOUT, Layout
 from farpoint.sources.storage import require_empty, write_table
 
 
 def detect_in_captures(
-    lines: DataFrame, output: str, k: int = DEFAULT_K, rank: int = DEFAULT_RANK, seed: int = DEFAULT_SEED
+    lines: DataFrame,
+    output: str,
+    k: int = DEFAULT_K,
+    rank: int = DEFAULT_RANK,
+    seed: int = DEFAULT_SEED,
+    layout: Layout = CONNECTION_LAYOUT,
+    exclude: Sequence[str] = ("label",),
 ) -> Detection:
-    """Find the anomalous connections among raw capture lines, which need no key.
+    """Find the anomalous records among raw CSV lines, which need no key. All fields but those excluded are features.
 
     The new or empty folder `output` receives:
 
@@ -21,19 +31,30 @@ def detect_in_captures(
     - `detector`: the fitted detector,
     - `anomalies`: the flagged records with `cluster`, `sq_dist` and `center`.
     """
-    spark = lines.sparkSession
+    spark, features = lines.sparkSession, Features.from_schema(layout.schema, exclude)
     require_empty(spark, output)
-    records = CaptureTable(spark, f"{output}/captures").load(lines).records()
-    diagnose_unusable(records, CONNECTION_FEATURES).write.parquet(f"{output}/incomplete")
-    anomalies, detector = detect_anomalies(records, CONNECTION_FEATURES, k, rank, seed=seed)
+    captures = CaptureTable(spark, f"{output}/captures").load(lines, layout)
+    diagnose_unusable(captures.incomplete(), features).write.parquet(f"{output}/incomplete")
+    anomalies, detector = detect_anomalies(captures.records(), features, k, rank, seed=seed)
     detector.save(spark, f"{output}/detector")
     return Detection(write_table(detector.model.with_center(anomalies), f"{output}/anomalies"), detector)
 
 
-def score_feed(feed: DataFrame, detector: Detector, quarantine: str) -> DataFrame:
-    """Score each connection of a feed once, and write those that cannot be scored to `quarantine`.
+class ScoredFeed(NamedTuple):
+    """Each connection once: its scores or else, with the features at fault, its whole record."""
+
+    scores: DataFrame
+    quarantined: DataFrame
+
+
+def score_feed(feed: DataFrame, detector: Detector, output: str) -> ScoredFeed:
+    """Score a feed into the new folder `output`. The same scan sets aside there what cannot be scored.
 
     Redeliveries are dropped after scoring, when a row has shrunk to its id and four results.
     """
-    diagnose_unusable(feed, detector.model.encoding.features).distinct().write.parquet(quarantine)
-    return detector.score(feed).select("conn_id", "cluster", "sq_dist", "is_flagged", "has_unseen").distinct()
+    kept = "conn_id", "cluster", "sq_dist", "is_flagged", "has_unseen", "unusable", "quarantined"
+    stored = write_table(detector.score_or_set_aside(feed).select(*kept).distinct(), output, ["quarantined"])
+    return ScoredFeed(
+        stored.where("NOT quarantined").drop("unusable", "quarantined"),
+        diagnose_unusable(stored.where("quarantined").select("unusable.*"), detector.model.encoding.features),
+    )

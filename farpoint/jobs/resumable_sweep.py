@@ -1,30 +1,38 @@
-"""A sweep over k that stores every finished fit and continues after a stop."""
+"""A sweep over k that stores its fits as they go and continues after a stop."""
 
+import hashlib
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.functions.columns import column, rows_digest
 from farpoint.functions.geometry import Centers
 from farpoint.operators.clustering import training_points
 from farpoint.operators.encoding import Encoding, fit_encoding
 from farpoint.operators.evaluation import score_models, score_table
 from farpoint.operators.features import Features
-from farpoint.operators.lloyd import THOROUGH, Convergence, Fit, fits_as_finished
+from farpoint.operators.lloyd import THOROUGH, Convergence, Fit, fit_passes
 from farpoint.operators.model import ClusterModel, models_from_center_sets
 from farpoint.sources.local import local_table
-from farpoint.sources.storage import PartStore, read_json, serial, write_json
+from farpoint.sources.storage import PartStore, pin_settings, read_json, serial, write_json
+
+PASSES_PER_SAVE = 5
+_STORED_FIT = "k int, iterations int, centers array<array<double>>"
 
 
 class ResumableSweep:
     """A folder with one encoding, and per value of k one stored fit and one stored score.
 
-    The folder belongs to one table and one set of starts: a rerun trusts what it holds.
+    The folder belongs to one table, one set of starts and one way to fit: a rerun with others is refused.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, passes_per_save: int = PASSES_PER_SAVE):
         self.spark = spark
+        self.folder = folder
+        self.passes_per_save = passes_per_save
+        self._progress = PartStore(spark, f"{folder}/progress")
         self._encodings = PartStore(spark, f"{folder}/encoding")
         self._fits = PartStore(spark, f"{folder}/fits")
         self._scores = PartStore(spark, f"{folder}/scores")
@@ -40,14 +48,18 @@ class ResumableSweep:
     ) -> DataFrame:
         """Fit and score every k that is not stored yet, and return the stored scores, one row per k.
 
-        Each k starts from its set in `center_sets`. The fits share their passes, and each is stored
-        as soon as it has converged. One more scan then scores them all.
+        Each k starts from its set in `center_sets`. The fits share their passes; each is stored every
+        few passes and as soon as it has converged. One more scan then scores them all.
         """
+        (digest,) = features.usable(records).agg(rows_digest(*map(column, (*features.names, label)))).first()
+        settings = {"records": digest, "features": vars(features), "label": label, "convergence": vars(convergence)}
+        pin_settings(self.spark, self.folder, "sweep", settings)
         if not self._encodings.names():
             with self._encodings.publishing("fitted") as folder:
                 write_json(self.spark, f"{folder}/encoding.json", fit_encoding(records, features).to_json())
-        if unfitted := [k for k in ks if serial(k) not in self._fits]:
-            self._fit(records, center_sets, unfitted, convergence)
+        starts = self._starts(center_sets, ks)
+        if unfitted := [starts[k] for k in ks if serial(k) not in self._fits]:
+            self._fit(records, unfitted, convergence)
         if unscored := [k for k in ks if serial(k) not in self._scores]:
             for k, score in zip(unscored, score_models(records, self.models(unscored), label)):
                 self._scores.write(serial(k), score_table(self.spark, "k int", {k: score}))
@@ -62,14 +74,32 @@ class ResumableSweep:
     def _encoding(self) -> Encoding:
         return Encoding.from_json(read_json(self.spark, f"{self._encodings.folder('fitted')}/encoding.json"))
 
-    def _fit(self, records: DataFrame, center_sets: DataFrame, ks: list[int], convergence: Convergence) -> None:
-        encoding = self._encoding()
-        starts = models_from_center_sets(center_sets.where(F.col("k").isin(ks)), encoding)
+    def _starts(self, center_sets: DataFrame, ks: Sequence[int]) -> dict[int, ClusterModel]:
+        starts = models_from_center_sets(center_sets.where(F.col("k").isin(list(ks))), self._encoding())
         if missing := sorted(set(ks) - set(starts)):
             raise ValueError(f"there are no starting centers for k in {missing}")
-        ddl = "k int, iterations int, centers array<array<double>>"
+        for k, start in starts.items():
+            digest = hashlib.sha256(start.centers.vectors).hexdigest()
+            pin_settings(self.spark, self.folder, serial(k), {"starting centers": digest})
+        return starts
+
+    def _fit(self, records: DataFrame, starts: Sequence[ClusterModel], convergence: Convergence) -> None:
+        encoding = starts[0].encoding
+        fits = {start.k: Fit(start.centers, convergence) for start in starts}
+        if self._progress.names():
+            saved = self._progress.read().where(F.col("k").isin(list(fits))).groupBy("k")
+            for k, iterations, centers in saved.agg(F.max("iterations"), F.max_by("centers", "iterations")).collect():
+                fits[k] = Fit(Centers(encoding.space, np.array(centers)), convergence, iterations=iterations)
+
         with training_points(records, [encoding]) as points:
-            for finished in fits_as_finished(points, [Fit(starts[k].centers, convergence) for k in ks]):
-                for fit in finished.values():
-                    row = fit.centers.k, fit.iterations, list(fit.centers.vectors)
-                    self._fits.write(serial(fit.centers.k), local_table(self.spark, ddl, [row]))
+            for number, advanced in enumerate(fit_passes(points, list(fits.values())), 1):
+                for fit in advanced.values():
+                    if fit.finished:
+                        self._fits.write(serial(fit.centers.k), self._as_table([fit]))
+                running = [fit for fit in advanced.values() if not fit.finished]
+                if running and number % self.passes_per_save == 0:
+                    self._progress.write(serial(len(self._progress.names())), self._as_table(running))
+
+    def _as_table(self, fits: Sequence[Fit]) -> DataFrame:
+        rows = [(fit.centers.k, fit.iterations, list(fit.centers.vectors)) for fit in fits]
+        return local_table(self.spark, _STORED_FIT, rows).coalesce(1)

@@ -4,26 +4,36 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farpoint.jobs.captures import CaptureTable
-from farpoint.operators.clustering import Clustering, Trial, fit_trials
-from farpoint.operators.detector import DEFAULT_K, DEFAULT_RANK, find_anomalies
+from farpoint.operators.clustering import Clustering, Trial, fit_points, fit_trials, training_points
+from farpoint.operators.detector import DEFAULT_K, DEFAULT_RANK, Detector, calibrate_on_points
 from farpoint.operators.encoding import fit_encoding
-from farpoint.operators.evaluation import score_models
-from farpoint.operators.features import CONNECTION_FEATURES
+from farpoint.operators.evaluation import score_and_report
+from farpoint.operators.features import Features
 from farpoint.operators.lloyd import QUICK, THOROUGH, Convergence
 from farpoint.operators.profiling import commonest_labels
 from farpoint.operators.projection import cluster_plot, random_projection
 from farpoint.operators.sampling import DEFAULT_SEED
-from farpoint.operators.summaries import label_report
+from farpoint.sources.capture_csv import CONNECTION_LAYOUT, Layout
 from farpoint.sources.local import local_table
 from farpoint.sources.storage import require_empty, write_table
 
+# Fitted models by the step of the study and their k.
+_Fits = Mapping[tuple[str, int], Clustering]
+
 
 @dataclass(frozen=True)
 class StudySettings:
-    """The values of k to compare, and the choices that the reports rest on."""
+    """The layout of the lines, the values of k to compare, and the choices that the reports rest on.
+
+    Every field is a feature except those in `exclude` and the `label`, which the layout need not have.
+    """
 
+    layout: Layout = CONNECTION_LAYOUT
+    label: str = "label"
+    exclude: tuple[str, ...] = ()
     n_labels: int = 25
     first_k: int = 2
     raw_ks: tuple[int, ...] = tuple(range(20, 101, 20))
@@ -46,49 +56,54 @@ def run_study(
 
     Each step's table goes into a subfolder of the new or empty folder `output`. The lines are
     parsed once, and all models are fitted in two groups of shared passes: one on the numeric
-    features and one on all features. Without `weights`, the plot's projection is drawn from the seed.
+    features and one on all features. The records are then scored once for each group and once for
+    the anomalies. Without `weights`, the plot's projection is drawn from the seed.
     """
-    spark = lines.sparkSession
+    spark, label = lines.sparkSession, settings.label
+    labelled = label in settings.layout.types
+    features = Features.from_schema(settings.layout.schema, [*settings.exclude, *([label] if labelled else [])])
     require_empty(spark, output)
-    projection = random_projection(CONNECTION_FEATURES.numeric, weights, settings.seed)
-    captures = CaptureTable(spark, f"{output}/captures").load(lines)
-    records = captures.records()
-
-    numeric_fits, mixed_fits = _fit_numeric(records, settings), _fit_mixed(records, settings)
-    chosen = mixed_fits["mixed_sweep", settings.chosen_k].model
-    detection = find_anomalies(records, chosen, settings.rank)
-    detection.detector.save(spark, f"{output}/detector")
+    projection = random_projection(features.numeric, weights, settings.seed)
+    captures = CaptureTable(spark, f"{output}/captures").load(lines, settings.layout)
+    records = captures.records() if labelled else captures.records().withColumn(label, F.lit(None).cast("string"))
+
+    numeric_fits = _fit_numeric(records, features, settings)
+    mixed_fits, detector = _fit_mixed(records, features, settings)
+    detector.save(spark, f"{output}/detector")
+    numeric_scores, first_report = _score(records, numeric_fits, ("first_clustering", settings.first_k), label)
+    mixed_scores, chosen_report = _score(records, mixed_fits, ("mixed_sweep", settings.chosen_k), label)
     plot_model = numeric_fits["plot", settings.plot_k].model
-    plot = cluster_plot(records, plot_model, projection, settings.plot_fraction, settings.seed)
+    line_key = "line_id" if "line_id" in lines.columns else None
+    plot = cluster_plot(records, plot_model, projection, settings.plot_fraction, line_key, settings.seed)
 
     tables = {
-        "labels": commonest_labels(records, settings.n_labels),
-        "first_clustering": label_report(records, numeric_fits["first_clustering", settings.first_k].model),
-        "cluster_labels": label_report(records, chosen),
-        "anomalies": detection.anomalies,
+        "labels": commonest_labels(records, settings.n_labels, label),
+        "first_clustering": first_report,
+        "cluster_labels": chosen_report,
+        "anomalies": detector.anomalies(records),
         "plot_points": plot.points,
         "plot_sizes": plot.sampled_sizes,
     }
-    for name, table in tables.items():
-        table.write.parquet(f"{output}/{name}")
+    stored = {name: write_table(table, f"{output}/{name}") for name, table in tables.items()}
 
+    encoding = detector.model.encoding
     findings = [
-        ("load", None, "loaded_lines", chosen.encoding.n_rows + detection.n_unusable),
+        ("load", None, "loaded_lines", encoding.n_rows + encoding.n_unusable),
         ("load", None, "rejected_lines", captures.rejected().count()),
-        ("load", None, "incomplete_records", detection.n_unusable),
-        *_scores(records, numeric_fits),
-        *_scores(records, mixed_fits),
-        ("anomalies", settings.chosen_k, "threshold", detection.detector.threshold),
-        ("anomalies", settings.chosen_k, "flagged_records", detection.anomalies.count()),
-        ("plot", settings.plot_k, "sampled_records", plot.points.count()),
+        ("load", None, "incomplete_records", encoding.n_unusable),
+        *numeric_scores,
+        *mixed_scores,
+        ("anomalies", settings.chosen_k, "threshold", detector.threshold),
+        ("anomalies", settings.chosen_k, "flagged_records", stored["anomalies"].count()),
+        ("plot", settings.plot_k, "sampled_records", stored["plot_points"].count()),
     ]
     rows = [(step, k, measure, float(value)) for step, k, measure, value in findings]
     summary = local_table(spark, "step string, k int, measure string, value double", rows)
     return write_table(summary.coalesce(1), f"{output}/summary")
 
 
-def _fit_numeric(records: DataFrame, settings: StudySettings) -> dict[tuple[str, int], Clustering]:
-    scaled = fit_encoding(records, CONNECTION_FEATURES.numeric_only())
+def _fit_numeric(records: DataFrame, features: Features, settings: StudySettings) -> _Fits:
+    scaled = fit_encoding(records, features.numeric_only())
     raw = scaled.without_scaling()
     steps = [
         ("first_clustering", raw, [settings.first_k], QUICK),
@@ -105,17 +120,20 @@ def _fit_numeric(records: DataFrame, settings: StudySettings) -> dict[tuple[str,
     return dict(zip(trials, fit_trials(records, list(trials.values()))))
 
 
-def _fit_mixed(records: DataFrame, settings: StudySettings) -> dict[tuple[str, int], Clustering]:
-    encoding = fit_encoding(records, CONNECTION_FEATURES)
+def _fit_mixed(records: DataFrame, features: Features, settings: StudySettings) -> tuple[_Fits, Detector]:
+    encoding = fit_encoding(records, features)
     ks = sorted({*settings.scaled_ks, settings.chosen_k})
-    fits = fit_trials(records, [Trial(encoding, k, THOROUGH, settings.seed) for k in ks])
-    return {("mixed_sweep", k): fit for k, fit in zip(ks, fits)}
+    with training_points(records, [encoding]) as points:
+        fits = dict(zip(ks, fit_points(points, [Trial(encoding, k, THOROUGH, settings.seed) for k in ks])))
+        detector = calibrate_on_points(points, fits[settings.chosen_k].model, settings.rank)
+    return {("mixed_sweep", k): fit for k, fit in fits.items()}, detector
 
 
-def _scores(records: DataFrame, fits: Mapping[tuple[str, int], Clustering]) -> list[tuple]:
-    scores = score_models(records, [fit.model for fit in fits.values()])
-    return [
-        (step, k, measure, value)
-        for ((step, k), fit), score in zip(fits.items(), scores)
-        for measure, value in {**score._asdict(), "iterations": fit.iterations}.items()
+def _score(records: DataFrame, fits: _Fits, reported: tuple[str, int], label: str) -> tuple[list[tuple], DataFrame]:
+    scores, report = score_and_report(records, {key: fit.model for key, fit in fits.items()}, reported, label)
+    findings = [
+        (*key, measure, value)
+        for key, fit in fits.items()
+        for measure, value in {**scores[key]._asdict(), "iterations": fit.iterations}.items()
     ]
+    return findings, report

@@ -15,17 +15,18 @@ from farpoint.operators.lloyd import THOROUGH, ClusterTotals, Convergence, Fit,
 from farpoint.operators.model import ClusterModel
 from farpoint.operators.points import PointSet, cached_points
 from farpoint.operators.sampling import DEFAULT_SEED
-from farpoint.operators.seeding import Seeding, draw_starts
+from farpoint.operators.seeding import INIT_MODES, PARALLEL, Seeding, draw_starts
 from farpoint.sources.local import local_table
 
 
 class Trial(NamedTuple):
-    """One model to fit from a random start."""
+    """One model to fit from a random start, drawn in one of the `INIT_MODES`."""
 
     encoding: Encoding
     k: int
     convergence: Convergence = THOROUGH
     seed: int = DEFAULT_SEED
+    init_mode: str = PARALLEL
 
 
 @dataclass(frozen=True)
@@ -73,10 +74,15 @@ def training_points(records: DataFrame, encodings: Iterable[Encoding]) -> Abstra
 
 def fit_trials(records: DataFrame, trials: Sequence[Trial]) -> list[Clustering]:
     """Fit all trials in shared passes. A model has fewer than k centers only if distinct vectors run out."""
-    encodings = [trial.encoding for trial in trials]
-    with training_points(records, encodings) as points:
-        starts = draw_starts(points, [Seeding(trial.encoding.space, trial.k, trial.seed) for trial in trials])
-        return _complete(points, encodings, [Fit(start, trial.convergence) for start, trial in zip(starts, trials)])
+    with training_points(records, [trial.encoding for trial in trials]) as points:
+        return fit_points(points, trials)
+
+
+def fit_points(points: PointSet, trials: Sequence[Trial]) -> list[Clustering]:
+    """Like `fit_trials`, on `training_points` that the caller keeps for further passes."""
+    starts = draw_starts(points, [Seeding(t.encoding.space, t.k, t.seed, t.init_mode) for t in trials])
+    fits = [Fit(start, trial.convergence) for start, trial in zip(starts, trials)]
+    return _complete(points, [trial.encoding for trial in trials], fits)
 
 
 def refine_models(
@@ -98,10 +104,15 @@ def _complete(points: PointSet, encodings: Sequence[Encoding], starts: Sequence[
 
 
 def fit_kmeans(
-    records: DataFrame, encoding: Encoding, k: int, convergence: Convergence = THOROUGH, seed: int = DEFAULT_SEED
+    records: DataFrame,
+    encoding: Encoding,
+    k: int,
+    convergence: Convergence = THOROUGH,
+    seed: int = DEFAULT_SEED,
+    init_mode: str = PARALLEL,
 ) -> Clustering:
-    """Fit `k` clusters from a random start. Refuses k below 2 and a table without usable records."""
-    return fit_trials(records, [Trial(encoding, k, convergence, seed)])[0]
+    """Fit `k` clusters from a `k-means||` or `random` start. Refuses k below 2 and a table without usable records."""
+    return fit_trials(records, [Trial(encoding, k, convergence, seed, init_mode)])[0]
 
 
 def refine_model(records: DataFrame, start: ClusterModel, convergence: Convergence = THOROUGH) -> Clustering:
@@ -115,9 +126,10 @@ def sweep_k(
     ks: Sequence[int],
     convergence: Convergence = THOROUGH,
     seed: int = DEFAULT_SEED,
+    init_mode: str = PARALLEL,
 ) -> dict[int, Clustering]:
     """One fit per value of k."""
-    return dict(zip(ks, fit_trials(records, [Trial(encoding, k, convergence, seed) for k in ks])))
+    return dict(zip(ks, fit_trials(records, [Trial(encoding, k, convergence, seed, init_mode) for k in ks])))
 
 
 class Restarts(NamedTuple):
@@ -149,6 +161,25 @@ def fit_with_restarts(
     return Restarts(dict(enumerate(fit_trials(records, trials), 1)))
 
 
+def compare_starts(
+    records: DataFrame, encoding: Encoding, k: int, convergence: Convergence = THOROUGH, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Per `init_mode`: the `rounds` that its fit took, and its cost and centers at the start and at the end."""
+    with training_points(records, [encoding]) as points:
+        starts = draw_starts(points, [Seeding(encoding.space, k, seed, mode) for mode in INIT_MODES])
+        fits = run_fits(points, [Fit(start, convergence) for start in starts])
+        totals = cluster_totals(points, [*map(Tally, starts), *(Tally(fit.centers) for fit in fits)])
+    rows = [
+        (mode, last.n_rows, fit.iterations, first.total_cost, last.total_cost, [*start.vectors], [*fit.centers.vectors])
+        for mode, start, fit, first, last in zip(INIT_MODES, starts, fits, totals, totals[len(starts) :])
+    ]
+    ddl = (
+        "init_mode string, n_rows bigint, rounds int, start_cost double, total_cost double, "
+        "start_centers array<array<double>>, centers array<array<double>>"
+    )
+    return local_table(records.sparkSession, ddl, rows)
+
+
 def convergence_trace(records: DataFrame, start: ClusterModel, convergence: Convergence = THOROUGH) -> DataFrame:
     """One row per iteration of a fit from `start`. A `max_shift` within the tolerance is given as 0."""
     with training_points(records, [start.encoding]) as points:

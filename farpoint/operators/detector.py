@@ -5,22 +5,26 @@ counted, or the smallest if there are fewer. Records at or above it are flagged,
 more than `rank` of them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.functions.geometry import Centers, as_matrix
-from farpoint.operators.clustering import fit_kmeans
+from farpoint.functions.geometry import Batch, Centers, as_matrix
+from farpoint.operators.clustering import Trial, fit_points, training_points
 from farpoint.operators.encoding import Encoding, fit_encoding
 from farpoint.operators.features import Features
 from farpoint.operators.lloyd import THOROUGH, Convergence
 from farpoint.operators.model import ClusterModel
-from farpoint.operators.ranking import nth_largest
+from farpoint.operators.points import PointSet, read_blocks
+from farpoint.operators.ranking import MAX_COLLECTED_RANK, nth_largest, rank_digest
 from farpoint.operators.sampling import DEFAULT_SEED
-from farpoint.sources.storage import PartStore, checkpointed, read_json, require_empty, write_json
+from farpoint.operators.seeding import PARALLEL
+from farpoint.sources.storage import PartStore, read_json, require_empty, write_json
 
 DEFAULT_K = 180
 DEFAULT_RANK = 100
@@ -55,6 +59,13 @@ class Detector:
         added = {"is_flagged": self.flags(), "has_unseen": self.model.encoding.has_unseen()}
         return self.model.assign(records).withColumns(added)
 
+    def score_or_set_aside(self, records: DataFrame) -> DataFrame:
+        """Like `score`, but unusable records stay: `quarantined`, with null results and themselves in `unusable`."""
+        quarantined = F.isnotnull("unusable")
+        added = {"is_flagged": self.flags(), "has_unseen": self.model.encoding.has_unseen()}
+        added = {name: F.when(~quarantined, result) for name, result in added.items()}
+        return self.model.assign_or_set_aside(records).withColumns({**added, "quarantined": quarantined})
+
     def anomalies(self, records: DataFrame) -> DataFrame:
         """The flagged records with `cluster` and `sq_dist`."""
         return self.model.assign(records).where(self.flags())
@@ -111,32 +122,41 @@ class Detection(NamedTuple):
 
 
 def calibrate(records: DataFrame, model: ClusterModel, rank: int = DEFAULT_RANK, tolerance: float = 0.0) -> Detector:
-    """Set a model's threshold on the records, in one scan."""
-    tail = model.assign_with_tail(records, rank).where("in_tail")
-    (threshold,) = nth_largest(tail, "sq_dist", F.lit(1), [rank])
-    return Detector(model, threshold, tolerance)
+    """Set a model's threshold on the records, in one scan or, for a large rank, two. Only counts leave the tasks."""
+    if rank > MAX_COLLECTED_RANK:
+        distances, weight = rank_digest(model.assign(records), "sq_dist", [rank]), F.col("n_rows")
+    else:
+        distances, weight = model.assign_with_tail(records, rank).where("in_tail"), F.lit(1)
+    return Detector(model, *nth_largest(distances, "sq_dist", weight, [rank]), tolerance)
 
 
-def calibrate_and_keep(
-    records: DataFrame, model: ClusterModel, wanted: Column, rank: int = DEFAULT_RANK, tolerance: float = 0.0
-) -> tuple[DataFrame, Detector]:
-    """Set a model's threshold and, from the same scan, keep the assigned records that are flagged or `wanted`.
+def calibrate_on_points(points: PointSet, model: ClusterModel, rank: int = DEFAULT_RANK) -> Detector:
+    """Like `calibrate`, from the points that a fit has cached, so that the table is not scanned for it."""
+    centers = model.centers
 
-    Each task sets its farthest records aside. Both the threshold and the flagged records are taken
-    from those, so no key is needed and repeated records stay repeated.
-    """
-    assigned = model.assign_with_tail(records, rank, tolerance)
-    kept = checkpointed(assigned.where(F.col("in_tail") | wanted).drop("in_tail"))
-    (threshold,) = nth_largest(kept, "sq_dist", F.lit(1), [rank])
-    detector = Detector(model, threshold, tolerance)
-    return kept.where(detector.flags() | wanted), detector
+    def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sq_dist, weights = np.empty(0), np.empty(0)
+        for block in read_blocks(batches):
+            sq_dist = np.concatenate([sq_dist, centers.nearest(Batch(centers.space, block.points))[1]])
+            kept = np.argsort(sq_dist)[-rank:]
+            sq_dist, weights = sq_dist[kept], np.concatenate([weights, block.weights])[kept]
+        yield pa.record_batch({"sq_dist": sq_dist, "n_rows": weights.astype(np.int64)})
+
+    distances = points.rows.mapInArrow(farthest, "sq_dist double, n_rows bigint")
+    if rank > MAX_COLLECTED_RANK:
+        distances = rank_digest(distances, "sq_dist", [rank], weight=F.col("n_rows"))
+    return Detector(model, *nth_largest(distances, "sq_dist", F.col("n_rows"), [rank]))
 
 
 def find_anomalies(
     records: DataFrame, model: ClusterModel, rank: int = DEFAULT_RANK, tolerance: float = 0.0
 ) -> Detection:
-    """Set a model's threshold on the records and return those it flags, scoring each record once."""
-    return Detection(*calibrate_and_keep(records, model, F.lit(False), rank, tolerance))
+    """Set a model's threshold on the records and return those it flags.
+
+    The flagged records are a filter on a second scan, so no key is needed and no record is stored or shuffled.
+    """
+    detector = calibrate(records, model, rank, tolerance)
+    return Detection(detector.anomalies(records), detector)
 
 
 def fit_detector(
@@ -146,10 +166,13 @@ def fit_detector(
     rank: int = DEFAULT_RANK,
     convergence: Convergence = THOROUGH,
     seed: int = DEFAULT_SEED,
+    init_mode: str = PARALLEL,
 ) -> Detector:
     """Fit encoding, scaling, centers and threshold on the named features; no other column is read."""
-    model = fit_kmeans(records, fit_encoding(records, features), k, convergence, seed).model
-    return calibrate(records, model, rank)
+    encoding = fit_encoding(records, features)
+    with training_points(records, [encoding]) as points:
+        (fit,) = fit_points(points, [Trial(encoding, k, convergence, seed, init_mode)])
+        return calibrate_on_points(points, fit.model, rank)
 
 
 def detect_anomalies(
@@ -159,7 +182,8 @@ def detect_anomalies(
     rank: int = DEFAULT_RANK,
     convergence: Convergence = THOROUGH,
     seed: int = DEFAULT_SEED,
+    init_mode: str = PARALLEL,
 ) -> Detection:
     """Fit a detector like `fit_detector`, and return it with the records that it flags."""
-    model = fit_kmeans(records, fit_encoding(records, features), k, convergence, seed).model
-    return find_anomalies(records, model, rank)
+    detector = fit_detector(records, features, k, rank, convergence, seed, init_mode)
+    return Detection(detector.anomalies(records), detector)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from farpoint.functions.columns import column, double_array, literal_array, quoted
 from farpoint.operators.clustering import refine_model
 from farpoint.operators.detector import DEFAULT_RANK, Detector
-from farpoint.operators.encoding import Encoding, fit_encoding
+from farpoint.operators.encoding import fit_encoding
 from farpoint.operators.evaluation import assign_per_model
 from farpoint.operators.features import Features
+from farpoint.operators.joins import sized_join
 from farpoint.operators.lloyd import THOROUGH, Convergence
 from farpoint.operators.model import ClusterModel, model_from_centers
 from farpoint.operators.profiling import profile_features, stack_categories
@@ -24,16 +25,22 @@ from farpoint.sources.local import with_placeholders
 from farpoint.sources.storage import checkpointed
 
 
-def unseen_categories(feed: DataFrame, encoding: Encoding) -> DataFrame:
-    """Per category that the encoding does not know: its connections, and the first and last arrival."""
-    unknown = {
-        vocabulary.feature: F.when(vocabulary.position() == 0, column(vocabulary.feature))
-        for vocabulary in encoding.vocabularies
-    }
+def unseen_categories(history: DataFrame, feed: DataFrame, features: Features) -> DataFrame:
+    """Per category that no usable record of the history has: its connections, and the first and last arrival.
+
+    The two sets of categories are compared as tables, so they may be of any size.
+    """
+
+    def values(records: DataFrame, *keep: str) -> DataFrame:
+        stacked = stack_categories(records, features.categorical, keep)
+        return stacked.select(F.struct("feature", "category").alias("value"), *keep)
+
+    known = values(features.usable(history)).distinct()
+    unknown = checkpointed(values(feed).distinct().join(known, "value", "anti"))
     return (
-        stack_categories(feed.withColumns(unknown), list(unknown), keep=("conn_id", "arrived_at"))
+        sized_join(values(feed, "conn_id", "arrived_at"), unknown, "value", F.col("conn_id"), "semi")
         .distinct()
-        .groupBy("feature", "category")
+        .groupBy("value.feature", "value.category")
         .agg(
             F.count("*").alias("n_connections"),
             F.min("arrived_at").alias("first_arrived_at"),

@@ -15,8 +15,9 @@ from farpoint.operators.features import Features
 from farpoint.operators.lloyd import THOROUGH, Convergence
 from farpoint.operators.model import ClusterModel
 from farpoint.operators.sampling import DEFAULT_SEED
-from farpoint.operators.summaries import cluster_entropy, label_report
+from farpoint.operators.summaries import cluster_entropy
 from farpoint.sources.local import local_table
+from farpoint.sources.storage import checkpointed
 
 
 class Score(NamedTuple):
@@ -37,14 +38,30 @@ def assign_per_model(records: DataFrame, models: Sequence[ClusterModel]) -> Data
     return encoding.features.usable(records).withColumn("nearest", nearest)
 
 
-def score_models(records: DataFrame, models: Sequence[ClusterModel], label: str = "label") -> list[Score]:
-    """Cost and size-weighted label entropy of every model, from a single scan of the records."""
-    counts = (
+def _count_labels(records: DataFrame, models: Sequence[ClusterModel], label: str) -> DataFrame:
+    return (
         assign_per_model(records, models)
         .select(column(label).alias("label"), F.posexplode("nearest").alias("model", "nearest"))
         .groupBy("model", "nearest.cluster", "label")
         .agg(F.count("*").alias("n_rows"), F.sum("nearest.sq_dist").alias("cost"))
     )
+
+
+def score_models(records: DataFrame, models: Sequence[ClusterModel], label: str = "label") -> list[Score]:
+    """Cost and size-weighted label entropy of every model, from a single scan of the records."""
+    return _scores(_count_labels(records, models, label), len(models))
+
+
+def score_and_report[Key](
+    records: DataFrame, models: Mapping[Key, ClusterModel], chosen: Key, label: str = "label"
+) -> tuple[dict[Key, Score], DataFrame]:
+    """The score of every model and, from the same scan, the `label_report` of the chosen one."""
+    counts = checkpointed(_count_labels(records, list(models.values()), label))
+    of_chosen = counts.where(F.col("model") == list(models).index(chosen)).select("cluster", "label", "n_rows")
+    return dict(zip(models, _scores(counts, len(models)))), models[chosen].with_center(of_chosen)
+
+
+def _scores(counts: DataFrame, n_models: int) -> list[Score]:
     scores = (
         cluster_entropy(counts, keys=("model", "cluster"), totals=("cost",))
         .groupBy("model")
@@ -58,7 +75,7 @@ def score_models(records: DataFrame, models: Sequence[ClusterModel], label: str
         )
     )
     found = {position: Score(*values) for position, *values in scores.collect()}
-    return [found.get(position, Score()) for position in range(len(models))]
+    return [found.get(position, Score()) for position in range(n_models)]
 
 
 def score_table(spark: SparkSession, key_ddl: str, scores: Mapping[object, Score]) -> DataFrame:
@@ -79,13 +96,13 @@ def cost_curve(spark: SparkSession, fits: Mapping[int, Clustering], key: str = "
 
 def entropy_curve(records: DataFrame, fits: Mapping[int, Clustering], label: str = "label") -> DataFrame:
     """Per k: `n_rows`, the size-weighted `mean_entropy` of the labels in its clusters, and its `centers`."""
-    models = [fit.model for fit in fits.values()]
-    rows = [
-        (k, score.n_rows, score.mean_entropy, list(model.centers.vectors))
-        for k, model, score in zip(fits, models, score_models(records, models, label))
-    ]
-    ddl = "k int, n_rows bigint, mean_entropy double, centers array<array<double>>"
-    return local_table(records.sparkSession, ddl, rows)
+    scores = score_models(records, [fit.model for fit in fits.values()], label)
+    return _entropy_table(records.sparkSession, fits, dict(zip(fits, scores)))
+
+
+def _entropy_table(spark: SparkSession, fits: Mapping[int, Clustering], scores: Mapping[int, Score]) -> DataFrame:
+    rows = [(k, scores[k].n_rows, scores[k].mean_entropy, list(fit.model.centers.vectors)) for k, fit in fits.items()]
+    return local_table(spark, "k int, n_rows bigint, mean_entropy double, centers array<array<double>>", rows)
 
 
 class ClusteringReport(NamedTuple):
@@ -107,9 +124,9 @@ def clustering_report(
 ) -> ClusteringReport:
     """Sweep `ks` by label entropy and report on `chosen_k`. If it was swept, the very model scored is reported."""
     fits = sweep_k(records, encoding, sorted({*ks, chosen_k}), convergence, seed)
-    model = fits[chosen_k].model
-    curve = entropy_curve(records, {k: fits[k] for k in ks}, label)
-    return ClusteringReport(curve, label_report(records, model, label), model)
+    scores, label_counts = score_and_report(records, {k: fit.model for k, fit in fits.items()}, chosen_k, label)
+    curve = _entropy_table(records.sparkSession, {k: fits[k] for k in ks}, scores)
+    return ClusteringReport(curve, label_counts, fits[chosen_k].model)
 
 
 def holdout_curve(

@@ -144,8 +144,8 @@ def cluster_totals(points: PointSet, tallies: Sequence[Tally]) -> list[ClusterTo
     ]
 
 
-def fits_as_finished(points: PointSet, starts: Sequence[Fit]) -> Iterator[dict[int, Fit]]:
-    """Advance all fits together; whenever some finish, yield them by their position in `starts`."""
+def fit_passes(points: PointSet, starts: Sequence[Fit]) -> Iterator[dict[int, Fit]]:
+    """Advance all fits together. After each pass, yield those that took part, by their position in `starts`."""
     running = dict(enumerate(starts))
     while running:
         fits = list(running.values())
@@ -153,11 +153,10 @@ def fits_as_finished(points: PointSet, starts: Sequence[Fit]) -> Iterator[dict[i
         advanced = {position: fit.advanced(found) for position, fit, found in zip(running, fits, totals)}
         running = {position: fit for position, fit in advanced.items() if not fit.finished}
         logger.debug("iteration done; %d of %d fits go on", len(running), len(starts))
-        if len(running) < len(advanced):
-            yield {position: fit for position, fit in advanced.items() if fit.finished}
+        yield advanced
 
 
 def run_fits(points: PointSet, starts: Sequence[Fit]) -> list[Fit]:
     """Run all fits to their end, sharing each pass over the points."""
-    finished = {position: fit for group in fits_as_finished(points, starts) for position, fit in group.items()}
-    return [finished[position] for position in range(len(starts))]
+    latest = {position: fit for advanced in fit_passes(points, starts) for position, fit in advanced.items()}
+    return [latest[position] for position in range(len(starts))]

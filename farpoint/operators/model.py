@@ -4,9 +4,10 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.functions.columns import with_fields
 from farpoint.functions.distance import nearest_center, nearest_center_with_tail
 from farpoint.functions.geometry import Centers, as_matrix
 from farpoint.operators.encoding import Encoding
@@ -33,16 +34,21 @@ class ClusterModel:
 
     def assign(self, records: DataFrame) -> DataFrame:
         """The usable records with their nearest `cluster` and their squared distance `sq_dist` to it."""
-        return self._add(records, nearest_center(self.encoding.point(), self.centers), "cluster", "sq_dist")
-
-    def assign_with_tail(self, records: DataFrame, rank: int, tolerance: float = 0.0) -> DataFrame:
-        """Like `assign`, plus `in_tail`: true for a small superset of the `rank` farthest records."""
-        nearest = nearest_center_with_tail(self.encoding.point(), self.centers, rank, tolerance)
-        return self._add(records, nearest, "cluster", "sq_dist", "in_tail")
-
-    def _add(self, records: DataFrame, nearest: Column, *fields: str) -> DataFrame:
-        found = self.encoding.features.usable(records).withColumn("_nearest", nearest)
-        return found.withColumns({field: F.col("_nearest")[field] for field in fields}).drop("_nearest")
+        nearest = nearest_center(self.encoding.point(), self.centers)
+        return with_fields(self.encoding.features.usable(records), nearest, ["cluster", "sq_dist"])
+
+    def assign_with_tail(self, records: DataFrame, rank: int) -> DataFrame:
+        """Like `assign`, plus `in_tail`: true at a small superset of the `rank` largest distances."""
+        nearest = nearest_center_with_tail(self.encoding.point(), self.centers, rank)
+        return with_fields(self.encoding.features.usable(records), nearest, ["cluster", "sq_dist", "in_tail"])
+
+    def assign_or_set_aside(self, records: DataFrame) -> DataFrame:
+        """Like `assign`, but an unusable record stays, with null results and itself in the struct `unusable`."""
+        usable = self.encoding.features.is_usable(records.schema)
+        marked = records.withColumn("unusable", F.when(~usable, F.struct("*")))
+        scorable, origin = F.isnull("unusable"), F.array_repeat(F.lit(0.0), len(self.encoding.features.names))
+        nearest = nearest_center(F.when(scorable, self.encoding.point()).otherwise(origin), self.centers)
+        return with_fields(marked, F.when(scorable, nearest), ["cluster", "sq_dist"])
 
     def sizes(self, records: DataFrame) -> np.ndarray:
         """How many of the records each cluster receives, empty clusters included."""

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.functions.columns import in_keyed_sample, weighted_sum
-from farpoint.operators.detector import DEFAULT_RANK, calibrate_and_keep
+from farpoint.operators.detector import DEFAULT_RANK, calibrate
 from farpoint.operators.encoding import Encoding, fit_encoding
 from farpoint.operators.features import Features
 from farpoint.operators.model import ClusterModel
 from farpoint.operators.points import Block, PointSet
-from farpoint.operators.sampling import DEFAULT_SEED, random_sample
+from farpoint.operators.sampling import DEFAULT_SEED, keyed_sample, keyless_sample
 from farpoint.sources.local import local_table
 from farpoint.sources.storage import checkpointed
 
@@ -129,10 +129,19 @@ class ClusterPlot(NamedTuple):
 
 
 def cluster_plot(
-    records: DataFrame, model: ClusterModel, projection: Projection, fraction: float, seed: int = DEFAULT_SEED
+    records: DataFrame,
+    model: ClusterModel,
+    projection: Projection,
+    fraction: float,
+    key: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> ClusterPlot:
-    """A random sample to plot, coloured by cluster. Hues run from 0 to just below 1, so none repeats."""
-    sample = checkpointed(model.assign(random_sample(records, fraction, seed)))
+    """A random sample to plot, coloured by cluster. Hues run from 0 to just below 1, so none repeats.
+
+    A seed draws the same records under any partitioning. Naming a `key` spares that a shuffle.
+    """
+    drawn = keyed_sample(records, key, fraction, seed) if key else keyless_sample(records, fraction, seed)
+    sample = checkpointed(model.assign(drawn))
     sizes = sample.groupBy("cluster").agg(F.count("*").alias("n_sampled"))
     hue = F.col("cluster") / sample.agg(F.max("cluster") + 1).scalar()
     return ClusterPlot(projection.apply(sample).withColumn("hue", hue), sizes)
@@ -148,5 +157,6 @@ def anomaly_plot(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Every anomaly and a keyed background sample, with `cluster`, `is_flagged` and coordinates."""
-    shown, detector = calibrate_and_keep(records, model, in_keyed_sample(key, fraction, seed), rank)
-    return projection.apply(shown).withColumn("is_flagged", detector.flags())
+    flags = calibrate(records, model, rank).flags()
+    shown = model.assign(records).where(flags | in_keyed_sample(key, fraction, seed))
+    return projection.apply(shown).withColumn("is_flagged", flags)

@@ -12,6 +12,7 @@ _SALTS = 64
 # Up to this rank the leading values are collected; beyond it, histograms close in on the value.
 MAX_COLLECTED_RANK = 1_000
 _HISTOGRAM_BINS = 4_096
+_BINS_PER_DOUBLING = 64
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], n: int) -> DataFrame:
@@ -50,7 +51,7 @@ def number_within_group(rows: DataFrame, group: str, order: Sequence[Column]) ->
     return numbered.drop("_stretch", "_offset")
 
 
-def leading_values(rows: DataFrame, value: str, weight: Column, rank: int) -> list[Row]:
+def _leading_values(rows: DataFrame, value: str, weight: Column, rank: int) -> list[Row]:
     """The distinct values down to the `rank`-th largest row, as `(value, n_rows)` in falling order."""
     tally = rows.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("value")).agg(F.sum(weight).alias("n_rows"))
     leading, passed = [], 0
@@ -65,17 +66,39 @@ def nth_largest(rows: DataFrame, value: str, weight: Column, ranks: Sequence[int
     """For each rank, the non-negative value at that place in falling order, a row counting `weight` times.
 
     Equal values each take a place. A rank beyond the last row gives the smallest value, and no
-    rows give None. Null values are ignored.
+    rows give None. Null values are ignored. Beyond `MAX_COLLECTED_RANK`, the rows are read several
+    times and should be stored.
     """
     if min(ranks) < 1:
         raise ValueError(f"ranks count from 1, got {min(ranks)}")
     if max(ranks) > MAX_COLLECTED_RANK:
         values = rows.where(F.col(value).isNotNull()).select(F.col(value).alias("value"), weight.alias("n_rows"))
-        return _close_in(checkpointed(values), ranks)
-    leading = leading_values(rows, value, weight, max(ranks))
+        return _close_in(values, ranks)
+    leading = _leading_values(rows, value, weight, max(ranks))
     return [_entry_at(leading, rank)[0].value if leading else None for rank in ranks]
 
 
+def rank_digest(
+    rows: DataFrame, value: str, ranks: Sequence[int], groups: Sequence[Column] = (), weight: Column | int = 1
+) -> DataFrame:
+    """A small stored table of `groups`, `value` and `n_rows` that stands for the rows at these ranks.
+
+    A first pass counts the rows in logarithmic bins, and a second lists the values of only the bins that hold a rank.
+    Any other bin lies wholly above or below the value at each rank, so one value stands for all its rows.
+    """
+    binned = rows.select(*groups, value, _coarse_bin(F.col(value)).alias("_bin"), F.lit(weight).alias("n_rows"))
+    names, n_rows = binned.columns[: len(groups)], F.sum("n_rows").alias("n_rows")
+    coarse = checkpointed(binned.groupBy(*names, "_bin").agg(F.min(value).alias(value), n_rows))
+    bins = sorted(coarse.groupBy("_bin").agg(n_rows).collect(), reverse=True)
+    holds_rank = F.col("_bin").isin([_entry_at(bins, rank)[0]["_bin"] for rank in ranks if bins])
+    exact = binned.where(holds_rank).groupBy(*names, value).agg(n_rows)
+    return checkpointed(coarse.where(~holds_rank).drop("_bin").union(exact))
+
+
+def _coarse_bin(value: Column) -> Column:
+    return F.floor(F.least(F.log2(value + 5e-324), F.lit(1024.0)) * _BINS_PER_DOUBLING)
+
+
 def _entry_at(entries: Sequence[Row], rank: int) -> tuple[Row, int]:
     """The entry that holds the `rank`-th row, or else the last row, and that row's rank within it."""
     for entry in entries:
@@ -88,7 +111,7 @@ def _entry_at(entries: Sequence[Row], rank: int) -> tuple[Row, int]:
 def _close_in(values: DataFrame, ranks: Sequence[int]) -> list[float | None]:
     """Find each rank's bin in a logarithmic histogram, then split that bin until it holds one value."""
     value = F.col("value")
-    (coarse,) = _histograms(values, [F.coalesce(F.floor(F.least(F.log2(value + 5e-324), F.lit(1024.0)) * 16))])
+    (coarse,) = _histograms(values, [_coarse_bin(value)])
     if not coarse:
         return [None] * len(ranks)
     found = [_entry_at(coarse, rank) for rank in ranks]

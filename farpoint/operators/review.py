@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.columns import column, literal_array
 from farpoint.operators.clustering import Clustering
-from farpoint.operators.detector import DEFAULT_RANK, FITTED_TOLERANCE, Detector, calibrate_and_keep
+from farpoint.operators.detector import DEFAULT_RANK, FITTED_TOLERANCE, Detector, calibrate
 from farpoint.operators.model import ClusterModel
-from farpoint.operators.ranking import nth_largest, top_per_group
+from farpoint.operators.ranking import nth_largest, rank_digest, top_per_group
 from farpoint.sources.storage import checkpointed
 
 
@@ -70,7 +70,8 @@ def threshold_tradeoff(records: DataFrame, model: ClusterModel, ranks: Sequence[
 
     `is_attack` is true for attacks, false for benign records and null where nobody knows.
     """
-    digest = distance_digest(records, model, max(ranks), [is_attack.alias("is_attack")])
+    assigned = model.assign(records).withColumnRenamed("sq_dist", "tail_dist")
+    digest = rank_digest(assigned, "tail_dist", ranks, [is_attack.alias("is_attack")])
     attack = F.col("is_attack")
 
     def outcome(rank: int, detector: Detector) -> Column:
@@ -139,9 +140,9 @@ def blind_spots(records: DataFrame, clustering: Clustering, n_clusters: int, ran
     sizes = clustering.totals.sizes.tolist()
     smallest = sorted((cluster for cluster, size in enumerate(sizes) if size), key=sizes.__getitem__)[:n_clusters]
     in_smallest = F.col("cluster").isin(smallest)
-    kept, detector = calibrate_and_keep(records, clustering.model, in_smallest, rank, FITTED_TOLERANCE)
+    detector = calibrate(records, clustering.model, rank, FITTED_TOLERANCE)
     added = {"cluster_rows": F.get(literal_array(sizes, "bigint"), "cluster"), "is_flagged": detector.flags()}
-    return kept.where(in_smallest).withColumns(added)
+    return clustering.model.assign(records).where(in_smallest).withColumns(added)
 
 
 def group_incidents(alerts: DataFrame, key: str, gap_minutes: int) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Samples without replacement. Neither kind needs a shuffle."""
+"""Samples without replacement."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farpoint.functions.columns import in_keyed_sample
+from farpoint.functions.columns import in_keyed_sample, uniform
 
 DEFAULT_SEED = 42
+_COPIES_PER_RUN = 100_000
 
 
 def random_sample(records: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -17,3 +19,17 @@ def keyed_sample(records: DataFrame, key: str, fraction: float, seed: int = DEFA
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, got {fraction}")
     return records.where(in_keyed_sample(key, fraction, seed))
+
+
+def keyless_sample(records: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Like `keyed_sample` for rows without a key, at the price of a shuffle.
+
+    Equal rows are counted and numbered, so each copy is drawn on its own. A flood is drawn in runs, by many tasks.
+    """
+    counted = records.select(F.struct("*").alias("record")).groupBy("record").count()
+    runs = counted.selectExpr(
+        "*", "xxhash64(string(record)) AS hash", f"explode(sequence(1, count, {_COPIES_PER_RUN}L)) AS first"
+    )
+    dealt = runs.where("first = 1").union(runs.where("first > 1").repartition("hash", "first"))
+    copies = dealt.selectExpr("*", f"explode(sequence(first, least(first + {_COPIES_PER_RUN - 1}, count))) AS copy")
+    return copies.where(uniform(F.lit(seed), F.col("hash"), F.col("copy")) < fraction).select("record.*")

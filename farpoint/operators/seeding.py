@@ -7,6 +7,8 @@ Each pass draws a fixed number of candidates without replacement (Efraimidis and
 Independent draws, as in MLlib, spend nearly all their probability on a few huge byte counts and
 come back with far fewer than k centers. The randomness is a hash of the point and the seed, so
 neither the partitioning nor a retried task changes the draw.
+
+The plain `random` start is one such draw of k points, in which every record is equally likely.
 """
 
 import itertools
@@ -26,35 +28,57 @@ from farpoint.operators.points import MAX_UNMERGED_VALUES, PointSet, read_blocks
 from farpoint.operators.ranking import top_per_group
 from farpoint.operators.sampling import DEFAULT_SEED
 
+PARALLEL, RANDOM = INIT_MODES = ("k-means||", "random")
+
 _DRAWS = 3
 _CANDIDATES_PER_CENTER = 2
 _MIN_CANDIDATES = 128
 
 
 class Seeding(NamedTuple):
-    """A start to draw. Those with the same space and seed are picked from one pool."""
+    """A start to draw. Those in `PARALLEL` mode with the same space and seed are picked from one pool."""
 
     space: Space
     k: int
     seed: int = DEFAULT_SEED
+    mode: str = PARALLEL
 
 
 def draw_starts(points: PointSet, seedings: Sequence[Seeding]) -> list[Centers]:
     """For each seeding, k distinct vectors of the data, or all of them if there are fewer."""
-    largest_ks = {}
-    for space, k, seed in seedings:
+    for space, k, _, mode in seedings:
         if k < 2:
             raise ValueError(f"k must be at least 2, got {k}")
+        if mode not in INIT_MODES:
+            raise ValueError(f"a fit starts in one of the modes {INIT_MODES}, not {mode}")
         check_model_size(k, space)
+    starts = {}
+    for mode, draw in ((PARALLEL, _parallel_starts), (RANDOM, _random_starts)):
+        if chosen := [seeding for seeding in seedings if seeding.mode == mode]:
+            starts.update(zip(chosen, draw(points, chosen)))
+    return [starts[seeding] for seeding in seedings]
+
+
+def _random_starts(points: PointSet, seedings: Sequence[Seeding]) -> list[Centers]:
+    pools = [Centers(seeding.space, np.empty((0, seeding.space.width))) for seeding in seedings]
+    for draw in itertools.count(1):
+        salts = [_random(seeding.seed, 1, draw).integers(2**64, dtype=np.uint64) for seeding in seedings]
+        missing = [seeding.k - pool.k for seeding, pool in zip(seedings, pools)]
+        before, pools = pools, _grow(points, pools, salts, missing, by_distance=False)
+        if not any(old.k < new.k < seeding.k for old, new, seeding in zip(before, pools, seedings)):
+            return pools
+
+
+def _parallel_starts(points: PointSet, seedings: Sequence[Seeding]) -> list[Centers]:
+    largest_ks = {}
+    for space, k, seed, _ in seedings:
         largest_ks[space, seed] = max(largest_ks.get((space, seed), 0), k)
     sizes = [max(_CANDIDATES_PER_CENTER * k, _MIN_CANDIDATES) for k in largest_ks.values()]
 
     pools = [Centers(space, np.empty((0, space.width))) for space, _ in largest_ks]
     for draw in itertools.count(1):
         salts = [_random(seed, 0, draw).integers(2**64, dtype=np.uint64) for _, seed in largest_ks]
-        before, pools = pools, _grow(points, pools, salts, sizes)
-        if pools[0].k == 0:
-            raise ValueError("there are no usable rows to fit on")
+        before, pools = pools, _grow(points, pools, salts, sizes, by_distance=True)
         # Different points can be the same vector, so a pool may need extra draws to reach k.
         if draw >= _DRAWS and not any(old.k < new.k < k for old, new, k in zip(before, pools, largest_ks.values())):
             break
@@ -62,7 +86,7 @@ def draw_starts(points: PointSet, seedings: Sequence[Seeding]) -> list[Centers]:
     attracted = cluster_totals(points, [Tally(pool, with_costs=False) for pool in pools])
     weighed = dict(zip(largest_ks, zip(pools, attracted)))
     starts = []
-    for space, k, seed in seedings:
+    for space, k, seed, _ in seedings:
         pool, totals = weighed[space, seed]
         chosen = _pick(pool.vectors, totals.sizes, k, _random(seed, k))
         starts.append(Centers(space, pool.vectors[chosen]))
@@ -73,17 +97,20 @@ def _random(seed: int, *purpose: int) -> np.random.Generator:
     return np.random.default_rng([seed % 2**64, *purpose])
 
 
-def _grow(points: PointSet, pools: list[Centers], salts: list[np.uint64], sizes: list[int]) -> list[Centers]:
-    """Add up to `size` new points to each pool, drawn in proportion to weight times squared distance."""
+def _grow(
+    points: PointSet, pools: list[Centers], salts: list[np.uint64], sizes: list[int], by_distance: bool
+) -> list[Centers]:
+    """Add up to `size` new points to each pool, drawn in proportion to weight and, if asked, to squared distance."""
 
     def task_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaders = [[] for _ in pools]
         for block in read_blocks(batches):
             for number, (pool, batch) in enumerate(zip(pools, batches_for(pools, block.points))):
                 # The largest ratios of odds to an exponential draw are a sample without replacement.
-                odds = block.weights * (pool.nearest(batch)[1] if pool.k else 1.0)
+                sq_dist = pool.nearest(batch)[1] if pool.k else 1.0
+                odds = block.weights * (sq_dist if by_distance else sq_dist > 0)
                 priority = odds / _exponential(block.hashes ^ salts[number])
-                top = np.argsort(priority)[-sizes[number] :]
+                top = np.argsort(priority)[::-1][: sizes[number]]
                 drawn = as_list_array(pa.array(block.points[top].ravel()), block.points.shape[1])
                 entrants = pa.table({"pool": np.full(len(top), number), "priority": priority[top], "point": drawn})
                 leaders[number] = [_highest(pa.concat_tables([*leaders[number], entrants]), sizes[number])]
@@ -101,6 +128,8 @@ def _grow(points: PointSet, pools: list[Centers], salts: list[np.uint64], sizes:
             vectors = pool.space.vectors(as_matrix(drawn["point"].combine_chunks()))
             pool = Centers(pool.space, np.unique(np.vstack([pool.vectors, vectors]), axis=0))
         grown.append(pool)
+    if grown[0].k == 0:
+        raise ValueError("there are no usable rows to fit on")
     return grown
 
 
@@ -112,7 +141,7 @@ def _exponential(bits: np.ndarray) -> np.ndarray:
 
 
 def _highest(candidates: pa.Table, size: int) -> pa.Table:
-    return candidates.take(np.argsort(candidates["priority"].to_numpy())[-size:])
+    return candidates.take(np.argsort(candidates["priority"].to_numpy())[::-1][:size])
 
 
 def _pick(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> list[int]:
