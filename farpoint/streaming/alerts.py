@@ -4,17 +4,18 @@ A feed has `conn_id`, `seen_at`, `arrived_at` and the detector's features.
 """
 
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farpoint.functions.columns import hour_start, literal_array
+from farpoint.functions.columns import hour_start
 from farpoint.operators.detector import DEFAULT_RANK, Detector
+from farpoint.operators.features import diagnose_unusable
+from farpoint.operators.joins import sized_join
 from farpoint.operators.model import ClusterModel
-from farpoint.operators.ranking import MAX_COLLECTED_RANK, leading_values
-from farpoint.sources.storage import serial
+from farpoint.operators.ranking import nth_largest
+from farpoint.sources.storage import pin_settings, serial
 from farpoint.streaming.base import StreamJob, store_batch
 
 
@@ -25,29 +26,37 @@ class AnomalyAlerts(StreamJob):
     detector: Detector
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        flagged = self.detector.anomalies(stream).select("conn_id", "seen_at", "service", "cluster", "sq_dist")
-        return {
-            "alerts": self._append_to("alerts", self._once_per_connection(flagged)),
-            "quarantine": self._quarantine(stream, self.detector.model.encoding.features),
-        }
+        outcomes = (
+            self.detector.score_or_set_aside(stream)
+            .where("quarantined OR is_flagged")
+            .select("conn_id", "seen_at", "service", "cluster", "sq_dist", "unusable", "quarantined")
+        )
+        return {"alerts": self._append_to("alerts", self._once_per_connection(outcomes)).partitionBy("quarantined")}
 
     def alerts(self) -> DataFrame:
         """The alerts raised so far."""
-        return self._appended("alerts")
+        return self._appended("alerts").where("NOT boolean(quarantined)").drop("unusable", "quarantined")
 
     def quarantined(self) -> DataFrame:
         """Each connection that could not be scored, with its bad features."""
-        return self._appended("quarantine")
+        records = self._appended("alerts").where("boolean(quarantined)").select("unusable.*")
+        return diagnose_unusable(records, self.detector.model.encoding.features)
 
 
 @dataclass
 class HourlyAlertRates(StreamJob):
     """Counts connections and alerts by the hour of `seen_at`, or of `arrived_at` where that is null.
 
-    No hour is ever closed, so a late connection still counts in its own hour.
+    No hour is ever closed, so a late connection still counts in its own hour. A batch stores only the
+    hours that it changed; every `batches_per_snapshot`-th stores all, so that readers need no older one.
     """
 
     detector: Detector
+    batches_per_snapshot: int = 100
+
+    def __post_init__(self):
+        self._rates = self._store("rates")
+        pin_settings(self.spark, self.folder, "rates", {"batches_per_snapshot": self.batches_per_snapshot})
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         hour = hour_start(F.coalesce("seen_at", "arrived_at")).alias("hour_start")
@@ -62,14 +71,26 @@ class HourlyAlertRates(StreamJob):
                 F.max("sq_dist").alias("max_sq_dist"),
             )
         )
-        return {"rates": rates.writeStream.outputMode("complete").foreachBatch(self._publish)}
+        return {"rates": rates.writeStream.outputMode("update").foreachBatch(self._publish)}
 
-    def _publish(self, rates: DataFrame, batch_id: int) -> None:
-        store_batch(self._store("rates"), batch_id, rates)
+    def _publish(self, changed: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % self.batches_per_snapshot == 0:
+            changed = _latest_per_hour(changed.unionByName(self._as_of(batch_id - 1)))
+        store_batch(self._rates, batch_id, changed)
+
+    def _as_of(self, batch_id: int) -> DataFrame:
+        since_snapshot = range(batch_id - batch_id % self.batches_per_snapshot, batch_id + 1)
+        return _latest_per_hour(self._rates.read([serial(number) for number in since_snapshot]))
 
     def rates(self) -> DataFrame:
         """One row per hour, as of the last finished batch."""
-        return self._store("rates").read_latest()
+        return self._as_of(int(self._rates.names()[-1]))
+
+
+def _latest_per_hour(rates: DataFrame) -> DataFrame:
+    """An hour's count only grows, so its row with the largest count is the latest."""
+    figures = F.struct("n_connections", "n_flagged", "flagged_share", "max_sq_dist")
+    return rates.groupBy("hour_start").agg(F.max(figures).alias("latest")).select("hour_start", "latest.*")
 
 
 @dataclass
@@ -83,8 +104,8 @@ class TopAnomalies(StreamJob):
     n: int = DEFAULT_RANK
 
     def __post_init__(self):
-        if not 1 <= self.n <= MAX_COLLECTED_RANK:
-            raise ValueError(f"the list holds between 1 and {MAX_COLLECTED_RANK} places, not {self.n}")
+        if self.n < 1:
+            raise ValueError(f"the list needs at least one place, not {self.n}")
         self._lists = self._store("lists")
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -99,11 +120,13 @@ class TopAnomalies(StreamJob):
         once = scored.groupBy("conn_id").agg(F.min("cluster").alias("cluster"), F.max("sq_dist").alias("sq_dist"))
         contenders = once.persist()
         try:
-            leading = leading_values(contenders, "sq_dist", F.lit(1), self.n)
-            position = F.array_position(literal_array((entry.value for entry in leading), "double"), F.col("sq_dist"))
-            places = literal_array(accumulate((entry.n_rows for entry in leading), initial=1), "int")
-            ranked = contenders.where(F.col("sq_dist") >= (leading[-1].value if leading else 0.0))
-            self._lists.write(serial(batch_id), ranked.withColumn("place", F.get(places, position.cast("int") - 1)))
+            (last,) = nth_largest(contenders, "sq_dist", F.lit(1), [self.n])
+            kept = contenders.where(F.col("sq_dist") >= (last or 0.0))
+            # However many connections tie, at most n distances are left to be numbered.
+            ahead = F.sum("count").over(Window.orderBy(F.desc("sq_dist"))) - F.col("count")
+            places = kept.groupBy("sq_dist").count().select("sq_dist", (ahead + 1).cast("int").alias("place"))
+            ranked = sized_join(kept, places, "sq_dist", F.col("conn_id"), max_rows=self.n)
+            self._lists.write(serial(batch_id), ranked.select(*kept.columns, "place"))
         finally:
             contenders.unpersist()
 

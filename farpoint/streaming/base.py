@@ -1,7 +1,7 @@
 """What the streaming jobs share: starting and resuming, dropping redeliveries, storing a batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Self
@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from farpoint.operators.features import Features, diagnose_unusable
+from farpoint.session import default_settings
 from farpoint.sources.storage import PartStore, serial
 
+# Some jobs remember every connection id, which belongs on disk and not on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass
 class StreamJob(ABC):
@@ -24,7 +32,8 @@ class StreamJob(ABC):
     Starting it again on the same folder, with the same arguments, continues where it stopped and
     loses or doubles nothing.
 
-    To recognise redeliveries however late they come, a job remembers connection ids for ever.
+    To recognise redeliveries however late they come, a job remembers connection ids for ever, in
+    RocksDB unless the session names another state store.
     `remember_ids_for`, such as "7 days", bounds that state by forgetting an id that long after it
     was read. No late connection is lost either way.
     """
@@ -41,10 +50,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start the queries. They run a batch every `interval`; without one, they end once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self._writers(stream).items()
-        ]
+        with default_settings(stream.sparkSession, _STATE_SETTINGS):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in self._writers(stream).items()
+            ]
 
     def run(self, stream: DataFrame, interval: str | None = None) -> Self:
         """Like `start`, but wait for the end. If one query fails, the others are stopped."""
@@ -79,9 +89,6 @@ class StreamJob(ABC):
         stamped = thinned.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", self.remember_ids_for)
         return stamped.dropDuplicatesWithinWatermark(["conn_id"]).drop("_read_at")
 
-    def _quarantine(self, stream: DataFrame, features: Features) -> DataStreamWriter:
-        return self._append_to("quarantine", self._once_per_connection(diagnose_unusable(stream, features)))
-
 
 def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop copies within each Arrow batch.
@@ -100,6 +107,32 @@ def store_batch(store: PartStore, batch_id: int, rows: DataFrame, partition_by:
         rows.write.format("noop").mode("append").save()
 
 
+class DatedBatches:
+    """Stored batches of rows with an `arrival_date`. Reading some dates lists and opens only those dates' files."""
+
+    def __init__(self, batches: PartStore):
+        self.batches = batches
+
+    def _holders(self, day: date) -> PartStore:
+        return PartStore(self.batches.spark, f"{self.batches.root}_by_date/{day}")
+
+    def store(self, batch_id: int, rows: DataFrame) -> list[date]:
+        """Store a batch once, and return its dates."""
+        store_batch(self.batches, batch_id, rows, partition_by=["arrival_date"])
+        days = arrival_dates(self.batches.read([serial(batch_id)]))
+        for day in days:
+            self._holders(day).mark(serial(batch_id))
+        return days
+
+    def holding(self, days: Iterable[date]) -> list[str]:
+        """The names of the batches with rows of these dates."""
+        return sorted({name for day in days for name in self._holders(day).names()})
+
+    def read(self, days: Sequence[date]) -> DataFrame:
+        """The rows of these dates, of which at least one must have some."""
+        return self.batches.read(self.holding(days)).where(F.col("arrival_date").isin(list(days)))
+
+
 def arrival_dates(rows: DataFrame) -> list[date]:
-    """The values of `arrival_date` in the rows, oldest first."""
-    return sorted(row.arrival_date for row in rows.select("arrival_date").distinct().collect())
+    """The values of `arrival_date` in the rows, oldest first and without null."""
+    return sorted(day for (day,) in rows.select("arrival_date").distinct().collect() if day)

@@ -1,7 +1,9 @@
 """Letting statistics and centers follow a live feed without rereading the history."""
 
+import time
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ from farpoint.operators.points import PointSet
 from farpoint.operators.profiling import merge_profiles, profile_array, profile_features
 from farpoint.sources.local import local_table
 from farpoint.sources.storage import serial
-from farpoint.streaming.base import StreamJob, arrival_dates, store_batch
+from farpoint.streaming.base import DatedBatches, StreamJob, arrival_dates, store_batch
 
 _STORED_CENTERS = "cluster int, n_connections bigint, center array<double>, vector_sum array<double>"
 
@@ -70,48 +72,71 @@ class DailyKMeans(StreamJob):
     A date's connections go to the centers as the previous date left them. The centers are stored
     after every date, so the result does not depend on batches: more rows for the newest date are
     just added to it, and rows for an older date replay the dates after it from the stored points.
+
+    Batches only store their points. The centers learn from them every `learn_every_seconds` and when
+    `run` has caught up, so a backlog in any order costs about one pass per date.
     """
 
     start_model: ClusterModel
+    learn_every_seconds: float = 3600.0
 
     def __post_init__(self):
-        self._points = self._store("points")
-        # A part named `<batch>_<date>` holds the centers after that date as that batch knew them.
+        self._points = DatedBatches(self._store("points"))
+        # A lesson is named after the last batch that it took in, and marked once it is complete.
+        self._lessons = self._store("lessons")
+        # A part named `<lesson>_<date>` holds the centers after that date as that lesson knew them.
         self._centers = self._store("centers")
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        encoding = self.start_model.encoding
+        encoding, self._learned_at = self.start_model.encoding, time.monotonic()
         arrival_date = F.col("arrived_at").cast("date").alias("arrival_date")
         points = encoding.features.usable(stream).select("conn_id", arrival_date, encoding.point().alias("point"))
-        return {"centers": self._once_per_connection(points).writeStream.foreachBatch(self._learn)}
-
-    def _learn(self, connections: DataFrame, batch_id: int) -> None:
-        batch = serial(batch_id)
-        points = connections.groupBy("arrival_date", "point").agg(F.count("*").alias("weight"))
-        store_batch(self._points, batch_id, points, partition_by=["arrival_date"])
-        new_points = self._points.read([batch])
-        touched = arrival_dates(new_points)
-        if not touched:
+        return {"centers": self._once_per_connection(points).writeStream.foreachBatch(self._receive)}
+
+    def run(self, stream: DataFrame, interval: str | None = None) -> Self:
+        """Run the stream to its end, and then learn what it has stored."""
+        super().run(stream, interval).learn()
+        return self
+
+    def _receive(self, connections: DataFrame, batch_id: int) -> None:
+        self._points.store(batch_id, connections.groupBy("arrival_date", "point").agg(F.count("*").alias("weight")))
+        if time.monotonic() - self._learned_at >= self.learn_every_seconds:
+            self._learn_through(batch_id)
+            self._learned_at = time.monotonic()
+
+    def learn(self) -> None:
+        """Bring the centers up to date with all stored batches. Call it only while the stream is not running."""
+        for name in self._points.batches.names()[-1:]:
+            self._learn_through(int(name))
+
+    def _learn_through(self, batch_id: int) -> None:
+        lesson, known = serial(batch_id), self._known_dates()
+        unlearned = range(max(map(int, self._lessons.names()), default=-1) + 1, batch_id + 1)
+        if not unlearned:
             return
-
-        earlier = [name for name in self._centers.names() if name < batch]
-        known, first = _newest_by_date(earlier), touched[0]
-        # The centers that the first date meets have not changed, so only its new points need assigning.
-        day_before = self._load(known.get(max((day for day in known if day < first), default=None)))
-        so_far = self._load(known[first]) if first in known else day_before
-        learned = self._add_date(batch, first, new_points, day_before, so_far)
-
-        # Every later date meets other centers now, so all its points are assigned again.
-        later_dates = sorted(day for day in {*touched, *known} if day > first)
-        if later_dates:
-            holders = {name.partition("_")[0] for name in earlier if _date_of(name) > first}
-            stored_points = self._points.read(sorted({*holders, batch}))
-            for day in later_dates:
-                learned = self._add_date(batch, day, stored_points, learned, learned)
-
-    def _add_date(self, batch: str, day: date, points: DataFrame, assigner: _Learned, base: _Learned) -> _Learned:
+        new_points = self._points.batches.read([serial(number) for number in unlearned])
+        if touched := arrival_dates(new_points):
+            # The centers that the first date meets have not changed, so only its new points need assigning.
+            first = touched[0]
+            day_before = self._load(known.get(max((day for day in known if day < first), default=None)))
+            so_far = self._load(known[first]) if first in known else day_before
+            learned = self._add_date(lesson, first, new_points, day_before, so_far)
+
+            # Every later date meets other centers now, so all its points are assigned again.
+            for day in sorted(day for day in {*touched, *known} if day > first):
+                older = [name for name in self._points.holding([day]) if int(name) < unlearned.start]
+                points = new_points.union(self._points.batches.read(older)) if older else new_points
+                learned = self._add_date(lesson, day, points, learned, learned)
+        self._lessons.mark(lesson)
+
+    def _known_dates(self) -> dict[date, str]:
+        """For each date, its newest part of centers from a complete lesson."""
+        complete, parts = set(self._lessons.names()), (name.split("_") for name in self._centers.names())
+        return {date.fromisoformat(day): f"{lesson}_{day}" for lesson, day in parts if lesson in complete}
+
+    def _add_date(self, lesson: str, day: date, points: DataFrame, assigner: _Learned, base: _Learned) -> _Learned:
         """Assign the day's points to `assigner`'s centers, add them to `base`, and store the outcome."""
-        name = f"{batch}_{day}"
+        name = f"{lesson}_{day}"
         if name in self._centers:
             return self._load(name)
         rows = points.where(F.col("arrival_date") == day).select("point", "weight")
@@ -131,7 +156,7 @@ class DailyKMeans(StreamJob):
         return _Learned(centers, state["n_connections"].to_numpy(), sums)
 
     def _latest(self) -> _Learned:
-        known = _newest_by_date(self._centers.names())
+        known = self._known_dates()
         return self._load(known[max(known)] if known else None)
 
     def model(self) -> ClusterModel:
@@ -144,11 +169,3 @@ class DailyKMeans(StreamJob):
         learned = self._latest()
         rows = zip(range(len(learned.sizes)), learned.sizes, learned.centers)
         return local_table(self.spark, "cluster int, n_connections bigint, center array<double>", rows)
-
-
-def _date_of(name: str) -> date:
-    return date.fromisoformat(name.partition("_")[2])
-
-
-def _newest_by_date(names: list[str]) -> dict[date, str]:
-    return {_date_of(name): name for name in sorted(names)}

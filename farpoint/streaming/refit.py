@@ -1,23 +1,22 @@
 """Scoring a live feed while the detector is refitted on recent traffic at a fixed rhythm."""
 
 import logging
-from bisect import bisect_right
-from collections import defaultdict
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farpoint.functions.columns import quoted
 from farpoint.operators.clustering import refine_model
 from farpoint.operators.detector import Detector, calibrate
 from farpoint.operators.encoding import fit_encoding
+from farpoint.operators.features import diagnose_unusable
 from farpoint.operators.lloyd import THOROUGH, Convergence
 from farpoint.sources.storage import serial
-from farpoint.streaming.base import StreamJob, arrival_dates, store_batch
+from farpoint.streaming.base import DatedBatches, StreamJob
 
 logger = logging.getLogger(__name__)
 
@@ -26,9 +25,9 @@ logger = logging.getLogger(__name__)
 class RefitPolicy:
     """When to refit, and on what.
 
-    A refit is due `every_days` after the last and reads the `window_days` before it. Its threshold
-    flags `alert_share` of that window. With fewer than `min_rows_per_cluster` rows per cluster in
-    the window, the detector in use is kept for another period.
+    The calendar is cut into fixed periods of `every_days`. A period's detector is fitted on the
+    `window_days` before it, and its threshold flags `alert_share` of that window. As long as the
+    window holds fewer than `min_rows_per_cluster` rows per cluster, the refit waits.
     """
 
     alert_share: float
@@ -41,14 +40,26 @@ class RefitPolicy:
         if not 0 < self.alert_share <= 1 or min(self.every_days, self.window_days, self.min_rows_per_cluster) < 1:
             raise ValueError(f"{self} needs a share above 0 and at most 1, and counts of at least 1")
 
+    def period_start(self, day: date) -> date:
+        """The first day of the period in which `day` lies."""
+        return date.fromordinal(max(day.toordinal() // self.every_days * self.every_days, 1))
+
+
+def _days(anchor: date, offsets: range) -> list[date]:
+    """The days at these offsets from `anchor`, as far as the calendar reaches."""
+    ordinals = (anchor.toordinal() + offset for offset in offsets)
+    return [date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()]
+
 
 @dataclass
 class RefittingScorer(StreamJob):
-    """Scores every connection once, with the detector in force on its arrival date.
+    """Scores every connection once, with the newest detector whose period began no later than its arrival.
 
-    Refits run between batches, so the query never stops. Each starts from the previous centers,
-    which keeps cluster numbers comparable, and learns new categories and scales. A detector is
-    saved before it scores anything and never sees the rows that it scores.
+    A period's detector is fitted as soon as the period has a row and its window has enough, so the
+    order of delivery does not change which periods get one. Refits run between batches, so the query
+    never stops. Each starts from the previous centers, which keeps cluster numbers comparable, and
+    learns new categories and scales. A detector is saved before it scores anything and never sees
+    the rows that it scores.
     """
 
     first_detector: Detector
@@ -56,67 +67,68 @@ class RefittingScorer(StreamJob):
 
     def __post_init__(self):
         self._features = self.first_detector.model.encoding.features
-        self._traffic = self._store("traffic")
+        # Connections that cannot be scored are stored with the others, under a null date.
+        self._traffic = DatedBatches(self._store("traffic"))
         self._scores = self._store("scores")
-        # Each detector is named after the first arrival date that it scores.
+        # Each refitted detector is named after the first day of its period.
         self._detectors = self._store("detectors")
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        columns = "conn_id", "date(arrived_at) AS arrival_date", *map(quoted, self._features.names)
-        connections = self._once_per_connection(self._features.usable(stream).selectExpr(*columns))
-        return {
-            "scores": connections.writeStream.foreachBatch(self._process),
-            "quarantine": self._quarantine(stream, self._features),
-        }
+        arrival_date = F.when(self._features.is_usable(stream.schema), F.col("arrived_at").cast("date"))
+        connections = self._once_per_connection(stream.withColumn("arrival_date", arrival_date))
+        return {"scores": connections.writeStream.foreachBatch(self._process)}
 
     def _process(self, connections: DataFrame, batch_id: int) -> None:
-        store_batch(self._traffic, batch_id, connections, partition_by=["arrival_date"])
-        arrived = self._traffic.read([serial(batch_id)])
-        days_by_detector = defaultdict(list)
-        for day in arrival_dates(arrived):
-            days_by_detector[self._detector_date_for(day)].append(day)
+        days = self._traffic.store(batch_id, connections)
+        self._refit_where_due(days)
+        arrived, dates = self._traffic.batches.read([serial(batch_id)]), self.detector_dates()
         scored = [
-            _score(arrived.where(F.col("arrival_date").isin(days)), self.detector(since), since)
-            for since, days in days_by_detector.items()
+            _score(arrived.where(F.col("arrival_date").isin(list(served))), self.detector(since), since)
+            for since, served in groupby(days, key=lambda day: _newest(dates, day))
         ]
         scores = reduce(DataFrame.unionByName, scored or [_score(arrived, self.first_detector, None)])
         self._scores.write(serial(batch_id), scores)
 
-    def _detector_date_for(self, day: date) -> date:
-        """The date of the detector in force on `day`, after making a new one if it is due."""
-        dates = self.detector_dates()
-        if dates and (day - dates[-1]).days < self.policy.every_days:
-            return dates[max(bisect_right(dates, day) - 1, 0)]
-        detector = self._refit(self.detector(dates[-1]), day) if dates else self.first_detector
-        with self._detectors.publishing(str(day)) as folder:
+    def _refit_where_due(self, days: list[date]) -> None:
+        """Fit the missing detectors of the periods that these days belong to or whose windows they add to."""
+        policy = self.policy
+        reached = {policy.period_start(later) for day in days for later in _days(day, range(policy.window_days + 1))}
+        for start in sorted(reached.difference(self.detector_dates())):
+            period, window = _days(start, range(policy.every_days)), _days(start, range(-policy.window_days, 0))
+            if self._traffic.holding(period) and self._traffic.holding(window):
+                self._refit(start, self._traffic.read(window))
+
+    def _refit(self, start: date, window: DataFrame) -> None:
+        n_rows = window.count()
+        if n_rows < self.policy.min_rows_per_cluster * self.first_detector.model.k:
+            logger.warning("no refit for %s yet: only %d connections in its window", start, n_rows)
+            return
+        previous, encoding = self.detector(_newest(self.detector_dates(), start)), fit_encoding(window, self._features)
+        model = refine_model(window, previous.model.recoded(encoding), self.policy.convergence).model
+        detector = calibrate(window, model, rank=max(round(self.policy.alert_share * n_rows), 1))
+        with self._detectors.publishing(str(start)) as folder:
             detector.save(self.spark, folder)
-        return day
-
-    def _refit(self, current: Detector, day: date) -> Detector:
-        first_day, last_day = day - timedelta(self.policy.window_days), day - timedelta(1)
-        window = self._traffic.read().where(F.col("arrival_date").between(first_day, last_day))
-        encoding = fit_encoding(window, self._features)
-        if encoding.n_rows < self.policy.min_rows_per_cluster * current.model.k:
-            logger.warning("keeping the detector on %s: only %d recent connections", day, encoding.n_rows)
-            return current
-        model = refine_model(window, current.model.recoded(encoding), self.policy.convergence).model
-        return calibrate(window, model, rank=max(round(self.policy.alert_share * encoding.n_rows), 1))
 
     def detector_dates(self) -> list[date]:
-        """The dates on which a detector came into force, oldest first."""
+        """The first days of the periods that have a refitted detector, oldest first."""
         return [date.fromisoformat(name) for name in self._detectors.names()]
 
-    def detector(self, since: date) -> Detector:
-        """The detector that came into force on this date."""
-        return Detector.load(self.spark, self._detectors.folder(str(since)))
+    def detector(self, since: date | None) -> Detector:
+        """The detector of the period that began on this date, or for None the first one."""
+        return Detector.load(self.spark, self._detectors.folder(str(since))) if since else self.first_detector
 
     def scores(self) -> DataFrame:
-        """Every connection scored so far, with the `detector_date` and `threshold` that applied to it."""
+        """Every connection scored so far, with its detector's `threshold` and `detector_date`, null for the first."""
         return self._scores.read()
 
     def quarantined(self) -> DataFrame:
         """Each connection that could not be scored, with its bad features."""
-        return self._appended("quarantine")
+        undated = self._traffic.batches.read().where("arrival_date IS NULL")
+        return diagnose_unusable(undated.drop("arrival_date"), self._features)
+
+
+def _newest(dates: list[date], day: date) -> date | None:
+    return max((since for since in dates if since <= day), default=None)
 
 
 def _score(connections: DataFrame, detector: Detector, since: date | None) -> DataFrame:
