@@ -4,20 +4,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farpoint.jobs.captures import CaptureTable
 from farpoint.jobs.detection import detect_in_captures
-from farpoint.jobs.study import STUDY, run_study
+from farpoint.jobs.study import StudySettings, run_study
 from farpoint.operators.detector import DEFAULT_K, DEFAULT_RANK, Detector, fit_detector
-from farpoint.operators.features import Features, diagnose_unusable
+from farpoint.operators.features import Features
 from farpoint.operators.sampling import DEFAULT_SEED
+from farpoint.operators.seeding import INIT_MODES, PARALLEL
 from farpoint.plans import anomalies, captures, clusters, features, feed, fitting, plots, streams, sweeps
 from farpoint.session import build_session
-from farpoint.sources.capture_csv import read_lines, stream_lines
+from farpoint.sources.capture_csv import CONNECTION_LAYOUT, Layout, infer_layout, read_lines, stream_lines
 from farpoint.sources.storage import require_empty
 from farpoint.sources.tables import file_stream
 from farpoint.streaming.alerts import AnomalyAlerts
@@ -34,32 +34,67 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def load(spark: SparkSession, captures: str, table: str) -> None:
-    """Add new CSV capture files to a typed table, quarantining malformed lines."""
-    loaded = CaptureTable(spark, table).load(read_lines(spark, captures))
+def _layout(spark: SparkSession, captures: str, columns: list[str]) -> Layout:
+    """The connection layout, or else the named columns. Types that are not given as `name:type` are inferred."""
+    if not columns:
+        return CONNECTION_LAYOUT
+    names, _, kinds = zip(*(entry.partition(":") for entry in columns))
+    inferred = {} if all(kinds) else infer_layout(read_lines(spark, captures), names, quotes=True).types
+    return Layout({name: kind or inferred[name] for name, kind in zip(names, kinds)}, non_finite=True, quotes=True)
+
+
+def load(spark: SparkSession, captures: str, table: str, columns: list[str]) -> None:
+    """Add new and changed CSV files to a typed table, quarantining malformed lines."""
+    loaded = CaptureTable(spark, table).load(read_lines(spark, captures), _layout(spark, captures, columns))
     print(f"{loaded.records().count()} records and {loaded.rejected().count()} rejected lines in {table}")
 
 
-def detect(spark: SparkSession, captures: str, output: str, k: int, rank: int, seed: int) -> None:
-    """Fit a detector on CSV capture files, and write it with the anomalous connections."""
-    found = detect_in_captures(read_lines(spark, captures), output, k, rank, seed)
+def detect(
+    spark: SparkSession,
+    captures: str,
+    output: str,
+    columns: list[str],
+    label: str,
+    exclude: list[str],
+    k: int,
+    rank: int,
+    seed: int,
+) -> None:
+    """Fit a detector on CSV files, and write it with the anomalous records."""
+    layout = _layout(spark, captures, columns)
+    no_features = [*exclude, *layout.types.keys() & {label}]
+    found = detect_in_captures(read_lines(spark, captures), output, k, rank, seed, layout, no_features)
     print(
         f"{found.anomalies.count()} anomalies at or beyond {found.detector.threshold:.6g} in {output}/anomalies; "
         f"{found.n_unusable} incomplete records were skipped"
     )
 
 
-def study(spark: SparkSession, captures: str, output: str, k: int, rank: int, seed: int) -> None:
-    """Run every step on CSV capture files: labels, sweeps over k, reports, anomalies and plot data."""
-    summary = run_study(read_lines(spark, captures), output, settings=replace(STUDY, chosen_k=k, rank=rank, seed=seed))
+def study(
+    spark: SparkSession,
+    captures: str,
+    output: str,
+    columns: list[str],
+    label: str,
+    exclude: list[str],
+    k: int,
+    rank: int,
+    seed: int,
+) -> None:
+    """Run every step on CSV files: labels, sweeps over k, reports, anomalies and plot data."""
+    settings = StudySettings(_layout(spark, captures, columns), label, tuple(exclude), chosen_k=k, rank=rank, seed=seed)
+    summary = run_study(read_lines(spark, captures), output, settings=settings)
     summary.show(summary.count(), truncate=False)
 
 
-def train(spark: SparkSession, table: str, detector: str, exclude: list[str], k: int, rank: int, seed: int) -> None:
+def train(
+    spark: SparkSession, table: str, detector: str, exclude: list[str], k: int, rank: int, seed: int, init_mode: str
+) -> None:
     """Fit a detector on any Parquet table and save it. Text columns are categorical, the others numeric."""
     require_empty(spark, detector)
     records = spark.read.parquet(table)
-    fitted = fit_detector(records, Features.from_schema(records.schema, exclude), k, rank, seed=seed)
+    roles = Features.from_schema(records.schema, exclude)
+    fitted = fit_detector(records, roles, k, rank, seed=seed, init_mode=init_mode)
     fitted.save(spark, detector)
     print(f"{fitted.model.k} clusters and the threshold {fitted.threshold:.6g} in {detector}")
 
@@ -67,15 +102,15 @@ def train(spark: SparkSession, table: str, detector: str, exclude: list[str], k:
 def score(spark: SparkSession, detector: str, table: str, output: str) -> None:
     """Score a Parquet table with a saved detector, quarantining the rows that cannot be scored."""
     require_empty(spark, output)
-    saved, records = Detector.load(spark, detector), spark.read.parquet(table)
-    saved.score(records).write.parquet(f"{output}/scores")
-    diagnose_unusable(records, saved.model.encoding.features).write.parquet(f"{output}/quarantine")
-    print(f"scores and quarantined rows in {output}")
+    saved = Detector.load(spark, detector)
+    outcomes = saved.score_or_set_aside(spark.read.parquet(table)).drop("unusable")
+    outcomes.write.mode("append").partitionBy("quarantined").parquet(output)
+    print(f"scores in {output}/quarantined=false and rows that cannot be scored in {output}/quarantined=true")
 
 
-def ingest(spark: SparkSession, captures: str, state: str, interval: str | None) -> None:
-    """Follow a folder of CSV capture files and append their lines to a typed table."""
-    CaptureIngest(spark, state).run(stream_lines(spark, captures), interval)
+def ingest(spark: SparkSession, captures: str, state: str, columns: list[str], interval: str | None) -> None:
+    """Follow a folder of CSV files and append their lines to a typed table."""
+    CaptureIngest(spark, state, _layout(spark, captures, columns)).run(stream_lines(spark, captures), interval)
     print(f"typed and rejected lines in {state}/captures")
 
 
@@ -86,9 +121,12 @@ def watch(spark: SparkSession, detector: str, feed: str, state: str, interval: s
     print(f"{job.alerts().count()} alerts in {state}/alerts")
 
 
-def query(spark: SparkSession, name: str, data_dir: str, write_to: str | None) -> None:
+def query(spark: SparkSession, name: str, data_dir: str, folder: str | None, write_to: str | None) -> None:
     """Run a ready-made query on a folder of tables, and show its first rows or write them all."""
-    result = ready_made_queries()[name](spark, data_dir)
+    chosen = ready_made_queries()[name]
+    if folder and "folder" not in inspect.signature(chosen).parameters:
+        raise ValueError(f"{name} stores nothing, so it takes no folder")
+    result = chosen(spark, data_dir, folder=folder) if folder else chosen(spark, data_dir)
     if write_to:
         result.write.parquet(write_to)
     else:
@@ -112,6 +150,14 @@ _ARGUMENTS = {
     "k": {"help": "the number of clusters (%(default)s)", "type": int, "default": DEFAULT_K},
     "rank": {"help": "which largest distance is the threshold (%(default)s)", "type": int, "default": DEFAULT_RANK},
     "seed": {"help": "the seed of all random choices (%(default)s)", "type": int, "default": DEFAULT_SEED},
+    "init_mode": {"help": "how a fit starts (%(default)s)", "choices": INIT_MODES, "default": PARALLEL},
+    "columns": {
+        "help": "the fields of a line as name or name:type, if they are not those of a connection record",
+        "nargs": "+",
+        "default": [],
+    },
+    "label": {"help": "the field with known labels, if there is one (%(default)s)", "default": "label"},
+    "folder": {"help": "where the query stores its tables; name it again to continue a job", "default": None},
     "exclude": {"help": "columns that are no features, such as keys and labels", "nargs": "+", "default": []},
     "interval": {"help": "keep running, with a batch this often, such as '30 seconds'", "default": None},
     "write_to": {"help": "a new folder for the result as Parquet", "default": None},

@@ -1,4 +1,5 @@
 """Ready-made queries over a folder of connection tables, each called as `query(spark, data_dir)`.
 
+A query that writes takes a `folder` too. Without one it uses, and logs, a new one in the shared folder.
 A `*_sql` module beside a query module restates its queries in DuckDB SQL, for the tests.
 """

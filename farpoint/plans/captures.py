@@ -15,7 +15,7 @@ from farpoint.sources.storage import scratch_folder
 def load_connection_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the lines into a stored, typed 42-column table, setting malformed ones aside.
 
-    Given the same `folder` again, it adds only the capture files that are new.
+    Given the same `folder` again, it loads only the capture files that are new or have changed.
     """
     table = CaptureTable(spark, folder or scratch_folder(spark, "captures"))
     return table.load(Inputs(spark, data_dir).lines).records().select(*FIELD_TYPES)
@@ -23,12 +23,12 @@ def load_connection_csv(spark: SparkSession, data_dir: str, folder: str | None =
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that cannot be loaded, each with its file and the reason."""
-    return rejected_lines(Inputs(spark, data_dir).lines).drop("line")
+    return rejected_lines(Inputs(spark, data_dir).table("conn_lines")).drop("line")
 
 
 def csv_label_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 most frequent labels among the well-formed lines."""
-    return commonest_labels(well_formed_records(Inputs(spark, data_dir).lines), STUDY.n_labels)
+    return commonest_labels(well_formed_records(Inputs(spark, data_dir).table("conn_lines")), STUDY.n_labels)
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,19 +36,19 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(Inputs(spark, data_dir).lines)
 
 
-def load_inferred_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lines knowing only their field names. A field that ever holds text stays text."""
-    lines = Inputs(spark, data_dir).lines
-    return well_formed_records(lines, infer_layout(lines)).drop("file_name")
+def load_inferred_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load every line of 42 fields knowing only their names, and quarantine the others."""
+    lines, table = Inputs(spark, data_dir).lines, CaptureTable(spark, folder or scratch_folder(spark, "captures"))
+    return table.load(lines, infer_layout(lines)).records().drop("file_name")
 
 
-def detect_anomalies_in_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_anomalies_in_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """From lines without a key to a written report of the anomalous connections among them."""
     lines = Inputs(spark, data_dir).lines.select("file_name", "line")
-    return detect_in_captures(lines, scratch_folder(spark, "detection")).anomalies.drop("file_name")
+    return detect_in_captures(lines, folder or scratch_folder(spark, "detection")).anomalies.drop("file_name")
 
 
-def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_study_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the whole study on the lines, store every table and return the summary of all steps."""
     inputs = Inputs(spark, data_dir)
-    return run_study(inputs.lines, scratch_folder(spark, "study"), inputs.table("projection_weights"))
+    return run_study(inputs.lines, folder or scratch_folder(spark, "study"), inputs.table("projection_weights"))

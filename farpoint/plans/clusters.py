@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farpoint.operators import evaluation, summaries
 from farpoint.operators.model import models_from_center_sets
+from farpoint.operators.silhouette import silhouettes
 from farpoint.plans.inputs import RAW_ENCODING, Inputs
 from farpoint.sources.tables import spread
 
@@ -50,3 +51,9 @@ def score_center_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     models = models_from_center_sets(inputs.center_sets, inputs.encoding)
     scores = evaluation.score_models(spread(inputs.history), list(models.values()))
     return evaluation.score_table(spark, "k int", dict(zip(models, scores))).drop("largest_size")
+
+
+def silhouette_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each cluster of every supplied set is separated from its neighbours, which needs no labels."""
+    inputs = Inputs(spark, data_dir)
+    return silhouettes(inputs.history, models_from_center_sets(inputs.center_sets, inputs.encoding))

@@ -13,26 +13,26 @@ from farpoint.operators.review import group_incidents
 from farpoint.operators.summaries import with_majority_label
 from farpoint.operators.verdicts import review_alerts
 from farpoint.plans.inputs import Inputs
-from farpoint.sources.storage import scratch_folder, write_table
+from farpoint.sources.storage import scratch_folder
 from farpoint.sources.tables import spread
 
 
-def score_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score each new connection against the supplied centers and the history's threshold."""
     inputs = Inputs(spark, data_dir)
-    return score_feed(inputs.feed, inputs.supplied_detector(), quarantine=scratch_folder(spark, "quarantine"))
+    return score_feed(inputs.feed, inputs.supplied_detector(), folder or scratch_folder(spark, "scores")).scores
 
 
-def saved_detector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_detector_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Train a detector, save it, and score the feed from the saved copy alone.
 
     A center is listed once, with the lowest `conn_id` of its cluster.
     """
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "scoring")
+    inputs, folder = Inputs(spark, data_dir), folder or scratch_folder(spark, "scoring")
     fit_detector(inputs.history, CONNECTION_FEATURES).save(spark, f"{folder}/detector")
 
     detector = Detector.load(spark, f"{folder}/detector")
-    scores = write_table(score_feed(inputs.feed, detector, f"{folder}/quarantine"), f"{folder}/scores")
+    scores = score_feed(inputs.feed, detector, f"{folder}/scores").scores
     first_per_cluster = detector.model.with_center(scores.groupBy("cluster").agg(F.min("conn_id").alias("conn_id")))
     return scores.join(F.broadcast(first_per_cluster), ["conn_id", "cluster"], "left").select(
         "conn_id", "cluster", "sq_dist", detector.threshold_column(), "is_flagged", "center"
@@ -47,9 +47,9 @@ def new_rows_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category values in new traffic that the history's encoding does not know."""
+    """Category values in new traffic that no usable record of the history has."""
     inputs = Inputs(spark, data_dir)
-    return drift.unseen_categories(inputs.feed, inputs.encoding)
+    return drift.unseen_categories(inputs.history, inputs.feed, CONNECTION_FEATURES)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,12 @@ def kmeans_best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("run_no", "n_rows", "total_cost", "mean_cost", is_best, "centers")
 
 
+def compare_init_modes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """What a `random` and a `k-means||` start do to the cost and the rounds of 100 clusters on unscaled numbers."""
+    history = Inputs(spark, data_dir).history
+    return clustering.compare_starts(history, RAW_ENCODING, STUDY.plot_k, STUDY.plot_convergence, seed)
+
+
 def kmeans_fit_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centers fitted cheaply on a 10% sample, and their mean cost on that sample and on all records."""
     inputs = Inputs(spark, data_dir)

@@ -41,12 +41,13 @@ def anomaly_plot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown.select("record_id", "cluster", "is_flagged", *AXES)
 
 
-def cluster_plot_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Cluster the capture lines and return a coloured 1% sample; its rows per cluster are written too."""
+def cluster_plot_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Cluster the capture lines and return a coloured 1% sample; cluster sizes and centers are written too."""
     inputs = Inputs(spark, data_dir)
-    output = output or scratch_folder(spark, "plot")
-    records = CaptureTable(spark, f"{output}/captures").load(inputs.lines).records()
+    folder = folder or scratch_folder(spark, "plot")
+    records = CaptureTable(spark, f"{folder}/captures").load(inputs.lines).records()
     model = fit_kmeans(records, RAW_ENCODING, STUDY.plot_k, STUDY.plot_convergence).model
-    plot = cluster_plot(records, model, inputs.projection(), STUDY.plot_fraction)
-    write_table(plot.sampled_sizes, f"{output}/sampled_sizes")
+    plot = cluster_plot(records, model, inputs.projection(), STUDY.plot_fraction, key="line_id")
+    write_table(model.center_table(spark).coalesce(1), f"{folder}/centers")
+    write_table(plot.sampled_sizes, f"{folder}/sampled_sizes")
     return model.with_center(plot.points.select("line_id", "cluster", "hue", *AXES))

@@ -49,14 +49,14 @@ def sweep_label_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustering_report(
-    spark: SparkSession, data_dir: str, chosen_k: int = STUDY.chosen_k, output: str | None = None
+    spark: SparkSession, data_dir: str, chosen_k: int = STUDY.chosen_k, folder: str | None = None
 ) -> DataFrame:
     """Write the entropy sweep and the chosen model's label counts as two tables, and return the counts."""
     inputs = Inputs(spark, data_dir)
-    output = output or scratch_folder(spark, "report")
+    folder = folder or scratch_folder(spark, "report")
     report = evaluation.clustering_report(spread(inputs.history), inputs.encoding, STUDY.scaled_ks, chosen_k)
-    write_table(report.entropy_by_k, f"{output}/entropy_by_k")
-    return write_table(report.label_counts, f"{output}/label_counts")
+    write_table(report.entropy_by_k, f"{folder}/entropy_by_k")
+    return write_table(report.label_counts, f"{folder}/label_counts")
 
 
 def sweep_holdout_cost(spark: SparkSession, data_dir: str) -> DataFrame:
