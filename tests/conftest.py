@@ -1,17 +1,18 @@
 """The Spark session and the data folders that the tests share."""
 
-import os
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from farpoint import Detector
+from farpoint.operators import joins
 from farpoint.plans.inputs import Inputs
+from farpoint.session import OWN_WORKERS
 from farpoint.sources.local import local_table
 from tests.awkward_tables import write_awkward_tables
 from tests.brute_force import Tables
+from tests.data import given_folder
 
 AWKWARD = "awkward"
 
@@ -38,6 +39,9 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(f"spark.executorEnv.{OWN_WORKERS}", "1")
         # A zone with daylight saving time and a half-hour offset exposes any conversion of zoneless times.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
@@ -56,7 +60,7 @@ def awkward_dir(tmp_path_factory) -> str:
 def _folder(request) -> str:
     if request.param == AWKWARD:
         return request.getfixturevalue("awkward_dir")
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return given_folder(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -106,3 +110,12 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Make every join take the way that it takes for tables too large to broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -122,10 +122,10 @@ def test_a_fit_goes_on_when_its_cache_is_lost(records, cloud):
     start = model_at(cloud[:5])
     short, long = (lloyd.Fit(start.centers, Convergence(n, 0)) for n in (2, 6))
     with training_points(records, [RAW]) as cached:
-        progress = lloyd.fits_as_finished(cached, [short, long])
-        assert list(next(progress)) == [0]
+        passes = lloyd.fit_passes(cached, [short, long])
+        assert [list(next(passes)) for _ in range(3)] == [[0, 1], [0, 1], [1]]
         cached.rows.unpersist(blocking=True)
-        resumed = next(progress)[1]
+        resumed = list(passes)[-1][1]
     assert resumed.centers.vectors == approx(refine_model(records, start, long.convergence).model.centers.vectors)
 
 
@@ -192,3 +192,16 @@ def test_agreement_equals_the_index_counted_pair_by_pair(table, cloud):
     spread = (both + first) * (first + neither) + (both + second) * (second + neither)
     expected = 2 * (both * neither - first * second) / spread
     assert agreement(table("x double, y double", sample), models[0], models[1:]) == approx([1.0, expected])
+
+
+def test_a_random_start_draws_records_not_distinct_vectors(spark):
+    records = spark.range(20_000).selectExpr("double(if(id < 19990, id % 2, id)) AS x")
+    encoding = Encoding.raw(Features(["x"]))
+    with training_points(records, [encoding]) as cached:
+        starts = seeding.draw_starts(cached, [seeding.Seeding(encoding.space, k, 1, "random") for k in (2, 50)])
+    assert starts[0].vectors.tolist() == [[0.0], [1.0]] and starts[1].k == 12
+
+
+def test_an_unknown_start_is_refused(squares):
+    with pytest.raises(ValueError, match="modes"):
+        fit_kmeans(squares, RAW, 2, init_mode="farthest")

@@ -9,6 +9,7 @@ from pytest import approx
 
 from farpoint import (
     ClusterModel,
+    Convergence,
     Detector,
     Encoding,
     Features,
@@ -19,7 +20,7 @@ from farpoint import (
     fit_kmeans,
 )
 from farpoint.functions.geometry import Centers
-from farpoint.operators.drift import refresh_detector
+from farpoint.operators.drift import refresh_detector, unseen_categories
 from farpoint.operators.review import blind_spots, explain_distances, group_incidents, threshold_summary
 from farpoint.operators.summaries import cluster_profiles
 from tests.comparison import assert_same_rows, rows_of
@@ -107,6 +108,20 @@ def test_a_refresh_keeps_cluster_numbers_and_learns_new_categories(squares, tabl
     assert rows_of(clusters.groupBy().sum("history_rows", "feed_rows")) == [(8, 1)]
 
 
+def test_unseen_categories_need_no_model_sized_vocabulary(spark, no_broadcasts):
+    history = spark.range(60_000).selectExpr("string(id) AS service", "nullif(id, 7) AS x")
+    arrival = "timestamp_ntz'2025-03-06' AS arrived_at"
+    feed = spark.range(60_002).selectExpr("id AS conn_id", arrival, "string(least(id, 60000)) AS service")
+    unseen = unseen_categories(history, feed.union(feed), Features(["x"], ["service"]))
+    assert_same_rows(unseen.select("category", "n_connections"), [("7", 1), ("60000", 2)])
+
+
+def test_a_threshold_from_cached_points_equals_one_from_a_scan(spark):
+    records = spark.range(5_000).selectExpr("sqrt(id % 1700) AS x", "id % 5 AS y")
+    detector = fit_detector(records, Features(("x", "y")), k=3, rank=1_234, convergence=Convergence(1, 0))
+    assert detector.threshold == calibrate(records, detector.model, rank=1_234).threshold
+
+
 def test_an_incident_ends_after_exactly_the_gap(table):
     start = datetime(2025, 3, 9, 1, 50)
     minutes = {1: 0, 2: 29, 3: 58, 4: 88, 5: 89}

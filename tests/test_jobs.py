@@ -1,5 +1,6 @@
 """Batch jobs: what they write, and that stops and reruns change nothing."""
 
+import math
 from datetime import date
 from types import SimpleNamespace
 
@@ -9,12 +10,13 @@ import pytest
 from farpoint import Convergence, Features
 from farpoint.cli import main
 from farpoint.jobs import resumable_sweep
-from farpoint.jobs.captures import CaptureTable
+from farpoint.jobs.captures import CaptureTable, load_csv
 from farpoint.jobs.daily_scores import ScoreTable, load_days
 from farpoint.jobs.detection import score_feed
 from farpoint.jobs.study import StudySettings, run_study
+from farpoint.plans.captures_sql import TYPED_RECORDS
 from farpoint.plans.feed_sql import SCORES_WITH_VERDICTS
-from farpoint.sources.capture_csv import infer_layout, read_lines, well_formed_records
+from farpoint.sources.capture_csv import Layout, infer_layout, read_lines, well_formed_records
 from farpoint.sources.storage import PartStore, serial, shared_folder
 from tests.brute_force import Tables, usable
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -51,23 +53,54 @@ class TestStorage:
         session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
         assert shared_folder(session) == "hdfs:///shared"
 
+    def test_a_cluster_is_warned_of_a_folder_on_the_local_file_system(self, caplog):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "file:/scratch/1")
+        shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "file:/scratch"}))
+        assert "local file system" in caplog.text
+
 
 class TestCaptureFiles:
+    LAYOUT = Layout({"n": "int", "text": "string"})
+
     def test_each_file_is_loaded_once(self, spark, tmp_path):
         (inbox := tmp_path / "inbox").mkdir()
-        captures = CaptureTable(spark, f"{tmp_path}/table", {"n": "int", "text": "string"})
+        captures = CaptureTable(spark, f"{tmp_path}/table")
         # The broken lines are made up for the test.
         (inbox / "first.csv").write_bytes(b"1,a\r\n1,a\n\nx,b\n2,mid\rdle\n")
-        captures.load(read_lines(spark, str(inbox))).load(read_lines(spark, str(inbox)))
+        captures.load(read_lines(spark, str(inbox)), self.LAYOUT).load(read_lines(spark, str(inbox)), self.LAYOUT)
         (inbox / "second.csv").write_bytes(b"1,a\n3,")
-        captures.load(read_lines(spark, str(inbox)))
+        captures.load(read_lines(spark, str(inbox)), self.LAYOUT)
         assert_same_rows(captures.records().drop("file_name"), [(1, "a")] * 3 + [(2, "mid\rdle"), (3, None)])
         assert_same_rows(captures.rejected().drop("file_name"), [("", "blank", 0, None), ("x,b", "bad_number", 2, "n")])
 
+    def test_a_file_that_has_grown_replaces_its_earlier_rows(self, spark, table, tmp_path, no_broadcasts):
+        def lines(*of_growing_file):
+            rows = [("done", "1,a"), *(("growing", line) for line in of_growing_file)]
+            return table("file_name string, line string", rows)
+
+        captures = CaptureTable(spark, str(tmp_path)).load(lines("2,b", "3"), self.LAYOUT)
+        with stop_at_write("manifests", serial(1)), pytest.raises(Stop):
+            captures.load(lines("2,b", "3,c"), self.LAYOUT)
+        assert captures.records().count() == 2
+        captures.load(lines("2,b", "3,c", "2,b"), self.LAYOUT)
+        assert_same_rows(captures.records().drop("file_name"), [(1, "a"), (2, "b"), (2, "b"), (3, "c")])
+        assert captures.rejected().count() == 0
+        with pytest.raises(ValueError, match="other types"):
+            captures.load(lines(), Layout({"n": "bigint", "text": "string"}))
+
+    def test_any_layout_is_loaded_without_loss(self, spark, tmp_path):
+        text = '1,"a,""b""",NaN,\n"2", pad ,-Inf,""\n3000000000,mid"quote,1e999,\n,,,\n1,"open,2,,\n5,x\n'
+        (path := tmp_path / "any.csv").write_text(text)
+        loaded = load_csv(spark, str(path), ["status", "file_name", "a.b", "part"], f"{tmp_path}/table")
+        assert [kind for _, kind in loaded.records().dtypes] == ["bigint", "string", "double", "string"]
+        expected = [(1, 'a,"b"', math.nan), (2, " pad ", -math.inf), (3 * 10**9, 'mid"quote', math.inf), (None,) * 3]
+        assert_same_rows(loaded.records(), [(*row, None) for row in expected])
+        assert_same_rows(loaded.rejected().select("reason", "n_fields"), [("field_count", 5), ("field_count", 2)])
+
     def test_types_can_be_inferred(self, table):
         lines = table("line string", [("1,1,1,1,",), ("-2,3000000000,.5,x,\r",), ("too short",)])
         layout = infer_layout(lines, ["a", "b", "c", "d", "e"])
-        assert layout == {"a": "int", "b": "bigint", "c": "double", "d": "string", "e": "string"}
+        assert layout.types == {"a": "int", "b": "bigint", "c": "double", "d": "string", "e": "string"}
         assert_same_rows(well_formed_records(lines, layout), [(1, 1, 1.0, "1", None), (-2, 3 * 10**9, 0.5, "x", None)])
 
     def test_the_study_writes_every_table(self, spark, capture_folder, tmp_path):
@@ -103,34 +136,79 @@ class TestCommandLine:
         squares.write.parquet(f"{tmp_path}/table")
         main(["train", f"{tmp_path}/table", f"{tmp_path}/detector", "--exclude", "label", "--k", "2", "--rank", "4"])
         main(["score", f"{tmp_path}/detector", f"{tmp_path}/table", f"{tmp_path}/out"])
-        assert rows_of(spark.read.parquet(f"{tmp_path}/out/scores").where("is_flagged").select("label")) == [("c",)] * 4
+        assert rows_of(spark.read.parquet(f"{tmp_path}/out").where("is_flagged").select("label")) == [("c",)] * 4
+
+    def test_files_with_other_columns(self, spark, tmp_path):
+        lines = [f"{number},{number % 7},{number % 3 / 2},{'ab'[number % 2]}" for number in range(60)]
+        (files := tmp_path / "orders.csv").write_text("\n".join([*lines, "60,,1,a"]))
+        columns = ["--columns", "id", "amount:bigint", "rate", "status"]
+        main(["load", str(files), f"{tmp_path}/table", *columns])
+        loaded = CaptureTable(spark, f"{tmp_path}/table").records()
+        assert [kind for _, kind in loaded.dtypes[1:]] == ["int", "bigint", "double", "string"] and loaded.count() == 61
+        for command in ("detect", "study"):
+            main([command, str(files), f"{tmp_path}/{command}", *columns, "--exclude", "id", "--k", "3", "--rank", "5"])
+            assert 5 <= spark.read.parquet(f"{tmp_path}/{command}/anomalies").count() < 30
+        assert rows_of(spark.read.parquet(f"{tmp_path}/detect/incomplete").select("bad_features")) == [("amount",)]
+
+    def test_a_query_continues_in_its_folder(self, spark, awkward_dir, tmp_path):
+        lines = pq.read_table(f"{awkward_dir}/conn_lines.parquet")
+        for run, known in enumerate([lines.slice(0, 500), lines]):
+            pq.write_table(known, tmp_path / "conn_lines.parquet")
+            options = ["--folder", f"{tmp_path}/job", "--write-to", f"{tmp_path}/{run}"]
+            main(["query", "load_connection_csv", str(tmp_path), *options])
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/1"), TYPED_RECORDS, awkward_dir)
+        assert PartStore(spark, f"{tmp_path}/job/manifests").read([serial(1)]).count() == 2
 
     def test_query_writes_its_result(self, spark, awkward_dir, tmp_path):
         main(["query", "feature_profile", awkward_dir, "--write-to", f"{tmp_path}/out"])
         assert spark.read.parquet(f"{tmp_path}/out").count() == 38
 
 
-def test_a_stopped_sweep_fits_only_what_is_left(spark, table, tmp_path, monkeypatch):
-    records = spark.range(300).selectExpr("sqrt(id) * (id % 7) AS x", "string(id % 3) AS label")
-    starts = table("k int, cluster int, x double", [(k, i, float(i)) for k in (2, 3, 5) for i in range(k)])
-    fitted_ks, fit = [], resumable_sweep.fits_as_finished
-
-    def recording(points, fits):
-        fitted_ks.append([pending.centers.k for pending in fits])
-        return fit(points, fits)
-
-    def sweep(folder):
-        job = resumable_sweep.ResumableSweep(spark, f"{tmp_path}/{folder}")
-        return job.run(records, Features(("x",)), starts, (2, 3, 5), convergence=Convergence(3, 0))
-
-    monkeypatch.setattr(resumable_sweep, "fits_as_finished", recording)
-    for store in ("fits", "scores"):
-        with stop_at_write(store, serial(3)), pytest.raises(Stop):
-            sweep("stopped")
-    resumed, repeated = sweep("stopped"), sweep("stopped")
-    assert fitted_ks == [[2, 3, 5], [3, 5]]
-    assert_same_rows(resumed, rows_of(sweep("undisturbed")))
-    assert_same_rows(repeated, rows_of(resumed))
+class TestResumableSweep:
+    @pytest.fixture
+    def sweep(self, spark, table, tmp_path):
+        def run(folder, n_records=300, first_center=0.0, convergence=Convergence(3, 0)):
+            records = spark.range(n_records).selectExpr("sqrt(id) * (id % 7) AS x", "string(id % 3) AS label")
+            centers = [(k, number, first_center + number) for k in (2, 3, 5) for number in range(k)]
+            job = resumable_sweep.ResumableSweep(spark, f"{tmp_path}/{folder}", passes_per_save=2)
+            starts = table("k int, cluster int, x double", centers)
+            return job.run(records, Features(("x",)), starts, (2, 3, 5), convergence=convergence)
+
+        return run
+
+    def test_after_a_stop_only_what_is_left_is_fitted_from_its_stored_round(self, sweep, monkeypatch):
+        begun, fit = [], resumable_sweep.fit_passes
+
+        def recording(points, fits):
+            begun.append({pending.centers.k: pending.iterations for pending in fits})
+            return fit(points, fits)
+
+        monkeypatch.setattr(resumable_sweep, "fit_passes", recording)
+        for store in ("fits", "scores"):
+            with stop_at_write(store, serial(3)), pytest.raises(Stop):
+                sweep("stopped")
+        resumed, repeated = sweep("stopped"), sweep("stopped")
+        assert begun == [{2: 0, 3: 0, 5: 0}, {3: 2, 5: 2}]
+        assert_same_rows(resumed, rows_of(sweep("undisturbed")))
+        assert_same_rows(repeated, rows_of(resumed))
+
+    def test_other_records_starts_or_settings_are_refused(self, sweep):
+        sweep("job")
+        changes = {"n_records": 301, "first_center": 0.5, "convergence": Convergence(4, 0)}
+        for (name, value), reason in zip(changes.items(), ["records", "starting centers", "convergence"]):
+            with pytest.raises(ValueError, match=f"other {reason}"):
+                sweep("job", **{name: value})
+
+
+def test_a_day_that_has_gained_rows_is_loaded_again(spark, awkward, awkward_detector, tmp_path):
+    scores, upserts = ScoreTable(spark, str(tmp_path)), PartStore(spark, f"{tmp_path}/upserts")
+    half_of_last_day = awkward.feed.where("arrived_at < timestamp_ntz'2025-03-12 12:00'")
+    without_late_verdicts = awkward.verdicts.where("day(decided_at) != 10 OR verdict_id % 2 = 0")
+    load_days(scores, half_of_last_day, without_late_verdicts, awkward_detector)
+    n_before = len(upserts.names())
+    current = load_days(scores, awkward.feed, awkward.verdicts, awkward_detector)
+    assert_matches_sql(current, SCORES_WITH_VERDICTS, awkward.data_dir)
+    assert [name[-2:] for name in upserts.names()[n_before:]] == ["10", "12"]
 
 
 def test_daily_upserts_survive_stops_and_reloads(spark, awkward, awkward_detector, tmp_path):
@@ -150,7 +228,8 @@ def test_daily_upserts_survive_stops_and_reloads(spark, awkward, awkward_detecto
 
 
 def test_each_feed_connection_is_scored_or_quarantined(spark, awkward, awkward_detector, tmp_path):
-    scored = score_feed(awkward.feed, awkward_detector, f"{tmp_path}/quarantine").select("conn_id")
-    quarantined = spark.read.parquet(f"{tmp_path}/quarantine").select("conn_id")
+    outcomes = score_feed(awkward.feed, awkward_detector, f"{tmp_path}/scores")
+    scored, quarantined = (rows.select("conn_id") for rows in outcomes)
+    assert outcomes.quarantined.where("bad_features = ''").count() == 0 < quarantined.count()
     expected = Tables(awkward.data_dir).query("SELECT DISTINCT conn_id FROM conn_feed")
     assert_same_rows(scored.union(quarantined), [row.values() for row in expected])

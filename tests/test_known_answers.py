@@ -1,7 +1,5 @@
 """A whole fit on another table gives the figures that were worked out for it independently."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -9,13 +7,14 @@ from pytest import approx
 from farpoint import Features, find_anomalies, fit_encoding, model_from_centers, refine_model, score_models
 from farpoint.operators.lloyd import Convergence
 from farpoint.sources.tables import read_table
+from tests.data import given_folder
 
 
 def events_as_connections(spark, scale):
     """Made-up connection records, derived from the events table."""
     event_id, user, amount = F.col("event_id"), F.col("user_id") % 6, F.col("value")
     label = F.when(amount > 250, "burst.").when(event_id % 50 == 0, "probe.")
-    return read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale), "events").select(
+    return read_table(spark, given_folder(scale), "events").select(
         event_id.alias("id"),
         amount.alias("amount"),
         F.regexp_extract("props", "[0-9]+", 0).cast("int").alias("hits"),

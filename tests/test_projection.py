@@ -6,8 +6,11 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pytest import approx
 
-from farpoint.operators.projection import AXES, principal_components, random_projection
-from tests.comparison import assert_same_rows
+from farpoint import ClusterModel, Encoding, Features
+from farpoint.functions.geometry import Centers
+from farpoint.operators.projection import AXES, cluster_plot, principal_components, random_projection
+from farpoint.operators.sampling import keyless_sample
+from tests.comparison import assert_plausible_sample, assert_same_rows, rows_of
 
 WEIGHTS = "feature string, wx double, wy double, wz double"
 
@@ -44,3 +47,18 @@ def test_axes_beyond_the_varying_features_are_zero(table):
     records = table("a double, same double", [(1.0, 5.0), (3.0, 5.0), (5.0, 5.0)])
     projected = principal_components(records, records.columns).projection().apply(records)
     assert_same_rows(projected.select(*AXES), [(a / 2, 0.0, 0.0) for a in (1.0, 3.0, 5.0)])
+
+
+@pytest.mark.parametrize("key", ["a", None])
+def test_a_plot_samples_the_same_records_under_any_partitioning(spark, key):
+    encoding = Encoding.raw(Features(["a"]))
+    model, projection = ClusterModel(encoding, Centers(encoding.space, np.zeros((1, 1)))), random_projection(["a"])
+    one, seven = (cluster_plot(spark.range(0, 900, 1, n).toDF("a"), model, projection, 0.1, key) for n in (1, 7))
+    assert_plausible_sample(one.points.count(), 900, 0.1)
+    assert_same_rows(one.points, rows_of(seven.points))
+
+
+def test_equal_rows_without_a_key_are_drawn_one_by_one(spark):
+    drawn = dict(rows_of(keyless_sample(spark.range(330_000).selectExpr("id < 3e4 AS a"), 0.1).groupBy("a").count()))
+    assert_plausible_sample(drawn[True], 30_000, 0.1)
+    assert_plausible_sample(drawn[False], 300_000, 0.1)

@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from farpoint import Detector, fit_detector
+from farpoint.jobs.captures import CaptureTable
 from farpoint.plans import anomalies, captures, clusters, features, feed, fitting, plots, streams, sweeps
 from farpoint.plans.captures_sql import FIELD_TYPE_COUNTS
 from farpoint.sources.connections import FIELD_TYPES, NUMERIC_COLUMNS
+from farpoint.sources.tables import read_table
 from tests.brute_force import RAW, DenseEncoder, lloyd, mean_entropy, nearest, threshold, usable
 from tests.comparison import assert_plausible_sample, assert_same_rows, assert_settled, rows_of
 
@@ -101,6 +104,19 @@ class TestFitsFromRandomStarts:
         for row in rows:
             _, sq_dist = assert_settled(vectors, row.centers, row.k)
             assert (row.n_rows, row.total_cost, row.mean_cost) == approx((len(vectors), sq_dist.sum(), sq_dist.mean()))
+            if "rounds" in row:
+                settled = len(lloyd(vectors, np.array(row.centers)).trace) == 1
+                assert row.rounds == 40 or (1 <= row.rounds < 40 and settled)
+
+    def test_init_modes(self, spark, fit_dir, tables):
+        vectors, rows = tables.raw_vectors, sorted(fitting.compare_init_modes(spark, fit_dir).collect())
+        assert [row.init_mode for row in rows] == ["k-means||", "random"] and rows[0].start_cost < rows[1].start_cost
+        for row in rows:
+            assert len({*map(tuple, row.start_centers)} & {*map(tuple, vectors)}) == len(row.centers) == 100
+            centers, _, sq_dist, trace = lloyd(vectors, np.array(row.start_centers), tolerance=1e-4)
+            start_cost = nearest(vectors, row.start_centers)[1].sum()
+            assert row[1:5] == approx((len(vectors), len(trace), start_cost, sq_dist.sum()))
+            assert np.array(row.centers) == approx(centers)
 
     def test_entropy_sweep(self, spark, fit_dir, tables):
         rows = sweeps.sweep_label_entropy(spark, fit_dir).collect()
@@ -182,16 +198,14 @@ class TestFitsFromRandomStarts:
 
 class TestDetectorsFromRandomStarts:
     @staticmethod
-    def assert_farthest(result, records, encode, columns):
-        """The result holds at least 100 whole records, with all their copies, at their true distances."""
-        rows = [row.asDict() for row in result.collect()]
-        sq_dist = np.array([row["sq_dist"] for row in rows])
-        assert len(rows) >= 100 > (sq_dist > sq_dist.min()).sum()
-        assert sq_dist == approx(((encode(rows) - [row["center"] for row in rows]) ** 2).sum(axis=1))
-        assert sq_dist == approx(nearest(encode(rows), [row["center"] for row in rows])[1])
-        flagged = {tuple(vector) for vector in encode(rows)}
-        copies = [row for row, vector in zip(records, encode(records)) if tuple(vector) in flagged]
-        assert_same_rows(*([[row[name] for name in columns] for row in side] for side in (rows, copies)))
+    def assert_farthest(result, records, encode, columns, centers):
+        """The result holds exactly the records that reach the 100th largest of all distances to these centers."""
+        cluster, sq_dist = assert_settled(encode(records), centers, 180)
+        expected = [
+            (*(records[row][name] for name in columns), cluster[row], sq_dist[row], centers[cluster[row]])
+            for row in np.flatnonzero(sq_dist >= threshold(sq_dist))
+        ]
+        assert_same_rows(result, expected)
 
     def test_history_is_flagged_by_the_model_of_the_same_seed(self, spark, fit_dir, tables):
         centers = [row.center for row in sorted(fitting.kmeans_mixed_model(spark, fit_dir).collect())]
@@ -211,23 +225,28 @@ class TestDetectorsFromRandomStarts:
             shown.add(cluster)
         assert_same_rows(feed.saved_detector_scoring(spark, fit_dir), expected)
 
-    def test_capture_lines(self, spark, fit_dir, tables):
+    def test_capture_lines(self, spark, fit_dir, tables, tmp_path):
         records = usable(tables.typed_lines)
-        result = captures.detect_anomalies_in_csv(spark, fit_dir)
-        self.assert_farthest(result, records, DenseEncoder(records), FIELD_TYPES)
+        result = captures.detect_anomalies_in_csv(spark, fit_dir, folder=str(tmp_path))
+        centers = Detector.load(spark, f"{tmp_path}/detector").model.centers.vectors
+        self.assert_farthest(result, records, DenseEncoder(records), FIELD_TYPES, centers)
 
     def test_any_table(self, spark, fit_dir, tables):
         roles = anomalies.LINE_ITEM_FEATURES.numeric, anomalies.LINE_ITEM_FEATURES.categorical
         records = usable(tables.query("SELECT * FROM lineitem"), *roles)
         result = anomalies.detect_anomalies_any_table(spark, fit_dir)
-        self.assert_farthest(result, records, DenseEncoder(records, *roles), result.columns[:8])
+        same_seed = fit_detector(read_table(spark, fit_dir, "lineitem"), anomalies.LINE_ITEM_FEATURES).model
+        encode = DenseEncoder(records, *roles)
+        self.assert_farthest(result, records, encode, result.columns[:8], same_seed.centers.vectors)
 
     def test_refitting_stream_scores_every_connection_once(self, spark, fit_dir, tables):
         rows = streams.stream_detector_refit(spark, fit_dir).collect()
         assert_same_rows([row[:2] for row in rows], [(row["conn_id"], row["arrived_at"].date()) for row in tables.feed])
-        assert all(0 <= (row.arrival_date - row.detector_date).days < 5 for row in rows)
+        assert all(row.detector_date is None or 0 <= (row.arrival_date - row.detector_date).days < 5 for row in rows)
         assert all(row.is_flagged == (row.sq_dist >= row.threshold) for row in rows)
-        assert len({row.detector_date for row in rows}) > 1
+        days = np.array([row.arrival_date.toordinal() for row in rows])
+        due = {start for start in days // 5 * 5 if ((start - 7 <= days) & (days < start)).sum() >= 10 * 180}
+        assert {row.detector_date.toordinal() for row in rows if row.detector_date} == due
 
     def test_study_summary(self, spark, fit_dir, tables):
         summary = {row[:3]: row.value for row in captures.full_study_run(spark, fit_dir).collect()}
@@ -241,8 +260,23 @@ class TestDetectorsFromRandomStarts:
         assert fits == {"first_clustering": 1, "plot": 1, **sweeps_run}
 
 
-def test_lines_loaded_with_inferred_types(spark, fit_dir, tables):
-    result = captures.load_inferred_csv(spark, fit_dir)
+def test_silhouettes_equal_those_from_all_pairs(spark, fit_dir, tables):
+    vectors, copy_of = np.unique(tables.vectors, axis=0, return_inverse=True)
+    copies = np.bincount(copy_of)
+    pairs, expected = np.array([((vectors - vector) ** 2).sum(axis=1) for vector in vectors]), []
+    for k in (row["k"] for row in tables.query("SELECT DISTINCT k FROM center_sets")):
+        used, own = np.unique(nearest(vectors, tables.encode(tables.centers(k)))[0], return_inverse=True)
+        is_member = own[:, None] == np.arange(len(used))
+        sizes, sums = copies @ is_member, pairs @ (is_member * copies[:, None])
+        within = sums[is_member] / np.maximum(sizes[own] - 1, 1)
+        apart = np.where(is_member, np.inf, sums / sizes).min(axis=1)
+        totals = np.bincount(own, copies * (sizes[own] > 1) * (apart - within) / np.maximum(apart, within))
+        expected += [(k, *row, totals.sum() / sizes.sum()) for row in zip(used, sizes, totals / sizes)]
+    assert_same_rows(clusters.silhouette_by_k(spark, fit_dir), expected)
+
+
+def test_lines_loaded_with_inferred_types(spark, fit_dir, tables, tmp_path):
+    result = captures.load_inferred_csv(spark, fit_dir, folder=str(tmp_path))
     kinds = [row["inferred_type"] for row in tables.query(f"{FIELD_TYPE_COUNTS} ORDER BY field_no")]
     assert result.dtypes == [("line_id", "bigint"), *zip(FIELD_TYPES, kinds)]
 
@@ -250,9 +284,10 @@ def test_lines_loaded_with_inferred_types(spark, fit_dir, tables):
     for row in tables.query("SELECT * FROM conn_lines WHERE len(string_split(line, ',')) = 42"):
         fields = row["line"].removesuffix("\r").split(",")
         values = [parsers[kind](field) if field else None for kind, field in zip(kinds, fields)]
-        if all(np.isfinite(value) for value in values if isinstance(value, float)):
-            expected.append((row["line_id"], *values))
+        expected.append((row["line_id"], *values))
     assert_same_rows(result, expected)
+    n_rejected = CaptureTable(spark, str(tmp_path)).rejected().count()
+    assert len(expected) + n_rejected == len(tables.query("SELECT 1 FROM conn_lines"))
 
 
 class TestSamplesAndSketches:
@@ -306,10 +341,12 @@ class TestProjections:
 
     def test_cluster_plot(self, spark, fit_dir, tables, tmp_path):
         records = {row["line_id"]: row for row in usable(tables.typed_lines, categorical=())}
-        rows = plots.cluster_plot_table(spark, fit_dir, output=str(tmp_path)).collect()
+        rows = plots.cluster_plot_table(spark, fit_dir, folder=str(tmp_path)).collect()
         assert_plausible_sample(len(rows), len(records))
-        vectors, centers = RAW([records[row.line_id] for row in rows]), np.array([row.center for row in rows])
-        assert ((vectors - centers) ** 2).sum(axis=1) == approx(nearest(vectors, centers)[1])
+        centers = [row.center for row in sorted(spark.read.parquet(f"{tmp_path}/centers").collect())]
+        assert_settled(RAW(list(records.values())), centers, 100)
+        vectors = RAW([records[row.line_id] for row in rows])
+        assert [(row.cluster, row.center) for row in rows] == [(n, centers[n]) for n in nearest(vectors, centers)[0]]
         assert np.array([(row.x, row.y, row.z) for row in rows]) == approx(vectors @ tables.projection)
         assert [row.hue for row in rows] == approx([row.cluster / (1 + max(r.cluster for r in rows)) for row in rows])
         assert_same_rows(spark.read.parquet(f"{tmp_path}/sampled_sizes"), Counter(row.cluster for row in rows).items())

@@ -4,19 +4,23 @@ import os
 import shutil
 import time
 from contextlib import nullcontext
-from datetime import date
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
-from farpoint import Convergence
+from farpoint import ClusterModel, Convergence, Detector, Encoding, Features
+from farpoint.functions.geometry import Centers
 from farpoint.plans import captures_sql, streams, streams_sql
 from farpoint.plans.inputs import NUMERIC_FEATURES
-from farpoint.sources.storage import serial
+from farpoint.sources.storage import PartStore, serial
 from farpoint.sources.tables import stream_table
+from farpoint.streaming import learning
 from farpoint.streaming.alerts import AnomalyAlerts, HourlyAlertRates, TopAnomalies
 from farpoint.streaming.ingest import CaptureIngest
 from farpoint.streaming.learning import DailyKMeans, RunningScaler
@@ -25,10 +29,32 @@ from tests.brute_force import Tables, usable
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import Stop, stop_at_write
 
+ONE_NUMBER = Encoding.raw(Features(["x"]))
+TWO_CENTERS = ClusterModel(ONE_NUMBER, Centers(ONE_NUMBER.space, np.array([[0.0], [-10.0]])))
+
+
+@pytest.fixture
+def small_feed(spark, tmp_path):
+    """A stream with one batch per list of (conn_id, days after 6 March 2025, x)."""
+
+    def deliver(*batches):
+        (inbox := tmp_path / "feed.parquet").mkdir()
+        for number, batch in enumerate(batches):
+            ids, days, values = zip(*batch)
+            arrivals = [datetime(2025, 3, 6) + timedelta(day) for day in days]
+            pq.write_table(pa.table({"conn_id": ids, "arrived_at": arrivals, "x": values}), inbox / f"{number}.parquet")
+            os.utime(inbox / f"{number}.parquet", (time.time() + number,) * 2)
+        return stream_table(spark, str(tmp_path), "feed", files_per_batch=1)
+
+    return deliver
+
 
 @pytest.fixture
 def run_with_restart(spark, awkward_dir, tmp_path):
-    """Deliver a table as three files, one per batch. The job is stopped after or within the second."""
+    """Deliver a table as three files, one per batch. The job is stopped after or within the second.
+
+    The third file is dated 30 days before the others, like one that was restored from a backup.
+    """
 
     def run(make_job, table="conn_feed", stop_at=None, order_by=None):
         rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
@@ -38,14 +64,14 @@ def run_with_restart(spark, awkward_dir, tmp_path):
         def deliver(number):
             size = len(rows) // 3 + 1
             pq.write_table(rows.slice(number * size, size), path := inbox / f"{number}.parquet")
-            os.utime(path, (time.time() + number,) * 2)
+            os.utime(path, (time.time() + (number if number < 2 else -30 * 86_400),) * 2)
 
         def catch_up():
             return make_job(f"{tmp_path}/job").run(stream_table(spark, str(tmp_path), table, files_per_batch=1))
 
         deliver(0)
         deliver(1)
-        failure = pytest.raises(StreamingQueryException, match="stopped at") if stop_at else nullcontext()
+        failure = pytest.raises((StreamingQueryException, Stop), match="stopped at") if stop_at else nullcontext()
         with stop_at_write(*stop_at) if stop_at else nullcontext(), failure:
             catch_up()
         deliver(2)
@@ -67,13 +93,17 @@ def test_alerts(spark, awkward_dir, awkward_detector, run_with_restart):
     assert job.quarantined().count() == len(connections) - len(usable(connections))
 
 
-@pytest.mark.parametrize("remember_ids_for", [None, "1 day"])
-def test_hourly_rates(spark, awkward_dir, awkward_detector, run_with_restart, remember_ids_for):
+@pytest.mark.parametrize(("remember_ids_for", "snapshots"), [(None, 2), ("1 day", 100)])
+def test_hourly_rates(spark, awkward_dir, awkward_detector, run_with_restart, remember_ids_for, snapshots):
     job = run_with_restart(
-        lambda folder: HourlyAlertRates(spark, folder, awkward_detector, remember_ids_for=remember_ids_for),
+        lambda folder: HourlyAlertRates(spark, folder, awkward_detector, snapshots, remember_ids_for=remember_ids_for),
         stop_at=("rates", serial(1)),
     )
     assert_matches_sql(job.rates(), streams_sql.HOURLY_ALERT_RATES, awkward_dir)
+    first, second = (PartStore(spark, f"{job.folder}/rates").read([serial(batch)]) for batch in (0, 1))
+    assert first.intersect(second).count() == 0
+    assert any(Path(job.folder).glob("checkpoints/rates/state/*/*/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_top_list(spark, awkward_dir, awkward_detector, run_with_restart):
@@ -82,6 +112,38 @@ def test_top_list(spark, awkward_dir, awkward_detector, run_with_restart):
     assert_matches_sql(job.top(), streams_sql.TOP_ANOMALIES, awkward_dir)
 
 
+def test_a_top_list_can_be_long(spark, small_feed, tmp_path):
+    rows = [(number, 0, float(number // 3)) for number in range(9_000)]
+    top = TopAnomalies(spark, f"{tmp_path}/job", TWO_CENTERS, n=5_000).run(small_feed(rows[::2], rows[1::2])).top()
+    assert_same_rows(top, [(number, 0, x * x, 8_998 - 3 * int(x)) for number, _, x in rows[-5_001:]])
+
+
+def test_an_unordered_backlog_takes_one_pass_per_date(spark, small_feed, tmp_path, monkeypatch):
+    passes, totals = [], learning.cluster_totals
+    monkeypatch.setattr(learning, "cluster_totals", lambda *arguments: passes.append(1) or totals(*arguments))
+    rows = [(number, number % 4, 1.0) for number in range(24)]
+    job = DailyKMeans(spark, f"{tmp_path}/job", TWO_CENTERS).run(small_feed(rows[:8], rows[8:16], rows[16:]))
+    assert len(passes) == 4
+    assert_same_rows(job.centers(), [(0, 24, [1.0]), (1, 0, [-10.0])])
+
+
+def test_learning_after_every_batch_replays_later_dates(spark, small_feed, tmp_path):
+    job = DailyKMeans(spark, f"{tmp_path}/job", TWO_CENTERS, learn_every_seconds=0)
+    job.run(small_feed([(1, 1, -6.0)], [(2, 0, -4.0)]))
+    assert_same_rows(job.centers(), [(0, 2, [-5.0]), (1, 0, [-10.0])])
+
+
+@pytest.mark.parametrize("batch_days", [[(0, 1, 2, 3, 4, 9_000)], [(9_000, 4), (3, 2), (1, 0)], [(4, 1), (3, 0, 2)]])
+def test_the_order_of_delivery_does_not_change_the_refit_dates(spark, small_feed, tmp_path, batch_days):
+    batches = [[(10 * day + n, day, float(n * n + day)) for day in days for n in range(3)] for days in batch_days]
+    policy = RefitPolicy(0.2, every_days=2, window_days=2, min_rows_per_cluster=2, convergence=Convergence(1, 0))
+    job = RefittingScorer(spark, f"{tmp_path}/job", Detector(TWO_CENTERS, 1.0), policy).run(small_feed(*batches))
+    assert job.detector_dates() == [date(2025, 3, 8), date(2025, 3, 10)]
+    scores = job.scores().collect()
+    assert len(scores) == sum(map(len, batches))
+    assert all(row.detector_date is None or row.detector_date <= row.arrival_date for row in scores)
+
+
 def test_scaler_reads_the_history_only_once(spark, awkward, run_with_restart):
     histories = iter([awkward.history, awkward.history.limit(0)])
     job = run_with_restart(
@@ -111,11 +173,13 @@ def test_refits_switch_detectors_and_see_only_earlier_days(spark, awkward, awkwa
         order_by="arrived_at",
     )
     connections = Tables(awkward.data_dir).feed
-    assert job.detector_dates() == [date(2025, 3, day) for day in (6, 8, 10, 12)]
+    assert job.detector_dates() == [date(2025, 3, 10), date(2025, 3, 12)]
+    assert job.quarantined().count() == awkward.feed.select("conn_id").distinct().count() - len(connections)
     assert_same_rows(job.scores().select("conn_id"), [(row["conn_id"],) for row in connections])
 
     # Two days hold fewer connections than there are clusters, so the first detector was kept.
-    assert job.detector(date(2025, 3, 8)).threshold == awkward_detector.threshold
+    early = job.scores().where("day(arrival_date) < 10").select("detector_date", "threshold").distinct()
+    assert rows_of(early) == [(None, awkward_detector.threshold)]
     last = job.detector(date(2025, 3, 12))
     assert last.model.encoding.n_rows == sum(8 <= row["arrived_at"].day < 12 for row in connections)
     columns = "conn_id", "cluster", "sq_dist", "is_flagged"
