@@ -67,9 +67,12 @@ class Sieve:
 
 
 def _keyed_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Templates]]:
+    """Every text is read twice: with names as placeholders and, in case its capitals were changed, without."""
     for batch in batches:
         for part in byte_slices(batch["text"]):
-            yield batch["key"][part], Templates.of(batch["text"][part])
+            templates = Templates.of(batch["text"][part])
+            yield batch["key"][part], templates
+            yield batch["key"][part], templates.without_names()
 
 
 def _with_keys(windows: pa.RecordBatch, keys: pa.Array) -> pa.RecordBatch:
@@ -80,12 +83,11 @@ def _item_windows(items: DataFrame, settings: MatchSettings) -> DataFrame:
     """One row per item and distinct window: where it first stands, its slots there, and all the words it covers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, as_written in _keyed_templates(batches):
-            widths = np.minimum(as_written.words.counts, settings.window_words)[as_written.words.owners()]
-            for templates in (as_written, as_written.without_names()):
-                for width in np.unique(widths).tolist():
-                    starts = np.flatnonzero(widths == width)
-                    yield _with_keys(templates.windows(starts, templates.hashes(width), width), keys)
+        for keys, templates in _keyed_templates(batches):
+            widths = np.minimum(templates.words.counts, settings.window_words)[templates.words.owners()]
+            for width in np.unique(widths).tolist():
+                starts = np.flatnonzero(widths == width)
+                yield _with_keys(templates.windows(starts, templates.hashes(width), width), keys)
 
     windows = items.mapInArrow(cut, f"key bigint, {_WINDOW_COLUMNS}")
     telling = windows.where(F.size(F.filter("slots", lambda slot: slot == 0)) >= settings.min_plain_words)

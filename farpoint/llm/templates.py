@@ -53,12 +53,12 @@ class Templates:
         words = chunks.replaced_by(pc.split_pattern_regex(spaced, r"[^\pL\pM\pN]+"))
         lowered = pc.utf8_lower(words.distinct)
         is_number = np.asarray(pc.utf8_is_numeric(lowered)) | _among(lowered, _NUMBER_WORDS)
-        is_name = np.asarray(pc.utf8_is_title(words.distinct)) & ~_among(lowered, _OPENERS)
+        is_name = np.asarray(pc.match_substring_regex(words.distinct, r"^\p{Lu}\p{Ll}")) & ~_among(lowered, _OPENERS)
         kinds = np.select([is_number, _among(lowered, _UNITS), is_name], [NUMBER, UNIT, NAME], WORD)
         return cls(words, kinds, pd.util.hash_array(lowered.to_numpy(zero_copy_only=False), categorize=False))
 
     def without_names(self) -> "Templates":
-        """How the same texts read when they are all in lower or all in upper case."""
+        """The same texts with names as plain words, which reads alike however they are capitalised."""
         return Templates(self.words, np.where(self.kinds == NAME, WORD, self.kinds), self.values)
 
     def hashes(self, width: int) -> np.ndarray:
