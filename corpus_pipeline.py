@@ -11,8 +11,8 @@ from farpoint.llm.decontamination import drop_contaminated
 from farpoint.llm.pseudonyms import pseudonymise
 from farpoint.llm.queries import on_all_cores, pseudonym_key, train_quality_ranker, with_tokens
 from farpoint.llm.simhash import drop_near_duplicates
-from farpoint.sources.storage import scratch_folder, write_table
-from farpoint.sources.tables import read_table
+from farpoint.sources.storage import PartStore, pin_settings, scratch_folder
+from farpoint.sources.tables import read_table, scanned_bytes
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +55,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder and read again by the next."""
-    folder, docs = scratch_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is written as Parquet and read again by the next stage.
+
+    The results go to `folder`, or else to a new one in the shared folder. Given the same `folder` again, a run that
+    was stopped continues with its first unfinished stage.
+    """
+    folder, docs = folder or scratch_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+    pin_settings(spark, folder, "corpus", {"tables": str(sf_dir), "documents": scanned_bytes(docs)})
+    results = PartStore(spark, folder)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        if name not in results:
+            with results.publishing(name) as part:
+                stage(spark, docs, sf_dir).write.parquet(part)
+        docs = spark.read.parquet(results.folder(name))
     return docs
