@@ -8,8 +8,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from farpoint.llm import bpe, queries
@@ -40,10 +38,16 @@ def by_library(tokenizer: Tokenizer, text: str | None) -> tuple[list[int], str]:
     return ids, tokenizer.decode(ids, skip_special_tokens=False)
 
 
-@settings(deadline=None, max_examples=150, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6)).map("".join), min_size=1, max_size=4))
-def test_any_text_is_encoded_and_decoded_as_by_the_library(codecs, texts):
-    codec, library = codecs
+def random_text(draw: random.Random) -> str:
+    """Awkward fragments among code points from all planes."""
+    points = [draw.randrange(draw.choice([0x80, 0x250, 0x3100, 0x20000, 0x110000])) for _ in range(20)]
+    chars = [chr(point) for point in points if not 0xD800 <= point <= 0xDFFF]
+    return "".join(draw.choices(FRAGMENTS + chars, k=draw.randrange(25)))
+
+
+def test_any_text_is_encoded_and_decoded_as_by_the_library(codecs):
+    (codec, library), draw = codecs, random.Random(0)
+    texts = [random_text(draw) for _ in range(3_000)]
     ids = unpack(codec.encode_packed(pa.array(texts)))
     assert list(zip(ids.to_pylist(), codec.decode_lists(ids).to_pylist())) == [by_library(library, t) for t in texts]
 

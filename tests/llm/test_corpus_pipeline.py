@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from farpoint.llm.queries import TOKENIZER_FILE
 from farpoint.llm.vocabularies import vocabulary_path
+from tests.faults import Stop, stop_at_write
 from tests.llm.support import prose
 
 QUESTION = prose(99, 40)
@@ -32,19 +33,17 @@ def write_tables(folder, texts: list[tuple]) -> str:
     return str(folder)
 
 
-@pytest.fixture
-def stage_folder(tmp_path, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "scratch_folder", lambda spark, purpose: f"{tmp_path}/stages")
-    return tmp_path / "stages"
-
-
-def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path, stage_folder):
+def test_each_stage_takes_effect_once_and_clean_documents_come_through(spark, tmp_path):
     texts = [*(GOOD | JUNK | COPIES | LEAKED | PERSONAL).items(), (5, GOOD[5]), (None, prose(500, 60))]
-    tokens = corpus_pipeline.run(spark, write_tables(tmp_path, texts)).collect()
+    tables = write_tables(tmp_path, texts)
+    with stop_at_write("stages", "bpe"), pytest.raises(Stop):
+        corpus_pipeline.run(spark, tables, f"{tmp_path}/stages")
+    tokens = corpus_pipeline.run(spark, tables, f"{tmp_path}/stages").collect()
 
     before, removed = {number for number, _ in texts}, []
     for name, _ in corpus_pipeline.STAGES[:-1]:
-        stored = pq.read_table(stage_folder / name)
+        (only_attempt,) = tmp_path.glob(f"stages/part={name}/attempt=*")
+        stored = pq.read_table(only_attempt, partitioning=None)
         assert stored.schema.equals(SCHEMA) and set(stored["score"].to_pylist()) == {7}
         removed.append(before - set(stored["doc_id"].to_pylist()))
         before -= removed[-1]

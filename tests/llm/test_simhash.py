@@ -7,8 +7,6 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from farpoint.llm import queries
 from farpoint.llm.simhash import Tries, drop_near_duplicates, group_fingerprints, near_duplicate_groups
@@ -29,10 +27,11 @@ def plain_components(prints: dict[int, int], budget: int = 4) -> dict[int, int]:
     return lowest_reachable(prints, close)
 
 
-@settings(deadline=None, max_examples=60, database=None)
-@given(st.integers(0, 2**64 - 1), st.lists(st.sets(st.integers(0, 63), max_size=5), min_size=1), st.integers(0, 6))
-def test_the_trie_walk_yields_each_close_pair_once(base, flips, budget):
-    keys = sorted({base ^ sum(1 << bit for bit in bits) for bits in flips})
+@pytest.mark.parametrize(("n_keys", "budget"), [(1, 4), (2, 0), (2, 12), (150, 1), (150, 4), (600, 7)])
+def test_the_trie_walk_yields_each_close_pair_once(n_keys, budget):
+    draw = random.Random(n_keys + budget)
+    base = draw.getrandbits(64)
+    keys = sorted({base ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(6))) for _ in range(n_keys)})
     tries = Tries(np.array(keys, np.uint64), np.array([0]))
     found = [sorted(pair) for batch in tries.close_leaves(tries.roots, tries.roots, budget) for pair in zip(*batch)]
     pairs = combinations(range(len(keys)), 2)
