@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
-from farpoint.functions.columns import column
+from farpoint.functions.columns import column, with_fields
 from farpoint.llm.merges import Merges
 from farpoint.llm.texts import flat_bytes, from_flat_bytes, map_slices, offsets_of, whole_text
 
@@ -149,6 +149,16 @@ class BytePairCodec:
             decoded = map_slices(lists, self.decode_lists, "string")
         return encoded.withColumn("decoded", decoded)
 
+    def round_trip(self, documents: DataFrame, text: str = "text") -> DataFrame:
+        """Add packed `token_ids` and their `decoded` text, with one Python worker per task instead of two."""
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            packed = self.encode_packed(texts)
+            return pa.StructArray.from_arrays([packed, self.decode_lists(unpack(packed))], ["token_ids", "decoded"])
+
+        results = map_slices(whole_text(text), both_ways, "struct<token_ids: binary, decoded: string>")
+        return with_fields(documents, results, ["token_ids", "decoded"])
+
 
 def unpack(packed: pa.Array) -> pa.ListArray:
     """Binaries of little-endian 32-bit ids as lists."""

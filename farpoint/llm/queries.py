@@ -68,7 +68,7 @@ def train_quality_ranker(documents: DataFrame, labels: DataFrame) -> tuple[Quali
 def with_tokens(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add packed `token_ids`, `n_tokens`, `decoded`, and the digests `ids_sha256` and `decoded_sha256`."""
     codec = BytePairCodec(tokenizer or vocabulary_path(TOKENIZER_FILE))
-    return codec.decode(codec.encode(documents, packed=True)).withColumns(
+    return codec.round_trip(documents).withColumns(
         {
             "n_tokens": (F.octet_length("token_ids") / ID_BYTES).cast("bigint"),
             "ids_sha256": F.sha2("token_ids", 256),
