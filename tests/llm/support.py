@@ -12,9 +12,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "a",
     "12 345 !?",
-    "nul\0byte and\xa0no-break spaces\x1c\x85 ",
-    "Café café STRAßE İstanbul ΣΟΦΟΣ K",
-    "你好，世界 \U0001f600\U0001f3fd مرحبا",
+    "nul\0byte and\xa0no-break\u2003spaces\x1c\x85 ",
+    "Café cafe\u0301 STRAßE İstanbul ΣΟΦΟΣ \u212a",
+    "你好，世界 \U0001f600\U0001f3fd \u0645\u0631\u062d\u0628\u0627",
     "x" * 30_000,
 ]
 
