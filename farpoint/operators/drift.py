@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farpoint.functions.columns import column, double_array, literal_array, quoted
+from farpoint.functions.columns import double_array, literal_array, quoted
 from farpoint.operators.clustering import refine_model
 from farpoint.operators.detector import DEFAULT_RANK, Detector
 from farpoint.operators.encoding import fit_encoding
