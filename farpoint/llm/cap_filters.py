@@ -1,7 +1,7 @@
 """Spherical-cap filters from random product codes (Becker, Ducas, Gama and Laarhoven, SODA 2016).
 
 A filter is a direction; a unit vector passes it if their dot product exceeds a fixed height. The directions of one code
-are all ways of choosing one random word for each block of coordinates, so a few hundred short dot products are enough
+are all ways of choosing one random word for each block of coordinates, so a few thousand short dot products are enough
 to list every passed filter among billions.
 """
 
@@ -12,11 +12,14 @@ import numpy as np
 
 MAX_DIMENSIONS = 4096
 _MIN_DIMENSIONS = 64
-_BLOCKS = 4
-_MIN_WORDS, _MAX_WORDS = 24, 1024
-_FILTERS_PER_CODE = 3.0
-_VECTORS_PER_FILTER = 0.05
-_TRIAL_PAIRS = 4000
+_BLOCKS = 3
+_MIN_WORDS, _MAX_WORDS = 40, 4096
+# The filters that one code gives a vector point nearly the same way, so many sparing codes beat a few generous ones.
+_FILTERS_PER_CODE = 0.25
+_VECTORS_PER_FILTER = 0.01
+_TRIAL_PAIRS, _TRIAL_CODES = 2000, 24
+_MAX_CODES = 4096
+_SCORES_PER_STEP = 1 << 18
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -47,13 +50,14 @@ class ProductCode:
 
         A choice for the first blocks is followed only if the best words of the others could still lift it that high.
         """
-        scores = [vectors[:, block] @ words.T for block, words in zip(self.coordinates, self.words)]
-        best = [score.max(axis=1) for score in scores]
-        rows, directions, slack = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), sum(best) - height
+        scores = self.words @ vectors.T[self.coordinates]
+        best = scores.max(axis=1)
+        rows = np.flatnonzero(best.sum(axis=0) >= height)
+        directions, slack = np.zeros_like(rows), best[:, rows].sum(axis=0) - height
         for score, most in zip(scores, best):
-            left = slack[:, None] - (most[rows, None] - score[rows])
+            left = slack[:, None] - (most[rows, None] - score.T[rows])
             kept, word = np.nonzero(left >= 0)
-            rows, directions, slack = rows[kept], directions[kept] * score.shape[1] + word, left[kept, word]
+            rows, directions, slack = rows[kept], directions[kept] * len(score) + word, left[kept, word]
         return rows, directions
 
 
@@ -80,24 +84,26 @@ class CapFilters:
         n_words = min(max(math.ceil(wanted), _MIN_WORDS), _MAX_WORDS)
         random = np.random.default_rng(seed)
         rotation = np.linalg.qr(random.standard_normal((dimensions, dimensions), np.float32)).Q
-        one_code = cls(rotation, n_words, 1, cap_height(_FILTERS_PER_CODE / n_words**_BLOCKS, dimensions), seed)
+        height = cap_height(_FILTERS_PER_CODE / n_words**_BLOCKS, dimensions)
+        trial = cls(rotation, n_words, _TRIAL_CODES, height, seed)
 
         first, other = _unit(random.standard_normal((2, _TRIAL_PAIRS, dimensions), np.float32))
         aside = _unit(other - (other * first).sum(axis=1, keepdims=True) * first)
         second = min_cosine * first + math.sqrt(1.0 - min_cosine**2) * aside
-        met = {row for row, _ in set(zip(*one_code.passed(first))) & set(zip(*one_code.passed(second)))}
-        if len(met) < _TRIAL_PAIRS / 100:
-            raise ValueError(f"a cosine of {min_cosine} is too low to tell near duplicates from chance")
-        missed = 1.0 - len(met) / (_TRIAL_PAIRS + 1)
-        return replace(one_code, n_codes=math.ceil(math.log(1.0 - recall) / math.log(missed)))
+        shared = set(zip(*trial.passed(first))) & set(zip(*trial.passed(second)))
+        chance = len({(row, number % _TRIAL_CODES) for row, number in shared}) / (_TRIAL_PAIRS * _TRIAL_CODES)
+        if (1.0 - chance) ** _MAX_CODES > 1.0 - recall:
+            raise ValueError(f"a recall of {recall} at a cosine of {min_cosine} would take over {_MAX_CODES} codes")
+        return replace(trial, n_codes=math.ceil(math.log(1.0 - recall) / math.log(1.0 - chance)))
 
     def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The (row, filter number) of every filter that a row of unit vectors passes. Short rows end in zeros."""
-        rotated = units.astype(np.float32) @ self.rotation[: units.shape[1]]
-        rows, filters = [], []
+        rotated = np.asfortranarray(units.astype(np.float32) @ self.rotation[: units.shape[1]])
+        rows, filters, step = [], [], _SCORES_PER_STEP // self.n_words
         for number in range(self.n_codes):
             code = ProductCode.draw(len(self.rotation), self.n_words, np.random.default_rng([self.seed, number + 1]))
-            passing, directions = code.list_decode(rotated, self.height)
-            rows.append(passing)
-            filters.append(directions * self.n_codes + number)
+            for start in range(0, len(units), step):
+                passing, directions = code.list_decode(rotated[start : start + step], self.height)
+                rows.append(start + passing)
+                filters.append(directions * self.n_codes + number)
         return np.concatenate(rows), np.concatenate(filters)

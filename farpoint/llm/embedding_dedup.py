@@ -1,5 +1,6 @@
 """Near-duplicate embeddings: list the cap filters that each vector passes, join on filters, verify the cosine."""
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.columns import column
 from farpoint.llm.cap_filters import MAX_DIMENSIONS, CapFilters
-from farpoint.llm.components import connected_components, unite
+from farpoint.llm.components import LINK_SCHEMA, connected_components, unite
 from farpoint.llm.texts import map_slices, offsets_of
-from farpoint.llm.tiles import Tiles, assign_tiles, map_tiles
+from farpoint.llm.tiles import Tiles, assign_tiles, map_tiles, without_loners
 from farpoint.operators.joins import salted_join
 from farpoint.operators.sampling import DEFAULT_SEED
 from farpoint.sources.storage import checkpointed
@@ -47,46 +48,54 @@ def _passed_filters(vectors: pa.ListArray, filters: CapFilters) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, numbers[np.argsort(rows, kind="stable")])
 
 
-def _lower_filters(filters: np.ndarray, offsets: np.ndarray, bucket: int) -> np.ndarray:
-    """A 0/1 matrix: for the rows between `offsets`, which filters numbered below `bucket` they pass."""
+def _incidence(filters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 0/1 matrix of the rows between `offsets` by the filters that at least two of them pass."""
     owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    passed = filters[offsets[0] : offsets[-1]]
-    distinct, places = np.unique(passed[passed < bucket], return_inverse=True)
-    matrix = np.zeros((len(offsets) - 1, len(distinct)), np.float32)
-    matrix[owners[passed < bucket], places] = 1.0
+    _, places, counts = np.unique(filters[offsets[0] : offsets[-1]], return_inverse=True, return_counts=True)
+    shared = counts[places] > 1
+    matrix = np.zeros((len(offsets) - 1, np.count_nonzero(counts > 1)), np.float32)
+    matrix[owners[shared], offsets_of(counts > 1)[places[shared]]] = 1.0
     return matrix
 
 
+def _new_links(
+    units: np.ndarray, lower: np.ndarray, sides: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In batches, the close pairs of a tile whose `sides` differ and that share none of the `lower` filters.
+
+    The rows in the fullest lower filter have met there, which spares a dense group most of its products.
+    """
+    have_met = lower[:, lower.sum(axis=0).argmax()] > 0 if lower.size else np.zeros(len(units), bool)
+    order = np.argsort(have_met)
+    units, lower, sides = units[order], lower[order], sides[order]
+    for start in range(0, np.count_nonzero(~have_met), _ROWS_PER_PRODUCT):
+        block = slice(start, start + _ROWS_PER_PRODUCT)
+        is_new = (lower[block] @ lower[start:].T == 0) & (sides[block, None] != sides[start:])
+        a, b = np.nonzero(is_new & (units[block] @ units[start:].T >= min_cosine))
+        yield order[start + a[a < b]], order[start + b[a < b]]
+
+
 def _verify(tiles: Tiles, min_cosine: float) -> pa.RecordBatch:
     """For each linked row, its number of links in these tiles and one link that spans them.
 
     A pair counts only in the lowest filter that it shares, so the numbers add up without pairs being written out.
     """
     rows = tiles.rows
-    (values, value_offsets), (filters, filter_offsets) = _ragged(rows["vector"]), _ragged(rows["filters"])
-    buckets, copies, nodes = (rows[name].to_numpy() for name in ("bucket", "copies", "node"))
+    (values, value_offsets), (filters, filter_offsets) = _ragged(rows["vector"]), _ragged(rows["lower_filters"])
+    copies, nodes = rows["copies"].to_numpy(), rows["node"].to_numpy()
     n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for left, right in zip(tiles.left, tiles.right):
         begin, end = tiles.offsets[left], tiles.offsets[right + 1]
         units = _unit_rows(values[value_offsets[begin] : value_offsets[end]].reshape(end - begin, -1))
-        n_left, lower, local_roots = tiles.offsets[left + 1] - begin, None, np.arange(end - begin)
-        for start in range(0, n_left, _ROWS_PER_PRODUCT):
-            block = slice(start, min(start + _ROWS_PER_PRODUCT, n_left))
-            partners = slice(start + 1 if left == right else n_left, None)
-            close = units[block] @ units[partners].T >= min_cosine
-            if left == right:
-                close = np.triu(close)
-            if not close.any():
-                continue
-            if lower is None:
-                lower = _lower_filters(filters, filter_offsets[begin : end + 1], buckets[begin])
-            a, b = np.nonzero(close & (lower[block] @ lower[partners].T == 0))
-            a, b = a + block.start, b + partners.start
+        # Within one slice every row is a side of its own.
+        sides = np.arange(begin, end) if left == right else np.arange(begin, end) < tiles.offsets[right]
+        local_roots = np.arange(end - begin)
+        for a, b in _new_links(units, _incidence(filters, filter_offsets[begin : end + 1]), sides, min_cosine):
             np.add.at(n_links, begin + a, copies[begin + b])
             np.add.at(n_links, begin + b, copies[begin + a])
             unite(local_roots, a, b)
         roots[begin:end] = begin + local_roots
-    found = pa.record_batch({"digest": rows["digest"], "n_links": n_links, "node": nodes, "lower": nodes[roots]})
+    found = pa.record_batch({"member": rows["member"], "n_links": n_links, "node": nodes, "lower": nodes[roots]})
     return found.filter(pa.array(n_links > 0))
 
 
@@ -131,19 +140,23 @@ def near_duplicate_vectors(
 
     grouped = rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     passed = map_slices(F.col("vector"), partial(_passed_filters, filters=filters), "array<bigint>")
-    distinct = checkpointed(grouped.withColumns({"digest": _digest(F.col("vector")), "filters": passed}))
+    added = {"member": F.monotonically_increasing_id(), "digest": _digest(F.col("vector")), "filters": passed}
+    distinct = checkpointed(grouped.withColumns(added))
 
     # Most filters hold one vector. They are dropped while the rows are narrow, and only then do the vectors join in.
-    members = distinct.select("digest", F.explode("filters").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
-    tiled = assign_tiles(salted_join(members, shared, "bucket", F.col("digest")), "digest", slice_vectors)
-    schema = "digest struct<first: bigint, second: bigint>, n_links bigint, node bigint, lower bigint"
+    members = distinct.select("member", F.explode("filters").alias("bucket"))
+    tiled = (
+        without_loners(assign_tiles(members, "member", slice_vectors))
+        .join(distinct, "member")
+        .withColumn("lower_filters", F.filter("filters", lambda number: number < F.col("bucket")))
+        .drop("filters", "digest")
+    )
     verify = partial(_verify, min_cosine=min_cosine)
-    found = checkpointed(map_tiles(tiled.join(distinct, "digest"), "node", verify, schema))
+    found = checkpointed(map_tiles(tiled, "member", verify, f"member bigint, n_links bigint, {LINK_SCHEMA}"))
 
     results = (
-        distinct.select("digest", "node", "copies")
-        .join(found.groupBy("digest").agg(F.sum("n_links").alias("n_links")), "digest", "left")
+        distinct.select("member", "digest", "node", "copies")
+        .join(found.groupBy("member").agg(F.sum("n_links").alias("n_links")), "member", "left")
         .join(connected_components(found.select("node", "lower")), "node", "left")
         .selectExpr("digest", "copies - 1 + coalesce(n_links, 0) as n_links", "coalesce(root, node) as root")
     )

@@ -22,7 +22,7 @@ from farpoint.llm.components import LINK_SCHEMA, connected_components, unite
 from farpoint.llm.document_keys import document_key, filter_by_keys
 from farpoint.llm.texts import map_slices
 from farpoint.llm.tiles import Tiles, assign_tiles, map_tiles
-from farpoint.operators.joins import salted_join, sized_join
+from farpoint.operators.joins import salted_join
 from farpoint.sources.storage import checkpointed
 
 SHINGLE_WORDS = 4
@@ -140,9 +140,7 @@ def group_fingerprints(
     named = prints.where("doc_id is not null")
     distinct = checkpointed(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     leaves = distinct.withColumn("bucket", F.explode(_trie_buckets(max_distance)))
-    sizes = leaves.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    crowded = checkpointed(sizes.where(F.col("bucket_size") > trie_leaves))
-    tiled = assign_tiles(sized_join(leaves, crowded, "bucket", F.col("node"), "left"), "fingerprint", trie_leaves)
+    tiled = assign_tiles(leaves, "fingerprint", trie_leaves)
     links = map_tiles(tiled, "fingerprint", partial(_spanning_links, max_distance=max_distance), LINK_SCHEMA)
     labels = distinct.join(connected_components(links), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")

@@ -9,9 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farpoint.operators.joins import sized_join
+from farpoint.sources.storage import checkpointed
+
 _TILE = ("bucket", "low_slice", "high_slice")
 
 
@@ -26,12 +29,20 @@ class Tiles:
 
 
 def assign_tiles(members: DataFrame, member: str, slice_rows: int) -> DataFrame:
-    """Copy each row to its tiles, given its `bucket` and the `bucket_size`, which may be null for a small bucket."""
-    n_slices = F.ceil(F.coalesce("bucket_size", F.lit(1)) / slice_rows)
+    """Copy each row to the tiles of its `bucket`. `members` is read more than once and should be cheap to make."""
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
+    sized = sized_join(members, checkpointed(sizes.where("n_slices > 1")), "bucket", F.col(member), "left")
+    n_slices = F.coalesce("n_slices", F.lit(1))
     own = F.pmod(F.xxhash64(member), n_slices)
-    copies = members.select("*", own.alias("slice"), F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("partner"))
+    copies = sized.select("*", own.alias("slice"), F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("partner"))
     bounds = {"low_slice": F.least("slice", "partner"), "high_slice": F.greatest("slice", "partner")}
-    return copies.withColumns(bounds).drop("partner", "bucket_size")
+    return copies.withColumns(bounds).drop("partner", "n_slices")
+
+
+def without_loners(tiled: DataFrame) -> DataFrame:
+    """The rows of `assign_tiles` that share their tile with another."""
+    counted = tiled.withColumn("tile_rows", F.count("*").over(Window.partitionBy(*_TILE)))
+    return counted.where("tile_rows > 1").drop("tile_rows")
 
 
 def _starts_run(rows: pa.RecordBatch, names: tuple[str, ...]) -> np.ndarray:

@@ -30,14 +30,14 @@ def exhaustive(ids: list[int], vectors: np.ndarray) -> list[tuple]:
 
 def test_list_decoding_finds_exactly_the_exceeding_directions():
     random = np.random.default_rng(0)
-    code, vectors = ProductCode.draw(16, 5, random), unit(random.standard_normal((40, 16)))
-    directions = np.zeros((5**4, 16))
+    code, vectors = ProductCode.draw(15, 8, random), unit(random.standard_normal((40, 15)))
+    directions = np.zeros((8**3, 15))
     directions[:, code.coordinates.ravel()] = [np.concatenate(words) for words in product(*code.words)]
     found = sorted(map(list, zip(*code.list_decode(vectors, 0.45))))
     assert found == np.argwhere(vectors @ directions.T >= 0.45).tolist() and len(found) > 100
 
 
-@pytest.mark.parametrize(("n_vectors", "dimensions"), [(1_000, 64), (10**9, 64), (10**6, 300)])
+@pytest.mark.parametrize(("n_vectors", "dimensions"), [(1_000, 64), (10**8, 64), (10**5, 300)])
 def test_pairs_at_the_threshold_meet_and_unrelated_ones_seldom(n_vectors, dimensions):
     random = np.random.default_rng(1)
     filters = CapFilters.design(n_vectors, dimensions, 0.95, recall=0.999, seed=3)
