@@ -135,8 +135,11 @@ def near_duplicate_vectors(
     if dict(rows.dtypes)["vector"] != "array<float>":
         rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     usable = F.col("vec_id").isNotNull() & _has_direction(F.col("vector"))
-    n_vectors, dimensions = rows.where(usable).agg(F.count("*"), F.max(F.size("vector"))).first()
-    filters = CapFilters.design(n_vectors, dimensions or 0, min_cosine, recall, seed)
+    # A stray vector that is longer than all others can link with none, so it does not widen the filters.
+    lengths = rows.where(usable).groupBy(F.size("vector").alias("length")).count().where("count > 1")
+    n_vectors, dimensions = (figure or 0 for figure in lengths.agg(F.sum("count"), F.max("length")).first())
+    usable &= F.size("vector") <= dimensions
+    filters = CapFilters.design(n_vectors, dimensions, min_cosine, recall, seed)
 
     grouped = rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     passed = map_slices(F.col("vector"), partial(_passed_filters, filters=filters), "array<bigint>")

@@ -18,7 +18,8 @@ from tests.llm.conftest import CLASHING_NAMES
 from tests.llm.support import ODD_TEXTS, given_rows, prose
 
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [" ", "  ", "\n", "\xa0", "'s", "'LL", "the", "aaa", "7", "\u0301", "<|endoftext|>", "<|startoftext|>", "<|"]
+FRAGMENTS = [" ", "  ", "\n", "\xa0", "'s", "'LL", "the", "aaa", "7", "\u0301"]
+FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|"]
 TEXTS = [
     *ODD_TEXTS,
     "It's <|endoftext|>over<|ENDOFTEXT|>,   isn't  it?\n\n Yes </w>.",

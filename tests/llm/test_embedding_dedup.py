@@ -66,8 +66,8 @@ def test_groups_and_link_counts_equal_exhaustive_search(cluttered, slice_vectors
 def test_odd_vectors(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 0.0]), (21, [1e-300, -0.0]), (21, [1e-300, 0.0]), (22, [1.0, 0.0, 0.0])]
-    rows += [(23, [-1.0, 0.0]), (None, [1.0, 0.0])]
-    expected = [(number, 0, number, True) for number in [*range(12), 22, 23, None]]
+    rows += [(23, [-1.0, 0.0]), (24, [1.0] * 10_000), (None, [1.0, 0.0])]
+    expected = [(number, 0, number, True) for number in [*range(12), 22, 23, 24, None]]
     expected += [(20, 2, 20, True), (21, 2, 20, False), (21, 2, 20, False)]
     assert_same_rows(near_duplicate_vectors(table("vec_id bigint, embedding array<double>", rows)), expected)
 
