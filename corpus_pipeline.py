@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farpoint.llm.decontamination import drop_contaminated
 from farpoint.llm.pseudonyms import pseudonymise
-from farpoint.llm.queries import on_all_cores, pseudonym_key, train_quality_ranker, with_tokens
+from farpoint.llm.queries import prepared, pseudonym_key, train_quality_ranker, with_tokens
 from farpoint.llm.simhash import drop_near_duplicates
 from farpoint.sources.storage import PartStore, pin_settings, scratch_folder
 from farpoint.sources.tables import read_table, scanned_bytes
@@ -17,24 +17,24 @@ from farpoint.sources.tables import read_table, scanned_bytes
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a ranker fitted to `labels` rejects. A null text is judged as an empty one, and equal texts alike."""
-    docs = on_all_cores(docs)
+    docs = prepared(docs)
     ranker, _ = train_quality_ranker(docs, read_table(spark, sf_dir, "labels"))
     return ranker.keep_accepted(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each SimHash group, once. Null and blank texts form one group."""
-    return drop_near_duplicates(on_all_cores(docs))
+    return drop_near_duplicates(prepared(docs))
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of `benchmark`. Null and empty texts and clean repeated rows stay."""
-    return drop_contaminated(on_all_cores(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(prepared(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in the texts and count the characters of the changed ones again. Every row stays."""
-    wrapped = on_all_cores(docs).select(F.struct("*").alias("row"), "text")
+    wrapped = prepared(docs).select(F.struct("*").alias("row"), "text")
     n_chars = F.when(F.size("pii_kinds") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return pseudonymise(wrapped, pseudonym_key(spark)).select(updated.alias("row")).select("row.*")
@@ -42,7 +42,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per input row: its packed token ids, and digests of them and of their decoding. Null texts have none."""
-    encoded = with_tokens(on_all_cores(docs))
+    encoded = with_tokens(prepared(docs))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "lang", "source", "token_ids")
 
 

@@ -18,11 +18,12 @@ from tokenizers import Tokenizer
 
 from farpoint.functions.columns import column, with_fields
 from farpoint.llm.merges import Merges
-from farpoint.llm.texts import flat_bytes, from_flat_bytes, map_slices, offsets_of, whole_text
+from farpoint.llm.texts import bounded_slices, flat_bytes, from_flat_bytes, map_slices, offsets_of, whole_text
 
 ID_BYTES = 4
 _PACKED_ID = np.dtype("<u4")
-_REMEMBERED_BYTES = 32 * 1024 * 1024
+_REMEMBERED_BYTES = 24 * 1024 * 1024
+_BYTES_PER_MERGE = 128 * 1024
 
 # Byte-level files write visible Latin-1 bytes as themselves, and the others as the characters from U+0100 on.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -117,7 +118,9 @@ class BytePairCodec:
         unseen = stretches.dictionary.filter(places < 0)
         places[places < 0] = len(self._seen) + np.arange(len(unseen))
         self._seen = pa.concat_arrays([self._seen, unseen])
-        self._seen_ids = pa.concat_arrays([self._seen_ids, self._merge_stretches(unseen.to_numpy(False).tolist())])
+        steps = bounded_slices(pc.binary_length(unseen).to_numpy(), _BYTES_PER_MERGE)
+        merged = [self._merge_stretches(unseen[step].to_numpy(zero_copy_only=False).tolist()) for step in steps]
+        self._seen_ids = pa.concat_arrays([self._seen_ids, *merged])
         data, offsets = flat_bytes(self._seen_ids.take(places[stretches.indices.to_numpy()]))
         return from_flat_bytes(data, offsets[first_stretch]).cast(pa.binary())
 

@@ -15,6 +15,7 @@ from farpoint.llm.quality import QualityRanker, fit_ranker_to_labels, measure_te
 from farpoint.llm.secret_scan import PATTERN_RULES, RANDOM, find_secrets
 from farpoint.llm.sharding import assign_shards, stored_size
 from farpoint.llm.simhash import near_duplicate_groups
+from farpoint.llm.texts import SLICE_BYTES
 from farpoint.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from farpoint.llm.vocabularies import vocabulary_path
 from farpoint.sources.storage import checkpointed
@@ -34,17 +35,24 @@ URL_RULES = (
     UrlRule(ALLOW, "org", "/fr/"),
 )
 _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """A scan of one small file dealt out to all cores; any other scan as it is. No result depends on this."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+def prepared(scan: DataFrame) -> DataFrame:
+    """A scan of texts made ready for work on every row. No result depends on this.
+
+    One small file is dealt out to all cores. Unless the session has chosen a size for the batches that go to Python,
+    it gets a small one: Spark's 64 MB would be held several times over outside the heap, for each core.
+    """
+    spark, cores = scan.sparkSession, scan.sparkSession.sparkContext.defaultParallelism
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
     small = scanned_bytes(scan) <= cores * _SMALL_BYTES_PER_CORE
     return scan.repartition(cores) if small and len(scan.inputFiles()) == 1 else scan
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_table(spark, data_dir, "documents"))
+    return prepared(read_table(spark, data_dir, "documents"))
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.columns import column
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,11 +38,17 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)])]
 
 
-def byte_slices(values: pa.Array) -> list[slice]:
-    """Slices of about `SLICE_BYTES` of texts, of binaries or of lists of 32-bit numbers."""
-    if pa.types.is_list(values.type):
-        return bounded_slices(pc.list_value_length(values).to_numpy(), SLICE_BYTES // 4)
-    return bounded_slices(pc.binary_length(values).to_numpy(), SLICE_BYTES)
+def byte_slices(values: pa.Array) -> Iterator[slice]:
+    """Slices of about `SLICE_BYTES` of texts, of binaries or of lists of 32-bit numbers.
+
+    Arrow's and NumPy's allocators each keep what a slice has freed, for as long as the worker lives. That memory is
+    handed back after the last slice, so that the peaks of different operators do not add up.
+    """
+    is_list = pa.types.is_list(values.type)
+    sizes = pc.list_value_length(values).to_numpy() * np.int64(4) if is_list else pc.binary_length(values).to_numpy()
+    yield from bounded_slices(sizes, SLICE_BYTES)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_slices(values: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
