@@ -28,7 +28,8 @@ def _file_figures(lines: DataFrame) -> DataFrame:
 class CaptureTable:
     """A table that grows load by load, and holds each file once, as it was when last loaded.
 
-    A load counts from the moment its manifest is stored, which lists its files with their line counts and checksums.
+    A manifest lists the files of a load with their line counts and checksums. The next load stores it, so a table
+    that is loaded only once never pays for one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,16 +45,16 @@ class CaptureTable:
         """
         pin_settings(self.spark, self.folder, "layout", vars(layout) | {"types": list(layout.types.items())})
         lines = lines.withColumn("checksum", (F.crc32(F.nvl("line", F.lit(""))) % _CHECKSUMS).cast("smallint"))
-        if self._manifests.names():
+        if earlier := self._loads.names():
+            self._manifests.write(earlier[-1], self._manifest(earlier[-1]))
             figures = _file_figures(lines)
             changed = checkpointed(figures.join(self._versions().where("is_current"), figures.columns, "anti"))
             if changed.isEmpty():
                 return self
             of_changed = sized_join(lines, changed.select("file_name"), "file_name", F.struct(*lines.columns), "semi")
             lines = of_changed.select(lines.columns)
-        name = serial(len(self._loads.names()))
+        name = serial(len(earlier))
         self._loads.write(name, sort_lines(lines.withColumn("load", F.lit(name)), layout), partition_by=["status"])
-        self._manifests.write(name, _file_figures(self._loads.read([name])).withColumn("load", F.lit(name)))
         return self
 
     def records(self) -> DataFrame:
@@ -68,14 +69,18 @@ class CaptureTable:
         """The quarantined lines, each with its reason."""
         return rejected_side(self._current_lines())
 
+    def _manifest(self, name: str) -> DataFrame:
+        return _file_figures(self._loads.read([name])).withColumn("load", F.lit(name))
+
     def _versions(self) -> DataFrame:
-        latest = F.max("load").over(Window.partitionBy("file_name"))
-        return self._manifests.read().withColumn("is_current", F.col("load") == latest)
+        versions, newest = self._manifests.read(), self._loads.names()[-1]
+        if newest not in self._manifests:
+            versions = versions.union(self._manifest(newest))
+        return versions.withColumn("is_current", F.col("load") == F.max("load").over(Window.partitionBy("file_name")))
 
     def _current_lines(self) -> DataFrame:
-        names = self._manifests.names()
-        lines = self._loads.read(names)
-        if len(names) > 1:
+        lines = self._loads.read()
+        if len(self._loads.names()) > 1:
             version = F.struct("file_name", "load").alias("version")
             replaced = checkpointed(self._versions().where("NOT is_current").select(version))
             kept = sized_join(lines.select("*", version), replaced, "version", F.struct(*lines.columns), "anti")

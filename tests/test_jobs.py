@@ -79,7 +79,7 @@ class TestCaptureFiles:
             return table("file_name string, line string", rows)
 
         captures = CaptureTable(spark, str(tmp_path)).load(lines("2,b", "3"), self.LAYOUT)
-        with stop_at_write("manifests", serial(1)), pytest.raises(Stop):
+        with stop_at_write("loads", serial(1)), pytest.raises(Stop):
             captures.load(lines("2,b", "3,c"), self.LAYOUT)
         assert captures.records().count() == 2
         captures.load(lines("2,b", "3,c", "2,b"), self.LAYOUT)
@@ -157,7 +157,7 @@ class TestCommandLine:
             options = ["--folder", f"{tmp_path}/job", "--write-to", f"{tmp_path}/{run}"]
             main(["query", "load_connection_csv", str(tmp_path), *options])
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/1"), TYPED_RECORDS, awkward_dir)
-        assert PartStore(spark, f"{tmp_path}/job/manifests").read([serial(1)]).count() == 2
+        assert PartStore(spark, f"{tmp_path}/job/loads").read([serial(1)]).select("file_name").distinct().count() == 2
 
     def test_query_writes_its_result(self, spark, awkward_dir, tmp_path):
         main(["query", "feature_profile", awkward_dir, "--write-to", f"{tmp_path}/out"])
