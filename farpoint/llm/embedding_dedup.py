@@ -13,7 +13,7 @@ from farpoint.functions.columns import column
 from farpoint.llm.cap_filters import MAX_DIMENSIONS, CapFilters
 from farpoint.llm.components import LINK_SCHEMA, connected_components, unite
 from farpoint.llm.texts import map_slices, offsets_of
-from farpoint.llm.tiles import Tiles, assign_tiles, map_tiles, without_loners
+from farpoint.llm.tiles import Tiles, buckets_to_compare, map_tiles, slice_buckets
 from farpoint.operators.joins import salted_join
 from farpoint.operators.sampling import DEFAULT_SEED
 from farpoint.sources.storage import checkpointed
@@ -99,6 +99,24 @@ def _verify(tiles: Tiles, min_cosine: float) -> pa.RecordBatch:
     return found.filter(pa.array(n_links > 0))
 
 
+def _join_on_filters(distinct: DataFrame, filters: CapFilters, min_cosine: float, slice_vectors: int) -> DataFrame:
+    """The results of `_verify` for stored rows of `member`, `vector`, `node` and `copies`.
+
+    Most filters hold one vector, and near copies share dozens. Those filters are weeded out while the rows are narrow,
+    and only then do the vectors join in.
+    """
+    passed = map_slices(F.col("vector"), partial(_passed_filters, filters=filters), "array<bigint>")
+    candidates = (
+        buckets_to_compare(slice_buckets(distinct, "member", passed, slice_vectors), "member")
+        .join(distinct, "member")
+        .select("*", F.inline("places"))
+        .withColumn("lower_filters", F.filter("places.bucket", lambda number: number < F.col("bucket")))
+        .drop("places")
+    )
+    verify = partial(_verify, min_cosine=min_cosine)
+    return map_tiles(candidates, "member", verify, f"member bigint, n_links bigint, {LINK_SCHEMA}")
+
+
 def _has_direction(vector: Column) -> Column:
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     # Spark sorts NaN above infinity.
@@ -122,8 +140,8 @@ def near_duplicate_vectors(
     """One row per input row: `vec_id`, `n_links`, `component_id` (the lowest id reachable) and `kept` (it is that one).
 
     No link has a cosine below `min_cosine`, in double precision. A pair exactly at it is found with a chance of about
-    `recall`, closer pairs more surely and equal vectors always. Equal vectors are compared once, and a filter that more
-    than `slice_vectors` pass is split over tasks, which changes no result.
+    `recall`, closer pairs more surely and equal vectors always. Equal vectors are compared once, and a filter that over
+    about `slice_vectors` pass is split over tasks, which changes no result.
 
     Vectors that are null, empty or zero, hold a null or non-finite component or lack an id link with nothing, and
     neither do two of different lengths. A repeated row is one more equal vector. A row without an id is kept and has
@@ -142,23 +160,11 @@ def near_duplicate_vectors(
     filters = CapFilters.design(n_vectors, dimensions, min_cosine, recall, seed)
 
     grouped = rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    passed = map_slices(F.col("vector"), partial(_passed_filters, filters=filters), "array<bigint>")
-    added = {"member": F.monotonically_increasing_id(), "digest": _digest(F.col("vector")), "filters": passed}
-    distinct = checkpointed(grouped.withColumns(added))
-
-    # Most filters hold one vector. They are dropped while the rows are narrow, and only then do the vectors join in.
-    members = distinct.select("member", F.explode("filters").alias("bucket"))
-    tiled = (
-        without_loners(assign_tiles(members, "member", slice_vectors))
-        .join(distinct, "member")
-        .withColumn("lower_filters", F.filter("filters", lambda number: number < F.col("bucket")))
-        .drop("filters", "digest")
-    )
-    verify = partial(_verify, min_cosine=min_cosine)
-    found = checkpointed(map_tiles(tiled, "member", verify, f"member bigint, n_links bigint, {LINK_SCHEMA}"))
+    distinct = checkpointed(grouped.withColumn("member", F.monotonically_increasing_id()))
+    found = checkpointed(_join_on_filters(distinct, filters, min_cosine, slice_vectors))
 
     results = (
-        distinct.select("member", "digest", "node", "copies")
+        distinct.select("member", _digest(F.col("vector")).alias("digest"), "node", "copies")
         .join(found.groupBy("member").agg(F.sum("n_links").alias("n_links")), "member", "left")
         .join(connected_components(found.select("node", "lower")), "node", "left")
         .selectExpr("digest", "copies - 1 + coalesce(n_links, 0) as n_links", "coalesce(root, node) as root")

@@ -21,7 +21,7 @@ from farpoint.functions.columns import column
 from farpoint.llm.components import LINK_SCHEMA, connected_components, unite
 from farpoint.llm.document_keys import document_key, filter_by_keys
 from farpoint.llm.texts import map_slices
-from farpoint.llm.tiles import Tiles, assign_tiles, map_tiles
+from farpoint.llm.tiles import Tiles, map_tiles, slice_buckets
 from farpoint.operators.joins import salted_join
 from farpoint.sources.storage import checkpointed
 
@@ -139,9 +139,8 @@ def group_fingerprints(
         raise ValueError("max_distance must be between 0 and 30 bits")
     named = prints.where("doc_id is not null")
     distinct = checkpointed(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    leaves = distinct.withColumn("bucket", F.explode(_trie_buckets(max_distance)))
-    tiled = assign_tiles(leaves, "fingerprint", trie_leaves)
-    links = map_tiles(tiled, "fingerprint", partial(_spanning_links, max_distance=max_distance), LINK_SCHEMA)
+    leaves = slice_buckets(distinct, "fingerprint", _trie_buckets(max_distance), trie_leaves)
+    links = map_tiles(leaves, "fingerprint", partial(_spanning_links, max_distance=max_distance), LINK_SCHEMA)
     labels = distinct.join(connected_components(links), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )

@@ -9,13 +9,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farpoint.functions.columns import uniform
 from farpoint.operators.joins import sized_join
 from farpoint.sources.storage import checkpointed
 
 _TILE = ("bucket", "low_slice", "high_slice")
+_SAMPLED_PER_SLICE = 128
 
 
 @dataclass(frozen=True)
@@ -28,21 +30,40 @@ class Tiles:
     right: np.ndarray
 
 
-def assign_tiles(members: DataFrame, member: str, slice_rows: int) -> DataFrame:
-    """Copy each row to the tiles of its `bucket`. `members` is read more than once and should be cheap to make."""
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
-    sized = sized_join(members, checkpointed(sizes.where("n_slices > 1")), "bucket", F.col(member), "left")
+def slice_buckets(rows: DataFrame, member: str, buckets: Column, slice_rows: int) -> DataFrame:
+    """Each stored row once for each of its `buckets`, with that `bucket`, its `n_slices` and the row's own `slice`.
+
+    Slices hold about `slice_rows` at most. Their number is planned from a keyed sample of the members, which spares a
+    shuffle of all buckets and decides only how the work is divided.
+    """
+
+    def listed(chosen: DataFrame) -> DataFrame:
+        return chosen.withColumn("bucket", buckets).withColumn("bucket", F.explode("bucket"))
+
+    per_slice = min(slice_rows, _SAMPLED_PER_SLICE)
+    sample = listed(rows.where(uniform(F.lit("crowds"), F.col(member)) < per_slice / slice_rows))
+    sizes = sample.groupBy("bucket").agg(F.ceil(F.count("*") / per_slice).alias("n_slices"))
+    sized = sized_join(listed(rows), checkpointed(sizes.where("n_slices > 1")), "bucket", F.col(member), "left")
     n_slices = F.coalesce("n_slices", F.lit(1))
-    own = F.pmod(F.xxhash64(member), n_slices)
-    copies = sized.select("*", own.alias("slice"), F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("partner"))
-    bounds = {"low_slice": F.least("slice", "partner"), "high_slice": F.greatest("slice", "partner")}
-    return copies.withColumns(bounds).drop("partner", "n_slices")
+    return sized.withColumns({"n_slices": n_slices, "slice": F.pmod(F.xxhash64(member), n_slices)})
+
 
+def buckets_to_compare(sliced: DataFrame, member: str) -> DataFrame:
+    """For each member that has company, its `places`: a struct of `bucket`, `n_slices` and `slice` per bucket.
 
-def without_loners(tiled: DataFrame) -> DataFrame:
-    """The rows of `assign_tiles` that share their tile with another."""
-    counted = tiled.withColumn("tile_rows", F.count("*").over(Window.partitionBy(*_TILE)))
-    return counted.where("tile_rows > 1").drop("tile_rows")
+    Buckets with one member are left out, and so are all but the lowest of undivided buckets with the same members.
+    Every two members that share a bucket still share one.
+    """
+    together, divided = Window.partitionBy("bucket", "slice"), F.col("n_slices") > 1
+    company = F.when(divided, F.col("bucket")).otherwise(F.bit_xor(F.xxhash64(member)).over(together))
+    described = sliced.select(
+        member,
+        F.struct("bucket", "n_slices", "slice").alias("place"),
+        company.alias("company"),
+        (divided | (F.count("*").over(together) > 1)).alias("shared"),
+    )
+    by_company = described.where("shared").repartition(member).groupBy(member, "company")
+    return by_company.agg(F.min("place").alias("place")).groupBy(member).agg(F.collect_list("place").alias("places"))
 
 
 def _starts_run(rows: pa.RecordBatch, names: tuple[str, ...]) -> np.ndarray:
@@ -57,8 +78,8 @@ def _as_tiles(rows: pa.RecordBatch) -> Tiles:
     return Tiles(rows, np.append(starts, len(rows)), np.r_[with_itself, second - 1], np.r_[with_itself, second])
 
 
-def map_tiles(tiled: DataFrame, member: str, compare: Callable[[Tiles], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply `compare` to the result of `assign_tiles`, many small tiles at a time, each slice sorted by `member`."""
+def map_tiles(sliced: DataFrame, member: str, compare: Callable[[Tiles], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply `compare` to the tiles of `slice_buckets`, many small ones at a time, each slice sorted by `member`."""
 
     def compare_whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
@@ -71,5 +92,8 @@ def map_tiles(tiled: DataFrame, member: str, compare: Callable[[Tiles], pa.Recor
         for rows in unfinished:
             yield compare(_as_tiles(rows))
 
+    copies = sliced.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    bounds = {"low_slice": F.least("slice", "partner"), "high_slice": F.greatest("slice", "partner")}
+    tiled = copies.withColumns(bounds).drop("partner", "n_slices")
     ordered = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "slice", member)
     return ordered.mapInArrow(compare_whole_tiles, schema)
