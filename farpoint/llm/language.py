@@ -5,18 +5,18 @@ ways of cutting it into pieces, of the product of their probabilities, which the
 Training is expectation-maximisation over the corpus's distinct words, so the texts are read only once.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.columns import column, position_in, with_fields
-from farpoint.llm.texts import Words, bounded_slices, byte_slices, flat_bytes, map_slices, run_positions, whole_text
+from farpoint.llm.segmentations import Pieces, segment
+from farpoint.llm.texts import Words, byte_slices, map_slices, whole_text
 from farpoint.llm.vocabularies import read_ranks, vocabulary_path
 from farpoint.sources.storage import checkpointed
 
@@ -24,87 +24,8 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 ITERATIONS = 3
-# A longer run of letters is scored as consecutive stretches of this many bytes.
-STRETCH_BYTES = 60
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 1e-3
-# Every byte multiplies all segmentations alike by this, which keeps the sums of a stretch within double precision.
-_BYTE_SCALE = 1e4
-_LATTICE_CELLS = 1 << 20
-
-
-class Pieces:
-    """A vocabulary of byte strings as a trie read from the last byte to the first. Node 0 is the root."""
-
-    def __init__(self, pieces: Iterable[bytes]):
-        self.pieces = sorted({p for p in pieces if 0 < len(p) <= STRETCH_BYTES} | {bytes([b]) for b in range(256)})
-        self.scales = _BYTE_SCALE ** np.array([len(piece) for piece in self.pieces])
-        steps, ends = {}, []
-        for piece in self.pieces:
-            node = 0
-            for byte in reversed(piece):
-                node = steps.setdefault(node * 256 + byte, len(steps) + 1)
-            ends.append(node)
-        self._steps = pd.Index(np.fromiter(steps, np.int64))
-        self.piece_at = np.full(len(steps) + 1, -1)
-        self.piece_at[ends] = np.arange(len(ends))
-
-    def __len__(self) -> int:
-        return len(self.pieces)
-
-    def step(self, nodes: np.ndarray, bytes_before: np.ndarray) -> np.ndarray:
-        """The nodes reached by one more byte, or 0 where no piece ends that way."""
-        return self._steps.get_indexer(nodes * 256 + bytes_before) + 1
-
-
-class Lattice:
-    """Every occurrence of a piece in some words, each word with a space before it.
-
-    A state is the position of the last byte read; all stretches start from one extra state at position -1.
-    """
-
-    def __init__(self, pieces: Pieces, words: pa.Array):
-        data, offsets = flat_bytes(pc.binary_replace_slice(words, 0, 0, " "))
-        n_stretches = -(-np.diff(offsets) // STRETCH_BYTES)
-        self.word = np.repeat(np.arange(len(words)), n_stretches)
-        starts = offsets[self.word] + STRETCH_BYTES * run_positions(np.zeros_like(n_stretches), n_stretches)
-        self.lengths = np.minimum(offsets[self.word + 1] - starts, STRETCH_BYTES)
-        self.last, self.n_states = starts + self.lengths - 1, len(data) + 1
-        self.edges = []
-        for depth in range(self.lengths.max(initial=0)):
-            ends = starts[self.lengths > depth] + depth
-            nodes = np.zeros_like(ends)
-            for back in range(depth + 1):
-                nodes = pieces.step(nodes, data[ends - back])
-                ends, nodes = ends[nodes > 0], nodes[nodes > 0]
-                if not len(ends):
-                    break
-                piece = pieces.piece_at[nodes]
-                targets = ends[piece >= 0]
-                sources = targets - back - 1 if back < depth else np.full_like(targets, -1)
-                self.edges.append((sources, targets, piece[piece >= 0]))
-
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        reached = np.zeros((self.n_states, *weights.shape[1:]))
-        reached[-1] = 1.0
-        for sources, targets, piece in self.edges:
-            reached[targets] = reached.take(targets, 0) + reached.take(sources, 0) * weights.take(piece, 0)
-        return reached
-
-    def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
-        """Words by languages, given the scaled probabilities of pieces by languages."""
-        stretches = np.log(self._forward(weights)[self.last]) - self.lengths[:, None] * np.log(_BYTE_SCALE)
-        return np.add.reduceat(stretches, np.flatnonzero(np.diff(self.word, prepend=-1)))
-
-    def expected_counts(self, weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected to occur in the words, given one language's scaled probabilities."""
-        reached, ahead, counts = self._forward(weights), np.zeros(self.n_states), np.zeros(len(weights))
-        ahead[self.last] = word_counts[self.word] / reached[self.last]
-        for sources, targets, piece in reversed(self.edges):
-            through = weights[piece] * ahead[targets]
-            ahead[sources] += through
-            np.add.at(counts, piece, reached[sources] * through)
-        return counts
 
 
 def _letter_words(texts: pa.Array) -> Words:
@@ -112,11 +33,6 @@ def _letter_words(texts: pa.Array) -> Words:
     return words.replaced_by(pc.split_pattern_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM]+"))
 
 
-def _lattices(pieces: Pieces, words: pa.Array, n_languages: int) -> Iterator[tuple[slice, Lattice]]:
-    for part in bounded_slices(pc.binary_length(words).to_numpy(), _LATTICE_CELLS // (n_languages + 3)):
-        yield part, Lattice(pieces, words[part])
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """`probabilities` holds pieces by languages, and `priors` each language's share of the training texts."""
@@ -133,8 +49,8 @@ class LanguageModel:
         """Texts by languages. A text is its lower-cased runs of letters, and no piece spans two of them."""
         words, weights = _letter_words(texts), self._weights()
         by_word = np.empty((len(self.languages), len(words.distinct)))
-        for part, lattice in _lattices(self.pieces, words.distinct, len(self.languages)):
-            by_word[:, part] = lattice.log_likelihoods(weights).T
+        for part, ways in segment(self.pieces, words.distinct, len(self.languages)):
+            by_word[:, part] = ways.log_likelihoods(weights).T
         return np.column_stack([words.totals(values) for values in by_word])
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
@@ -158,8 +74,8 @@ class LanguageModel:
     def _count_pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, counts = self._weights(), np.zeros(self.probabilities.shape)
         for language, rows in _by_language(batches):
-            for part, lattice in _lattices(self.pieces, rows["word"], 1):
-                counts[:, language] += lattice.expected_counts(weights[:, language], rows["n"][part].to_numpy())
+            for part, ways in segment(self.pieces, rows["word"], 1):
+                counts[:, language] += ways.expected_counts(weights[:, language], rows["n"][part].to_numpy())
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 

@@ -2,13 +2,16 @@
 
 import zlib
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pytest import approx
 
 from farpoint.llm import queries
-from farpoint.llm.language import STRETCH_BYTES, LanguageModel, Lattice, Pieces, fit_language_model
+from farpoint.llm.language import LanguageModel, fit_language_model
+from farpoint.llm.segmentations import STRETCH_BYTES, Pieces, Segmentations
 from tests.llm.support import ODD_TEXTS, given_rows
 
 PIECES = Pieces([b" a", b"ab", b"ba", b"aba", b" ab", b"bab", b"aaaa", "é".encode(), "bé".encode()])
@@ -47,10 +50,39 @@ def test_expected_counts_weigh_every_segmentation():
         data = f" {word}".encode()
         for pieces in segmentations(data):
             np.add.at(expected, pieces, n_times * PROBABILITIES[pieces, 0].prod() / likelihood(data)[0])
-    found = Lattice(PIECES, pa.array(WORDS)).expected_counts(PROBABILITIES[:, 0] * PIECES.scales, word_counts)
+    found = Segmentations(PIECES, pa.array(WORDS)).expected_counts(PROBABILITIES[:, 0] * PIECES.scales, word_counts)
     assert found == approx(expected)
 
 
+def swept_whole(pieces: Pieces, probabilities: np.ndarray, data: bytes) -> tuple[float, np.ndarray]:
+    """The log likelihood and the expected counts of pieces, byte by byte in logarithms."""
+    places = product(range(len(data)), enumerate(pieces.pieces))
+    edges = [(n, start, start + len(piece)) for start, (n, piece) in places if data.startswith(piece, start)]
+    logs, counts = np.log(probabilities), np.zeros(len(pieces))
+    before, after = np.full((2, len(data) + 1), -np.inf)
+    before[0] = after[-1] = 0.0
+    for n, start, end in edges:
+        before[end] = np.logaddexp(before[end], before[start] + logs[n])
+    for n, start, end in reversed(edges):
+        after[start] = np.logaddexp(after[start], after[end] + logs[n])
+        counts[n] += np.exp(before[start] + logs[n] + after[end] - before[-1])
+    return before[-1], counts
+
+
+@pytest.mark.parametrize("lattice_cells", [400, 1 << 20])
+def test_pieces_may_span_any_place_of_a_long_word(monkeypatch, lattice_cells):
+    monkeypatch.setattr("farpoint.llm.segmentations._LATTICE_CELLS", lattice_cells)
+    random = np.random.default_rng(1)
+    pieces = Pieces([*PIECES.pieces, b"a" * STRETCH_BYTES, "你好".encode(), "好".encode()])
+    probabilities = random.dirichlet(np.ones(len(pieces)))
+    words = ["".join(random.choice(list("aabé"), length)) for length in (1, 30, 31, 75, 900)]
+    words += ["a" * (STRETCH_BYTES + extra) for extra in (-2, -1, 0, STRETCH_BYTES - 1, 300)] + ["你好" * 70]
+    logs, counts = zip(*(swept_whole(pieces, probabilities, f" {word}".encode()) for word in words))
+    ways, weights, n_times = Segmentations(pieces, pa.array(words)), probabilities * pieces.scales, np.arange(11) + 1
+    assert ways.log_likelihoods(weights[:, None])[:, 0] == approx(logs)
+    assert ways.expected_counts(weights, n_times) == approx(n_times @ np.array(counts))
+
+
 def test_odd_texts_ties_and_whole_texts(cluttered, documents):
     examples = [*SENTENCES.items(), ("ru-twin", SENTENCES["ru"]), (None, "ignored"), ("en", None), ("mute", "123")]
     model = fit_language_model(cluttered("lang string, text string", examples).coalesce(2), iterations=2)
