@@ -3,6 +3,10 @@
 Both sides are read as templates, and windows of a few words are joined on their hashes. Windows that match at one
 offset form a passage. A passage counts if its slots are consistent: what was one value in the item is one value in the
 document, and different values have stayed different.
+
+What a document shares with the benchmark is its trace. Copies of a text have one trace, and so have all documents that
+share just one stock phrase with it. Each trace is compared once, so a phrase that is common on both sides does not pair
+every such document with every such item.
 """
 
 from collections.abc import Iterator
@@ -10,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.functions.columns import column
@@ -112,12 +116,22 @@ def _document_windows(documents: DataFrame, item_windows: DataFrame) -> DataFram
     return documents.mapInArrow(cut, f"key struct<doc_id: bigint, text_hash: bigint>, {_WINDOW_COLUMNS}")
 
 
+def _traced(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The windows that some item holds, placed from their document's first one, with a 128-bit digest of them all."""
+    held = item_windows.select("window").distinct()
+    known = sized_join(windows, held, "window", F.col("key"), max_rows=item_windows.count())
+    document = Window.partitionBy("key")
+    placed = known.distinct().withColumn("position", F.col("position") - F.min("position").over(document))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "position", "window", "slots")).over(document) for half in (0, 1))
+    return placed.withColumn("trace", F.array(*halves))
+
+
 def _covered_words(hits: DataFrame, min_consistency: float) -> DataFrame:
     """A row for each item word under a window that is unchanged or lies in a consistent passage.
 
     A passage holds each window of its item at most once, so its lists are no longer than the item.
     """
-    passages = hits.groupBy("key", "item_id", F.col("position") - F.col("start")).agg(
+    passages = hits.groupBy("trace", "item_id", F.col("position") - F.col("start")).agg(
         F.expr("flatten(collect_set(arrays_zip(item_slots, slots))) as pairs"),
         F.expr("flatten(collect_set(covers)) as covered"),
         F.expr("flatten(collect_set(if(slots = item_slots, covers, null))) as unchanged"),
@@ -127,8 +141,31 @@ def _covered_words(hits: DataFrame, min_consistency: float) -> DataFrame:
     consistent = n_values >= min_consistency * F.size("pairs")
     changed = consistent & F.expr("exists(pairs, pair -> pair.slots != pair.item_slots)")
     counted = F.array_distinct(F.when(consistent, F.col("covered")).otherwise(F.col("unchanged")))
-    judged = bound.select("key", "item_id", changed.alias("changed"), counted.alias("words"))
-    return judged.select("key", "item_id", "changed", F.explode("words").alias("word"))
+    judged = bound.select("trace", "item_id", changed.alias("changed"), counted.alias("words"))
+    return judged.select("trace", "item_id", "changed", F.explode("words").alias("word"))
+
+
+def _match_traces(
+    documents: DataFrame, benchmark: DataFrame, settings: MatchSettings, doc_id: str, item_id: str, text: str
+) -> tuple[DataFrame, DataFrame]:
+    """The `key` and `trace` of each document that has one, and a stored row per `trace` and `item` found in it."""
+    items = benchmark.select(column(item_id).cast("bigint").alias("key"), whole_text(text).alias("text"))
+    item_windows = checkpointed(_item_windows(items, settings))
+    texts = documents.select(document_key(doc_id, text).alias("key"), whole_text(text).alias("text"))
+    traced = checkpointed(_traced(checkpointed(_document_windows(texts, item_windows)), item_windows))
+    hits = sized_join(traced.drop("key").distinct(), item_windows, "window", F.col("trace"))
+
+    found = (
+        _covered_words(hits, settings.min_consistency)
+        .groupBy("trace", F.struct("item_id").alias("item"))
+        .agg(F.count_distinct("word").alias("covered_words"), F.max("changed").alias("reparameterised"))
+    )
+    item_words = item_windows.select(F.struct("item_id").alias("item"), F.explode("covers").alias("word"))
+    sizes = item_words.groupBy("item").agg(F.count_distinct("word").alias("item_words"))
+    needed = F.least(F.lit(settings.min_words), settings.min_share * F.col("item_words"))
+    measured = sized_join(checkpointed(found), sizes, "item", F.col("trace"), max_rows=benchmark.count())
+    owners = traced.where("position = 0").select("key", "trace").distinct()
+    return owners, checkpointed(measured.where(F.col("covered_words") >= needed))
 
 
 def find_contamination(
@@ -146,22 +183,29 @@ def find_contamination(
     texts match nothing, and null is an id like any other. Rows equal in id and text count once, as do items with
     one id. If either table is empty, so is the result.
     """
-    items = benchmark.select(column(item_id).cast("bigint").alias("key"), whole_text(text).alias("text"))
-    item_windows = checkpointed(_item_windows(items, settings))
-    texts = documents.select(document_key(doc_id, text).alias("key"), whole_text(text).alias("text"))
-    windows = checkpointed(_document_windows(texts, item_windows))
-    hits = sized_join(windows, item_windows, "window", F.col("key"))
+    owners, matches = _match_traces(documents, benchmark, settings, doc_id, item_id, text)
+    found = sized_join(owners, matches, "trace", F.col("key"))
+    return found.select("key.*", "item.*", "covered_words", "item_words", "reparameterised")
 
-    found = (
-        _covered_words(hits, settings.min_consistency)
-        .groupBy("key", F.struct("item_id").alias("item"))
-        .agg(F.count_distinct("word").alias("covered_words"), F.max("changed").alias("reparameterised"))
-    )
-    item_words = item_windows.select(F.struct("item_id").alias("item"), F.explode("covers").alias("word"))
-    sizes = checkpointed(item_words.groupBy("item").agg(F.count_distinct("word").alias("item_words")))
-    needed = F.least(F.lit(settings.min_words), settings.min_share * F.col("item_words"))
-    matches = sized_join(found, sizes, "item", F.col("key")).where(F.col("covered_words") >= needed)
-    return matches.select("key.*", "item.*", "covered_words", "item_words", "reparameterised")
+
+def contaminated_documents(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    settings: MatchSettings = MatchSettings(),
+    doc_id: str = "doc_id",
+    item_id: str = "item_id",
+    text: str = "text",
+) -> DataFrame:
+    """One row per document of `find_contamination`, made without listing its pairs of documents and items.
+
+    The columns are `doc_id`, `text_hash`, `n_items`, the most `covered_words` of one item, and whether any item is
+    `reparameterised`.
+    """
+    owners, matches = _match_traces(documents, benchmark, settings, doc_id, item_id, text)
+    largest = (F.max(name).alias(name) for name in ("covered_words", "reparameterised"))
+    summaries = matches.groupBy("trace").agg(F.count("*").alias("n_items"), *largest)
+    found = sized_join(owners, summaries, "trace", F.col("key"), max_rows=matches.count())
+    return found.select("key.*", "n_items", "covered_words", "reparameterised")
 
 
 def drop_contaminated(
@@ -173,6 +217,6 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows in which `find_contamination` finds no item, unchanged and as often as they came."""
-    matches = find_contamination(documents, benchmark, settings, doc_id, item_id, text)
-    keys = checkpointed(matches.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
+    found = contaminated_documents(documents, benchmark, settings, doc_id, item_id, text)
+    keys = checkpointed(found.select(F.struct("doc_id", "text_hash").alias("key")))
     return filter_by_keys(documents, document_key(doc_id, text), keys, "anti")

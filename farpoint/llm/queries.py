@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.llm.bpe import ID_BYTES, BytePairCodec
-from farpoint.llm.decontamination import find_contamination
+from farpoint.llm.decontamination import contaminated_documents
 from farpoint.llm.embedding_dedup import near_duplicate_vectors
 from farpoint.llm.language import fit_language_model
 from farpoint.llm.pseudonyms import pseudonymise
@@ -134,9 +134,11 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, the most words of one, and whether values were changed."""
-    matches = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    per_document = matches.groupBy("doc_id").agg(
-        F.count("*").alias("n_items"), F.max("covered_words").alias("words"), F.max("reparameterised").alias("changed")
+    found = contaminated_documents(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    per_document = found.groupBy("doc_id").agg(
+        F.sum("n_items").alias("n_items"),
+        F.max("covered_words").alias("words"),
+        F.max("reparameterised").alias("changed"),
     )
     ids = read_table(spark, data_dir, "documents").select("doc_id")
     return ids.join(per_document, "doc_id", "left").selectExpr(
