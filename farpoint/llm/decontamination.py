@@ -11,6 +11,7 @@ every such document with every such item.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -102,10 +103,8 @@ def _item_windows(items: DataFrame, settings: MatchSettings) -> DataFrame:
     return grouped.selectExpr("item_id", "window", "first.position as start", "first.slots as item_slots", "covers")
 
 
-def _document_windows(documents: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The windows of the documents that pass the benchmark's sieve."""
-    n_windows, widths = item_windows.agg(F.count("*"), F.collect_set(F.size("item_slots"))).first()
-    sieve = Sieve.of(item_windows, n_windows)
+def _document_windows(documents: DataFrame, sieve: Sieve, widths: list[int]) -> DataFrame:
+    """The windows of these widths in the documents that pass the benchmark's sieve."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, templates in _keyed_templates(batches):
@@ -116,12 +115,10 @@ def _document_windows(documents: DataFrame, item_windows: DataFrame) -> DataFram
     return documents.mapInArrow(cut, f"key struct<doc_id: bigint, text_hash: bigint>, {_WINDOW_COLUMNS}")
 
 
-def _traced(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The windows that some item holds, placed from their document's first one, with a 128-bit digest of them all."""
-    held = item_windows.select("window").distinct()
-    known = sized_join(windows, held, "window", F.col("key"), max_rows=item_windows.count())
+def _traced(windows: DataFrame) -> DataFrame:
+    """Count the positions of a document's windows from its first, and add their `trace`, a digest of 128 bits."""
     document = Window.partitionBy("key")
-    placed = known.distinct().withColumn("position", F.col("position") - F.min("position").over(document))
+    placed = windows.distinct().withColumn("position", F.col("position") - F.min("position").over(document))
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "position", "window", "slots")).over(document) for half in (0, 1))
     return placed.withColumn("trace", F.array(*halves))
 
@@ -151,9 +148,14 @@ def _match_traces(
     """The `key` and `trace` of each document that has one, and a stored row per `trace` and `item` found in it."""
     items = benchmark.select(column(item_id).cast("bigint").alias("key"), whole_text(text).alias("text"))
     item_windows = checkpointed(_item_windows(items, settings))
+    n_windows, widths = item_windows.agg(F.count("*"), F.collect_set(F.size("item_slots"))).first()
+    join_benchmark = partial(sized_join, max_rows=n_windows)
+
     texts = documents.select(document_key(doc_id, text).alias("key"), whole_text(text).alias("text"))
-    traced = checkpointed(_traced(checkpointed(_document_windows(texts, item_windows)), item_windows))
-    hits = sized_join(traced.drop("key").distinct(), item_windows, "window", F.col("trace"))
+    sieved = checkpointed(_document_windows(texts, Sieve.of(item_windows, n_windows), widths))
+    shared = join_benchmark(sieved, item_windows.select("window").distinct(), "window", F.col("key"))
+    traced = checkpointed(_traced(shared))
+    hits = join_benchmark(traced.drop("key").distinct(), item_windows, "window", F.col("trace"))
 
     found = (
         _covered_words(hits, settings.min_consistency)
@@ -163,9 +165,8 @@ def _match_traces(
     item_words = item_windows.select(F.struct("item_id").alias("item"), F.explode("covers").alias("word"))
     sizes = item_words.groupBy("item").agg(F.count_distinct("word").alias("item_words"))
     needed = F.least(F.lit(settings.min_words), settings.min_share * F.col("item_words"))
-    measured = sized_join(checkpointed(found), sizes, "item", F.col("trace"), max_rows=benchmark.count())
-    owners = traced.where("position = 0").select("key", "trace").distinct()
-    return owners, checkpointed(measured.where(F.col("covered_words") >= needed))
+    matches = join_benchmark(found, sizes, "item", F.col("trace")).where(F.col("covered_words") >= needed)
+    return traced.where("position = 0").select("key", "trace").distinct(), checkpointed(matches)
 
 
 def find_contamination(
