@@ -27,11 +27,18 @@ def as_list_array(values: pa.Array, width: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)
 
 
-def _chunks(n_rows: int, values_per_row: int) -> Iterator[slice]:
+def chunks(n_rows: int, values_per_row: int) -> Iterator[slice]:
+    """Consecutive slices of the rows, each small enough to be worked on in a core's cache."""
     step = _VALUES_PER_CHUNK // (values_per_row + 1) + 1
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
+def rounding_error(sq_norms: np.ndarray, best: np.ndarray, n_terms: int) -> np.ndarray:
+    """By how much a point's `best` score must lead in its precision to be certain; infinite near an overflow."""
+    limits, magnitude = np.finfo(best.dtype), sq_norms + np.abs(best)
+    return np.where(magnitude < limits.max / 64, 8 * (n_terms + 4) * (limits.eps * magnitude + limits.tiny), np.inf)
+
+
 def _renumbered(keys: np.ndarray) -> np.ndarray:
     """Non-negative keys numbered from 0 without gaps; by counting where they are small, else by sorting."""
     if keys.max() < _VALUES_PER_CHUNK:
@@ -121,7 +128,7 @@ class Centers:
         return tables
 
     @cached_property
-    def _is_repeat(self) -> np.ndarray:
+    def is_repeat(self) -> np.ndarray:
         """Which centers equal an earlier one, and so can never win."""
         first = {}
         return np.array([first.setdefault(vector.tobytes(), i) != i for i, vector in enumerate(self.vectors)])
@@ -129,8 +136,8 @@ class Centers:
     def nearest(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest cluster and its squared distance to it."""
         cluster = self.assign(batch)
-        chunks = _chunks(batch.n_points, 4 * self.space.n_numeric)
-        return cluster, np.concatenate([self._distances(batch, rows, cluster[rows]) for rows in chunks])
+        parts = chunks(batch.n_points, 4 * self.space.n_numeric)
+        return cluster, np.concatenate([self._distances(batch, rows, cluster[rows]) for rows in parts])
 
     def assign(self, batch: Batch) -> np.ndarray:
         """Each point's nearest cluster, ties going to the lowest.
@@ -156,12 +163,12 @@ class Centers:
         best, second = np.empty((2, len(shifted)), dtype=shifted.dtype)
         with np.errstate(over="ignore", invalid="ignore"):
             centers = self.vectors[:, : self.space.n_numeric] - batch.origin
-            offsets = np.where(self._is_repeat, np.inf, (centers**2).sum(axis=1))[None, :]
+            offsets = np.where(self.is_repeat, np.inf, (centers**2).sum(axis=1))[None, :]
             for codes, table in zip(batch.codes, self._indicator_distances):
                 offsets = offsets + table[codes[batch.examples]]
             slopes, offsets = (-2.0 * centers.T).astype(shifted.dtype, order="C"), offsets.astype(shifted.dtype)
 
-            for rows in _chunks(len(shifted), self.k):
+            for rows in chunks(len(shifted), self.k):
                 scores = shifted[rows] @ slopes
                 scores += offsets.take(combination[rows], axis=0) if len(offsets) > 1 else offsets
                 flat, row_starts = scores.reshape(-1), np.arange(0, scores.size, self.k)
@@ -170,10 +177,8 @@ class Centers:
                 best[rows], flat[winners] = flat[winners], np.inf
                 second[rows] = flat[row_starts + scores.argmin(axis=1)]
 
-            limits = np.finfo(shifted.dtype)
-            magnitude = np.einsum("ij,ij->i", shifted, shifted) + np.abs(best)
-            error = 8 * (self.space.n_numeric + 4) * (limits.eps * magnitude + limits.tiny)
-            return cluster, ~((second - best > error) & (magnitude < limits.max / 64))
+            error = rounding_error(np.einsum("ij,ij->i", shifted, shifted), best, self.space.n_numeric)
+            return cluster, ~(second - best > error)
 
     def _decide(self, batch: Batch, rows: np.ndarray) -> np.ndarray:
         """The nearest cluster by exact distances, computed once for all copies of a point."""
@@ -183,7 +188,7 @@ class Centers:
         distinct, copy_of = np.unique(originals, return_inverse=True)
         nearest = [
             self._distances(batch, distinct[part, None], np.arange(self.k)).argmin(axis=1)
-            for part in _chunks(len(distinct), self.k * self.space.n_numeric)
+            for part in chunks(len(distinct), self.k * self.space.n_numeric)
         ]
         return np.concatenate(nearest)[copy_of]
 

@@ -68,8 +68,9 @@ def _cluster_table(spark: SparkSession, centers: Centers, totals: ClusterTotals)
 
 def training_points(records: DataFrame, encodings: Iterable[Encoding]) -> AbstractContextManager[PointSet]:
     """Cache one set of points that serves all the encodings, from the records usable for all of them."""
-    widest = Encoding.widest(encodings)
-    return cached_points(widest.features.usable(records), widest.point())
+    # Neighbours are close in all features only if those are scaled, so of equally wide encodings a scaled one leads.
+    widest = Encoding.widest(sorted(encodings, key=lambda encoding: not encoding.scaled))
+    return cached_points(widest.features.usable(records), widest.point(), widest.space)
 
 
 def fit_trials(records: DataFrame, trials: Sequence[Trial]) -> list[Clustering]:
@@ -207,8 +208,9 @@ def cluster_vector_column(
     commonest = complete.groupBy(F.size(point).alias("width")).count().orderBy(F.desc("count"), "width").first()
     if commonest is None:
         raise ValueError("there are no usable rows to fit on")
-    with cached_points(complete.where(F.size(point) == commonest.width), point) as points:
-        (start,) = draw_starts(points, [Seeding(Space([1.0] * commonest.width), k, seed)])
+    space = Space([1.0] * commonest.width)
+    with cached_points(complete.where(F.size(point) == commonest.width), point, space) as points:
+        (start,) = draw_starts(points, [Seeding(space, k, seed)])
         (fit,) = run_fits(points, [Fit(start, convergence)])
         (totals,) = cluster_totals(points, [Tally(fit.centers)])
     return _cluster_table(records.sparkSession, fit.centers, totals)

@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from farpoint.functions.geometry import Centers, batches_for
+from farpoint.functions.geometry import Batch, Centers
+from farpoint.functions.neighbourhoods import MAX_POINTS, Box, CenterStack
 from farpoint.operators.points import Block, PointSet
 
 logger = logging.getLogger(__name__)
@@ -117,26 +118,67 @@ class Fit:
         return replace(moved, steps=(*self.steps, step), previous=self.centers)
 
 
+class _TaskTotals:
+    """A task's totals under tallies of one space: per cluster a row of size, cost, newcomers and vector sum.
+
+    Where only sizes and sums are asked for, most points of a block are settled among the few centers
+    near it. The others are gathered across blocks and compared with all centers.
+    """
+
+    def __init__(self, tallies: Sequence[Tally]):
+        self._tallies, self._space = tallies, tallies[0].centers.space
+        self._table = np.zeros((sum(tally.centers.k for tally in tallies), 3 + self._space.width))
+        self._tables = np.split(self._table, np.cumsum([tally.centers.k for tally in tallies])[:-1])
+        only_sums = not any(tally.with_costs or tally.previous for tally in tallies)
+        self._stack = CenterStack([tally.centers for tally in tallies]) if only_sums else None
+        self._waiting: list[Block] = []
+
+    def add(self, block: Block) -> None:
+        if self._stack and (box := Box.around(self._space, block.points)):
+            unclear = ~self._stack.add_clear_points(box, block.weights, self._table[:, 0], self._table[:, 3:])
+            block = block if unclear.all() else Block(block.points[unclear], block.weights[unclear])
+        if len(block.points) > 0:
+            self._waiting.append(block)
+        if sum(len(waiting.points) for waiting in self._waiting) >= MAX_POINTS:
+            self._add_waiting()
+
+    def tables(self) -> list[np.ndarray]:
+        if self._waiting:
+            self._add_waiting()
+        for tally, table in zip(self._tallies, self._tables):
+            if tally.previous is None:
+                table[:, 2] = table[:, 0]
+        return self._tables
+
+    def _add_waiting(self) -> None:
+        blocks, self._waiting = self._waiting, []
+        weights = np.concatenate([block.weights for block in blocks])
+        batch = Batch(self._space, np.hstack([block.points.T for block in blocks]).T, weights)
+        for (centers, costed, earlier), table in zip(self._tallies, self._tables):
+            cluster, sq_dist = centers.nearest(batch) if costed else (centers.assign(batch), 0.0)
+            moved = True if earlier is None else earlier.assign(batch) != cluster
+            counts = [np.bincount(cluster, weights * factor, centers.k) for factor in (1.0, sq_dist, moved)]
+            table += np.column_stack([*counts, batch.vector_sums(cluster, centers.k)])
+
+
 def cluster_totals(points: PointSet, tallies: Sequence[Tally]) -> list[ClusterTotals]:
     """Assign the points under each tally's centers and total every cluster, in one pass if they fit."""
-    center_sets, with_costs, previous = zip(*tallies)
-    shapes = [(centers.k, 3 + centers.space.width) for centers in center_sets]
+    spaces = [tally.centers.space for tally in tallies]
+    shapes = [(tally.centers.k, 3 + space.width) for tally, space in zip(tallies, spaces)]
     ends = np.cumsum([k * width for k, width in shapes])
     if ends[-1] > MAX_COORDINATES_PER_PASS and len(tallies) > 1:
         half = len(tallies) // 2
         return cluster_totals(points, tallies[:half]) + cluster_totals(points, tallies[half:])
 
-    def block_totals(block: Block) -> np.ndarray:
-        batches = batches_for(center_sets, block.points, block.weights)
-        tables = []
-        for centers, costed, earlier, batch in zip(center_sets, with_costs, previous, batches):
-            cluster, sq_dist = centers.nearest(batch) if costed else (centers.assign(batch), 0.0)
-            moved = True if earlier is None else earlier.assign(batch) != cluster
-            counts = [np.bincount(cluster, block.weights * factor, centers.k) for factor in (1.0, sq_dist, moved)]
-            tables.append(np.column_stack([*counts, batch.vector_sums(cluster, centers.k)]).ravel())
-        return np.concatenate(tables)
+    def task_totals(blocks: Iterator[Block]) -> np.ndarray:
+        by_space = {space: _TaskTotals([t for t in tallies if t.centers.space is space]) for space in set(spaces)}
+        for block in blocks:
+            for totals in by_space.values():
+                totals.add(block)
+        tables = {space: iter(totals.tables()) for space, totals in by_space.items()}
+        return np.concatenate([next(tables[space]).ravel() for space in spaces])
 
-    flat = points.sum(block_totals, int(ends[-1]))
+    flat = points.sum_by_task(task_totals, int(ends[-1]))
     tables = [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)]
     return [
         ClusterTotals(table[:, 0].astype(np.int64), table[:, 1], table[:, 2].astype(np.int64), table[:, 3:])

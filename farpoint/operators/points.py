@@ -1,10 +1,12 @@
 """The table that an iterative fit reads again and again, and sums taken over it."""
 
 import gc
+import math
 import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,16 +14,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.geometry import as_matrix
+from farpoint.functions.geometry import Space, as_matrix
+from farpoint.functions.neighbourhoods import neighbourhoods
 from farpoint.session import OWN_WORKERS, default_settings
 from farpoint.sources.storage import checkpointed
 from farpoint.sources.tables import scanned_bytes
 
 # Per-task results are collected directly up to this many numbers in all, and merged by Spark beyond.
 MAX_UNMERGED_VALUES = 4_000_000
-# The points get a partition for this much input, the default size of a scan's split.
-INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
+# The points get a partition for this much input, which is about a million compressed records.
+INPUT_BYTES_PER_PARTITION = 16 * 1024 * 1024
 _MAX_PARTITIONS = 100_000
+# A task looks for neighbours among this much of its points at a time.
+_GROUPED_BYTES = 96 * 1024 * 1024
 
 
 class Block(NamedTuple):
@@ -45,14 +50,18 @@ class PointSet:
         return cls(rows, rows.rdd.getNumPartitions())
 
     def sum(self, summand: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
-        """Add up `summand(block)`, a flat array of `size` numbers, over all blocks.
+        """Add up `summand(block)`, a flat array of `size` numbers, over all blocks."""
+        return self.sum_by_task(lambda blocks: sum(map(summand, blocks), np.zeros(size)), size)
+
+    def sum_by_task(self, summand: Callable[[Iterator[Block]], np.ndarray], size: int) -> np.ndarray:
+        """Add up `summand(blocks)`, a flat array of `size` numbers, over the blocks of each task.
 
         Each task emits only the non-zero entries of its own total. With many tasks, a shuffle on
         the position merges those first, so what is collected never grows with the data.
         """
 
         def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(map(summand, read_blocks(batches)), np.zeros(size))
+            total = summand(read_blocks(batches))
             positions = np.flatnonzero(total).astype(np.int32)
             yield pa.record_batch({"positions": [positions], "values": [total[positions]]})
 
@@ -69,20 +78,20 @@ class PointSet:
 
 
 @contextmanager
-def cached_points(records: DataFrame, point: Column) -> Iterator[PointSet]:
+def cached_points(records: DataFrame, point: Column, space: Space) -> Iterator[PointSet]:
     """Cache the records' distinct points with their weights until the `with` statement ends.
 
     A flood of identical records shrinks to one row per task before the shuffle, so it neither
     skews a partition nor costs anything in later passes. The points are then packed into
     compressed blocks, which take a sixth of the memory and reach Python without being converted
-    row by row. The blocks are checkpointed, so losing an executor costs only rereading its share.
-    The shuffle is as wide as the scan, so the tasks of a pass grow in number with the table, not in size.
+    row by row. A block holds neighbours in `space`, so a pass compares it with few of the centers.
+    The blocks are checkpointed, so losing an executor costs only rereading its share.
+    The shuffle widens with the scan, so the tasks of a pass grow in number with the table, not in size.
     """
     distinct = records.groupBy(point.alias("point")).agg(F.count("*").alias("weight"))
-    packed = distinct.withColumn("hash", F.xxhash64("point")).mapInArrow(_pack, "n_points int, width int, data binary")
-    spark = records.sparkSession
-    n_splits = min(scanned_bytes(records) // INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
-    n_partitions = max(n_splits, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hashed = distinct.withColumn("hash", F.xxhash64("point"))
+    packed = hashed.mapInArrow(partial(_pack, space), "n_points int, width int, data binary")
+    spark, n_partitions = records.sparkSession, _shuffle_width(records)
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_partitions)}):
         blocks = checkpointed(packed)
     points = PointSet.of(blocks)
@@ -93,13 +102,36 @@ def cached_points(records: DataFrame, point: Column) -> Iterator[PointSet]:
         blocks.unpersist()
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per batch: its values feature by feature, then the weights, then the bits of the hashes."""
+def _shuffle_width(records: DataFrame) -> int:
+    """Few tasks come in whole waves, because one task more than there are cores would double the time of every pass."""
+    spark, n_bytes = records.sparkSession, scanned_bytes(records)
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_splits = min(n_bytes // INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    whole_waves = cores * math.ceil(max(n_splits, 1) / cores)
+    return max(n_splits, min(whole_waves, configured)) if n_bytes else configured
+
+
+def _pack(space: Space, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block of neighbours: its values feature by feature, then the weights, then the bits of the hashes."""
+    for columns in _gathered(batches):
+        width = len(columns) - 2
+        for rows in neighbourhoods(space, columns[:width].view(float).T):
+            data = pa.compress(columns.take(rows, axis=1).tobytes(), asbytes=True)
+            yield pa.record_batch({"n_points": np.int32([len(rows)]), "width": np.int32([width]), "data": [data]})
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The bits of about `_GROUPED_BYTES` of points at a time, with a row per feature, for weights and for hashes."""
+    parts, n_bytes = [], 0
     for batch in batches:
-        points = as_matrix(batch["point"])
-        columns = np.vstack([points.T, batch["weight"].to_numpy()]).tobytes() + batch["hash"].to_numpy().tobytes()
-        n_points, width = np.array(points.shape, dtype=np.int32)[:, None]
-        yield pa.record_batch({"n_points": n_points, "width": width, "data": [pa.compress(columns, asbytes=True)]})
+        columns = (as_matrix(batch["point"]).T, batch["weight"].to_numpy().astype(float), batch["hash"].to_numpy())
+        parts.append(np.vstack([values.view(np.int64) for values in columns]).copy(order="C"))
+        n_bytes += parts[-1].nbytes
+        if n_bytes >= _GROUPED_BYTES:
+            joined, parts, n_bytes = np.hstack(parts), [], 0
+            yield joined
+    if parts:
+        yield np.hstack(parts)
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
