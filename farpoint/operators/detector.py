@@ -18,7 +18,7 @@ from farpoint.functions.geometry import Batch, Centers, as_matrix
 from farpoint.operators.clustering import Trial, fit_points, training_points
 from farpoint.operators.encoding import Encoding, fit_encoding
 from farpoint.operators.features import Features
-from farpoint.operators.lloyd import THOROUGH, Convergence
+from farpoint.operators.lloyd import THOROUGH, Convergence, Fit, run_fits
 from farpoint.operators.model import ClusterModel
 from farpoint.operators.points import PointSet, read_blocks
 from farpoint.operators.ranking import MAX_COLLECTED_RANK, nth_largest, rank_digest
@@ -175,6 +175,15 @@ def fit_detector(
         return calibrate_on_points(points, fit.model, rank)
 
 
+def refine_detector(
+    records: DataFrame, start: ClusterModel, rank: int = DEFAULT_RANK, convergence: Convergence = THOROUGH
+) -> Detector:
+    """Fit from a model's centers and set the threshold, both from one scan of the records."""
+    with training_points(records, [start.encoding]) as points:
+        (fit,) = run_fits(points, [Fit(start.centers, convergence)])
+        return calibrate_on_points(points, ClusterModel(start.encoding, fit.centers), rank)
+
+
 def detect_anomalies(
     records: DataFrame,
     features: Features,

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farpoint.operators.clustering import refine_model
-from farpoint.operators.detector import Detector, calibrate
+from farpoint.operators.detector import Detector, refine_detector
 from farpoint.operators.encoding import fit_encoding
 from farpoint.operators.features import diagnose_unusable
 from farpoint.operators.lloyd import THOROUGH, Convergence
@@ -104,8 +103,8 @@ class RefittingScorer(StreamJob):
             logger.warning("no refit for %s yet: only %d connections in its window", start, n_rows)
             return
         previous, encoding = self.detector(_newest(self.detector_dates(), start)), fit_encoding(window, self._features)
-        model = refine_model(window, previous.model.recoded(encoding), self.policy.convergence).model
-        detector = calibrate(window, model, rank=max(round(self.policy.alert_share * n_rows), 1))
+        rank = max(round(self.policy.alert_share * n_rows), 1)
+        detector = refine_detector(window, previous.model.recoded(encoding), rank, self.policy.convergence)
         with self._detectors.publishing(str(start)) as folder:
             detector.save(self.spark, folder)
 
