@@ -162,13 +162,23 @@ class _TaskTotals:
 
 
 def cluster_totals(points: PointSet, tallies: Sequence[Tally]) -> list[ClusterTotals]:
-    """Assign the points under each tally's centers and total every cluster, in one pass if they fit."""
+    """Assign the points under each tally's centers and total every cluster, in one pass if they fit.
+
+    Equal tallies, as of fits that differ only in when they stop, are computed once.
+    """
+    keys = [(centers.space, centers.vectors.tobytes(), *options) for centers, *options in tallies]
+    distinct = dict(zip(keys, tallies))
+    totals = dict(zip(distinct, _distinct_totals(points, list(distinct.values()))))
+    return [totals[key] for key in keys]
+
+
+def _distinct_totals(points: PointSet, tallies: Sequence[Tally]) -> list[ClusterTotals]:
     spaces = [tally.centers.space for tally in tallies]
     shapes = [(tally.centers.k, 3 + space.width) for tally, space in zip(tallies, spaces)]
     ends = np.cumsum([k * width for k, width in shapes])
     if ends[-1] > MAX_COORDINATES_PER_PASS and len(tallies) > 1:
         half = len(tallies) // 2
-        return cluster_totals(points, tallies[:half]) + cluster_totals(points, tallies[half:])
+        return _distinct_totals(points, tallies[:half]) + _distinct_totals(points, tallies[half:])
 
     def task_totals(blocks: Iterator[Block]) -> np.ndarray:
         by_space = {space: _TaskTotals([t for t in tallies if t.centers.space is space]) for space in set(spaces)}

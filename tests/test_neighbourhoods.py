@@ -63,6 +63,15 @@ def test_points_that_cut_badly_still_lie_in_one_bounded_block_each(space):
     assert all(0 < len(rows) <= neighbourhoods.MAX_POINTS for rows in blocks)
 
 
+def test_fits_at_the_same_centers_share_their_work(monkeypatch):
+    compared, assign = [], Centers.assign
+    monkeypatch.setattr(Centers, "assign", lambda own, batch: compared.append(own.k) or assign(own, batch))
+    points = np.arange(12.0).reshape(6, 2)
+    tallies = [Tally(Centers(PLANE.space, points[:k].copy())) for k in (2, 3, 2)]
+    totals = cluster_totals(OneTask([Block(points, np.ones(6))]), tallies)
+    assert [found.sizes.tolist() for found in totals] == [[1, 5], [1, 1, 4], [1, 5]] and compared == [2, 3]
+
+
 def test_few_cached_points_are_compared_with_all_centers(spark, monkeypatch):
     records = spark.range(0, 60_000, 1, 1).selectExpr("id % 20 * 100 + sin(id) + 1 AS x", "cos(id * 7) + 1 AS y")
     with training_points(records, [PLANE]) as cached:
