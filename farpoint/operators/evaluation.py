@@ -1,14 +1,18 @@
 """Comparing models by their cost, by how well they separate known labels, and with each other."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farpoint.functions.columns import column, quoted
 from farpoint.functions.distance import nearest_center_per_set
+from farpoint.functions.geometry import as_matrix, batches_for
 from farpoint.operators.clustering import Clustering, sweep_k
 from farpoint.operators.encoding import Encoding, fit_encoding
 from farpoint.operators.features import Features
@@ -39,14 +43,37 @@ def assign_per_model(records: DataFrame, models: Sequence[ClusterModel]) -> Data
 
 
 def _count_labels(records: DataFrame, models: Sequence[ClusterModel], label: str) -> DataFrame:
+    """`n_rows` and `cost` per model, cluster and label. A batch yields its totals, not a row per record and model."""
+    center_sets = [model.centers for model in models]
+
+    def batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            labels, codes = _numbered(rows["label"])
+            for number, batch in enumerate(batches_for(center_sets, as_matrix(rows["point"]))):
+                cluster, sq_dist = center_sets[number].nearest(batch)
+                cells, cell = np.unique(cluster * len(labels) + codes, return_inverse=True)
+                keys = {"model": np.full(len(cells), number, np.int32), "cluster": np.int32(cells // len(labels))}
+                totals = {"n_rows": np.bincount(cell), "cost": np.bincount(cell, sq_dist)}
+                yield pa.record_batch({**keys, **totals, "label": labels.take(cells % len(labels))})
+
+    encoding = Encoding.widest(model.encoding for model in models)
+    points = encoding.features.usable(records).select(encoding.point().alias("point"), column(label).alias("label"))
+    schema = StructType.fromDDL("model int, cluster int, n_rows bigint, cost double")
     return (
-        assign_per_model(records, models)
-        .select(column(label).alias("label"), F.posexplode("nearest").alias("model", "nearest"))
-        .groupBy("model", "nearest.cluster", "label")
-        .agg(F.count("*").alias("n_rows"), F.sum("nearest.sq_dist").alias("cost"))
+        points.mapInArrow(batch_totals, schema.add("label", points.schema["label"].dataType))
+        .groupBy("model", "cluster", "label")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("cost").alias("cost"))
     )
 
 
+def _numbered(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """A list of values and each row's place in it. Arrow cannot compare nested values, so Spark merges those later."""
+    if pa.types.is_nested(values.type) or pa.types.is_null(values.type):
+        return values, np.arange(len(values))
+    encoded = values.dictionary_encode(null_encoding="encode")
+    return encoded.dictionary, encoded.indices.to_numpy()
+
+
 def score_models(records: DataFrame, models: Sequence[ClusterModel], label: str = "label") -> list[Score]:
     """Cost and size-weighted label entropy of every model, from a single scan of the records."""
     return _scores(_count_labels(records, models, label), len(models))
