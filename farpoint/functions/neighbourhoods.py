@@ -4,11 +4,11 @@ A center that another one beats everywhere in the box around a block can win non
 (Kanungo et al., 2002). How the points are divided into blocks decides speed, and never a cluster.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 
-from farpoint.functions.geometry import Centers, Space, chunks, rounding_error
+from farpoint.functions.geometry import Centers, Space, batches_for, chunks, rounding_error
 
 MAX_POINTS = 4_096
 # Ruling out centers costs the same for any block, which fewer points than this do not repay.
@@ -187,3 +187,14 @@ class CenterStack:
             np.multiply(values, np.multiply(weights[rows], is_clear[rows], out=weighted[-1]), out=weighted[:-1])
             found[used] += wins[used].astype(float) @ weighted.T
         return is_clear, found
+
+
+def nearest_distances(stacks: Mapping[Centers, CenterStack], points: np.ndarray) -> dict[Centers, np.ndarray]:
+    """For sets of centers, each with a stack of its own, the points' squared distances to their nearest center."""
+    boxes = {space: Box.around(space, points) for space in {centers.space for centers in stacks}}
+    sq_dists = {}
+    for (centers, stack), batch in zip(stacks.items(), batches_for(list(stacks), points)):
+        box = boxes[centers.space]
+        near = Centers(centers.space, centers.vectors[stack.contenders(box)[0]]) if box else centers
+        sq_dists[centers] = near.nearest(batch)[1]
+    return sq_dists

@@ -21,7 +21,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from farpoint.functions.geometry import Centers, Space, as_list_array, as_matrix, batches_for
+from farpoint.functions.geometry import Centers, Space, as_list_array, as_matrix
+from farpoint.functions.neighbourhoods import CenterStack, nearest_distances
 from farpoint.operators.limits import check_model_size
 from farpoint.operators.lloyd import Tally, cluster_totals
 from farpoint.operators.points import MAX_UNMERGED_VALUES, PointSet, read_blocks
@@ -103,11 +104,12 @@ def _grow(
     """Add up to `size` new points to each pool, drawn in proportion to weight and, if asked, to squared distance."""
 
     def task_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = [[] for _ in pools]
+        leaders, stacks = [[] for _ in pools], {pool: CenterStack([pool]) for pool in pools if pool.k}
         for block in read_blocks(batches):
-            for number, (pool, batch) in enumerate(zip(pools, batches_for(pools, block.points))):
+            sq_dists = nearest_distances(stacks, block.points)
+            for number, pool in enumerate(pools):
                 # The largest ratios of odds to an exponential draw are a sample without replacement.
-                sq_dist = pool.nearest(batch)[1] if pool.k else 1.0
+                sq_dist = sq_dists.get(pool, 1.0)
                 odds = block.weights * (sq_dist if by_distance else sq_dist > 0)
                 priority = odds / _exponential(block.hashes ^ salts[number])
                 top = np.argsort(priority)[::-1][: sizes[number]]

@@ -6,7 +6,7 @@ from pytest import approx
 
 from farpoint import Encoding, Features
 from farpoint.functions import neighbourhoods
-from farpoint.functions.geometry import Centers, Space
+from farpoint.functions.geometry import Batch, Centers, Space
 from farpoint.operators import points as point_sets
 from farpoint.operators.clustering import training_points
 from farpoint.operators.lloyd import Tally, cluster_totals
@@ -72,6 +72,16 @@ def test_fits_at_the_same_centers_share_their_work(monkeypatch):
     assert [found.sizes.tolist() for found in totals] == [[1, 5], [1, 1, 4], [1, 5]] and compared == [2, 3]
 
 
+def test_distances_to_a_pool_come_from_its_nearby_members_with_the_same_bits(monkeypatch):
+    random = np.random.default_rng(2)
+    points, pool = random.random((1_000, 2)) + 10, Centers(PLANE.space, random.random((500, 2)) * 20)
+    expected = pool.nearest(Batch(PLANE.space, points))[1]
+    compared, assign = [], Centers.assign
+    monkeypatch.setattr(Centers, "assign", lambda own, batch: compared.append(own.k) or assign(own, batch))
+    found = neighbourhoods.nearest_distances({pool: neighbourhoods.CenterStack([pool])}, points)
+    assert found[pool].tolist() == expected.tolist() and sum(compared) < 25
+
+
 def test_few_cached_points_are_compared_with_all_centers(spark, monkeypatch):
     records = spark.range(0, 60_000, 1, 1).selectExpr("id % 20 * 100 + sin(id) + 1 AS x", "cos(id * 7) + 1 AS y")
     with training_points(records, [PLANE]) as cached:
