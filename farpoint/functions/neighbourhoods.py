@@ -4,11 +4,14 @@ A center that another one beats everywhere in the box around a block can win non
 (Kanungo et al., 2002). How the points are divided into blocks decides speed, and never a cluster.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from farpoint.functions.geometry import Centers, Space, batches_for, chunks, rounding_error
+from farpoint.functions.geometry import Batch, Centers, Space, chunks, rounding_error
+from farpoint.functions.packing import PackedPoints, PackedRow
 
 MAX_POINTS = 4_096
 # Ruling out centers costs the same for any block, which fewer points than this do not repay.
@@ -23,21 +26,65 @@ _STRAY_FACTOR = 4.0
 _SAFE_MARGIN = 1e-9
 
 
-def neighbourhoods(space: Space, points: np.ndarray) -> Iterator[np.ndarray]:
+class _Cut(NamedTuple):
+    """Sets apart the points that have one category, or a number above one value."""
+
+    column: int
+    value: float
+    is_code: bool = False
+
+    def side(self, points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        values = points[:, self.column][rows]
+        return values == self.value if self.is_code else values > self.value
+
+
+class Regions:
+    """Numbered parts of a space that each hold up to `size` points of a sample.
+
+    All tasks divide their points alike, so a shuffle on the number brings together the neighbours of a whole table.
+    """
+
+    def __init__(self, space: Space, sample: np.ndarray, size: int):
+        # Depth first: a cut, or the numbers among which a part that is not cut further is shared out by hash.
+        self._nodes: list[_Cut | range] = []
+        pending, n_regions = [(np.arange(len(sample)), 0)], 0
+        while pending:
+            rows, depth = pending.pop()
+            cut = _widest_cut(space, sample, rows) if len(rows) > size and depth < _MAX_DEPTH else None
+            if cut and 0 < (side := cut.side(sample, rows)).sum() < len(rows):
+                self._nodes.append(cut)
+                pending += [(rows[side], depth + 1), (rows[~side], depth + 1)]
+            else:
+                self._nodes.append(range(n_regions, n_regions + math.ceil(len(rows) / size)))
+                n_regions = self._nodes[-1].stop
+
+    def divide(self, points: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The number of each region that holds some of the points, and their row numbers."""
+        pending = [np.arange(len(points))]
+        for node in self._nodes:
+            rows = pending.pop()
+            if isinstance(node, _Cut):
+                side = node.side(points, rows)
+                pending += [rows.compress(side), rows.compress(~side)]
+            else:
+                shares = hashes[rows] % len(node)
+                yield from ((node[share], rows[shares == share]) for share in np.flatnonzero(np.bincount(shares)))
+
+
+def neighbourhoods(space: Space, points: np.ndarray, max_points: int = MAX_POINTS) -> Iterator[np.ndarray]:
     """The row numbers of each block. Strays, which would widen a box, come last in blocks of their own."""
     pending, strays = [(np.arange(len(points)), 0)], []
     while pending:
         rows, depth = pending.pop()
         if len(rows) < MIN_POINTS:
             strays.append(rows)
-        elif len(rows) <= MAX_POINTS:
+        elif len(rows) <= max_points:
             with np.errstate(over="ignore", invalid="ignore"):
                 is_stray = _far_from_the_rest(space, points.T.take(rows, axis=1))
             strays.append(rows[is_stray])
             yield rows[~is_stray]
         else:
-            with np.errstate(over="ignore", invalid="ignore"):
-                side = _widest_cut(space, points, rows)
+            side = _widest_cut(space, points, rows).side(points, rows)
             if depth >= _MAX_DEPTH or side.all() or not side.any():
                 side = np.arange(len(rows)) < len(rows) // 2
             pending += [(rows[side], depth + 1), (rows[~side], depth + 1)]
@@ -45,20 +92,21 @@ def neighbourhoods(space: Space, points: np.ndarray) -> Iterator[np.ndarray]:
     yield from (rest[start : start + MAX_POINTS] for start in range(0, len(rest), MAX_POINTS))
 
 
-def _widest_cut(space: Space, points: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Which rows lie above the mean of the slot that varies most, as judged from a sample of them."""
-    sample = points.T.take(rows[:: len(rows) // _SAMPLE + 1], axis=1)
-    deviations = [sample[: space.n_numeric].std(axis=1) / space.divisors]
-    for codes, levels in zip(sample[space.n_numeric :].astype(np.intp), space.levels):
-        shares = np.bincount(codes, minlength=len(levels) + 1)[1:] / len(codes)
-        deviations.append(levels * np.sqrt(shares * (1 - shares)))
-    slot = np.concatenate([*deviations, [0.0]]).argmax()
-    if slot < space.n_numeric:
-        return points[:, slot][rows] > sample[slot].mean()
-    for column, block in enumerate(space.blocks, space.n_numeric):
-        if slot < block.stop:
-            return points[:, column][rows] == slot - block.start + 1
-    return np.zeros(len(rows), dtype=bool)
+def _widest_cut(space: Space, points: np.ndarray, rows: np.ndarray) -> _Cut:
+    """A cut at the mean of the slot that varies most, as judged from a sample of the rows."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        sample = points.T.take(rows[:: len(rows) // _SAMPLE + 1], axis=1)
+        deviations = [sample[: space.n_numeric].std(axis=1) / space.divisors]
+        for codes, levels in zip(sample[space.n_numeric :].astype(np.intp), space.levels):
+            shares = np.bincount(codes, minlength=len(levels) + 1)[1:] / len(codes)
+            deviations.append(levels * np.sqrt(shares * (1 - shares)))
+        slot = int(np.concatenate([*deviations, [0.0]]).argmax())
+        if slot < space.n_numeric:
+            return _Cut(slot, float(sample[slot].mean()))
+        for column, block in enumerate(space.blocks, space.n_numeric):
+            if slot < block.stop:
+                return _Cut(column, slot - block.start + 1, is_code=True)
+        return _Cut(0, math.inf)
 
 
 def _far_from_the_rest(space: Space, columns: np.ndarray) -> np.ndarray:
@@ -78,35 +126,71 @@ def _medians(columns: np.ndarray) -> np.ndarray:
 class Box:
     """A block's vectors: the `values` of the `slots` that vary, and an `origin` that also holds all other slots."""
 
-    def __init__(self, origin: np.ndarray, slots: np.ndarray, values: np.ndarray):
-        origin[slots] = _medians(values)
-        self.origin, self.slots, self.values = origin, slots, values
-        self.low, self.high = values.min(axis=1) - origin[slots], values.max(axis=1) - origin[slots]
+    def __init__(self, origin: np.ndarray, varying: Mapping[int, PackedRow], n_points: int):
+        self.origin, self.slots = origin, np.fromiter(varying, np.intp)
+        self.values = np.empty((len(varying), n_points))
+        for row, values in zip(varying.values(), self.values):
+            row.expand(values)
+        origin[self.slots] = _medians(self.values)
+        self.low = np.array([row.listed.min() for row in varying.values()]) - origin[self.slots]
+        self.high = np.array([row.listed.max() for row in varying.values()]) - origin[self.slots]
 
     @classmethod
-    def around(cls, space: Space, points: np.ndarray) -> "Box | None":
+    def around(cls, space: Space, points: np.ndarray | PackedPoints) -> "Box | None":
         """None if the points are too few, or of too many categories, for a box to pay."""
         if len(points) < MIN_POINTS:
             return None
-        columns, origin = points.T, np.zeros(space.width)
-        varies = (columns != columns[:, :1]).any(axis=1)
-        origin[: space.n_numeric] = points[0, : space.n_numeric] / space.divisors
-        indicators = []
-        for column, (levels, block) in enumerate(zip(space.levels, space.blocks), space.n_numeric):
-            if varies[column]:
-                present = np.flatnonzero(np.bincount(columns[column].astype(np.intp))[1:])
-                indicators += [(block.start + place, column, place + 1, levels[place]) for place in present]
-            elif code := int(points[0, column]):
+        features = points.features if isinstance(points, PackedPoints) else [*map(PackedRow, points.T)]
+        origin, numeric, indicators = np.zeros(space.width), {}, {}
+        for slot, ((listed, places), divisor) in enumerate(zip(features, space.divisors)):
+            origin[slot] = listed[0] / divisor
+            if places is not None or (len(listed) > 1 and (listed != listed[0]).any()):
+                numeric[slot] = PackedRow(listed / divisor, places)
+        for (listed, places), levels, block in zip(features[space.n_numeric :], space.levels, space.blocks):
+            if (listed != listed[0]).any():
+                present = np.flatnonzero(np.bincount(listed.astype(np.intp))[1:])
+                if len(indicators) + len(present) > _MAX_INDICATORS:
+                    return None
+                indicators |= {block.start + at: PackedRow((listed == at + 1) * levels[at], places) for at in present}
+            elif code := int(listed[0]):
                 origin[block.start + code - 1] = levels[code - 1]
-        if len(indicators) > _MAX_INDICATORS:
-            return None
-        numeric = np.flatnonzero(varies[: space.n_numeric]).tolist()
-        values = np.empty((len(numeric) + len(indicators), len(points)))
-        for row, slot in zip(values, numeric):
-            np.divide(columns[slot], space.divisors[slot], out=row)
-        for row, (_, column, code, level) in zip(values[len(numeric) :], indicators):
-            np.multiply(columns[column] == code, level, out=row)
-        return cls(origin, np.array(numeric + [slot for slot, *_ in indicators], dtype=np.intp), values)
+        return cls(origin, numeric | indicators, len(points))
+
+    def sq_dists_to(self, vector: np.ndarray) -> np.ndarray:
+        """The squared distance of each point to one vector."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            varying, fixed = self.values - vector[self.slots, None], np.delete(self.origin - vector, self.slots)
+            return np.einsum("ij,ij->j", varying, varying) + fixed @ fixed
+
+
+class Outcome(NamedTuple):
+    """Who wins the points of a box among some `centers` of a stack.
+
+    Each set's favourite, given by its place among them, wins all but the `disputed` points. For those, `wins`
+    has a row per center. Its column is empty for the `unclear` points, which single precision does not settle.
+    """
+
+    centers: np.ndarray
+    favourites: np.ndarray
+    disputed: np.ndarray
+    wins: np.ndarray
+    unclear: np.ndarray
+
+    def add_totals(self, box: Box, weights: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> None:
+        """Add all points but the unclear ones to the size and sum of their nearest center in every set."""
+        found, undisputed = np.zeros((len(self.centers), len(box.slots) + 1)), weights.copy()
+        undisputed[self.disputed] = 0.0
+        found[self.favourites] = np.append(box.values @ undisputed, undisputed.sum())
+        for part in chunks(len(self.disputed), sum(found.shape)):
+            rows, shares = self.disputed[part], self.wins[:, part].view(np.uint8).astype(float)
+            values = box.values.take(rows, axis=1, mode="clip")
+            found[:, :-1] += shares @ np.multiply(values, weights[rows], out=values).T
+            found[:, -1] += shares @ weights[rows]
+        centers, found = self.centers[found[:, -1] > 0], found[found[:, -1] > 0]
+        vector_sums = found[:, -1:] * box.origin
+        vector_sums[:, box.slots] = found[:, :-1]
+        sizes[centers] += found[:, -1]
+        sums[centers] += vector_sums
 
 
 class CenterStack:
@@ -137,64 +221,118 @@ class CenterStack:
             shifted = shifted[: len(box.slots)]
 
             favourites = [start + offsets[start : start + k].argmin() for start, k in zip(self.edges, self.ks)]
-            tilts, to_beat = shifted[:, favourites].repeat(self.ks, axis=1), offsets[favourites].repeat(self.ks)
-            tilts -= shifted
-            lag = offsets - to_beat + (box.low + box.high) @ tilts - (box.high - box.low) @ np.abs(tilts, out=tilts)
-            margin = _SAFE_MARGIN * (offsets + box.low @ box.low + box.high @ box.high) + np.finfo(float).tiny
-        kept = np.flatnonzero(~(self._is_repeat | (lag > margin)))
+            to_beat, sq_radius = np.repeat(favourites, self.ks), box.low @ box.low + box.high @ box.high
+            # The triangle inequality rules out most centers at a fraction of the cost of the test below.
+            farthest = np.square(np.sqrt(offsets[to_beat]) + 2 * np.sqrt(sq_radius))
+            near = np.flatnonzero(~(self._is_repeat | (offsets > (1 + _SAFE_MARGIN) * farthest + np.finfo(float).tiny)))
+            tilts, lag = shifted[:, to_beat[near]] - shifted[:, near], offsets[near] - offsets[to_beat[near]]
+            lag += (box.low + box.high) @ tilts - (box.high - box.low) @ np.abs(tilts)
+            margin = _SAFE_MARGIN * (offsets[near] + sq_radius) + np.finfo(float).tiny
+        kept = near[~(lag > margin)]
         return kept, np.column_stack([-2.0 * shifted[:, kept].T, offsets[kept]])
 
-    def add_clear_points(self, box: Box, weights: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """Add the points whose nearest center is beyond doubt in every set to its size and sum, and tell which."""
-        kept, terms = self.contenders(box)
-        if not np.isfinite(box.high - box.low).all() or len(kept) > max(self.edges[-1] // 2, len(self.ks)):
-            return np.zeros(len(weights), dtype=bool)
-        if len(kept) == len(self.ks):
-            is_clear = np.ones(len(weights), dtype=bool)
-            found = np.tile(np.append(box.values @ weights, weights.sum()), (len(kept), 1))
-        else:
-            with np.errstate(over="ignore", invalid="ignore"):
-                is_clear, found = self._contest(box, weights, kept, terms)
-        kept, found = kept[found[:, -1] > 0], found[found[:, -1] > 0]
-        vector_sums = found[:, -1:] * box.origin
-        vector_sums[:, box.slots] = found[:, :-1]
-        sizes[kept] += found[:, -1]
-        sums[kept] += vector_sums
-        return is_clear
-
-    def _contest(
-        self, box: Box, weights: np.ndarray, kept: np.ndarray, terms: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Which points single precision settles and, per contender, the sums of their varying slots and weights."""
-        is_clear = np.empty(len(weights), dtype=bool)
-        terms, edges = terms.astype(np.float32), np.searchsorted(kept, self.edges).tolist()
-        sets, origin = [*map(slice, edges, edges[1:])], box.origin[box.slots, None]
-        found = np.zeros(terms.shape)
-        for rows in chunks(len(weights), (len(kept) + 4 * len(origin)) // 3):
-            values = box.values[:, rows]
-            points = np.ones((len(values) + 1, values.shape[1]), dtype=np.float32)
-            np.subtract(values, origin, out=points[:-1])
-            scores = terms @ points
-            best = np.array([scores[members].min(axis=0) for members in sets])
-            bounds = best + rounding_error(np.einsum("ij,ij->j", points[:-1], points[:-1]), best, len(values))
-            wins = np.empty(scores.shape, dtype=bool)
-            for members, bound in zip(sets, bounds):
-                np.less_equal(scores[members], bound, out=wins[members])
-            n_wins = wins.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(kept)))
-            is_clear[rows] = (n_wins == len(sets)) & np.isfinite(bounds).all(axis=0)
-
-            weighted, used = np.empty(points.shape), np.flatnonzero(wins.any(axis=1))
-            np.multiply(values, np.multiply(weights[rows], is_clear[rows], out=weighted[-1]), out=weighted[:-1])
-            found[used] += wins[used].astype(float) @ weighted.T
-        return is_clear, found
-
-
-def nearest_distances(stacks: Mapping[Centers, CenterStack], points: np.ndarray) -> dict[Centers, np.ndarray]:
-    """For sets of centers, each with a stack of its own, the points' squared distances to their nearest center."""
+    def outcome(self, box: Box) -> Outcome | None:
+        """The winners in a box, or None if it rules out too few centers to pay."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            kept, terms = self.contenders(box)
+            if not np.isfinite(box.high - box.low).all() or len(kept) > max(self.edges[-1] // 2, len(self.ks)):
+                return None
+            if len(kept) == len(self.ks):
+                nothing = np.empty(0, dtype=np.intp)
+                return Outcome(kept, np.arange(len(kept)), nothing, np.empty((len(kept), 0), dtype=bool), nothing)
+            points = np.empty((len(box.slots) + 1, box.values.shape[1]), dtype=np.float32)
+            np.subtract(box.values, box.origin[box.slots, None], out=points[:-1])
+            points[-1] = 1.0
+
+            to_beat = np.empty(len(kept), dtype=np.intp)
+            for members in self._sets(kept):
+                to_beat[members] = members.start + terms[members, -1].argmin()
+            is_favourite = to_beat == np.arange(len(kept))
+            stays, rivals = is_favourite.copy(), ~is_favourite
+            stays[rivals], disputed = _challenges(box, points, terms[rivals], terms[to_beat[rivals]])
+            wins, is_clear = _contest(points.take(disputed, axis=1, mode="clip"), terms[stays], self._sets(kept[stays]))
+            return Outcome(kept[stays], np.flatnonzero(is_favourite[stays]), disputed, wins, disputed[~is_clear])
+
+    def nearest(self, box: Box, outcome: Outcome) -> tuple[np.ndarray, np.ndarray]:
+        """Per set and point, the number of the nearest center and the squared distance to it; 0 for unclear points."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            winners = outcome.favourites[:, None].repeat(box.values.shape[1], axis=1)
+            for places, members in zip(winners, self._sets(outcome.centers)):
+                places[outcome.disputed] = members.start + outcome.wins[members].argmax(axis=0)
+            coordinates = self.coordinates[:, outcome.centers]
+            fixed = np.square(np.delete(coordinates - box.origin[:, None], box.slots, axis=0)).sum(axis=0)
+            sq_dists, coordinates = fixed[winners], coordinates[box.slots]
+            for rows in chunks(winners.shape[1], 2 * len(box.slots)):
+                for places, sq_dist in zip(winners, sq_dists):
+                    differences = coordinates.take(places[rows], axis=1, mode="clip")
+                    differences -= box.values[:, rows]
+                    sq_dist[rows] += np.einsum("ij,ij->j", differences, differences)
+            sq_dists[:, outcome.unclear] = 0.0
+            return outcome.centers[winners], sq_dists
+
+    def _sets(self, centers: np.ndarray) -> list[slice]:
+        edges = np.searchsorted(centers, self.edges).tolist()
+        return [*map(slice, edges, edges[1:])]
+
+
+def _challenges(box: Box, points: np.ndarray, rivals: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rivals may take a point from their favourite, and the rows of such points.
+
+    Most contenders could win only in corners of the box where no point lies.
+    """
+    limits, lags = np.finfo(np.float32), rivals - to_beat
+    reach = np.append(np.maximum(box.high, -box.low), 1.0)
+    magnitude, n_points = np.abs(lags) @ reach, points.shape[1]
+    largest = magnitude + np.abs(lags).sum(axis=1) + reach.sum()
+    if not (largest < limits.max / 64).all():
+        return np.ones(len(rivals), dtype=bool), np.arange(n_points)
+    lags[:, -1] -= 2 * (len(reach) + 4) * (limits.eps * magnitude + limits.tiny * largest)
+    lags[:, -1] -= _SAFE_MARGIN * (rivals[:, -1] + reach[:-1] @ reach[:-1])
+    lags, by_rival, by_point = lags.astype(np.float32), np.zeros(len(rivals), dtype=bool), []
+    for rows in chunks(n_points, len(rivals) // 2):
+        is_ahead = lags @ points[:, rows] <= 0
+        by_rival |= is_ahead.any(axis=1)
+        by_point.append(is_ahead.any(axis=0))
+    return by_rival, np.flatnonzero(np.concatenate(by_point))
+
+
+def _contest(points: np.ndarray, terms: np.ndarray, sets: Sequence[slice]) -> tuple[np.ndarray, np.ndarray]:
+    """Per contender the points that it wins, and which points single precision settles in every set."""
+    wins, is_clear = np.ones((len(terms), points.shape[1]), dtype=bool), np.empty(points.shape[1], dtype=bool)
+    terms, contested = terms.astype(np.float32), [members for members in sets if members.stop > members.start + 1]
+    for rows in chunks(points.shape[1], len(terms) // 2):
+        some = points[:, rows]
+        scores = terms @ some
+        best = np.array([scores[members].min(axis=0) for members in contested])
+        bounds = best + rounding_error(np.einsum("ij,ij->j", some[:-1], some[:-1]), best, len(some) - 1)
+        for members, bound in zip(contested, bounds):
+            np.less_equal(scores[members], bound, out=wins[members, rows])
+        n_wins = wins[:, rows].view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(terms)))
+        is_clear[rows] = (n_wins == len(sets)) & np.isfinite(bounds).all(axis=0)
+    wins &= is_clear
+    return wins, is_clear
+
+
+def nearest_distances(
+    stacks: Mapping[Centers, CenterStack],
+    points: np.ndarray | PackedPoints,
+    floors: Mapping[Centers, np.ndarray] | None = None,
+) -> dict[Centers, np.ndarray]:
+    """For sets of centers, each with a stack of its own, the points' squared distances to their nearest center.
+
+    A distance that is certain to lie below the point's entry in `floors` may be given as 0.
+    """
     boxes = {space: Box.around(space, points) for space in {centers.space for centers in stacks}}
     sq_dists = {}
-    for (centers, stack), batch in zip(stacks.items(), batches_for(list(stacks), points)):
-        box = boxes[centers.space]
-        near = Centers(centers.space, centers.vectors[stack.contenders(box)[0]]) if box else centers
-        sq_dists[centers] = near.nearest(batch)[1]
+    for centers, stack in stacks.items():
+        near, rows = centers, np.arange(len(points))
+        if box := boxes[centers.space]:
+            kept, terms = stack.contenders(box)
+            near = Centers(centers.space, centers.vectors[kept])
+            if floors:
+                at_most = box.sq_dists_to(near.vectors[terms[:, -1].argmin()])
+                rows = rows[~(at_most < (1 - _SAFE_MARGIN) * floors[centers])]
+        sq_dists[centers] = np.zeros(len(points))
+        if len(rows) > 0:
+            sq_dists[centers][rows] = near.nearest(Batch(centers.space, points[rows]))[1]
     return sq_dists

@@ -137,7 +137,7 @@ def calibrate_on_points(points: PointSet, model: ClusterModel, rank: int = DEFAU
     def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sq_dist, weights = np.empty(0), np.empty(0)
         for block in read_blocks(batches):
-            sq_dist = np.concatenate([sq_dist, centers.nearest(Batch(centers.space, block.points))[1]])
+            sq_dist = np.concatenate([sq_dist, centers.nearest(Batch(centers.space, block.expanded().points))[1]])
             kept = np.argsort(sq_dist)[-rank:]
             sq_dist, weights = sq_dist[kept], np.concatenate([weights, block.weights])[kept]
         yield pa.record_batch({"sq_dist": sq_dist, "n_rows": weights.astype(np.int64)})

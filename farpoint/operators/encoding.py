@@ -127,9 +127,10 @@ class Encoding:
 
     def point(self) -> Column:
         """A usable record as a compact point: unscaled numeric values, then one code per category."""
-        numeric = double_array(self.features.numeric)
-        codes = [vocabulary.code().cast("double") for vocabulary in self.vocabularies]
-        return F.concat(numeric, F.array(*codes)) if codes else numeric
+        if not self.vocabularies:
+            return double_array(self.features.numeric)
+        numeric = [F.expr(f"double({quoted(name)})") for name in self.features.numeric]
+        return F.array(*numeric, *(vocabulary.code().cast("double") for vocabulary in self.vocabularies))
 
     def vector(self) -> Column:
         """A usable record's full vector, as an array with one entry per slot."""

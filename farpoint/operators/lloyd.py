@@ -121,7 +121,7 @@ class Fit:
 class _TaskTotals:
     """A task's totals under tallies of one space: per cluster a row of size, cost, newcomers and vector sum.
 
-    Where only sizes and sums are asked for, most points of a block are settled among the few centers
+    Unless newcomers are asked for, most points of a block are settled among the few centers
     near it. The others are gathered across blocks and compared with all centers.
     """
 
@@ -129,17 +129,24 @@ class _TaskTotals:
         self._tallies, self._space = tallies, tallies[0].centers.space
         self._table = np.zeros((sum(tally.centers.k for tally in tallies), 3 + self._space.width))
         self._tables = np.split(self._table, np.cumsum([tally.centers.k for tally in tallies])[:-1])
-        only_sums = not any(tally.with_costs or tally.previous for tally in tallies)
-        self._stack = CenterStack([tally.centers for tally in tallies]) if only_sums else None
+        with_newcomers = any(tally.previous for tally in tallies)
+        self._stack = None if with_newcomers else CenterStack([tally.centers for tally in tallies])
+        self._is_costed = np.repeat([tally.with_costs for tally in tallies], [tally.centers.k for tally in tallies])
         self._waiting: list[Block] = []
+        self._n_waiting = 0
 
     def add(self, block: Block) -> None:
-        if self._stack and (box := Box.around(self._space, block.points)):
-            unclear = ~self._stack.add_clear_points(box, block.weights, self._table[:, 0], self._table[:, 3:])
-            block = block if unclear.all() else Block(block.points[unclear], block.weights[unclear])
+        if self._stack and (box := Box.around(self._space, block.points)) and (outcome := self._stack.outcome(box)):
+            outcome.add_totals(box, block.weights, self._table[:, 0], self._table[:, 3:])
+            if self._is_costed.any():
+                centers, sq_dists = self._stack.nearest(box, outcome)
+                costs = np.bincount(centers.ravel(), (sq_dists * block.weights).ravel(), len(self._table))
+                self._table[self._is_costed, 1] += costs[self._is_costed]
+            block = Block(block.points[outcome.unclear], block.weights[outcome.unclear])
         if len(block.points) > 0:
-            self._waiting.append(block)
-        if sum(len(waiting.points) for waiting in self._waiting) >= MAX_POINTS:
+            self._waiting.append(block.expanded())
+            self._n_waiting += len(block.points)
+        if self._n_waiting >= MAX_POINTS:
             self._add_waiting()
 
     def tables(self) -> list[np.ndarray]:
@@ -151,7 +158,7 @@ class _TaskTotals:
         return self._tables
 
     def _add_waiting(self) -> None:
-        blocks, self._waiting = self._waiting, []
+        blocks, self._waiting, self._n_waiting = self._waiting, [], 0
         weights = np.concatenate([block.weights for block in blocks])
         batch = Batch(self._space, np.hstack([block.points.T for block in blocks]).T, weights)
         for (centers, costed, earlier), table in zip(self._tallies, self._tables):

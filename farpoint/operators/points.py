@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.geometry import Space, as_matrix
-from farpoint.functions.neighbourhoods import neighbourhoods
+from farpoint.functions.neighbourhoods import MAX_POINTS, Regions, neighbourhoods
+from farpoint.functions.packing import PackedPoints, compressed, decompressed, packed, packed_rows
 from farpoint.session import OWN_WORKERS, default_settings
 from farpoint.sources.storage import checkpointed
 from farpoint.sources.tables import scanned_bytes
@@ -27,15 +29,35 @@ INPUT_BYTES_PER_PARTITION = 16 * 1024 * 1024
 _MAX_PARTITIONS = 100_000
 # A task looks for neighbours among this much of its points at a time.
 _GROUPED_BYTES = 96 * 1024 * 1024
+# Before a shuffle by region, it merges copies and divides points in smaller portions.
+_MERGED_BYTES = 4 * 1024 * 1024
+_DIVIDED_BYTES = 64 * 1024 * 1024
+# From this much input on, points are shuffled by region, which takes two more jobs and shortens every pass.
+_MIN_BYTES_FOR_REGIONS = 16 * 1024 * 1024
+_MAX_POINTS_PER_REGION = 16 * MAX_POINTS
+# A region holds all points that lie there, so its blocks can be larger and still be tight.
+_MAX_POINTS_PER_DENSE_BLOCK = 4 * MAX_POINTS
+_REGIONS_PER_PARTITION = 48
+_SAMPLED_VALUES = 4_000_000
+_MIN_SAMPLE_PER_REGION = 32
+_COMPRESSED_BYTES_PER_PARTITION = 96 * 1024 * 1024
+_BLOCK_SCHEMA = "n_points int, width int, data binary"
+# A row holds thousands of points, so Spark's usual batches would hold a whole partition.
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024)}
+_SMALL_CACHED_BATCHES = {"spark.sql.inMemoryColumnarStorage.batchSize": "8"}
 
 
 class Block(NamedTuple):
     """Some thousand points, how many records each stands for and, if they were packed, a hash of each."""
 
-    points: np.ndarray
+    points: np.ndarray | PackedPoints
     weights: np.ndarray
     hashes: np.ndarray | None = None
 
+    def expanded(self) -> "Block":
+        """This block with its points as a plain matrix."""
+        return self._replace(points=self.points[:])
+
 
 @dataclass(frozen=True)
 class PointSet:
@@ -51,7 +73,7 @@ class PointSet:
 
     def sum(self, summand: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
         """Add up `summand(block)`, a flat array of `size` numbers, over all blocks."""
-        return self.sum_by_task(lambda blocks: sum(map(summand, blocks), np.zeros(size)), size)
+        return self.sum_by_task(lambda blocks: sum(map(summand, map(Block.expanded, blocks)), np.zeros(size)), size)
 
     def sum_by_task(self, summand: Callable[[Iterator[Block]], np.ndarray], size: int) -> np.ndarray:
         """Add up `summand(blocks)`, a flat array of `size` numbers, over the blocks of each task.
@@ -81,25 +103,61 @@ class PointSet:
 def cached_points(records: DataFrame, point: Column, space: Space) -> Iterator[PointSet]:
     """Cache the records' distinct points with their weights until the `with` statement ends.
 
-    A flood of identical records shrinks to one row per task before the shuffle, so it neither
+    A flood of identical records shrinks to a few rows per task before the shuffle, so it neither
     skews a partition nor costs anything in later passes. The points are then packed into
-    compressed blocks, which take a sixth of the memory and reach Python without being converted
+    blocks, which take a sixth of the memory and reach Python without being converted
     row by row. A block holds neighbours in `space`, so a pass compares it with few of the centers.
     The blocks are checkpointed, so losing an executor costs only rereading its share.
     The shuffle widens with the scan, so the tasks of a pass grow in number with the table, not in size.
     """
-    distinct = records.groupBy(point.alias("point")).agg(F.count("*").alias("weight"))
-    hashed = distinct.withColumn("hash", F.xxhash64("point"))
-    packed = hashed.mapInArrow(partial(_pack, space), "n_points int, width int, data binary")
+    shuffled = _blocks_by_region if scanned_bytes(records) >= _MIN_BYTES_FOR_REGIONS else _blocks_by_hash
+    with default_settings(records.sparkSession, _SMALL_ARROW_BATCHES):
+        with default_settings(records.sparkSession, _SMALL_CACHED_BATCHES):
+            blocks = shuffled(records.select(point.alias("point")), space)
+            points = PointSet.of(blocks)
+            blocks.persist()
+        try:
+            yield points
+        finally:
+            blocks.unpersist()
+
+
+def _blocks_by_hash(records: DataFrame, space: Space) -> DataFrame:
+    """Each task gets a random share of the distinct points and looks for neighbours among those."""
+    hashed = records.groupBy("point").agg(F.count("*").alias("weight")).withColumn("hash", F.xxhash64("point"))
+    blocks = hashed.mapInArrow(lambda batches: _pack(space, _gathered(map(as_columns, batches))), _BLOCK_SCHEMA)
     spark, n_partitions = records.sparkSession, _shuffle_width(records)
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_partitions)}):
-        blocks = checkpointed(packed)
-    points = PointSet.of(blocks)
-    blocks.persist()
+        return checkpointed(blocks)
+
+
+def _blocks_by_region(records: DataFrame, space: Space) -> DataFrame:
+    """Each task gets all points of some regions, so the blocks become tighter as the table grows.
+
+    A bounded sample places the borders. They decide which task holds a point, and never a cluster.
+    """
+    hashed = records.withColumns({"weight": F.lit(1), "hash": F.xxhash64("point")})
+    scanned = hashed.mapInArrow(_without_copies, _BLOCK_SCHEMA).persist()
     try:
-        yield points
+        n_points, width, n_bytes = scanned.agg(F.sum("n_points"), F.max("width"), F.sum(F.length("data"))).first()
+        if not n_points:
+            return checkpointed(scanned)
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        n_partitions = min(cores * math.ceil(n_bytes / _COMPRESSED_BYTES_PER_PARTITION / cores), _MAX_PARTITIONS)
+        size = min(max(n_points // (n_partitions * _REGIONS_PER_PARTITION), MAX_POINTS), _MAX_POINTS_PER_REGION)
+
+        step = math.ceil(n_points * (width + 2) / _SAMPLED_VALUES)
+        drawn = scanned.mapInArrow(partial(_every, step), _BLOCK_SCHEMA).toArrow().to_batches()
+        sample = as_block(np.hstack([*_columns_in(drawn)])).points
+        regions = Regions(space, sample, max(size // step, _MIN_SAMPLE_PER_REGION))
+        return checkpointed(
+            scanned.mapInArrow(partial(_divide, regions), f"{_BLOCK_SCHEMA}, region int")
+            .repartitionById(n_partitions, "region")
+            .sortWithinPartitions("region")
+            .mapInArrow(partial(_pack_regions, space), _BLOCK_SCHEMA)
+        )
     finally:
-        blocks.unpersist()
+        scanned.unpersist()
 
 
 def _shuffle_width(records: DataFrame) -> int:
@@ -111,27 +169,103 @@ def _shuffle_width(records: DataFrame) -> int:
     return max(n_splits, min(whole_waves, configured)) if n_bytes else configured
 
 
-def _pack(space: Space, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block of neighbours: its values feature by feature, then the weights, then the bits of the hashes."""
-    for columns in _gathered(batches):
-        width = len(columns) - 2
-        for rows in neighbourhoods(space, columns[:width].view(float).T):
-            data = pa.compress(columns.take(rows, axis=1).tobytes(), asbytes=True)
-            yield pa.record_batch({"n_points": np.int32([len(rows)]), "width": np.int32([width]), "data": [data]})
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for columns in _gathered(map(as_columns, batches), _MERGED_BYTES):
+        yield _as_rows([_merged(columns)])
+
+
+def _every(step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    start = 0
+    for columns in _columns_in(batches):
+        if start < columns.shape[1]:
+            yield _as_rows([columns[:, start::step]])
+        start = (start - columns.shape[1]) % step
+
+
+def _divide(regions: Regions, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for columns in _gathered(_columns_in(batches), _DIVIDED_BYTES):
+        numbers, members = zip(*regions.divide(as_block(columns).points, columns[-1]))
+        parts = _as_rows(columns.take(rows, axis=1) for rows in members)
+        yield parts.append_column("region", pa.array(numbers, pa.int32()))
+
+
+def _pack_regions(space: Space, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (part for batch in batches for part in zip(batch["region"].to_pylist(), _columns_in([batch])))
+    for _, of_region in groupby(parts, key=lambda part: part[0]):
+        groups = map(_merged, _gathered(columns for _, columns in of_region))
+        yield from _pack(space, groups, _MAX_POINTS_PER_DENSE_BLOCK)
+
+
+def _pack(space: Space, groups: Iterable[np.ndarray], max_points: int = MAX_POINTS) -> Iterator[pa.RecordBatch]:
+    """One row per block of neighbours."""
+    for columns in groups:
+        for rows in neighbourhoods(space, as_block(columns).points, max_points):
+            yield _as_rows([columns.take(rows, axis=1)], packed)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The bits of about `_GROUPED_BYTES` of points at a time, with a row per feature, for weights and for hashes."""
-    parts, n_bytes = [], 0
+def _as_rows(parts: Iterable[np.ndarray], encode: Callable = compressed) -> pa.RecordBatch:
+    n_points, widths, data = zip(*((columns.shape[1], len(columns) - 2, encode(columns)) for columns in parts))
+    return pa.record_batch({"n_points": np.int32(n_points), "width": np.int32(widths), "data": list(data)})
+
+
+def _stored(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Buffer, tuple[int, int]]]:
     for batch in batches:
-        columns = (as_matrix(batch["point"]).T, batch["weight"].to_numpy().astype(float), batch["hash"].to_numpy())
-        parts.append(np.vstack([values.view(np.int64) for values in columns]).copy(order="C"))
-        n_bytes += parts[-1].nbytes
-        if n_bytes >= _GROUPED_BYTES:
-            joined, parts, n_bytes = np.hstack(parts), [], 0
+        for n_points, width, data in zip(batch["n_points"].to_pylist(), batch["width"].to_pylist(), batch["data"]):
+            yield data.as_buffer(), (width + 2, n_points)
+
+
+def _columns_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (decompressed(data, shape) for data, shape in _stored(batches))
+
+
+def as_columns(batch: pa.RecordBatch) -> np.ndarray:
+    """The bits of some points, with a row per feature, one for their `weight` and one for their `hash`."""
+    points = as_matrix(batch["point"])
+    columns = np.empty((points.shape[1] + 2, len(points)))
+    columns[:-2], columns[-2] = points.T, batch["weight"].to_numpy()
+    # This turns -0.0 into 0.0, so that equal points have equal bits.
+    columns[:-2] += 0.0
+    columns.view(np.int64)[-1] = batch["hash"].to_numpy()
+    return columns.view(np.int64)
+
+
+def as_block(columns: np.ndarray) -> Block:
+    """The block whose bits are laid out as by `as_columns`."""
+    return Block(columns[:-2].view(float).T, columns[-2].view(float), columns[-1].view(np.uint64))
+
+
+def _gathered(parts: Iterable[np.ndarray], max_bytes: int = _GROUPED_BYTES) -> Iterator[np.ndarray]:
+    """The columns of about `max_bytes` of points at a time."""
+    waiting, n_bytes = [], 0
+    for columns in parts:
+        waiting.append(columns)
+        n_bytes += columns.nbytes
+        if n_bytes >= max_bytes:
+            joined, waiting, n_bytes = np.hstack(waiting), [], 0
             yield joined
-    if parts:
-        yield np.hstack(parts)
+    if waiting:
+        joined, waiting = np.hstack(waiting), []
+        yield joined
+
+
+def find_copies(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place per distinct point and, for every point, which of those it equals. Hashes only order the search."""
+    order = np.argsort(columns[-1])
+    is_first = np.arange(len(order)) == 0
+    for values in columns[:-2]:
+        ordered = values.take(order, mode="clip")
+        is_first[1:] |= ordered[1:] != ordered[:-1]
+    copy_of = np.empty_like(order)
+    copy_of[order] = is_first.cumsum() - 1
+    return order[is_first], copy_of
+
+
+def _merged(columns: np.ndarray) -> np.ndarray:
+    """The distinct points, each with the weight of all its copies."""
+    originals, copy_of = find_copies(columns)
+    distinct = columns.take(originals, axis=1, mode="clip")
+    as_block(distinct).weights[:] = np.bincount(copy_of, as_block(columns).weights)
+    return distinct
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -144,6 +278,7 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         if "point" in batch.schema.names:
             yield Block(as_matrix(batch["point"]), batch["weight"].to_numpy().astype(float))
             continue
-        for n_points, width, data in zip(batch["n_points"].to_pylist(), batch["width"].to_pylist(), batch["data"]):
-            columns = np.frombuffer(pa.decompress(data.as_buffer(), 8 * n_points * (width + 2))).reshape(-1, n_points)
-            yield Block(columns[:width].T, columns[width], columns[width + 1].view(np.uint64))
+        for data, shape in _stored([batch]):
+            rows = packed_rows(data, shape)
+            weights, hashes = PackedPoints(rows[-2:], shape[1])[:].T
+            yield Block(PackedPoints(rows[:-2], shape[1]), weights, hashes.view(np.uint64))

@@ -105,17 +105,26 @@ def _grow(
 
     def task_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaders, stacks = [[] for _ in pools], {pool: CenterStack([pool]) for pool in pools if pool.k}
+        # Once a pool has its number of leaders, a point must reach the priority of the last to matter.
+        to_reach = [0.0] * len(pools)
         for block in read_blocks(batches):
-            sq_dists = nearest_distances(stacks, block.points)
+            draws = [_exponential(block.hashes ^ salt) for salt in salts]
+            floors = {pool: least * draw / block.weights for pool, least, draw in zip(pools, to_reach, draws)}
+            sq_dists = nearest_distances(stacks, block.points, floors if by_distance else None)
             for number, pool in enumerate(pools):
                 # The largest ratios of odds to an exponential draw are a sample without replacement.
                 sq_dist = sq_dists.get(pool, 1.0)
-                odds = block.weights * (sq_dist if by_distance else sq_dist > 0)
-                priority = odds / _exponential(block.hashes ^ salts[number])
-                top = np.argsort(priority)[::-1][: sizes[number]]
-                drawn = as_list_array(pa.array(block.points[top].ravel()), block.points.shape[1])
+                priority = block.weights * (sq_dist if by_distance else sq_dist > 0) / draws[number]
+                top = np.flatnonzero(~(priority < to_reach[number]))
+                if len(top) == 0 or sizes[number] == 0:
+                    continue
+                top = top[np.argsort(priority[top])[::-1][: sizes[number]]]
+                chosen = block.points[top]
+                drawn = as_list_array(pa.array(chosen.ravel()), chosen.shape[1])
                 entrants = pa.table({"pool": np.full(len(top), number), "priority": priority[top], "point": drawn})
                 leaders[number] = [_highest(pa.concat_tables([*leaders[number], entrants]), sizes[number])]
+                if len(leaders[number][0]) == sizes[number]:
+                    to_reach[number] = leaders[number][0]["priority"][-1].as_py()
         yield from (batch for tables in leaders for table in tables for batch in table.to_batches())
 
     candidates = points.rows.mapInArrow(task_candidates, "pool bigint, priority double, point array<double>")
