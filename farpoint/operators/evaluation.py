@@ -12,17 +12,21 @@ from pyspark.sql.types import StructType
 
 from farpoint.functions.columns import column, quoted
 from farpoint.functions.distance import nearest_center_per_set
-from farpoint.functions.geometry import as_matrix, batches_for
+from farpoint.functions.scoring import Scorer
 from farpoint.operators.clustering import Clustering, sweep_k
 from farpoint.operators.encoding import Encoding, fit_encoding
 from farpoint.operators.features import Features
 from farpoint.operators.lloyd import THOROUGH, Convergence
 from farpoint.operators.model import ClusterModel
+from farpoint.operators.points import as_block, as_columns, find_copies
 from farpoint.operators.sampling import DEFAULT_SEED
 from farpoint.operators.summaries import cluster_entropy
 from farpoint.sources.local import local_table
 from farpoint.sources.storage import checkpointed
 
+# A task looks for copies and neighbours among this much of its records at a time.
+_SCORED_BYTES = 28 * 1024 * 1024
+
 
 class Score(NamedTuple):
     """How well one model serves a table. The means are None if the table has no usable records."""
@@ -47,10 +51,11 @@ def _count_labels(records: DataFrame, models: Sequence[ClusterModel], label: str
     center_sets = [model.centers for model in models]
 
     def batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            labels, codes = _numbered(rows["label"])
-            for number, batch in enumerate(batches_for(center_sets, as_matrix(rows["point"]))):
-                cluster, sq_dist = center_sets[number].nearest(batch)
+        scorer = Scorer(center_sets)
+        for columns, row_labels in _labelled_columns(batches):
+            (labels, codes), (originals, copy_of) = _numbered(row_labels), find_copies(columns)
+            for number, found in enumerate(scorer.nearest(as_block(columns.take(originals, axis=1)).points)):
+                cluster, sq_dist = (values[copy_of] for values in found)
                 cells, cell = np.unique(cluster * len(labels) + codes, return_inverse=True)
                 keys = {"model": np.full(len(cells), number, np.int32), "cluster": np.int32(cells // len(labels))}
                 totals = {"n_rows": np.bincount(cell), "cost": np.bincount(cell, sq_dist)}
@@ -60,12 +65,28 @@ def _count_labels(records: DataFrame, models: Sequence[ClusterModel], label: str
     points = encoding.features.usable(records).select(encoding.point().alias("point"), column(label).alias("label"))
     schema = StructType.fromDDL("model int, cluster int, n_rows bigint, cost double")
     return (
-        points.mapInArrow(batch_totals, schema.add("label", points.schema["label"].dataType))
+        points.withColumns({"weight": F.lit(1), "hash": F.xxhash64("point")})
+        .mapInArrow(batch_totals, schema.add("label", points.schema["label"].dataType))
         .groupBy("model", "cluster", "label")
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("cost").alias("cost"))
     )
 
 
+def _labelled_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The columns and the labels of about `_SCORED_BYTES` of records at a time."""
+    parts, labels, n_bytes = [], [], 0
+    for batch in batches:
+        parts.append(as_columns(batch))
+        # A copy, because the column itself would keep its whole batch in memory.
+        labels.append(pa.concat_arrays([batch["label"]]))
+        n_bytes += batch.nbytes
+        if n_bytes >= _SCORED_BYTES:
+            joined, parts, labels, n_bytes = (np.hstack(parts), pa.concat_arrays(labels)), [], [], 0
+            yield joined
+    if parts:
+        yield np.hstack(parts), pa.concat_arrays(labels)
+
+
 def _numbered(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """A list of values and each row's place in it. Arrow cannot compare nested values, so Spark merges those later."""
     if pa.types.is_nested(values.type) or pa.types.is_null(values.type):
