@@ -1,11 +1,14 @@
 """Blocks of neighbouring points, which a task compares with only a few of the centers.
 
 A center that another one beats everywhere in the box around a block can win none of its points
-(Kanungo et al., 2002). How the points are divided into blocks decides speed, and never a cluster.
+(Kanungo et al., 2002). Most of the remaining centers can win only far from the middle of the block, so
+the points nearer to it skip them too. How the points are divided into blocks decides speed, and never a cluster.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +27,11 @@ _MAX_INDICATORS = 32
 _STRAY_FACTOR = 4.0
 # A center is ruled out only by a relative margin far beyond the rounding errors of doubles.
 _SAFE_MARGIN = 1e-9
+# Multiplications for one ring of points: few enough to stay in a core's cache.
+_TERMS_PER_RING = 1_000_000
+_RING_STEP = 64
+# Comparing all points of a block with fewer contenders than this is quicker than sorting them into rings.
+_MIN_CONTENDERS_FOR_RINGS = 96
 
 
 class _Cut(NamedTuple):
@@ -166,26 +174,38 @@ class Box:
 class Outcome(NamedTuple):
     """Who wins the points of a box among some `centers` of a stack.
 
-    Each set's favourite, given by its place among them, wins all but the `disputed` points. For those, `wins`
-    has a row per center. Its column is empty for the `unclear` points, which single precision does not settle.
+    Each set's favourite, given by its place among them, wins all but the `disputed` points. For those, `winners`
+    has a row of places per set. It says nothing of the `unclear` points, which single precision does not settle.
     """
 
     centers: np.ndarray
     favourites: np.ndarray
     disputed: np.ndarray
-    wins: np.ndarray
+    winners: np.ndarray
     unclear: np.ndarray
 
     def add_totals(self, box: Box, weights: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> None:
         """Add all points but the unclear ones to the size and sum of their nearest center in every set."""
-        found, undisputed = np.zeros((len(self.centers), len(box.slots) + 1)), weights.copy()
-        undisputed[self.disputed] = 0.0
-        found[self.favourites] = np.append(box.values @ undisputed, undisputed.sum())
-        for part in chunks(len(self.disputed), sum(found.shape)):
-            rows, shares = self.disputed[part], self.wins[:, part].view(np.uint8).astype(float)
-            values = box.values.take(rows, axis=1, mode="clip")
-            found[:, :-1] += shares @ np.multiply(values, weights[rows], out=values).T
-            found[:, -1] += shares @ weights[rows]
+        found, weights = np.zeros((len(self.centers), len(box.slots) + 1)), weights.copy()
+        weights[self.unclear] = 0.0
+        if len(self.disputed) > 0:
+            # Points with the same winner in every set are added up once, and not once per set.
+            order, starts = _equal_runs(self.winners)
+            rows, shared = self.disputed[order], np.empty((found.shape[1], len(starts)))
+            ordered, places = weights[rows], self.winners[:, order[starts]]
+            for values, total in zip(box.values, shared):
+                np.add.reduceat(values.take(rows, mode="wrap") * ordered, starts, out=total)
+            shared[-1] = np.add.reduceat(ordered, starts)
+            is_winner = np.bincount(places.ravel(), minlength=len(found)) > 0
+            numbers = is_winner.cumsum() - 1
+            for part in chunks(len(starts), 2 * numbers[-1]):
+                totals = shared[:, part]
+                shares = np.zeros((totals.shape[1], numbers[-1] + 1))
+                shares[np.arange(len(shares)), numbers[places[:, part]]] = 1.0
+                found[is_winner] += (totals @ shares).T
+            weights[self.disputed] = 0.0
+        if len(self.disputed) < len(weights):
+            found[self.favourites] += np.append(box.values @ weights, weights.sum())
         centers, found = self.centers[found[:, -1] > 0], found[found[:, -1] > 0]
         vector_sums = found[:, -1:] * box.origin
         vector_sums[:, box.slots] = found[:, :-1]
@@ -193,6 +213,13 @@ class Outcome(NamedTuple):
         sums[centers] += vector_sums
 
 
+def _equal_runs(winners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal columns together, and where in it each run of them starts."""
+    order = np.lexsort(winners)
+    ordered = winners.take(order, axis=1, mode="wrap")
+    return order, np.flatnonzero(np.append(True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)))
+
+
 class CenterStack:
     """Several sets of centers in one space, numbered through, so that one matrix product serves them all."""
 
@@ -239,26 +266,27 @@ class CenterStack:
                 return None
             if len(kept) == len(self.ks):
                 nothing = np.empty(0, dtype=np.intp)
-                return Outcome(kept, np.arange(len(kept)), nothing, np.empty((len(kept), 0), dtype=bool), nothing)
+                return Outcome(kept, np.arange(len(kept)), nothing, np.empty((len(kept), 0), np.intp), nothing)
             points = np.empty((len(box.slots) + 1, box.values.shape[1]), dtype=np.float32)
             np.subtract(box.values, box.origin[box.slots, None], out=points[:-1])
             points[-1] = 1.0
 
-            to_beat = np.empty(len(kept), dtype=np.intp)
-            for members in self._sets(kept):
-                to_beat[members] = members.start + terms[members, -1].argmin()
-            is_favourite = to_beat == np.arange(len(kept))
-            stays, rivals = is_favourite.copy(), ~is_favourite
-            stays[rivals], disputed = _challenges(box, points, terms[rivals], terms[to_beat[rivals]])
-            wins, is_clear = _contest(points.take(disputed, axis=1, mode="clip"), terms[stays], self._sets(kept[stays]))
-            return Outcome(kept[stays], np.flatnonzero(is_favourite[stays]), disputed, wins, disputed[~is_clear])
+            edges = np.searchsorted(kept, self.edges)
+            favourites, n_members = edges[:-1], np.diff(edges)
+            to_beat = np.repeat([start + terms[start:end, -1].argmin() for start, end in pairwise(edges)], n_members)
+            thresholds = _thresholds(box, terms, to_beat)
+            ranked = np.lexsort((thresholds, to_beat))
+            rows, ranks, is_clear = _contest(points, terms[ranked], thresholds[ranked], n_members)
+            lost = np.flatnonzero(ranks.any(axis=0))
+            winners = favourites.astype(np.min_scalar_type(len(kept)))[:, None].repeat(len(lost), axis=1)
+            winners[n_members > 1] += ranks.take(lost, axis=1, mode="wrap")
+            return Outcome(kept[ranked], favourites, rows[lost], winners, rows[~is_clear])
 
     def nearest(self, box: Box, outcome: Outcome) -> tuple[np.ndarray, np.ndarray]:
         """Per set and point, the number of the nearest center and the squared distance to it; 0 for unclear points."""
         with np.errstate(over="ignore", invalid="ignore"):
             winners = outcome.favourites[:, None].repeat(box.values.shape[1], axis=1)
-            for places, members in zip(winners, self._sets(outcome.centers)):
-                places[outcome.disputed] = members.start + outcome.wins[members].argmax(axis=0)
+            winners[:, outcome.disputed] = outcome.winners
             coordinates = self.coordinates[:, outcome.centers]
             fixed = np.square(np.delete(coordinates - box.origin[:, None], box.slots, axis=0)).sum(axis=0)
             sq_dists, coordinates = fixed[winners], coordinates[box.slots]
@@ -270,47 +298,62 @@ class CenterStack:
             sq_dists[:, outcome.unclear] = 0.0
             return outcome.centers[winners], sq_dists
 
-    def _sets(self, centers: np.ndarray) -> list[slice]:
-        edges = np.searchsorted(centers, self.edges).tolist()
-        return [*map(slice, edges, edges[1:])]
 
+def _thresholds(box: Box, terms: np.ndarray, to_beat: np.ndarray) -> np.ndarray:
+    """Per contender, the squared distance from the box's origin within which its favourite beats it for certain.
 
-def _challenges(box: Box, points: np.ndarray, rivals: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which rivals may take a point from their favourite, and the rows of such points.
-
-    Most contenders could win only in corners of the box where no point lies.
+    That is the distance to the plane halfway between the two, less all rounding errors. A favourite's is the lowest.
+    """
+    single, tiny, n_terms = np.finfo(np.float32), np.finfo(float).tiny, terms.shape[1] + 4
+    lags = terms - terms[to_beat]
+    lag, tilt = lags[:, -1], np.sqrt(np.einsum("ij,ij->i", lags[:, :-1], lags[:, :-1]) + tiny)
+    sq_radius = np.minimum(np.square(lag / tilt), box.low @ box.low + box.high @ box.high)
+    radius = (lag - _SAFE_MARGIN * (terms[:, -1] + sq_radius) - tiny) / tilt
+    thresholds = np.square(np.where(radius > 0, radius, 0.0)) * (1 - 2 * n_terms * single.eps) - n_terms * single.tiny
+    thresholds[to_beat] = -np.inf
+    return thresholds
+
+
+def _contest(
+    points: np.ndarray, terms: np.ndarray, thresholds: np.ndarray, n_members: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows compared, their winner's rank in each set with rivals, and whether single precision settles them.
+
+    The contenders come set by set, ranked by their thresholds. The points are taken in rings around the origin,
+    from the outside in, and each ring meets only the ranks whose threshold it reaches.
     """
-    limits, lags = np.finfo(np.float32), rivals - to_beat
-    reach = np.append(np.maximum(box.high, -box.low), 1.0)
-    magnitude, n_points = np.abs(lags) @ reach, points.shape[1]
-    largest = magnitude + np.abs(lags).sum(axis=1) + reach.sum()
-    if not (largest < limits.max / 64).all():
-        return np.ones(len(rivals), dtype=bool), np.arange(n_points)
-    lags[:, -1] -= 2 * (len(reach) + 4) * (limits.eps * magnitude + limits.tiny * largest)
-    lags[:, -1] -= _SAFE_MARGIN * (rivals[:, -1] + reach[:-1] @ reach[:-1])
-    lags, by_rival, by_point = lags.astype(np.float32), np.zeros(len(rivals), dtype=bool), []
-    for rows in chunks(n_points, len(rivals) // 2):
-        is_ahead = lags @ points[:, rows] <= 0
-        by_rival |= is_ahead.any(axis=1)
-        by_point.append(is_ahead.any(axis=0))
-    return by_rival, np.flatnonzero(np.concatenate(by_point))
-
-
-def _contest(points: np.ndarray, terms: np.ndarray, sets: Sequence[slice]) -> tuple[np.ndarray, np.ndarray]:
-    """Per contender the points that it wins, and which points single precision settles in every set."""
-    wins, is_clear = np.ones((len(terms), points.shape[1]), dtype=bool), np.empty(points.shape[1], dtype=bool)
-    terms, contested = terms.astype(np.float32), [members for members in sets if members.stop > members.start + 1]
-    for rows in chunks(points.shape[1], len(terms) // 2):
-        some = points[:, rows]
-        scores = terms @ some
-        best = np.array([scores[members].min(axis=0) for members in contested])
-        bounds = best + rounding_error(np.einsum("ij,ij->j", some[:-1], some[:-1]), best, len(some) - 1)
-        for members, bound in zip(contested, bounds):
-            np.less_equal(scores[members], bound, out=wins[members, rows])
-        n_wins = wins[:, rows].view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(terms)))
-        is_clear[rows] = (n_wins == len(sets)) & np.isfinite(bounds).all(axis=0)
-    wins &= is_clear
-    return wins, is_clear
+    terms, thresholds = _by_rank(terms, thresholds, n_members)
+    sq_norms = np.einsum("ij,ij->j", points[:-1], points[:-1])
+    if terms[:, :, 0].size < _MIN_CONTENDERS_FOR_RINGS:
+        rows, firsts = np.arange(len(sq_norms)), [0] * len(terms)
+    else:
+        rows = np.flatnonzero(sq_norms >= thresholds[1])
+        rows = rows[sq_norms[rows].argsort()]
+        points, sq_norms = points.take(rows, axis=1, mode="wrap"), sq_norms[rows]
+        firsts = np.searchsorted(sq_norms, thresholds).tolist()
+
+    # No winning score is larger in size than the point's squared norm plus twice the offset of its set's favourite.
+    error = rounding_error(sq_norms, sq_norms + 2 * terms[0, :, -1].max(), len(points) - 1)
+    numbers = np.arange(len(terms), dtype=np.min_scalar_type(len(terms)))[:, None, None]
+    (ranks, n_close), stop = np.empty((2, terms.shape[1], len(rows)), numbers.dtype), len(rows)
+    while stop > 0:
+        met = terms[: bisect_left(firsts, stop)]
+        ring = slice(max(stop - max(_TERMS_PER_RING // met.size // _RING_STEP, 1) * _RING_STEP, 0), stop)
+        scores = (met.reshape(-1, len(points)) @ points[:, ring]).reshape(*met.shape[:2], -1)
+        is_close = (scores <= scores.min(axis=0) + error[ring]).view(np.uint8)
+        n_close[:, ring] = is_close.sum(axis=0, dtype=numbers.dtype)
+        ranks[:, ring], stop = (is_close * numbers[: len(met)]).max(axis=0), ring.start
+    is_clear = (n_close == 1).all(axis=0) & np.isfinite(error)
+    return rows, ranks * is_clear, is_clear
+
+
+def _by_rank(terms: np.ndarray, thresholds: np.ndarray, n_members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per rank, the terms of each set with rivals and their lowest threshold. Infinitely far centers fill the gaps."""
+    ranks, starts = np.arange(n_members.max())[:, None], n_members.cumsum() - n_members
+    places, is_gap = starts[n_members > 1] + ranks, ranks >= n_members[n_members > 1]
+    terms, thresholds = terms.take(places, axis=0, mode="clip"), thresholds.take(places, mode="clip")
+    terms[is_gap], thresholds[is_gap] = np.append(np.zeros(terms.shape[2] - 1), np.inf), np.inf
+    return terms.astype(np.float32), thresholds.min(axis=1)
 
 
 def nearest_distances(
