@@ -32,6 +32,7 @@ _TERMS_PER_RING = 1_000_000
 _RING_STEP = 64
 # Comparing all points of a block with fewer contenders than this is quicker than sorting them into rings.
 _MIN_CONTENDERS_FOR_RINGS = 96
+_MIN_POINTS_FOR_DOUBLES = 16
 
 
 class _Cut(NamedTuple):
@@ -164,6 +165,14 @@ class Box:
                 origin[block.start + code - 1] = levels[code - 1]
         return cls(origin, numeric | indicators, len(points))
 
+    def centered(self, dtype: type, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A column per chosen point: its varying slots, measured from the origin and followed by a 1."""
+        values = self.values[:, rows]
+        points = np.empty((len(values) + 1, values.shape[1]), dtype)
+        np.subtract(values, self.origin[self.slots, None], out=points[:-1])
+        points[-1] = 1.0
+        return points
+
     def sq_dists_to(self, vector: np.ndarray) -> np.ndarray:
         """The squared distance of each point to one vector."""
         with np.errstate(over="ignore", invalid="ignore"):
@@ -175,7 +184,7 @@ class Outcome(NamedTuple):
     """Who wins the points of a box among some `centers` of a stack.
 
     Each set's favourite, given by its place among them, wins all but the `disputed` points. For those, `winners`
-    has a row of places per set. It says nothing of the `unclear` points, which single precision does not settle.
+    has a row of places per set. It says nothing of the `unclear` points, which lie within rounding of a tie.
     """
 
     centers: np.ndarray
@@ -267,16 +276,13 @@ class CenterStack:
             if len(kept) == len(self.ks):
                 nothing = np.empty(0, dtype=np.intp)
                 return Outcome(kept, np.arange(len(kept)), nothing, np.empty((len(kept), 0), np.intp), nothing)
-            points = np.empty((len(box.slots) + 1, box.values.shape[1]), dtype=np.float32)
-            np.subtract(box.values, box.origin[box.slots, None], out=points[:-1])
-            points[-1] = 1.0
 
             edges = np.searchsorted(kept, self.edges)
             favourites, n_members = edges[:-1], np.diff(edges)
             to_beat = np.repeat([start + terms[start:end, -1].argmin() for start, end in pairwise(edges)], n_members)
             thresholds = _thresholds(box, terms, to_beat)
             ranked = np.lexsort((thresholds, to_beat))
-            rows, ranks, is_clear = _contest(points, terms[ranked], thresholds[ranked], n_members)
+            rows, ranks, is_clear = _settle(box, *_by_rank(terms[ranked], thresholds[ranked], n_members))
             lost = np.flatnonzero(ranks.any(axis=0))
             winners = favourites.astype(np.min_scalar_type(len(kept)))[:, None].repeat(len(lost), axis=1)
             winners[n_members > 1] += ranks.take(lost, axis=1, mode="wrap")
@@ -314,15 +320,27 @@ def _thresholds(box: Box, terms: np.ndarray, to_beat: np.ndarray) -> np.ndarray:
     return thresholds
 
 
+def _settle(box: Box, terms: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A `_contest` in single precision and, for the points that it leaves open, one in double precision.
+
+    Those are many where all centers are far away, as they are from points of a rare category.
+    """
+    rows, ranks, is_clear = _contest(box.centered(np.float32), terms.astype(np.float32), thresholds, len(box.slots))
+    if len(unclear := np.flatnonzero(~is_clear)) >= _MIN_POINTS_FOR_DOUBLES:
+        compared, found, is_settled = _contest(box.centered(float, rows[unclear]), terms, thresholds, len(box.origin))
+        is_clear[unclear] = True
+        ranks[:, unclear[compared]], is_clear[unclear[compared]] = found, is_settled
+    return rows, ranks, is_clear
+
+
 def _contest(
-    points: np.ndarray, terms: np.ndarray, thresholds: np.ndarray, n_members: np.ndarray
+    points: np.ndarray, terms: np.ndarray, thresholds: np.ndarray, n_terms: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows compared, their winner's rank in each set with rivals, and whether single precision settles them.
+    """The rows compared, their winner's rank in each set with rivals, and whether their precision settles them.
 
-    The contenders come set by set, ranked by their thresholds. The points are taken in rings around the origin,
+    The contenders come as `_by_rank` lays them out. The points are taken in rings around the origin,
     from the outside in, and each ring meets only the ranks whose threshold it reaches.
     """
-    terms, thresholds = _by_rank(terms, thresholds, n_members)
     sq_norms = np.einsum("ij,ij->j", points[:-1], points[:-1])
     if terms[:, :, 0].size < _MIN_CONTENDERS_FOR_RINGS:
         rows, firsts = np.arange(len(sq_norms)), [0] * len(terms)
@@ -333,7 +351,7 @@ def _contest(
         firsts = np.searchsorted(sq_norms, thresholds).tolist()
 
     # No winning score is larger in size than the point's squared norm plus twice the offset of its set's favourite.
-    error = rounding_error(sq_norms, sq_norms + 2 * terms[0, :, -1].max(), len(points) - 1)
+    error = rounding_error(sq_norms, sq_norms + 2 * terms[0, :, -1].max(), n_terms)
     numbers = np.arange(len(terms), dtype=np.min_scalar_type(len(terms)))[:, None, None]
     (ranks, n_close), stop = np.empty((2, terms.shape[1], len(rows)), numbers.dtype), len(rows)
     while stop > 0:
@@ -353,7 +371,7 @@ def _by_rank(terms: np.ndarray, thresholds: np.ndarray, n_members: np.ndarray) -
     places, is_gap = starts[n_members > 1] + ranks, ranks >= n_members[n_members > 1]
     terms, thresholds = terms.take(places, axis=0, mode="clip"), thresholds.take(places, mode="clip")
     terms[is_gap], thresholds[is_gap] = np.append(np.zeros(terms.shape[2] - 1), np.inf), np.inf
-    return terms.astype(np.float32), thresholds.min(axis=1)
+    return terms, thresholds.min(axis=1)
 
 
 def nearest_distances(

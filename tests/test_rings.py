@@ -43,3 +43,19 @@ def test_points_exactly_on_the_border_of_a_ring_go_to_the_lowest_cluster(scale):
     far = grid[:900] + 10_000 * scale
     center_sets = [np.vstack([coarse, grid[::59], far]), coarse[:40], coarse[:1]]
     assert_totals_of_one_block(Space([1.0, 1.0]), grid, center_sets)
+
+
+@pytest.fixture
+def compared_with_all(monkeypatch):
+    """The sizes of the batches that were compared with a whole set of centers."""
+    compared, assign = [], Centers.assign
+    monkeypatch.setattr(Centers, "assign", lambda own, batch: compared.append(batch.n_points) or assign(own, batch))
+    return compared
+
+
+def test_points_of_a_rare_category_are_settled_among_their_contenders(compared_with_all):
+    random, space = np.random.default_rng(2), Space([1.0, 1.0], [[300.0]])
+    points = np.column_stack([random.random((4_000, 2)), np.ones(4_000)])
+    centers = random.random((600, 3)) * [5, 5, 0]
+    assert_totals_of_one_block(space, points, [centers[:200], centers[200:]])
+    assert sum(compared_with_all) < 40
