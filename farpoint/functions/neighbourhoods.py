@@ -33,6 +33,8 @@ _RING_STEP = 64
 # Comparing all points of a block with fewer contenders than this is quicker than sorting them into rings.
 _MIN_CONTENDERS_FOR_RINGS = 96
 _MIN_POINTS_FOR_DOUBLES = 16
+# Beyond this many contenders in all sets, the points of a block are compared with one set at a time.
+_MAX_CONTENDERS = 16_384
 
 
 class _Cut(NamedTuple):
@@ -268,17 +270,17 @@ class CenterStack:
         return kept, np.column_stack([-2.0 * shifted[:, kept].T, offsets[kept]])
 
     def outcome(self, box: Box) -> Outcome | None:
-        """The winners in a box, or None if it rules out too few centers to pay."""
+        """The winners in a box, or None if it is infinitely wide or has too many contenders to score at once."""
         with np.errstate(over="ignore", invalid="ignore"):
             kept, terms = self.contenders(box)
-            if not np.isfinite(box.high - box.low).all() or len(kept) > max(self.edges[-1] // 2, len(self.ks)):
+            edges = np.searchsorted(kept, self.edges)
+            favourites, n_members = edges[:-1], np.diff(edges)
+            if not np.isfinite(box.high - box.low).all() or n_members.max() * len(self.ks) > _MAX_CONTENDERS:
                 return None
             if len(kept) == len(self.ks):
                 nothing = np.empty(0, dtype=np.intp)
-                return Outcome(kept, np.arange(len(kept)), nothing, np.empty((len(kept), 0), np.intp), nothing)
+                return Outcome(kept, favourites, nothing, np.empty((len(kept), 0), np.intp), nothing)
 
-            edges = np.searchsorted(kept, self.edges)
-            favourites, n_members = edges[:-1], np.diff(edges)
             to_beat = np.repeat([start + terms[start:end, -1].argmin() for start, end in pairwise(edges)], n_members)
             thresholds = _thresholds(box, terms, to_beat)
             ranked = np.lexsort((thresholds, to_beat))

@@ -59,3 +59,9 @@ def test_points_of_a_rare_category_are_settled_among_their_contenders(compared_w
     centers = random.random((600, 3)) * [5, 5, 0]
     assert_totals_of_one_block(space, points, [centers[:200], centers[200:]])
     assert sum(compared_with_all) < 40
+
+
+def test_a_block_that_is_wide_without_scaling_is_still_taken_in_rings(compared_with_all):
+    points = np.random.default_rng(3).lognormal([6, 8, 0], 1.5, (8_000, 3))
+    assert_totals_of_one_block(Space([1.0] * 3), points, [points[:100]])
+    assert sum(compared_with_all) < 80
