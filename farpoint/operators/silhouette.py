Drop the variance pass from silhouette_by_k

Symptom: silhouette_by_k read its cached points three times and found every point's cluster anew each time.
Evidence: On 2 million records, the second pass took 16 of 93 task seconds and gave only each cluster's variance.
Fix: The first pass also totals each cluster's cost, from which its variance follows. The direct pass runs only if records lie so far from their center or from zero that the subtraction would lose digits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 896 -> 474 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.07 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4884 -> 1901 s, shuffle 3.19 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 22.97 -> 20.61 GB, longest task 60 -> 29 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1120 -> 530 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.43 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,7 +1,7 @@
 """How well clusters are separated, by the silhouette of every record under squared distances (Rousseeuw, 1987).
 
 A record's mean squared distance to the records of a cluster is its squared distance to their mean plus their
-variance. No two records are therefore ever compared, and three passes serve any number of models.
+variance. No two records are therefore ever compared, and two passes serve any number of models.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 
 from farpoint.functions.geometry import Centers, batches_for
 from farpoint.operators.clustering import training_points
-from farpoint.operators.lloyd import Tally, cluster_totals
+from farpoint.operators.lloyd import ClusterTotals, Tally, cluster_totals
 from farpoint.operators.model import ClusterModel
 from farpoint.operators.points import Block, PointSet
 from farpoint.sources.local import local_table
 
 _VALUES_PER_STEP = 1_000_000
+# A subtraction may cancel up to four of a double's sixteen digits.
+_MAX_CANCELLATION = 1e4
 
 # A value per record, from the number of a set of centers, the records' full vectors and their clusters.
 _Measure = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
@@ -40,21 +42,42 @@ def _sum_per_cluster(points: PointSet, center_sets: Sequence[Centers], measure:
     return np.split(points.sum(block_sums, int(ends[-1])), ends[:-1])
 
 
+def _scatter_from_costs(centers: Centers, totals: ClusterTotals, means: np.ndarray) -> np.ndarray | None:
+    """Per cluster, the sum of squared distances to its mean: its cost, less what the center's offset from it adds.
+
+    None if records lie so far from their center or from 0 that this would lose digits of a silhouette,
+    whose scale is the variance of its cluster or the gap to the next one.
+    """
+    sizes = totals.sizes
+    with np.errstate(over="ignore", invalid="ignore"):
+        mean_costs, offsets = totals.costs / np.maximum(sizes, 1), means - centers.vectors
+        variances = np.where(sizes > 1, np.maximum(mean_costs - (offsets**2).sum(axis=1), 0.0), 0.0)
+        min_scales = (mean_costs + np.abs(offsets * means).sum(axis=1)) / _MAX_CANCELLATION
+    for cluster in np.flatnonzero((sizes > 1) & (variances < min_scales)):
+        others = means[(sizes > 0) & (np.arange(centers.k) != cluster)]
+        if (((others - means[cluster]) ** 2).sum(axis=1) < min_scales[cluster]).any():
+            return None
+    return sizes * variances if np.isfinite(variances).all() else None
+
+
 def silhouettes(records: DataFrame, models: Mapping[int, ClusterModel]) -> DataFrame:
     """Per model `k` and non-empty `cluster`: `n_rows`, `cluster_silhouette` and the model's `mean_silhouette`.
 
     A record that is alone in its cluster, or has no other cluster to compare with, has the silhouette 0.
+    Where rounding would spoil the variances that follow from the first pass, a third measures them directly.
     """
     center_sets = [model.centers for model in models.values()]
     with training_points(records, [model.encoding for model in models.values()]) as points:
-        totals = cluster_totals(points, [Tally(centers, with_costs=False) for centers in center_sets])
+        totals = cluster_totals(points, [Tally(centers) for centers in center_sets])
         sizes = [found.sizes for found in totals]
         means = [found.vector_sums / np.maximum(found.sizes, 1)[:, None] for found in totals]
 
         def to_mean(number: int, vectors: np.ndarray, cluster: np.ndarray) -> np.ndarray:
             return ((vectors - means[number][cluster]) ** 2).sum(axis=1)
 
-        scatters = _sum_per_cluster(points, center_sets, to_mean)
+        scatters = list(map(_scatter_from_costs, center_sets, totals, means))
+        if any(scatter is None for scatter in scatters):
+            scatters = _sum_per_cluster(points, center_sets, to_mean)
         variances = [np.where(n > 0, scatter / np.maximum(n, 1), np.inf) for scatter, n in zip(scatters, sizes)]
 
         def silhouette(number: int, vectors: np.ndarray, cluster: np.ndarray) -> np.ndarray:
