Compare records with nearby clusters only in silhouette_by_k

Symptom: The last pass of silhouette_by_k took more than half of the query's task time.
Evidence: On 2 million records it took 32 of 55 task seconds. It found each point's cluster again among all centers, then measured the point against all cluster means in every slot.
Fix: The pass first rules out the centers and means that cannot win in a block of neighbours, and measures the slots that a block shares once. Near ties still meet all centers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 896 -> 474 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.07 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4884 -> 1901 s, shuffle 3.19 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 22.97 -> 20.61 GB, longest task 60 -> 29 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1120 -> 530 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.43 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -4,12 +4,15 @@ A record's mean squared distance to the records of a cluster is its squared dist
 variance. No two records are therefore ever compared, and two passes serve any number of models.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from farpoint.functions.geometry import Centers, batches_for
+from farpoint.functions.neighbourhoods import Box, CenterStack
+from farpoint.functions.packing import PackedRow
 from farpoint.operators.clustering import training_points
 from farpoint.operators.lloyd import ClusterTotals, Tally, cluster_totals
 from farpoint.operators.model import ClusterModel
@@ -19,24 +22,85 @@ from farpoint.sources.local import local_table
 _VALUES_PER_STEP = 1_000_000
 # A subtraction may cancel up to four of a double's sixteen digits.
 _MAX_CANCELLATION = 1e4
+# A cluster is ruled out only by a relative margin far beyond the rounding errors of doubles.
+_SAFE_MARGIN = 1e-9
 
-# A value per record, from the number of a set of centers, the records' full vectors and their clusters.
-_Measure = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+# A value per record, from the number of a set of centers, the box around the records and their clusters.
+_Measure = Callable[[int, Box, np.ndarray], np.ndarray]
+
+
+class _MeansFromBox:
+    """Distances from the records of a box to the clusters' means. Slots that all records share are measured once."""
+
+    def __init__(self, box: Box, means: np.ndarray):
+        offsets = means - box.origin
+        offsets[:, box.slots] = 0.0
+        self._box, self._varying, self._fixed = box, means[:, box.slots], _sq_norms(offsets)
+
+    def sq_dists(self, cluster: np.ndarray) -> np.ndarray:
+        """Each record's squared distance to the mean of the cluster given for it."""
+        return self._fixed[cluster] + _sq_norms((self._varying.T.take(cluster, axis=1) - self._box.values).T)
+
+    def neighbours(self, cluster: np.ndarray, variance: np.ndarray) -> np.ndarray:
+        """For each record, the cluster other than its own whose records are nearest on average."""
+        shared = self._fixed + variance
+        near = self._within_reach(shared)
+        others = self._box.values.T @ (-2.0 * self._varying[near].T)
+        others += _sq_norms(self._varying[near]) + shared[near]
+        others[cluster[:, None] == near] = np.inf
+        return near[others.argmin(axis=1)]
+
+    def _within_reach(self, shared: np.ndarray) -> np.ndarray:
+        """All clusters but those that two others beat throughout the box. One of the two may be a record's own."""
+        box = self._box
+        shifted = self._varying - box.origin[box.slots]
+        at_origin = shared + _sq_norms(shifted)
+        is_beaten = np.ones(len(shared), dtype=bool)
+        for rival in np.argsort(at_origin)[:2]:
+            tilts = shifted - shifted[rival]
+            most_gained = 2.0 * np.maximum(tilts * box.low, tilts * box.high).sum(axis=1)
+            is_beaten &= at_origin > (1 + _SAFE_MARGIN) * (at_origin[rival] + most_gained)
+        return np.flatnonzero(~is_beaten)
+
+
+def _sq_norms(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
+def _box_of(vectors: np.ndarray) -> Box:
+    """The box around any vectors, however few or mixed."""
+    varying = np.flatnonzero((vectors != vectors[0]).any(axis=0))
+    return Box(vectors[0].copy(), {slot: PackedRow(vectors[:, slot]) for slot in varying}, len(vectors))
+
+
+def _assign(points: np.ndarray, center_sets: Sequence[Centers], stack: CenterStack) -> tuple[Box, np.ndarray]:
+    """The box around the points and their clusters in each stacked set. Only points it leaves open meet all centers."""
+    space = center_sets[0].space
+    clusters, unclear = np.empty((len(center_sets), len(points)), np.intp), np.arange(len(points))
+    if (box := Box.around(space, points)) and (outcome := stack.outcome(box)):
+        clusters, unclear = stack.nearest(box, outcome)[0] - stack.edges[:-1, None], outcome.unclear
+    if len(unclear) > 0:
+        batches = batches_for(center_sets, points[unclear])
+        clusters[:, unclear] = [centers.assign(batch) for centers, batch in zip(center_sets, batches)]
+    return box or _box_of(space.vectors(points)), clusters
 
 
 def _sum_per_cluster(points: PointSet, center_sets: Sequence[Centers], measure: _Measure) -> list[np.ndarray]:
     ends = np.cumsum([centers.k for centers in center_sets])
     step = _VALUES_PER_STEP // max(centers.k + centers.space.width for centers in center_sets) + 1
+    by_space = defaultdict(dict)
+    for number, centers in enumerate(center_sets):
+        by_space[centers.space][number] = centers
+    stacks = [(sets, CenterStack(list(sets.values()))) for sets in by_space.values()]
 
     def block_sums(block: Block) -> np.ndarray:
         sums = [np.zeros(centers.k) for centers in center_sets]
         for start in range(0, len(block.points), step):
             some, weights = block.points[start : start + step], block.weights[start : start + step]
-            vectors = {space: space.vectors(some) for space in {centers.space for centers in center_sets}}
-            for number, (centers, batch) in enumerate(zip(center_sets, batches_for(center_sets, some))):
-                cluster = centers.assign(batch)
-                values = measure(number, vectors[centers.space], cluster)
-                sums[number] += np.bincount(cluster, weights * values, centers.k)
+            for sets, stack in stacks:
+                box, clusters = _assign(some, list(sets.values()), stack)
+                for (number, centers), cluster in zip(sets.items(), clusters):
+                    sums[number] += np.bincount(cluster, weights * measure(number, box, cluster), centers.k)
         return np.concatenate(sums)
 
     return np.split(points.sum(block_sums, int(ends[-1])), ends[:-1])
@@ -72,24 +136,23 @@ def silhouettes(records: DataFrame, models: Mapping[int, ClusterModel]) -> DataF
         sizes = [found.sizes for found in totals]
         means = [found.vector_sums / np.maximum(found.sizes, 1)[:, None] for found in totals]
 
-        def to_mean(number: int, vectors: np.ndarray, cluster: np.ndarray) -> np.ndarray:
-            return ((vectors - means[number][cluster]) ** 2).sum(axis=1)
+        def to_mean(number: int, box: Box, cluster: np.ndarray) -> np.ndarray:
+            return _MeansFromBox(box, means[number]).sq_dists(cluster)
 
         scatters = list(map(_scatter_from_costs, center_sets, totals, means))
         if any(scatter is None for scatter in scatters):
             scatters = _sum_per_cluster(points, center_sets, to_mean)
         variances = [np.where(n > 0, scatter / np.maximum(n, 1), np.inf) for scatter, n in zip(scatters, sizes)]
 
-        def silhouette(number: int, vectors: np.ndarray, cluster: np.ndarray) -> np.ndarray:
-            mean, variance, size = means[number], variances[number], sizes[number][cluster]
+        def silhouette(number: int, box: Box, cluster: np.ndarray) -> np.ndarray:
+            variance, size = variances[number], sizes[number][cluster]
             if np.isfinite(variance).sum() < 2:
                 return np.zeros(len(cluster))
             # A matrix product picks the neighbouring cluster; plain differences then give its distance in full.
-            others = (mean**2).sum(axis=1) + variance - 2.0 * vectors @ mean.T
-            others[np.arange(len(cluster)), cluster] = np.inf
-            neighbour = others.argmin(axis=1)
-            apart = to_mean(number, vectors, neighbour) + variance[neighbour]
-            within = (to_mean(number, vectors, cluster) + variance[cluster]) * size / np.maximum(size - 1, 1)
+            to_means = _MeansFromBox(box, means[number])
+            neighbour = to_means.neighbours(cluster, variance)
+            apart = to_means.sq_dists(neighbour) + variance[neighbour]
+            within = (to_means.sq_dists(cluster) + variance[cluster]) * size / np.maximum(size - 1, 1)
             larger = np.maximum(apart, within)
             return np.divide(apart - within, larger, out=np.zeros(len(cluster)), where=(size > 1) & (larger > 0))
 

@@ -1,14 +1,14 @@
-"""Silhouettes equal those from all pairs of records, and take few passes."""
+"""Silhouettes equal those from all pairs of records, and take few passes and comparisons."""
 
 import math
 
 import numpy as np
 import pytest
 
-from farpoint import ClusterModel, Encoding, Features
+from farpoint import ClusterModel, Encoding, Features, fit_encoding
 from farpoint.functions.geometry import Centers
 from farpoint.operators.points import PointSet
-from farpoint.operators.silhouette import silhouettes
+from farpoint.operators.silhouette import _MeansFromBox, silhouettes
 from tests.brute_force import nearest
 from tests.comparison import assert_same_rows
 
@@ -51,6 +51,41 @@ def test_two_passes_serve_all_models(table, passes):
     assert len(passes) == 2
 
 
+def test_points_meet_only_nearby_centers_and_means(spark, table, monkeypatch):
+    n_compared = spark.sparkContext.accumulator(0)
+    assign, within_reach = Centers.assign, _MeansFromBox._within_reach
+
+    def counting_assign(centers, batch):
+        n_compared.add(batch.n_points * centers.k)
+        return assign(centers, batch)
+
+    def counting_reach(to_means, shared):
+        near = within_reach(to_means, shared)
+        n_compared.add(to_means._box.values.shape[1] * len(near))
+        return near
+
+    monkeypatch.setattr(Centers, "assign", counting_assign)
+    monkeypatch.setattr(_MeansFromBox, "_within_reach", counting_reach)
+    crowd = np.random.default_rng(1).uniform(size=(2_000, 2)).tolist()
+    outposts = [(100.0 * i, 50.0) for i in range(1, 47)]
+    points, models = crowd + outposts, models_of(crowd[:4] + outposts)
+    assert_same_rows(silhouettes(table(COLUMNS, points), models), from_all_pairs(points, models))
+    assert 0 < n_compared.value < len(points) * 50 / 4
+
+
+@pytest.mark.parametrize("n_kinds", [1, 3, 60])
+def test_models_in_several_spaces_are_judged_together(table, n_kinds):
+    random = np.random.default_rng(n_kinds)
+    rows = [(x, 7.0, str(random.integers(n_kinds))) for x in random.lognormal(size=900).tolist()]
+    records = table(f"{COLUMNS}, kind string", [*rows, *rows[:100], (1.0, 7.0, None)])
+    mixed, models = fit_encoding(records, Features(("x", "y"), ("kind",))), {}
+    points = np.array([point for (point,) in mixed.features.usable(records).select(mixed.point()).collect()])
+    for k, encoding in {5: mixed, 8: mixed.without_categories(), 12: mixed.without_scaling(), 30: mixed}.items():
+        centers = encoding.space.vectors(points[:k]) + random.normal(0, 0.1, (k, encoding.space.width))
+        models |= models_of(centers, encoding=encoding)
+    assert_same_rows(silhouettes(records, models), from_all_pairs(points, models))
+
+
 def test_centers_far_from_their_records_cost_no_digits(table):
     points = [(x, y) for x in (-0.3, -0.1, 0.1, 0.4) for y in (0.0, 0.1)]
     models = models_of([(-1e8, 0), (1e8, 0)])
