Write all pending days of daily_score_upsert in one pass

Symptom: daily_score_upsert cached all its changes and ran one write job per day over that cache, so its tasks grew with days times partitions.
Fix: The scores are checkpointed before the merge, which feeds one write partitioned by day, with no cache. Days are still committed one by one, each with a link to its rows, and existing folders continue. ScoreTable.upsert now takes the digests and rows of all days together.
Effect: at 1 GB of input CPU 685 -> 561 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 0.96 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1975 -> 1790 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 35.59 -> 5.75 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 616 -> 592 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 0.96 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,6 +1,6 @@
 """A stored table of scored connections, kept current with each day's arrivals and verdicts."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farpoint.functions.columns import rows_digest
 from farpoint.operators.detector import Detector
 from farpoint.operators.verdicts import merge_by_connection, merge_scores_and_verdicts, scored_connections
-from farpoint.sources.storage import PartStore, checkpointed, serial
+from farpoint.sources.storage import DailyPartStore, PartStore, checkpointed, serial
 
 MIN_UPSERTS_PER_SNAPSHOT = 7
 
@@ -24,7 +24,7 @@ class ScoreTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         # An upsert is named `<serial>_<digest>_<day>`, and a snapshot after the last upsert that it includes.
-        self._upserts = PartStore(spark, f"{folder}/upserts")
+        self._upserts = DailyPartStore(spark, f"{folder}/upserts")
         self._snapshots = PartStore(spark, f"{folder}/snapshots")
 
     def loaded_days(self) -> dict[date, str]:
@@ -32,9 +32,15 @@ class ScoreTable:
         parts = (name.split("_") for name in self._upserts.names())
         return {date.fromisoformat(day): digest for _, digest, day in parts}
 
-    def upsert(self, day: date, digest: str, changes: DataFrame) -> None:
-        """Merge in one day's rows of `conn_id`, `score` and `verdict`, all or nothing. Repeating it is harmless."""
-        self._upserts.write(f"{serial(len(self._upserts.names()))}_{digest}_{day}", changes)
+    def upsert(self, digests: Mapping[date, str], changes: DataFrame) -> None:
+        """Merge in the days of `digests`, as rows of `day`, `conn_id`, `score` and `verdict`. Repeating it is harmless.
+
+        One pass writes all days. They are then committed oldest first, each all or nothing.
+        """
+        first = len(self._upserts.names())
+        names = {day: f"{serial(number)}_{digests[day]}_{day}" for number, day in enumerate(sorted(digests), first)}
+        if names:
+            self._upserts.write_days(names, changes)
 
     def read(self) -> DataFrame:
         """`conn_id`, `cluster`, `sq_dist`, `is_flagged`, and the latest verdict's `verdict_id` and `label`."""
@@ -69,7 +75,7 @@ def load_days(
 
     A connection belongs to the date of `arrived_at`, a verdict to that of `decided_at`. `through`
     is the last day to load, and `again` names unchanged days to load once more. All pending days
-    are scored in one scan and then committed one by one.
+    are scored in one scan, written in one pass and then committed one by one.
     """
     ids = feed.selectExpr("date(arrived_at) AS day", "'feed' AS source", "conn_id AS id").union(
         verdicts.selectExpr("date(decided_at)", "'verdicts'", "verdict_id")
@@ -79,14 +85,10 @@ def load_days(
     pending = sorted(day for day in digests if day <= through and (digests[day] != loaded.get(day) or day in again))
 
     arrivals, decisions = rows_of_days(feed, "arrived_at", pending), rows_of_days(verdicts, "decided_at", pending)
-    changes = checkpointed(merge_scores_and_verdicts(detector.score(arrivals), decisions, keys=("day", "conn_id")))
-    # The rows lie sorted by day, so the cache can skip all other days when one is read.
-    changes.persist()
-    try:
-        for day in pending:
-            table.upsert(day, digests[day], changes.where(F.col("day") == day).drop("day"))
-    finally:
-        changes.unpersist()
+    scored = checkpointed(detector.score(arrivals).select("day", "conn_id", "cluster", "sq_dist", "is_flagged"))
+    # The merge leaves its rows sorted by day, so writing them by day takes no further sort.
+    changes = merge_scores_and_verdicts(scored, decisions, keys=("day", "conn_id"))
+    table.upsert({day: digests[day] for day in pending}, changes)
 
     if not table.loaded_days():
         return scored_connections(changes)

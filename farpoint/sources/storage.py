@@ -7,8 +7,9 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 from functools import cache
 from urllib.parse import urlsplit
 
@@ -21,6 +22,7 @@ logger = logging.getLogger(__name__)
 
 _COMPLETE = "_COMPLETE"
 _SCHEMA = "_schema.json"
+_LINK = "_link.json"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -176,6 +178,35 @@ class PartStore:
         return self.read(self.names()[-1:])
 
 
+class DailyPartStore(PartStore):
+    """Parts of one day each. Days that are written together share a folder, and each part links to its rows there."""
+
+    def write_days(self, names: Mapping[date, str], rows: DataFrame) -> None:
+        """Write all rows in one pass, then complete the part that is named for each `day`, oldest first."""
+        load, schema = f"loads/{uuid.uuid4().hex}", rows.drop("day").schema
+        rows.write.partitionBy("day").parquet(f"{self.root}/{load}")
+        for day, name in sorted(names.items()):
+            with self.publishing(name) as folder:
+                write_json(self.spark, f"{folder}/{_SCHEMA}", schema.jsonValue())
+                if is_folder(self.spark, f"{self.root}/{load}/day={day}"):
+                    write_json(self.spark, f"{folder}/{_LINK}", {"folder": f"{load}/day={day}"})
+
+    def read(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the named parts, or of all parts, in one scan."""
+        folders = list(self._folders().values()) if names is None else [self.folder(name) for name in names]
+        if not folders:
+            raise FileNotFoundError(f"no complete part in {self.root}")
+        schema = StructType.fromJson(read_json(self.spark, f"{folders[0]}/{_SCHEMA}"))
+        return self.spark.read.schema(schema).parquet(*map(self._rows_folder, folders))
+
+    def _rows_folder(self, folder: str) -> str:
+        """A part without a link holds its rows itself, if it has any."""
+        try:
+            return f"{self.root}/{read_json(self.spark, f'{folder}/{_LINK}')['folder']}"
+        except FileNotFoundError:
+            return folder
+
+
 def pin_settings(spark: SparkSession, folder: str, name: str, settings: dict) -> None:
     """Store what a job's first run rests on, and refuse a later run in the same folder that rests on something else."""
     store, settings = PartStore(spark, f"{folder}/settings"), json.loads(json.dumps(settings))
